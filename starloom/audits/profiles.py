@@ -83,8 +83,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def hot_keys(
     tables: Mapping[str, DataFrame], key_columns: Mapping[str, Sequence[str]], min_share: float
 ) -> DataFrame:
-    """The values of key columns that hold at least ``min_share`` of their table's rows."""
-    return union_all(
+    """The non-null values of key columns that hold at least ``min_share`` of a table's rows."""
+    frequent = union_all(
         frequent_values(tables[name], columns, min_share).select(
             F.lit(name).alias("source_table"),
             "column_name",
@@ -93,6 +93,7 @@ def hot_keys(
         )
         for name, columns in key_columns.items()
     )
+    return frequent.where(F.isnotnull("key_value"))
 
 
 def _stacked(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:

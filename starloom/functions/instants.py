@@ -20,9 +20,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def from_micros(micros: int) -> datetime:
-    """The UTC datetime that lies ``micros`` microseconds after the epoch."""
-    return _EPOCH + micros * MICROSECOND
+def from_micros(micros: int | None) -> datetime | None:
+    """The UTC datetime that lies ``micros`` microseconds after the epoch; None stays None."""
+    return None if micros is None else _EPOCH + micros * MICROSECOND
 
 
 def parse_instant(text: str) -> datetime:
@@ -41,11 +41,6 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))
 
 
-def utc_day_end(day: Column | str) -> Column:
-    """The last microsecond of a UTC day."""
-    return F.timestamp_micros((F.unix_date(day).cast("bigint") + 1) * MICROS_PER_DAY - 1)
-
-
 def utc_text(moment: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, with its fraction if that is not zero."""
     epoch_clock = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -14,6 +14,19 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
+def proportion(amount: Column, part: Column, whole: Column) -> tuple[Column, Column]:
+    """The quotient and remainder of ``amount * part / whole`` for non-negative whole numbers.
+
+    Decimal division is many times slower, so it is kept for the rows that overflow 64 bits.
+    """
+    narrow = F.try_multiply(amount, part.try_cast("bigint")), whole.try_cast("bigint")
+    wide = amount * part, whole
+    return (
+        F.coalesce(F.call_function("div", *narrow), F.call_function("div", *wide)),
+        F.coalesce(F.pmod(*narrow), F.pmod(*wide)),
+    )
+
+
 def or_zero(value: Column | str, data_type: str = "bigint") -> Column:
     """The value as ``data_type``, with zero in place of null."""
     return F.coalesce(value, F.lit(0)).cast(data_type)

@@ -3,6 +3,7 @@
 import json
 import threading
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -132,17 +133,13 @@ class ControlTable:
         simultaneous loads lose no watermark.
         """
         proposed = F.when(F.col("source_table") == source_table, instant(watermark))
+        advanced = F.greatest("last_loaded_ts", proposed)
         with self._lock:
             while True:
-                base = self.table.current()
-                advanced = self.table.read(base).withColumn(
-                    "last_loaded_ts", F.greatest("last_loaded_ts", proposed)
-                )
-                try:
-                    self.table.swap(base, self.table.everything(base), advanced)
-                except ConcurrentWriteError:
-                    continue
-                return
+                stored = self.table.whole(self.table.current())
+                with suppress(ConcurrentWriteError):
+                    self.table.swap(stored, stored.rows.withColumn("last_loaded_ts", advanced))
+                    return
 
 
 def _as_json(control: DataFrame) -> list[str]:

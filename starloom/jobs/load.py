@@ -6,14 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
-from starloom.functions.instants import MICROSECOND, from_micros
+from starloom.functions.instants import MICROSECOND
 from starloom.jobs.control import ControlEntry
 from starloom.jobs.quarantine import unplaceable_rows
 from starloom.jobs.warehouse import Warehouse
 from starloom.sources.base import Increment, Source
-from starloom.storage.keyed import UpsertCounts
 from starloom.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -113,29 +110,20 @@ def store_increment(
     The control table is left alone, so this also serves to deliver an old period again.
     """
     pulled = source.pull(increment)
-    changed_at = F.unix_micros(increment.changed_at)
-    row_count, keyless_count, earliest, latest = pulled.agg(
-        F.count("*"), F.count_if(F.isnull(increment.key)), F.min(changed_at), F.max(changed_at)
-    ).first()
-
-    if keyless_count:
+    upsert = warehouse.bronze_for(entry).upsert(pulled)
+    delivery = upsert.delivery
+    if delivery.unplaceable_rows:
         # Replacing the increment's time range keeps a repeated load from doubling its rejects.
         warehouse.quarantine("load", entry.source_table).replace_where(
             increment.condition(), unplaceable_rows(pulled, increment.key, increment.changed_at)
         )
-
-    bronze = warehouse.bronze_for(entry)
-    if row_count or not bronze.table.exists():
-        counts = bronze.upsert(pulled)
-    else:
-        counts = UpsertCounts(0, 0, bronze.table.current().row_count)
-
-    watermark = entry.last_loaded_ts
     return LoadReport(
         source_table=entry.source_table,
-        rows_loaded=row_count,
-        rows_rejected=keyless_count,
-        first_ts=from_micros(earliest) if row_count else None,
-        last_loaded_ts=max(watermark, from_micros(latest)) if row_count else watermark,
-        **vars(counts),
+        rows_loaded=delivery.rows,
+        rows_rejected=delivery.unplaceable_rows,
+        keys_inserted=upsert.keys_inserted,
+        keys_updated=upsert.keys_updated,
+        target_rows=upsert.target_rows,
+        first_ts=delivery.earliest,
+        last_loaded_ts=max(entry.last_loaded_ts, delivery.latest or entry.last_loaded_ts),
     )

@@ -1,29 +1,32 @@
-"""Find the values that hold a large share of a table's rows."""
+"""Find the values that hold a large share of a table's rows, in one scan and without a shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# With this many counters for each value that could be frequent, no estimate is off by more than
+# about a tenth of the share sought. Spark's sketch has a million counters at most.
+_COUNTERS_PER_VALUE = 25
+_MAX_COUNTERS = 1_000_000
+
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The non-null values of like-typed columns that occur in at least ``min_share`` of the rows.
+    """The values of like-typed columns that occur in at least ``min_share`` of the rows.
 
-    Columns: ``column_name``, ``value`` and its exact number of ``rows``. A first scan proposes
-    candidates with a fixed-size sketch and a second counts only those, so the many rare values
-    never reach a shuffle.
+    Columns: ``column_name``, ``value``, which can be null, and its estimated number of ``rows``.
+    Estimates are never too low, so no frequent value is missed, but a value slightly below the
+    share may be listed too.
     """
-    # Half the share leaves room for values that lie exactly on the threshold.
-    sketched = rows.stat.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = sketched.unpivot([], list(columns), "column_name", "values").select(
-        "column_name", F.explode("values").alias("value")
-    )
-    total = rows.agg(F.count("*")).scalar()
+    most = math.ceil(1 / min_share)
+    counters = min(_COUNTERS_PER_VALUE * most, _MAX_COUNTERS)
+    sizes = F.lit(min(2 * most, counters)), F.lit(counters)
+    sketches = (F.call_function("approx_top_k", rows[name], *sizes).alias(name) for name in columns)
     return (
-        rows.unpivot([], list(columns), "column_name", "value")
-        # The sketch yields at most 2 / min_share candidates per column.
-        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") / total >= min_share)
+        rows.agg(F.count("*").alias("_total"), *sketches)
+        .unpivot("_total", list(columns), "column_name", "leaders")
+        .select("_total", "column_name", F.inline("leaders").alias("value", "rows"))
+        .where(F.col("rows") / F.col("_total") >= min_share)
+        .drop("_total")
     )

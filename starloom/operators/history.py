@@ -7,11 +7,11 @@ instant.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.instants import instant
-from starloom.operators.latest import latest_by_key
+from starloom.functions.instants import instant, utc_date
+from starloom.operators.latest import is_placeable, latest_by_key
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedGroups, find_hot_keys
 from starloom.operators.ranges import expand_range
@@ -109,6 +109,28 @@ def as_of(
     return answered.where(F.isnotnull("_position")).select(*rows.columns, name)
 
 
+def as_of_day(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, state: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the non-null ``state`` of the key's current version when each ``day`` ended.
+
+    It is null if there was no version by then. Versions are first reduced to the UTC days that
+    end in another state than the day before. So the calendar bounds what a key has to sort and
+    what a row is compared with, however often the key is written.
+    """
+    dated = versions.where(is_placeable(key)).withColumn("_from", utc_date("updated_at"))
+    day_ends = latest_by_key(dated, [key, "_from"], ["updated_at"])
+    days = Window.partitionBy(key).orderBy("_from")
+    periods = (
+        day_ends.select(key, "_from", state.alias(name))
+        .withColumn("_is_change", ~F.lag(name).over(days).eqNullSafe(F.col(name)))
+        .where("_is_change")
+        .select(key, name, "_from", F.lead("_from").over(days).alias("_until"))
+    )
+    covers = (F.col(day) >= F.col("_from")) & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+    return lookup(rows, periods, key, where=covers).drop("_from", "_until")
+
+
 def overlay_periods(periods: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Cut periods wherever the parent that they name in ``key`` changed, and add its state.
 

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_by_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Keep each key's row with the greatest ``order_by`` values. Null keys form one group.
 
     Ties go to the greatest remaining columns in table order, with nulls lowest, so the result
     does not depend on row order. As an aggregate it sends one row per key and task through the
-    shuffle, however many versions a key has.
+    shuffle, however many versions a key has. Further ``aggregates`` over all of a key's rows are
+    added as columns.
     """
     remaining = [name for name in rows.columns if name not in (*keys, *order_by)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *remaining)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    winners = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order_by, *remaining)).alias("_winner"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    columns = (name if name in keys else f"_winner.{name}" for name in rows.columns)
+    return winners.select(*columns, *aggregates)
 
 
 def is_placeable(key: str, changed_at: str = "updated_at") -> Column:

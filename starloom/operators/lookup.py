@@ -1,11 +1,15 @@
 """Many-to-one joins that stay balanced when one key holds much of the many side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with at most one row per ``key``. Null keys match nothing.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """Join each of ``rows`` to the one row of ``table`` with its ``key``. Null keys match nothing.
+
+    If the table has several rows per key, the condition ``where`` must single one out.
 
     Spark broadcasts the table if its measured size is small. Otherwise adaptive execution splits
     an oversized partition of ``rows`` over several tasks, but only if both sides come straight
@@ -14,7 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     null-safe comparison is partitioned by expressions of its own, which meets them.
     """
     entries = table.where(F.isnotnull(key)).withColumnRenamed(key, "_entry_key")
-    return rows.join(entries, F.col(key).eqNullSafe(F.col("_entry_key")), how).drop("_entry_key")
+    same_key = F.col(key).eqNullSafe(F.col("_entry_key"))
+    condition = same_key if where is None else same_key & where
+    return rows.join(entries, condition, how).drop("_entry_key")
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

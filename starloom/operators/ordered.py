@@ -9,31 +9,27 @@ the plan is the one Spark would make anyway.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.frequent import frequent_values
+from starloom.settings import hot_group_rows, shuffle_partitions
 from starloom.storage.scratch import pin
 
-HOT_GROUP_ROWS_SETTING = "spark.starloom.hotGroupRows"
-
-_DEFAULT_HOT_GROUP_ROWS = 20_000
 _SLICES_PER_PARTITION = 2
 _SLICE = "_slice"
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold more than half of a shuffle partition's fair share of the rows.
+    """The keys that hold at least half of a shuffle partition's fair share of the rows.
 
-    Groups of at most ``spark.starloom.hotGroupRows`` rows are never hot. By definition there are
-    fewer than twice as many hot keys as shuffle partitions.
+    Groups of at most ``spark.starloom.hotGroupRows`` rows are never hot. By definition there can
+    be only a few hot keys per shuffle partition, however many rows there are.
     """
     spark = rows.sparkSession
-    floor = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    most = 2 * _shuffle_partitions(spark)
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > floor)
-    largest = sizes.orderBy(F.desc("_rows")).limit(most).collect()
-    total = rows.count() if largest else 0
-    return [value for value, size in largest if size * most > total]
+    frequent = frequent_values(rows, [key], min_share=0.5 / shuffle_partitions(spark))
+    hot = frequent.where(F.col("rows") > hot_group_rows(spark))
+    return [row.value for row in hot.collect()]
 
 
 @dataclass(frozen=True)
@@ -60,7 +56,7 @@ class OrderedGroups:
             return cls(key, order, rows, None)
         listed = F.col(key).isin([value for value in hot_keys if value is not None])
         is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(listed)
-        slice_count = _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
+        slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         ranged = rows.where(is_hot).repartitionByRange(slice_count, key, *order)
         # Range boundaries differ from one evaluation to the next, so the slices are pinned.
         sliced = pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
@@ -160,7 +156,3 @@ def _entire(window: WindowSpec) -> WindowSpec:
 
 def _add(local: Column, carried: Column) -> Column:
     return F.coalesce(local + carried, local)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

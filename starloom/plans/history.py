@@ -6,9 +6,8 @@ These read every version of the source rows, not just the current ones.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.instants import utc_day_end
 from starloom.functions.text import title_text
-from starloom.operators.history import as_of, overlay_periods, validity_periods
+from starloom.operators.history import as_of_day, overlay_periods, validity_periods
 from starloom.operators.latest import distinct_versions
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import find_hot_keys
@@ -69,18 +68,12 @@ def lines_as_of_order_date(
 
     ``customer_known`` and ``product_known`` tell whether the source had the row by then.
     """
-    day_end = utc_day_end("order_date")
-    cities = distinct_versions(customer_versions, "customer_id").select(
-        "customer_id", CHANGED_AT, title_text("city").alias("city")
-    )
-    categories = distinct_versions(product_versions, "product_id").select(
-        "product_id", CHANGED_AT, "category_id"
-    )
+    city, category = F.struct(title_text("city").alias("city")), F.struct("category_id")
     headers = orders.select("order_id", "customer_id", "order_date")
-    headers = as_of(headers, cities, "customer_id", day_end, CHANGED_AT, "customer")
-    lines = items.select("order_item_id", "order_id", "product_id", "line_total")
-    lines = lookup(lines, headers, "order_id", "inner")
-    return as_of(lines, categories, "product_id", day_end, CHANGED_AT, "product").select(
+    headers = as_of_day(headers, customer_versions, "customer_id", "order_date", city, "customer")
+    lines = lookup(items, headers, "order_id", "inner")
+    lines = as_of_day(lines, product_versions, "product_id", "order_date", category, "product")
+    return lines.select(
         "order_item_id",
         "order_date",
         "customer_id",

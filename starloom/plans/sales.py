@@ -4,10 +4,12 @@ Reports start from these rather than from the star, because shuffling 8-byte ids
 than shuffling 64-character surrogate keys.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import ORDER_MONEY, floor_div, money_sum, or_zero
+from starloom.functions.numbers import ORDER_MONEY, money_sum, or_zero, proportion
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedGroups
 from starloom.plans.gold import payments_by_order, with_total_paid
@@ -93,16 +95,18 @@ def allocate_payments(
     largest remainders, the lower item id first, so the shares add up to the paid total exactly.
     """
     headers = with_total_paid(sold_orders(orders, items), payments).select(
-        "order_id", _cents("order_total").alias("worth"), _cents("total_paid").alias("paid")
+        "order_id",
+        _cents("order_total").alias("worth"),
+        _cents("total_paid").cast("bigint").alias("paid"),
     )
-    claim = F.col("paid") * _cents("line_total")
+    cents, remainder = proportion(F.col("paid"), _cents("line_total"), F.col("worth"))
     shares = lookup(items, headers, "order_id", "inner").select(
         "order_item_id",
         "order_id",
         "line_total",
         "paid",
-        floor_div(claim, F.col("worth")).alias("cents"),
-        (-(claim % F.col("worth"))).alias("queue_order"),
+        cents.alias("cents"),
+        (-remainder).alias("queue_order"),
     )
     queued = (
         OrderedGroups.of(shares, "order_id", ["queue_order", "order_item_id"], hot_orders)
@@ -111,7 +115,7 @@ def allocate_payments(
         .rows()
     )
     extra_cent = (F.col("place") <= F.col("paid") - F.col("handed_out")).cast("int")
-    share = (F.col("cents") + extra_cent).cast("decimal(20,0)") / 100
+    share = (F.col("cents") + extra_cent) * Decimal("0.01")
     return queued.select(
         "order_item_id", "order_id", "line_total", share.cast(ORDER_MONEY).alias("paid_share")
     )

@@ -83,8 +83,8 @@ class Source(ABC):
 
     def first_change(self, increment: Increment) -> datetime | None:
         """The earliest change time in the increment, or None if it is empty."""
-        micros = self._scan(increment).agg(F.unix_micros(F.min(increment.changed_at))).first()[0]
-        return None if micros is None else from_micros(micros)
+        (micros,) = self._scan(increment).agg(F.unix_micros(F.min(increment.changed_at))).first()
+        return from_micros(micros)
 
     def _scan(self, increment: Increment) -> DataFrame:
         return self.read(increment.table).where(increment.condition())

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, through the session's Hadoop settings."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,23 +9,24 @@ class Location:
     """A file or folder, reached with the same schemes and credentials as Spark's own reads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child.hadoop_path = f"{self.path}/{name}", self.hadoop_path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path)
+        return self.file_system.exists(self.hadoop_path)
 
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
-        self._file_system.mkdirs(self._hadoop_path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -31,12 +34,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create the file; an existing one is an error."""
-        stream = self._file_system.create(self._hadoop_path, False)
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def rename(self, target: "Location") -> None:
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")

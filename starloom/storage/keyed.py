@@ -1,13 +1,16 @@
 """A table with one row per key, in which the newest version of a row always wins."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.instants import from_micros
 from starloom.operators.latest import current_rows, is_placeable, latest_by_key
+from starloom.settings import small_table_rows
 from starloom.storage.scratch import pin, scratch_scope
-from starloom.storage.table import Layout, Table, Version
+from starloom.storage.table import Layout, Portion, Table, Version
 
 # Stored beside the source's columns: the table version that last changed the row, and whether
 # its key has vanished from the source.
@@ -16,7 +19,22 @@ _DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
-class UpsertCounts:
+class Delivery:
+    """The size and extent of the rows handed to an upsert; the bounds of no rows are None."""
+
+    rows: int
+    unplaceable_rows: int
+    lowest_key: object
+    highest_key: object
+    earliest: datetime | None
+    latest: datetime | None
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """What an upsert was given, how many of its keys were new or known, and the rows after it."""
+
+    delivery: Delivery
     keys_inserted: int
     keys_updated: int
     target_rows: int
@@ -38,8 +56,8 @@ class Changes:
 class KeyedTable:
     """The current rows of one source table.
 
-    Files cover narrow key ranges. Where keys grow with time and changes fall mostly on recent
-    rows, an upsert therefore rewrites few files however large the table is.
+    The files of a large table cover narrow key ranges. Where keys grow with time and changes fall
+    mostly on recent rows, an upsert therefore rewrites few files however large the table is.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, changed_at: str = "updated_at"):
@@ -55,20 +73,26 @@ class KeyedTable:
         """All rows, with ``is_deleted`` telling which keys the source no longer has."""
         return self.table.read().drop(_CHANGED_IN).withColumnRenamed(_DELETED, "is_deleted")
 
-    def upsert(self, rows: DataFrame) -> UpsertCounts:
+    def upsert(self, rows: DataFrame) -> Upsert:
         """Insert new keys and replace rows by newer versions, creating the table if need be.
 
         Stored and incoming rows compete under the same rule, so increments may arrive in any
-        order or more than once. Rows without a key or change time are not stored.
+        order or more than once. Rows without a key or change time are not stored. ``rows`` is
+        read more than once and must stay the same meanwhile.
         """
-        base = self.table.latest() or self.table.blank(_stamped(rows, 0).schema)
-        placeable = rows.where(is_placeable(self.key, self.changed_at))
-        hits = self.table.locate(base, placeable.select(self.key))
-        incoming = _stamped(current_rows(rows, self.key, self.changed_at), base.number + 1)
-        rivals = base.layout.arrange(self.table.read_paths(base, hits.files).unionByName(incoming))
-        written = self.table.swap(base, hits, self._winners(rivals) if hits.files else rivals)
-        return UpsertCounts(written.row_count - base.row_count, hits.matches, written.row_count)
-
+        delivery = self._measure(rows)
+        base = self.table.current_or_blank(_stamped(rows, 0).schema)
+        if base.number and delivery.rows == delivery.unplaceable_rows:
+            return Upsert(delivery, 0, 0, base.row_count)
+
+        incoming = _stamped(rows.where(is_placeable(self.key, self.changed_at)), base.number + 1)
+        portion, rivals = self._rivals(base, incoming, delivery)
+        known = Observation()
+        winners = self._winners(rivals).observe(known, F.count_if("_was_known").alias("keys"))
+        row_count = self.table.swap(portion, winners.drop("_was_known")).row_count
+        return Upsert(delivery, row_count - base.row_count, known.get["keys"], row_count)
+
+    @scratch_scope()
     def sync_deletes(self, source_keys: DataFrame) -> int:
         """Mark rows whose key is not among ``source_keys``, and unmark keys that are back.
 
@@ -78,33 +102,63 @@ class KeyedTable:
         base = self.table.current()
         present = source_keys.select(self.key).distinct().withColumn("_present", F.lit(True))
         marks = self.table.read(base).join(present, self.key, "left")
-        with scratch_scope():
-            outdated = pin(marks.where(F.col(_DELETED) != F.isnull("_present")).select(self.key))
-            hits = self.table.locate(base, outdated)
-            if hits.files:
-                rows = self.table.read_paths(base, hits.files)
-                flipped = rows.join(outdated, self.key, "left_semi").withColumns(
-                    {_DELETED: ~F.col(_DELETED), _CHANGED_IN: F.lit(base.number + 1)}
-                )
-                spared = rows.join(outdated, self.key, "left_anti")
-                self.table.swap(base, hits, base.layout.arrange(spared.unionByName(flipped)))
-        return hits.matches
+        outdated = pin(marks.where(F.col(_DELETED) != F.isnull("_present")).select(self.key))
+        outdated_count = outdated.count()
+        if outdated_count:
+            portion = self.table.holding(base, lambda rows: rows.join(outdated, self.key, "semi"))
+            flips = outdated.withColumn("_flipped_in", F.lit(base.number + 1))
+            marked = portion.rows.join(flips, self.key, "left").withColumns(
+                {
+                    _DELETED: F.col(_DELETED) != F.isnotnull("_flipped_in"),
+                    _CHANGED_IN: F.coalesce("_flipped_in", _CHANGED_IN),
+                }
+            )
+            self.table.swap(portion, base.layout.arrange(marked.drop("_flipped_in")))
+        return outdated_count
 
     def changes(self, since: Version, until: Version) -> Changes:
         """What changed between two versions, read from the files that differ between them."""
-        old_files, new_files = self.table.files(since), self.table.files(until)
-        rewritten = self.table.read_paths(until, new_files - old_files)
+        retired, rewritten = self.table.read_differing(since, until)
         changed = rewritten.where(F.col(_CHANGED_IN) > since.number)
         keys = changed.select(self.key)
-        retired = _live(self.table.read_paths(since, old_files - new_files))
-        return Changes(keys, retired.join(keys, self.key, "left_semi"), _live(changed))
+        return Changes(keys, _live(retired).join(keys, self.key, "left_semi"), _live(changed))
+
+    def _measure(self, rows: DataFrame) -> Delivery:
+        *sizes_and_keys, earliest, latest = rows.agg(
+            F.count("*"),
+            F.count_if(~is_placeable(self.key, self.changed_at)),
+            F.min(self.key),
+            F.max(self.key),
+            F.unix_micros(F.min(self.changed_at)),
+            F.unix_micros(F.max(self.changed_at)),
+        ).first()
+        return Delivery(*sizes_and_keys, from_micros(earliest), from_micros(latest))
+
+    def _rivals(
+        self, base: Version, incoming: DataFrame, delivery: Delivery
+    ) -> tuple[Portion, DataFrame]:
+        """The files to rewrite, and their rows together with the incoming ones."""
+        if base.row_count + delivery.rows <= small_table_rows(self.table.spark):
+            portion = self.table.whole(base)
+            return portion, portion.rows.unionByName(incoming)
+
+        keys = incoming.select(self.key).distinct()
+        # Parquet statistics let the search skip all files outside the delivery's key range.
+        in_range = F.col(self.key).between(delivery.lowest_key, delivery.highest_key)
+        portion = self.table.holding(
+            base, lambda stored: stored.where(in_range).join(keys, self.key, "left_semi")
+        )
+        # A key range cannot be split, so a key's many versions are reduced before it is formed.
+        newest = current_rows(incoming, self.key, self.changed_at)
+        return portion, base.layout.arrange(portion.rows.unionByName(newest))
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
         # Between equal rows the stored one must win, or a replay would look like a change.
-        reverse_age = -F.col(_CHANGED_IN)
-        ranked = rivals.withColumn(_CHANGED_IN, reverse_age)
-        winners = latest_by_key(ranked, [self.key], [self.changed_at])
-        return winners.withColumn(_CHANGED_IN, reverse_age)
+        seniority = -F.col(_CHANGED_IN)
+        ranked = rivals.withColumn(_CHANGED_IN, seniority)
+        was_known = F.min(_CHANGED_IN) != F.max(_CHANGED_IN)
+        winners = latest_by_key(ranked, [self.key], [self.changed_at], _was_known=was_known)
+        return winners.withColumn(_CHANGED_IN, seniority)
 
 
 def _stamped(rows: DataFrame, version_number: int) -> DataFrame:

@@ -18,17 +18,18 @@ from starloom.storage.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-class _ScratchFolder(Location):
+class _ScratchFolder:
     """A newly created folder that lasts until it is released or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{shared_folder(spark)}/starloom-{label}-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._file_system.deleteOnExit(self._hadoop_path)
+        self.path = f"{shared_folder(spark)}/starloom-{label}-{uuid.uuid4().hex}"
+        self._own = Location(spark, self.path)
+        self._own.make_folder()
+        self._own.file_system.deleteOnExit(self._own.hadoop_path)
 
     def release(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
-        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._own.file_system.delete(self._own.hadoop_path, True)
+        self._own.file_system.cancelDeleteOnExit(self._own.hadoop_path)
 
 
 _open_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)

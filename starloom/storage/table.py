@@ -6,13 +6,13 @@ goes to a fresh folder, and a small numbered record then lists what makes up the
     <table>/data/write_id=<random>/...      Parquet files, never changed or removed
     <table>/versions/<n>/version.json       the paths that form version n
 
-A write that dies before its record appears is simply never read. Changing some rows rewrites
-only the files that hold them.
+A write that dies before its record appears is simply never read. Changing some rows of a large
+table rewrites only the files that hold them.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.frames import empty_frame
+from starloom.settings import small_table_rows
 from starloom.storage.files import Location
 
 _WRITE_ID = "write_id"
@@ -71,12 +72,13 @@ class Version:
 
 
 @dataclass(frozen=True)
-class Hits:
-    """The files that hold sought rows, how many rows they hold and how many of them matched."""
+class Portion:
+    """The rows of the files that a change writes anew, and the paths that it leaves alone."""
 
-    files: frozenset[str] = frozenset()
-    rows: int = 0
-    matches: int = 0
+    base: Version
+    rows: DataFrame
+    row_count: int
+    other_paths: list[str]
 
 
 class Table:
@@ -86,6 +88,7 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._layout = layout
+        self._records = Location(spark, f"{self.path}/versions")
         self._newest_seen: Version | None = None
 
     def latest(self) -> Version | None:
@@ -110,6 +113,11 @@ class Table:
             raise MissingTableError(f"no table has been written at {self.path}")
         return version
 
+    def current_or_blank(self, schema: StructType) -> Version:
+        """The newest version, or the empty state on which a table's first change builds."""
+        blank = Version(0, schema.toNullable().json(), self._layout or Layout(), [], 0, {})
+        return self.latest() or blank
+
     def version(self, number: int) -> Version:
         record = json.loads(self._record(number).read_text())
         return Version(**{**record, "layout": Layout(**record["layout"])})
@@ -125,117 +133,107 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the frame."""
         version = version or self.current()
-        return self.read_paths(version, version.paths)
+        return self._scan(version, version.paths)
 
-    def read_paths(self, version: Version, paths: Iterable[str]) -> DataFrame:
-        """The rows in some of a version's files."""
-        located = [f"{self.path}/data/{path}" for path in sorted(paths)]
-        if not located:
-            return empty_frame(self.spark, version.schema)
-        reader = self.spark.read.schema(version.schema.add(_WRITE_ID, "string"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*located)
-        return rows.select(*version.schema.names)
+    def read_differing(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only ``old`` has, and of those that only ``new`` has."""
+        old_files, new_files = self.files(old), self.files(new)
+        return self._scan(old, old_files - new_files), self._scan(new, new_files - old_files)
 
-    def files(self, version: Version) -> set[str]:
+    def files(self, version: Version | None = None) -> set[str]:
         """The data files of a version, relative to the table's data folder."""
-        return {_relative(uri) for uri in self.read(version).inputFiles()}
+        return _files_of(self.read(version))
+
+    def files_outside(self, versions: Collection[Version]) -> list[str]:
+        """The full paths of the data files that none of ``versions`` needs."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        unneeded = _files_of(reader.load(f"{self.path}/data"))
+        unneeded.difference_update(*map(self.files, versions))
+        return [f"{self.path}/data/{file}" for file in sorted(unneeded)]
 
     def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
         """Replace all rows and marks. ``rows`` may be derived from the table itself."""
-        base = self.latest()
-        layout = self._layout or (base.layout if base else Layout())
+        base = self.current_or_blank(rows.schema)
+        layout = self._layout or base.layout
         paths, row_count = self._write(layout.arrange(rows), layout)
-        number = base.number + 1 if base else 1
         schema_json = rows.schema.toNullable().json()
         return self._publish(
-            Version(number, schema_json, layout, paths, row_count, dict(marks or {}))
+            Version(base.number + 1, schema_json, layout, paths, row_count, dict(marks or {}))
         )
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
         """Add rows, creating the table if it is missing."""
-        base = self.latest() or self.blank(rows.schema)
-        return self.swap(base, Hits(), base.layout.arrange(rows), marks)
+        base = self.current_or_blank(rows.schema)
+        nothing = Portion(base, rows.limit(0), 0, base.paths)
+        return self.swap(nothing, base.layout.arrange(rows), marks)
 
     def replace(
         self, keys: DataFrame, rows: DataFrame, marks: Mapping[str, int] | None = None
     ) -> Version:
         """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
-        base = self.latest() or self.blank(rows.schema)
-        hits = self.locate(base, keys)
-        spared = self.read_paths(base, hits.files).join(keys, keys.columns, "left_anti")
-        return self.swap(base, hits, base.layout.arrange(spared.unionByName(rows)), marks)
+        base = self.current_or_blank(rows.schema)
+        portion = self.holding(base, lambda stored: stored.join(keys, keys.columns, "left_semi"))
+        spared = portion.rows.join(keys, keys.columns, "left_anti")
+        return self.swap(portion, base.layout.arrange(spared.unionByName(rows)), marks)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Replace the rows that meet ``condition`` with those of ``rows`` that meet it."""
-        base = self.latest() or self.blank(rows.schema)
-        hits = self._locate_where(base, condition)
-        spared = self.read_paths(base, hits.files).where(~condition.eqNullSafe(True))
-        return self.swap(base, hits, base.layout.arrange(spared.unionByName(rows.where(condition))))
+        base = self.current_or_blank(rows.schema)
+        portion = self.holding(base, lambda stored: stored.where(condition))
+        spared = portion.rows.where(~condition.eqNullSafe(True))
+        return self.swap(portion, base.layout.arrange(spared.unionByName(rows.where(condition))))
 
     def compact(self) -> Version:
         """Rewrite the table into well-sized files after many small changes."""
-        base = self.current()
-        rows = self.read(base)
-        arranged = rows.hint("rebalance") if base.layout == Layout() else base.layout.arrange(rows)
-        return self.swap(base, self.everything(base), arranged)
-
-    def blank(self, schema: StructType) -> Version:
-        """The empty state on which a table's first change builds."""
-        return Version(0, schema.toNullable().json(), self._layout or Layout(), [], 0, {})
-
-    def everything(self, base: Version) -> Hits:
-        """All files of a version, for a change that rewrites each of them."""
-        return Hits(frozenset(self.files(base)), base.row_count, base.row_count)
-
-    def locate(self, base: Version, keys: DataFrame) -> Hits:
-        """Find the files that hold any of ``keys``, scanning only the key columns."""
-        if not base.paths:
-            return Hits()
-        sought = keys.distinct().withColumn("_sought", F.lit(True))
-        per_file = (
-            self._read_with_file(base)
-            .join(sought, keys.columns, "left")
-            .groupBy("_file")
-            .agg(F.count("*").alias("rows"), F.count("_sought").alias("matches"))
-            .where("matches > 0")
-            .collect()
-        )
-        return Hits(
-            files=frozenset(_relative(file["_file"]) for file in per_file),
-            rows=sum(file.rows for file in per_file),
-            matches=sum(file.matches for file in per_file),
-        )
+        everything = self.whole(self.current())
+        layout, rows = everything.base.layout, everything.rows
+        arranged = rows.hint("rebalance") if layout == Layout() else layout.arrange(rows)
+        return self.swap(everything, arranged)
+
+    def whole(self, base: Version) -> Portion:
+        """All files of a version."""
+        return Portion(base, self.read(base), base.row_count, [])
+
+    def holding(self, base: Version, pick: Callable[[DataFrame], DataFrame]) -> Portion:
+        """Files that include all rows which ``pick`` keeps; only the columns it tests are read.
+
+        A small table without partitions is not searched but taken whole.
+        """
+        searched_above = 0 if base.layout.partition_by else small_table_rows(self.spark)
+        if base.row_count <= searched_above:
+            return self.whole(base)
+        stored = self.read(base)
+        picked = pick(stored.withColumn("_file", F.col("_metadata.file_path")))
+        files = {_relative(uri) for (uri,) in picked.select("_file").distinct().collect()}
+        rows = self._scan(base, files)
+        return Portion(base, rows, rows.count(), sorted(_files_of(stored) - files))
 
     def swap(
-        self, base: Version, hits: Hits, rows: DataFrame, marks: Mapping[str, int] | None = None
+        self, portion: Portion, rows: DataFrame, marks: Mapping[str, int] | None = None
     ) -> Version:
-        """Publish the version after ``base``, with ``rows`` in place of the files in ``hits``."""
-        rows = rows.select(*base.schema.names)
-        if rows.schema.simpleString() != base.schema.simpleString():
+        """Publish the next version, with ``rows`` in place of the portion's."""
+        base = portion.base
+        if not _fits(rows, base.schema):
             raise TypeError(f"{self.path} holds {base.schema.simpleString()}, not {rows.dtypes}")
-        written, row_count = self._write(rows, base.layout)
-        kept = sorted(self.files(base) - hits.files) if hits.files else base.paths
+        written, row_count = self._write(rows.select(*base.schema.names), base.layout)
         return self._publish(
             Version(
                 number=base.number + 1,
                 schema_json=base.schema_json,
                 layout=base.layout,
-                paths=kept + written,
-                row_count=base.row_count - hits.rows + row_count,
+                paths=portion.other_paths + written,
+                row_count=base.row_count - portion.row_count + row_count,
                 marks={**base.marks, **(marks or {})},
             )
         )
 
-    def _locate_where(self, base: Version, condition: Column) -> Hits:
-        if not base.paths:
-            return Hits()
-        per_file = self._read_with_file(base).where(condition).groupBy("_file").count().collect()
-        files = frozenset(_relative(file) for file, _ in per_file)
-        rows = self.read_paths(base, files).count() if files else 0
-        return Hits(files, rows, sum(matches for _, matches in per_file))
-
-    def _read_with_file(self, base: Version) -> DataFrame:
-        return self.read(base).withColumn("_file", F.col("_metadata.file_path"))
+    def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, version.schema)
+        located = (f"{self.path}/data/{path}" for path in sorted(paths))
+        reader = self.spark.read.schema(version.schema.add(_WRITE_ID, "string"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*located)
+        return rows.select(*version.schema.names)
 
     def _write(self, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
@@ -249,16 +247,24 @@ class Table:
     def _publish(self, version: Version) -> Version:
         # Renaming a folder onto an existing one never replaces its files, so the first writer wins.
         record = json.dumps(asdict(version))
-        draft = Location(self.spark, f"{self.path}/versions/draft-{uuid.uuid4().hex}")
+        draft = self._records / f"draft-{uuid.uuid4().hex}"
         (draft / "version.json").write_text(record)
-        draft.rename(Location(self.spark, f"{self.path}/versions/{version.number}"))
+        draft.rename(self._records / str(version.number))
         if self._record(version.number).read_text() != record:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
         self._newest_seen = version
         return version
 
     def _record(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{number}/version.json")
+        return self._records / f"{number}/version.json"
+
+
+def _fits(rows: DataFrame, schema: StructType) -> bool:
+    return dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _files_of(scan: DataFrame) -> set[str]:
+    return set(map(_relative, scan.inputFiles()))
 
 
 def _relative(uri: str) -> str:
