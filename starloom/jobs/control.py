@@ -2,18 +2,19 @@
 
 import json
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.frames import record_frame
 from starloom.functions.instants import instant, parse_instant, utc_text
 from starloom.sources.base import Increment
 from starloom.sources.schemas import CHANGED_AT, SCHEMAS, TIERS, key_of
+from starloom.storage.files import Location
 from starloom.storage.table import ConcurrentWriteError, Table
 
 CONTROL_COLUMNS = (
@@ -29,6 +30,10 @@ class EmptyTierError(ValueError):
     """A tier has no active table, which means that the control table is wrong."""
 
 
+class UnknownSourceError(LookupError):
+    """A job was given a source table that has no control row."""
+
+
 @dataclass(frozen=True)
 class ControlEntry:
     """Everything the loader needs to know about one source table."""
@@ -38,20 +43,27 @@ class ControlEntry:
     watermark_col: str
     primary_key: str
     last_loaded_ts: datetime = NEVER_LOADED
-    tier: int | None = None
+    tier: int = 1
     is_active: bool = True
 
     @classmethod
     def standard(cls, source_table: str) -> "ControlEntry":
         """The entry with which a shop table is registered unless another one is given."""
+        if source_table not in SCHEMAS:
+            raise UnknownSourceError(f"{source_table} is not a registered source")
         target_table = f"bronze_{source_table.removeprefix('src_')}"
         tier = next(tier for tier, tables in TIERS.items() if source_table in tables)
         return cls(source_table, target_table, CHANGED_AT, key_of(source_table), tier=tier)
 
+    @classmethod
+    def of(cls, fields: Mapping[str, object]) -> "ControlEntry":
+        """The entry for a control row whose watermark, if it has one, is ISO text."""
+        watermark = parse_instant(str(fields.get("last_loaded_ts", NEVER_LOADED)))
+        return cls(**{**fields, "last_loaded_ts": watermark})
+
     @classmethod
     def from_json(cls, control_row: str) -> "ControlEntry":
-        fields = json.loads(control_row)
-        return cls(**{**fields, "last_loaded_ts": parse_instant(fields["last_loaded_ts"])})
+        return cls.of(json.loads(control_row))
 
     def to_json(self) -> str:
         return json.dumps(vars(self), default=datetime.isoformat)
@@ -71,9 +83,17 @@ def standard_control(spark: SparkSession, source_tables: Iterable[str] = SCHEMAS
     return record_frame(spark, map(vars, entries), CONTROL_COLUMNS)
 
 
+def read_control(spark: SparkSession, path: str) -> DataFrame:
+    """Control rows from Parquet, or from a ``.json`` file that lists them."""
+    if path.endswith(".json"):
+        listed = json.loads(Location(spark, path).read_text())
+        return record_frame(spark, map(vars, map(ControlEntry.of, listed)), CONTROL_COLUMNS)
+    return spark.read.schema(CONTROL_COLUMNS).parquet(path)
+
+
 def supplied_control(spark: SparkSession, folder: str) -> DataFrame:
     """The control rows that come with a folder of source tables."""
-    return spark.read.schema(CONTROL_COLUMNS).parquet(f"{folder}/load_control.parquet")
+    return read_control(spark, f"{folder}/load_control.parquet")
 
 
 def control_entries(control: DataFrame) -> dict[str, ControlEntry]:
@@ -126,19 +146,34 @@ class ControlTable:
                 self._entries_version = version.number
             return self._entries
 
+    def entry(self, source_table: str) -> ControlEntry:
+        """The stored row of one source."""
+        entries = self.entries()
+        if source_table not in entries:
+            raise UnknownSourceError(f"{source_table} is not a registered source")
+        return entries[source_table]
+
     def advance(self, source_table: str, watermark: datetime) -> None:
-        """Store a source's watermark unless a later one is stored already.
+        """Store a source's watermark unless a later one is stored already."""
+        later = F.greatest("last_loaded_ts", instant(watermark))
+        self._update(source_table, "last_loaded_ts", later)
+
+    def rewind(self, source_table: str, watermark: datetime = NEVER_LOADED) -> None:
+        """Move a source's watermark back, so that the next load pulls the later rows again."""
+        self._update(source_table, "last_loaded_ts", F.least("last_loaded_ts", instant(watermark)))
+
+    def set_active(self, source_table: str, is_active: bool) -> None:
+        """Include a source in the loads of its tier, or leave it out."""
+        self._update(source_table, "is_active", F.lit(is_active))
 
-        A writer that another process overtakes starts again from the winner's rows, so
-        simultaneous loads lose no watermark.
-        """
-        proposed = F.when(F.col("source_table") == source_table, instant(watermark))
-        advanced = F.greatest("last_loaded_ts", proposed)
+    def _update(self, source_table: str, column: str, value: Column) -> None:
+        """A writer that is overtaken starts again from the winner's rows, so no update is lost."""
+        updated = F.when(F.col("source_table") == source_table, value).otherwise(F.col(column))
         with self._lock:
             while True:
                 stored = self.table.whole(self.table.current())
                 with suppress(ConcurrentWriteError):
-                    self.table.swap(stored, stored.rows.withColumn("last_loaded_ts", advanced))
+                    self.table.swap(stored, stored.rows.withColumn(column, updated))
                     return
 
 

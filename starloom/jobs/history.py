@@ -3,16 +3,37 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.instants import from_micros
 from starloom.jobs.warehouse import Warehouse
 from starloom.operators.history import affected_periods, revised_periods
 from starloom.plans.history import CUSTOMER_STATE, customer_history, customer_observations
-from starloom.sources.schemas import CHANGED_AT
+from starloom.sources.base import Increment, Source
+from starloom.sources.schemas import CHANGED_AT, CUSTOMERS
 from starloom.storage.scratch import pin, scratch_scope
 from starloom.storage.table import Version
 
 CUSTOMER_HISTORY = "dim_customer_history"
 
+_WATERMARK = "merged_until_micros"
+
+
+@scratch_scope()
+def load_customer_history(warehouse: Warehouse, source: Source) -> Version:
+    """Merge the customer rows that the source has written since the last time.
+
+    Bronze keeps only current rows, so the history pulls from the source under a watermark of its
+    own, which is stored together with its periods.
+    """
+    history = warehouse.table(CUSTOMER_HISTORY)
+    watermark = from_micros(history.marks().get(_WATERMARK))
+    versions = source.pull(Increment(CUSTOMERS, "customer_id", CHANGED_AT, watermark))
+    (latest,) = versions.agg(F.unix_micros(F.max(CHANGED_AT))).first()
+    if latest is None:
+        return history.latest() or merge_customer_history(warehouse, versions)
+    return merge_customer_history(warehouse, versions, {_WATERMARK: latest})
+
 
 def merge_customer_history(
     warehouse: Warehouse, versions: DataFrame, marks: Mapping[str, int] | None = None

@@ -18,13 +18,12 @@ from starloom.jobs.history import CUSTOMER_HISTORY, merge_customer_history
 from starloom.jobs.merge import merge_table
 from starloom.jobs.quarantine import quarantine_invalid, rejects_overview
 from starloom.jobs.refresh import refresh_gold, refresh_silver
-from starloom.jobs.warehouse import Warehouse
+from starloom.jobs.warehouse import Warehouse, open_layers
 from starloom.operators.diff import differs, label_changes, pair_states
 from starloom.operators.lookup import flag_known
 from starloom.parallel import run_each
 from starloom.plans.gold import fact_by_order, lacks_dimension_key
 from starloom.plans.layers import SILVER, Layers, sources_of
-from starloom.plans.queries import source_layers
 from starloom.plans.silver import UNKNOWN_STATUS
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES, CHANGED_AT, CUSTOMERS, PAYMENTS, PRODUCTS, SCHEMAS
@@ -62,7 +61,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from stored silver and report each table's rows and the fact's totals."""
-    warehouse, layers = Warehouse.temporary(spark), source_layers(spark, data_dir)
+    warehouse, layers = Warehouse.temporary(spark), open_layers(spark, data_dir)
     run_each(spark, lambda name: warehouse.table(name).overwrite(layers[name]), SILVER)
     written = (
         {"table_name": name, "row_count": row_count}
@@ -80,7 +79,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the current orders, items and payments that silver drops, and list them."""
-    stored = quarantine_invalid(Warehouse.temporary(spark), source_layers(spark, data_dir))
+    stored = quarantine_invalid(Warehouse.temporary(spark), open_layers(spark, data_dir))
     return rejects_overview(stored)
 
 
@@ -136,7 +135,7 @@ def fact_partitioned_write(
 ) -> DataFrame:
     """Store the fact by order day, write ``day`` again, and summarise each stored day."""
     fact = Warehouse.temporary(spark, partition_fact=True).table("fact_orders")
-    layers = source_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     fact.overwrite(layers["fact_orders"])
     rewrite_day(fact, layers, day)
     return (

@@ -74,7 +74,7 @@ def catch_up(
     if span <= timedelta(0):
         raise ValueError("span must be positive")
     while True:
-        entry = warehouse.control.entries()[source_table]
+        entry = warehouse.control.entry(source_table)
         start = source.first_change(entry.pending())
         if start is None:
             return

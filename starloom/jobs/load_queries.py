@@ -73,7 +73,7 @@ def bronze_first_load(spark: SparkSession, data_dir: str, table: str = ORDER_ITE
     """Load a source for the first time and return its bronze table."""
     source = FolderSource(spark, data_dir)
     warehouse = empty_warehouse(source, [table])
-    entry = warehouse.control.entries()[table]
+    entry = warehouse.control.entry(table)
     load_table(warehouse, source, entry)
     return warehouse.bronze_for(entry).read()
 
@@ -82,7 +82,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str, table: str = ORD
     """Load one source from its JSON control row; return bronze with what befell each row."""
     source = FolderSource(spark, data_dir)
     warehouse = running_warehouse(source, only=table)
-    entry = warehouse.control.entries()[table]
+    entry = warehouse.control.entry(table)
     bronze = warehouse.bronze_for(entry)
     before = bronze.read()
     load_control_row(warehouse, source, entry.to_json())

@@ -152,3 +152,4 @@ _REACH: dict[str, Callable[[BronzeFeed], _Reach]] = {
     "order_payments": partial(_reached_groups, PAYMENTS, "order_id"),
     "stock_on_hand": partial(_reached_groups, INVENTORY_LOG, "product_id"),
 }
+MERGEABLE_TABLES = tuple(_REACH)

@@ -62,7 +62,9 @@ def run_warehouse(
     stage raises before any later one starts, and running again picks up from what is stored.
     """
     loads = load_all_tiers(warehouse, source, lookback=lookback)
-    row_counts = _bronze_row_counts(warehouse)
+    row_counts = {
+        name: bronze.table.current().row_count for name, bronze in warehouse.bronze_tables().items()
+    }
     if merge:
         row_counts |= merge_layers(warehouse)
     else:
@@ -77,11 +79,3 @@ def _verify(source: Source, entry: ControlEntry) -> None:
     for column in (entry.primary_key, entry.watermark_col):
         if column not in declared:
             raise SchemaMismatchError(f"{entry.source_table} has no column {column}")
-
-
-def _bronze_row_counts(warehouse: Warehouse) -> dict[str, int]:
-    versions = {
-        entry.target_table: warehouse.bronze_for(entry).table.latest()
-        for entry in warehouse.control.entries().values()
-    }
-    return {name: version.row_count for name, version in versions.items() if version}

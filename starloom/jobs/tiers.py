@@ -17,7 +17,8 @@ class LoadFailedError(RuntimeError):
     """Some tables failed to load. The ``finished`` loads are stored and need no repeating."""
 
     def __init__(self, failures: Mapping[str, BaseException], finished: Sequence[LoadReport]):
-        super().__init__(f"could not load {', '.join(sorted(failures))}")
+        reasons = (f"could not load {table}: {failures[table]}" for table in sorted(failures))
+        super().__init__("\n".join(reasons))
         self.failures = dict(failures)
         self.finished = list(finished)
 

@@ -8,6 +8,7 @@ from starloom.jobs.control import ControlEntry, ControlTable
 from starloom.plans.gold import DEFAULT_CALENDAR, Calendar
 from starloom.plans.layers import GOLD, SILVER, Layers
 from starloom.sources.folder import FolderSource
+from starloom.sources.schemas import SCHEMAS
 from starloom.storage.files import Location
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.scratch import scratch_folder
@@ -55,8 +56,7 @@ class Warehouse:
 
     def bronze(self, source_table: str) -> KeyedTable:
         """A source's bronze table, under its registered name or else under the standard one."""
-        registered = self.control.entries() if self.control.table.exists() else {}
-        return self.bronze_for(registered.get(source_table) or ControlEntry.standard(source_table))
+        return self.bronze_for(self._entry(source_table))
 
     def table(self, name: str) -> Table:
         """A silver or gold table."""
@@ -80,19 +80,23 @@ class Warehouse:
 
         return Layers(read, stored)
 
-    def create_views(self) -> list[str]:
-        """Expose the present state of each written table to Spark SQL, and return the names."""
-        tables = {name: self.table(name) for name in (*SILVER, *STAR_TABLES)}
-        frames = {name: table.read() for name, table in tables.items() if table.exists()}
-        if self.control.table.exists():
-            frames["load_control"] = self.control.read()
-            for entry in self.control.entries().values():
-                bronze = self.bronze_for(entry)
-                if bronze.table.exists():
-                    frames[entry.target_table] = bronze.read()
-        for name, frame in frames.items():
-            frame.createOrReplaceTempView(f"`{name}`")
-        return list(frames)
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The tables that have been written in a layer, by name."""
+        folder = Location(self.spark, f"{self.root}/{layer}")
+        found = {name: Table(self.spark, (folder / name).path) for name in folder.child_names()}
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def bronze_tables(self) -> dict[str, KeyedTable]:
+        """The bronze tables that have been written, by name."""
+        entries = map(self._entry, sorted({*SCHEMAS, *self._registered()}))
+        found = {entry.target_table: self.bronze_for(entry) for entry in entries}
+        return {name: bronze for name, bronze in found.items() if bronze.table.exists()}
+
+    def _registered(self) -> dict[str, ControlEntry]:
+        return self.control.entries() if self.control.table.exists() else {}
+
+    def _entry(self, source_table: str) -> ControlEntry:
+        return self._registered().get(source_table) or ControlEntry.standard(source_table)
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:

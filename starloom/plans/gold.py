@@ -52,18 +52,15 @@ def build_dim_product(products: DataFrame) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per day of the calendar."""
-    days = spark.range(len(calendar), numPartitions=1).select(
-        F.date_add(F.lit(calendar.first_day), F.col("id").cast("int")).alias("full_date")
-    )
-    return days.select(
-        date_key("full_date").alias("date_sk"),
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.month("full_date").alias("month"),
-        F.day("full_date").alias("day"),
-        F.date_format("full_date", "EEEE").alias("day_of_week"),
-        is_weekend("full_date").alias("is_weekend"),
-    )
+    day = F.date_add(F.lit(calendar.first_day), F.col("id").cast("int"))
+    return _described_days(spark.range(len(calendar), numPartitions=1), day)
+
+
+def dim_date_for_orders(orders: DataFrame) -> DataFrame:
+    """One row per day of every year in which an order is dated, so no date key dangles."""
+    years = orders.select(F.trunc("order_date", "year").alias("new_year")).distinct()
+    days = F.sequence("new_year", F.last_day(F.add_months("new_year", 11)))
+    return _described_days(years, F.explode(days))
 
 
 def payments_by_order(payments: DataFrame) -> DataFrame:
@@ -136,3 +133,15 @@ def lacks_dimension_key() -> Column:
 def _dimension(rows: DataFrame, entity: str, *attributes: str) -> DataFrame:
     natural_key = f"{entity}_id"
     return rows.select(surrogate_key(natural_key).alias(f"{entity}_sk"), natural_key, *attributes)
+
+
+def _described_days(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.select(day.alias("full_date")).select(
+        date_key("full_date").alias("date_sk"),
+        "full_date",
+        F.year("full_date").alias("year"),
+        F.month("full_date").alias("month"),
+        F.day("full_date").alias("day"),
+        F.date_format("full_date", "EEEE").alias("day_of_week"),
+        is_weekend("full_date").alias("is_weekend"),
+    )

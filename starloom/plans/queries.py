@@ -18,11 +18,6 @@ from starloom.sources.schemas import (
 )
 
 
-def source_layers(spark: SparkSession, data_dir: str) -> Layers:
-    """All layers as lazy plans over a folder of source tables."""
-    return Layers.of_versions(FolderSource(spark, data_dir).read)
-
-
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of each customer, with name and city standardised."""
     return silver.clean_customers(FolderSource(spark, data_dir).read(CUSTOMERS))
@@ -30,7 +25,7 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current product with a trimmed name and its category's name."""
-    return source_layers(spark, data_dir)["silver_products"]
+    return _layers(spark, data_dir)["silver_products"]
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +45,28 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension in its current state."""
-    return source_layers(spark, data_dir)["dim_customer"]
+    return _layers(spark, data_dir)["dim_customer"]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension in its current state."""
-    return source_layers(spark, data_dir)["dim_product"]
+    return _layers(spark, data_dir)["dim_product"]
+
+
+def dim_date_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension over every year in which a silver order is dated."""
+    return gold.dim_date_for_orders(_layers(spark, data_dir)["silver_orders"])
 
 
 def payments_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum and number of each order's current positive payments."""
-    payments = source_layers(spark, data_dir)["silver_payments"]
+    payments = _layers(spark, data_dir)["silver_payments"]
     return gold.payments_by_order(payments).drop("last_paid_at")
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact."""
-    return source_layers(spark, data_dir)["fact_orders"]
+    return _layers(spark, data_dir)["fact_orders"]
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +107,9 @@ def fact_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its payments, shipments, returns and refunds."""
-    layers = source_layers(spark, data_dir)
+    layers = _layers(spark, data_dir)
     return sales.order_lifecycle(layers["order_receipts"], layers[SHIPMENTS])
+
+
+def _layers(spark: SparkSession, data_dir: str) -> Layers:
+    return Layers.of_versions(FolderSource(spark, data_dir).read)

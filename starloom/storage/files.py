@@ -21,6 +21,11 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def child_names(self) -> list[str]:
+        """The names of what lies directly in the folder; none if it is missing."""
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
         self.file_system.mkdirs(self.hadoop_path)

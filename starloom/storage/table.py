@@ -144,11 +144,13 @@ class Table:
         """The data files of a version, relative to the table's data folder."""
         return _files_of(self.read(version))
 
-    def files_outside(self, versions: Collection[Version]) -> list[str]:
-        """The full paths of the data files that none of ``versions`` needs."""
+    def superseded_files(self, keep: int) -> list[str]:
+        """The full paths of the data files that none of the newest ``keep`` versions needs."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         unneeded = _files_of(reader.load(f"{self.path}/data"))
-        unneeded.difference_update(*map(self.files, versions))
+        newest = self.current().number
+        for number in range(newest, 0, -1)[: max(keep, 1)]:
+            unneeded -= self.files(self.version(number))
         return [f"{self.path}/data/{file}" for file in sorted(unneeded)]
 
     def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
@@ -190,6 +192,16 @@ class Table:
         arranged = rows.hint("rebalance") if layout == Layout() else layout.arrange(rows)
         return self.swap(everything, arranged)
 
+    def as_folder(self) -> str | None:
+        """A plain Parquet folder with exactly the present rows, or None if there are none.
+
+        A table whose rows are spread over several writes is compacted first.
+        """
+        paths = self.current().paths
+        if len(paths) > 1 or any("/" in path for path in paths):
+            paths = self.compact().paths
+        return f"{self.path}/data/{paths[0]}" if paths else None
+
     def whole(self, base: Version) -> Portion:
         """All files of a version."""
         return Portion(base, self.read(base), base.row_count, [])
