@@ -31,9 +31,9 @@ class BronzeFeed:
         return not self.marks.keys() <= self._consumed.keys()
 
     @property
-    def is_idle(self) -> bool:
-        """Whether the consumer has already seen these versions."""
-        return self.marks.items() <= self._consumed.items()
+    def changed_tables(self) -> set[str]:
+        """The tables whose present version the consumer has not seen."""
+        return {name for name, _ in self.marks.items() - self._consumed.items()}
 
     def changes(self, source_table: str) -> Changes:
         """What changed in one bronze table since the consumer last saw it."""

@@ -55,7 +55,7 @@ def merge_table(warehouse: Warehouse, name: str) -> Version:
     feed = BronzeFeed(warehouse, sources_of(name), target.marks())
     if feed.is_first:
         return target.overwrite(feed.layers[name], feed.marks)
-    if feed.is_idle:
+    if not feed.changed_tables:
         return target.current()
     with scratch_scope():
         reach = _REACH[name](feed)
@@ -98,29 +98,34 @@ def _reached_products(feed: BronzeFeed) -> _Reach:
 
 def _reached_lines(feed: BronzeFeed) -> _Reach:
     bronze, changes = feed.layers, feed.changes(ORDER_ITEMS)
+    if feed.changed_tables == {ORDER_ITEMS}:
+        items, keys = pin(changes.after), changes.keys
+    else:
+        items = pin(changes.after.unionByName(_items_of_changed_parents(feed)).distinct())
+        keys = changes.keys.union(items.select("order_item_id"))
+    # Narrowing the large parents first keeps them out of the fact's shuffles.
+    narrowed = {
+        ORDER_ITEMS: items,
+        ORDERS: having_key_in(bronze[ORDERS], items, "order_id"),
+        PAYMENTS: having_key_in(bronze[PAYMENTS], items, "order_id"),
+    }
+    return _Reach(keys, bronze.with_bronze(narrowed))
+
+
+def _items_of_changed_parents(feed: BronzeFeed) -> DataFrame:
     # A surrogate key depends only on whether its row exists, so edited rows reach no line.
     customers = _came_or_went(feed.changes(CUSTOMERS))
     products = _came_or_went(feed.changes(PRODUCTS))
-    reached_orders = union_all(
+    orders = union_all(
         [
             feed.changes(ORDERS).keys,
             feed.changes(PAYMENTS).values("order_id"),
-            having_key_in(bronze[ORDERS], customers, "customer_id").select("order_id"),
+            having_key_in(feed.layers[ORDERS], customers, "customer_id").select("order_id"),
         ]
     )
-    reached_items = [
-        changes.after,
-        having_key_in(bronze[ORDER_ITEMS], reached_orders, "order_id"),
-        having_key_in(bronze[ORDER_ITEMS], products, "product_id"),
-    ]
-    items = pin(union_all(reached_items).distinct())
-    # Narrowing the large parents first keeps them out of the fact's shuffles.
-    narrowed = {
-        ORDER_ITEMS: items,
-        ORDERS: having_key_in(bronze[ORDERS], items, "order_id"),
-        PAYMENTS: having_key_in(bronze[PAYMENTS], items, "order_id"),
-    }
-    return _Reach(changes.keys.union(items.select("order_item_id")), bronze.with_bronze(narrowed))
+    items = feed.layers[ORDER_ITEMS]
+    of_orders = having_key_in(items, orders, "order_id")
+    return of_orders.unionByName(having_key_in(items, products, "product_id"))
 
 
 def _came_or_went(changes: Changes) -> DataFrame:

@@ -5,8 +5,8 @@ apart from case, accents, spacing, punctuation, a typing slip or an added name.
 
 Names are never compared in pairs. Two names that differ by a slip become equal when at most one
 letter is deleted from each, so every name is filed under its deletions and looked up under them.
-Of all accounts filed under one key, the lowest id stands for the rest: a thousand accounts of one
-person give 999 matches, which connect them all.
+Of all names filed under one key, one stands for the rest, and so does the lowest of all accounts
+with one name: a thousand accounts of one person give 999 matches, which connect them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,59 +30,64 @@ def similar_accounts(versions: DataFrame) -> DataFrame:
     ``match_kind`` is ``same_name``, ``typing_slip`` or ``added_name``. ``similarity`` is the share
     of letters that the two whole names have in place, for ordering a manual check.
     """
-    spellings = pin(_spellings(versions))
-    standard = spellings.groupBy("spelling").agg(F.min("account").alias("account"))
-    same = lookup(spellings, standard.toDF("spelling", "match"), "spelling", "inner").select(
+    spellings = _spellings(versions)
+    lowest = pin(spellings.groupBy("spelling").agg(F.min("account").alias("account")))
+    same = lookup(spellings, lowest.toDF("spelling", "match"), "spelling", "inner").select(
         "account", "match", F.lit("same_name").alias("match_kind")
     )
-    found = same.unionByName(_near_matches(standard.select("account")))
+    found = same.unionByName(_near_matches(lowest))
     return _best_evidence(found.where("account.customer_id != match.customer_id"))
 
 
 def _spellings(versions: DataFrame) -> DataFrame:
-    """One row per account and ``spelling``: the letters of a name and city that it has had."""
-    folded = (
-        versions.select("customer_id", "name", "city")
-        .dropna()
-        .withColumns({"words": folded_words("name"), "place": _letters(folded_words("city"))})
-        .withColumn("letters", _letters(F.col("words")))
-        .where("letters != '' AND place != ''")
+    """Each account with every ``spelling`` that it has had: the letters of a name and a city."""
+    written = versions.select("customer_id", "name", "city").dropna().distinct()
+    folded = pin(
+        written.withColumns(
+            {"words": folded_words("name"), "place": _letters(folded_words("city"))}
+        ).withColumn("letters", _letters(F.col("words")))
     )
-    return latest_by_key(folded, ["customer_id", "letters", "place"], []).select(
+    return folded.where("letters != '' AND place != ''").select(
         F.struct("letters", "place").alias("spelling"), F.struct(*folded.columns).alias("account")
     )
 
 
-def _near_matches(accounts: DataFrame) -> DataFrame:
-    whole, words = F.col("account.letters"), F.col("account.words")
-    index = (
-        accounts.select(F.explode(_deletion_keys(whole)).alias("key"), "account")
-        .groupBy("key")
-        .agg(F.min("account").alias("match"))
-    )
+def _near_matches(spellings: DataFrame) -> DataFrame:
+    """A name has many keys, so only hashes are shuffled and hits are then checked on the text."""
+    names = spellings.select(F.xxhash64("spelling").alias("name_id"), "account")
+    whole = F.col("account.letters")
     # Only whole names are filed, so two people who merely share a given name never meet.
+    index = _filed(names, whole).groupBy("key").agg(F.min("name_id").alias("match_id"))
+    probes = _filed(names.withColumn("form", F.explode(_forms())), F.col("form"))
+    hits = lookup(probes, index, "key", "inner").where("name_id != match_id").drop("key").distinct()
+
+    pairs = lookup(hits, names, "name_id", "inner")
+    pairs = lookup(pairs, names.toDF("match_id", "match"), "match_id", "inner")
+
+    def is_close(form: Column) -> Column:
+        return F.levenshtein(form, "match.letters", _MAX_EDITS) >= 0
+
+    kind = F.when(is_close(whole), "typing_slip").otherwise("added_name")
+    confirmed = pairs.where("account.place = match.place").where(F.exists(_forms(), is_close))
+    return confirmed.select("account", "match", kind.alias("match_kind"))
+
+
+def _forms() -> Column:
+    """An account's name as it is and, beyond two words, without its last or its middle ones."""
+    whole, words = F.col("account.letters"), F.col("account.words")
     without_last = _letters(F.slice(words, 1, F.size(words) - 1))
     without_middle = F.concat(F.element_at(words, 1), F.element_at(words, -1))
-    forms = F.when(F.size(words) > 2, F.array(whole, without_last, without_middle))
-    probes = accounts.withColumn("form", F.explode(forms.otherwise(F.array(whole))))
-    probes = probes.withColumn("key", F.explode(_deletion_keys(F.col("form"))))
-    # Keys are hashes, so a hit is confirmed on the text itself.
-    is_confirmed = (F.col("account.place") == F.col("match.place")) & (
-        F.levenshtein("form", "match.letters", _MAX_EDITS) >= 0
-    )
-    kind = F.when(F.col("form") == whole, "typing_slip").otherwise("added_name")
-    hits = lookup(probes, index, "key", "inner").where(whole != F.col("match.letters"))
-    return hits.where(is_confirmed).select("account", "match", kind.alias("match_kind"))
+    shortened = F.array(whole, without_last, without_middle)
+    return F.when(F.size(words) > 2, shortened).otherwise(F.array(whole))
 
 
-def _deletion_keys(letters: Column) -> Column:
-    """Hashes of the account's city with the name as it is and with each one letter deleted."""
+def _filed(names: DataFrame, letters: Column) -> DataFrame:
+    """Each ``name_id`` under the ``key`` of its city with the letters, whole and less any one."""
     length = F.length(letters)
     first = F.when(length >= MIN_LETTERS_FOR_SLIPS, 1).otherwise(length + 1)
-    return F.transform(
-        F.sequence(first, length + 1),
-        lambda position: F.xxhash64("account.place", F.overlay(letters, F.lit(""), position, 1)),
-    )
+    key = F.xxhash64("account.place", F.overlay(letters, F.lit(""), "deleted", 1))
+    deletions = names.withColumn("deleted", F.explode(F.sequence(first, length + 1)))
+    return deletions.select(key.alias("key"), "name_id")
 
 
 def _best_evidence(found: DataFrame) -> DataFrame:
@@ -92,6 +97,7 @@ def _best_evidence(found: DataFrame) -> DataFrame:
         "match_kind",
     )
     longer = F.greatest(F.length("a.letters"), F.length("b.letters"))
+    edits = F.when(F.col("match_kind") != "same_name", F.levenshtein("a.letters", "b.letters"))
     pairs = ordered.select(
         F.col("a.customer_id").alias("customer_a"),
         F.col("b.customer_id").alias("customer_b"),
@@ -99,7 +105,7 @@ def _best_evidence(found: DataFrame) -> DataFrame:
         F.col("b.name").alias("name_b"),
         "a.city",
         "match_kind",
-        (1 - F.levenshtein("a.letters", "b.letters") / longer).alias("similarity"),
+        (1 - F.zeroifnull(edits) / longer).alias("similarity"),
     )
     return latest_by_key(pairs, ["customer_a", "customer_b"], ["similarity"])
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedGroups, position
 from starloom.operators.ranges import expand_range
 from starloom.storage.scratch import pin
 
@@ -69,4 +69,4 @@ def _rank_shelves(shelved: DataFrame) -> DataFrame:
     buyers = pin(shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")))
     sortable = buyers.withColumn("best_first", -F.col("buyers"))
     shelves = OrderedGroups.of(sortable, "shelf", ["best_first", "product_id"])
-    return shelves.running_sum("place", F.lit(1)).rows().drop("best_first")
+    return shelves.with_columns(place=position()).rows().drop("best_first")

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import instant, utc_date
+from starloom.operators.hot_keys import find_hot_keys
 from starloom.operators.latest import is_placeable, latest_by_key
 from starloom.operators.lookup import lookup
-from starloom.operators.ordered import OrderedGroups, find_hot_keys
+from starloom.operators.ordered import OrderedGroups, following, position, previous
 from starloom.operators.ranges import expand_range
 from starloom.storage.scratch import pin
 
@@ -23,7 +24,7 @@ _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 def state_changes(observations: OrderedGroups, state: Sequence[str]) -> OrderedGroups:
     """Keep each key's first observation and those that differ from the one before."""
     now = F.struct(*state)
-    return observations.previous("_before", now).where(~now.eqNullSafe(F.col("_before")))
+    return observations.with_columns(_before=previous(now)).where(~now.eqNullSafe(F.col("_before")))
 
 
 def validity_periods(
@@ -39,7 +40,7 @@ def validity_periods(
     ``valid_to``, which is null for the one that ``is_current``.
     """
     starts = state_changes(OrderedGroups.of(observations, key, [observed_at], hot_keys), state)
-    periods = starts.running_sum("version_no", F.lit(1)).following("valid_to", F.col(observed_at))
+    periods = starts.with_columns(version_no=position(), valid_to=following(F.col(observed_at)))
     return periods.rows().select(
         key,
         F.col("version_no").cast("int"),
@@ -73,9 +74,10 @@ def revised_periods(
         observations.select(key, observed_at, *state, F.lit(True).alias("_is_new"))
     )
     settled = latest_by_key(timeline, [key, observed_at], ["_is_new"])
+    periods = validity_periods(settled, key, observed_at, state, find_hot_keys(timeline, key))
     untouched = affected.groupBy(key).agg((F.min("version_no") - 1).alias("_untouched"))
     return (
-        lookup(validity_periods(settled, key, observed_at, state), untouched, key)
+        lookup(periods, untouched, key)
         .withColumn("version_no", F.col("version_no") + F.zeroifnull("_untouched"))
         .drop("_untouched")
     )
@@ -105,7 +107,7 @@ def as_of(
     probes = rows.withColumns({"_moment": moment, "_position": F.xxhash64(*rows.columns)})
     timeline = probes.unionByName(events, allowMissingColumns=True)
     groups = OrderedGroups.of(timeline, key, ["_moment", "_position"], hot_keys)
-    answered = groups.previous(name, F.col("_observed")).rows()
+    answered = groups.with_columns(**{name: previous(F.col("_observed"))}).rows()
     return answered.where(F.isnotnull("_position")).select(*rows.columns, name)
 
 

@@ -14,11 +14,14 @@ def lookup(
     Spark broadcasts the table if its measured size is small. Otherwise adaptive execution splits
     an oversized partition of ``rows`` over several tasks, but only if both sides come straight
     from a shuffle and nothing later relies on the join's partitioning. A plain join next to an
-    aggregate on the same key fails both conditions and leaves the hot key in one task. A
-    null-safe comparison is partitioned by expressions of its own, which meets them.
+    aggregate on the same key fails both conditions and leaves the hot key in one task. Comparing
+    the key's hash as well gives the join a partitioning of its own, which meets them.
     """
-    entries = table.where(F.isnotnull(key)).withColumnRenamed(key, "_entry_key")
-    same_key = F.col(key).eqNullSafe(F.col("_entry_key"))
+    entries = table.withColumnRenamed(key, "_entry_key")
+    same_key = F.col(key) == F.col("_entry_key")
+    # Equal values of different types have different hashes.
+    if dict(rows.dtypes)[key] == dict(table.dtypes)[key]:
+        same_key &= F.hash(key) == F.hash("_entry_key")
     condition = same_key if where is None else same_key & where
     return rows.join(entries, condition, how).drop("_entry_key")
 

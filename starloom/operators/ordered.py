@@ -12,24 +12,71 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.frequent import frequent_values
-from starloom.settings import hot_group_rows, shuffle_partitions
+from starloom.operators.hot_keys import find_hot_keys, is_hot
+from starloom.settings import shuffle_partitions
 from starloom.storage.scratch import pin
 
 _SLICES_PER_PARTITION = 2
 _SLICE = "_slice"
+_ORDER = "_order"
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold at least half of a shuffle partition's fair share of the rows.
+@dataclass(frozen=True)
+class Measure:
+    """A window function in the parts that slicing needs.
 
-    Groups of at most ``spark.starloom.hotGroupRows`` rows are never hot. By definition there can
-    be only a few hot keys per shuffle partition, however many rows there are.
+    ``within`` computes it over the rows at hand. ``summary`` aggregates a slice, ``across`` derives
+    from the other slices' summaries what is carried into this one, and ``combine`` corrects the
+    value from within the slice by the carried one.
     """
-    spark = rows.sparkSession
-    frequent = frequent_values(rows, [key], min_share=0.5 / shuffle_partitions(spark))
-    hot = frequent.where(F.col("rows") > hot_group_rows(spark))
-    return [row.value for row in hot.collect()]
+
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    across: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+def running_sum(value: Column) -> Measure:
+    """The sum of a non-null ``value`` over the group's rows up to and including this one."""
+    return Measure(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=F.sum(value),
+        across=lambda summary, slices: F.sum(summary).over(_earlier(slices)),
+        combine=lambda local, carried: F.coalesce(local + carried, local),
+    )
+
+
+def position() -> Measure:
+    """The row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
+def total(value: Column) -> Measure:
+    """The sum of ``value`` over all rows of the group."""
+    return Measure(
+        within=lambda rows: F.sum(value).over(_entire(rows)),
+        summary=F.sum(value),
+        across=lambda summary, slices: F.sum(summary).over(_entire(slices)),
+        combine=lambda _, carried: carried,
+    )
+
+
+def previous(value: Column) -> Measure:
+    """The last non-null ``value`` among the group's earlier rows."""
+    return Measure(
+        within=lambda rows: F.last(value, ignorenulls=True).over(_earlier(rows)),
+        summary=F.max_by(value, F.when(value.isNotNull(), F.col(_ORDER))),
+        across=lambda summary, slices: F.last(summary, ignorenulls=True).over(_earlier(slices)),
+    )
+
+
+def following(value: Column) -> Measure:
+    """A non-null ``value`` as it is in the group's next row; null in the last row."""
+    return Measure(
+        within=lambda rows: F.lead(value).over(rows),
+        summary=F.min_by(value, F.col(_ORDER)),
+        across=lambda summary, slices: F.lead(summary).over(slices),
+    )
 
 
 @dataclass(frozen=True)
@@ -54,13 +101,12 @@ class OrderedGroups:
             hot_keys = find_hot_keys(rows, key)
         if not hot_keys:
             return cls(key, order, rows, None)
-        listed = F.col(key).isin([value for value in hot_keys if value is not None])
-        is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(listed)
+        hot = is_hot(key, hot_keys)
         slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        ranged = rows.where(is_hot).repartitionByRange(slice_count, key, *order)
+        ranged = rows.where(hot).repartitionByRange(slice_count, key, *order)
         # Range boundaries differ from one evaluation to the next, so the slices are pinned.
         sliced = pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(key, order, rows.where(~is_hot), sliced)
+        return cls(key, order, rows.where(~hot), sliced)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
@@ -76,75 +122,39 @@ class OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
-    def running_sum(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of a non-null ``value`` over the group's rows up to and including this."""
-        return self._with_column(
-            name,
-            within=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-            summary=F.sum(value),
-            across=lambda slices: F.sum("_summary").over(_earlier(slices)),
-            combine=_add,
-        )
-
-    def total(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of ``value`` over all rows of the group."""
-        return self._with_column(
-            name,
-            within=lambda rows: F.sum(value).over(_entire(rows)),
-            summary=F.sum(value),
-            across=lambda slices: F.sum("_summary").over(_entire(slices)),
-            combine=lambda _, carried: carried,
-        )
-
-    def previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the last non-null ``value`` among the group's earlier rows."""
-        return self._with_column(
-            name,
-            within=lambda rows: F.last(value, ignorenulls=True).over(_earlier(rows)),
-            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            across=lambda slices: F.last("_summary", ignorenulls=True).over(_earlier(slices)),
-            combine=F.coalesce,
-        )
-
-    def following(self, name: str, value: Column) -> "OrderedGroups":
-        """Add a non-null ``value`` as it is in the group's next row; null in the last row."""
-        return self._with_column(
-            name,
-            within=lambda rows: F.lead(value).over(rows),
-            summary=F.min_by(value, F.struct(*self.order)),
-            across=lambda slices: F.lead("_summary").over(slices),
-            combine=F.coalesce,
-        )
-
-    def _with_column(
-        self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        across: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        group = Window.partitionBy(self.key)
-        whole = self.whole.withColumn(name, within(group.orderBy(*self.order)))
+    def with_columns(self, **measures: Measure) -> "OrderedGroups":
+        """Add a column for each measure. Those of one call share their passes over the rows."""
+        whole = self._windowed(self.whole, [self.key], measures)
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        summaries = self.sliced.groupBy(self.key, _SLICE).agg(summary.alias("_summary"))
+        summaries = (
+            self.sliced.withColumn(_ORDER, F.struct(*self.order))
+            .groupBy(self.key, _SLICE)
+            .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        )
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+        carries = (m.across(F.col(name), slices).alias(name) for name, m in measures.items())
         # A struct joins null keys too. Each slice and each hot key adds at most one row, so the
         # broadcast is bounded by the number of shuffle partitions, not by the data.
         piece = F.struct(self.key, _SLICE)
-        carried = summaries.select(
-            piece.alias("_piece"), across(group.orderBy(_SLICE)).alias("_carried")
-        )
-        local = within(Window.partitionBy(self.key, _SLICE).orderBy(*self.order))
+        carried = summaries.select(piece.alias("_piece"), F.struct(*carries).alias("_carried"))
+        corrected = {
+            name: measure.combine(F.col(name), F.col("_carried")[name])
+            for name, measure in measures.items()
+        }
         sliced = (
-            self.sliced.withColumn(name, local)
+            self._windowed(self.sliced, [self.key, _SLICE], measures)
             .join(F.broadcast(carried), piece == F.col("_piece"))
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
+            .withColumns(corrected)
             .drop("_piece", "_carried")
         )
         return replace(self, whole=whole, sliced=sliced)
 
+    def _windowed(self, rows: DataFrame, by: list[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*self.order)
+        return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -152,7 +162,3 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def _entire(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _add(local: Column, carried: Column) -> Column:
-    return F.coalesce(local + carried, local)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import title_text
 from starloom.operators.history import as_of_day, overlay_periods, validity_periods
+from starloom.operators.hot_keys import find_hot_keys
 from starloom.operators.latest import distinct_versions
 from starloom.operators.lookup import lookup
-from starloom.operators.ordered import find_hot_keys
 from starloom.plans.silver import UNCATEGORIZED, category_label, standardise_customers
 from starloom.sources.schemas import CHANGED_AT
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.keys import surrogate_key
-from starloom.operators.ordered import find_hot_keys
+from starloom.operators.hot_keys import find_hot_keys
 from starloom.plans import gold, history, sales, silver
 from starloom.plans.layers import Layers
 from starloom.sources.folder import FolderSource

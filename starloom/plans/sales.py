@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ORDER_MONEY, money_sum, or_zero, proportion
+from starloom.operators.hot_keys import find_hot_keys
 from starloom.operators.lookup import lookup
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedGroups, position, total
 from starloom.plans.gold import payments_by_order, with_total_paid
 from starloom.plans.silver import UNCATEGORIZED
+from starloom.storage.scratch import pin
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,24 +96,28 @@ def allocate_payments(
     Every line gets its share rounded down. The cents left go one each to the lines with the
     largest remainders, the lower item id first, so the shares add up to the paid total exactly.
     """
-    headers = with_total_paid(sold_orders(orders, items), payments).select(
-        "order_id",
-        _cents("order_total").alias("worth"),
-        _cents("total_paid").cast("bigint").alias("paid"),
+    if hot_orders is None:
+        hot_orders = find_hot_keys(items, "order_id")
+    paid = with_total_paid(orders, payments).select(
+        "order_id", _cents("total_paid").cast("bigint").alias("paid")
     )
-    cents, remainder = proportion(F.col("paid"), _cents("line_total"), F.col("worth"))
-    shares = lookup(items, headers, "order_id", "inner").select(
-        "order_item_id",
-        "order_id",
-        "line_total",
-        "paid",
-        cents.alias("cents"),
-        (-remainder).alias("queue_order"),
+    lines = items.select("order_item_id", "order_id", "line_total")
+    # Without hot orders, the join and both windows share one shuffle.
+    if hot_orders:
+        lines = pin(lookup(lines, paid, "order_id", "inner"))
+    else:
+        lines = lines.join(paid, "order_id")
+
+    cents, remainder = proportion(F.col("paid"), _cents("line_total"), _cents("worth"))
+    shares = (
+        OrderedGroups.of(lines, "order_id", ["order_item_id"], hot_orders)
+        .with_columns(worth=total(F.col("line_total")))
+        .rows()
+        .withColumns({"cents": cents, "queue_order": -remainder})
     )
     queued = (
         OrderedGroups.of(shares, "order_id", ["queue_order", "order_item_id"], hot_orders)
-        .total("handed_out", F.col("cents"))
-        .running_sum("place", F.lit(1))
+        .with_columns(handed_out=total(F.col("cents")), place=position())
         .rows()
     )
     extra_cent = (F.col("place") <= F.col("paid") - F.col("handed_out")).cast("int")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.instants import MICROS_PER_HOUR, micros_between, utc_date
 from starloom.functions.text import upper_text
 from starloom.operators.history import state_changes
+from starloom.operators.hot_keys import find_hot_keys
 from starloom.operators.latest import distinct_versions, is_placeable, latest_by_key
 from starloom.operators.lookup import lookup
-from starloom.operators.ordered import OrderedGroups, find_hot_keys
+from starloom.operators.ordered import OrderedGroups, following
 from starloom.plans.silver import clean_orders, standard_status
 from starloom.sources.schemas import CHANGED_AT
 
@@ -23,7 +24,8 @@ def status_transitions(order_versions: DataFrame) -> DataFrame:
     hot_keys = find_hot_keys(order_versions, "order_id")
     timelines = OrderedGroups.of(observed, "order_id", [CHANGED_AT], hot_keys)
     stays = state_changes(timelines, ["status"])
-    moves = stays.following("next", F.struct("status", CHANGED_AT)).rows().dropna(subset="next")
+    next_stay = following(F.struct("status", CHANGED_AT))
+    moves = stays.with_columns(next=next_stay).rows().dropna(subset="next")
     hours = micros_between(CHANGED_AT, f"next.{CHANGED_AT}") / MICROS_PER_HOUR
     return moves.groupBy(
         F.col("status").alias("from_status"), F.col("next.status").alias("to_status")

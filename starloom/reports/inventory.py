@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import utc_date
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedGroups, previous, running_sum
 from starloom.plans.stock import movements
 from starloom.sources.schemas import CHANGED_AT
 from starloom.storage.scratch import pin
@@ -37,8 +37,8 @@ def stockout_periods(inventory_log: DataFrame) -> DataFrame:
     in_stock = F.col("stock") > 0
     levels = (
         OrderedGroups.of(instants, "product_id", [CHANGED_AT])
-        .running_sum("stock", F.col("change"))
-        .previous("last_in_stock", F.when(in_stock, F.col(CHANGED_AT)))
+        .with_columns(stock=running_sum(F.col("change")))
+        .with_columns(last_in_stock=previous(F.when(in_stock, F.col(CHANGED_AT))))
         .rows()
     )
     # The instants of one stockout, and the one that ends it, follow the same instant in stock.

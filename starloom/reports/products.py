@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import REPORT_MONEY, money_sum, ratio
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedGroups, position, running_sum, total
 from starloom.operators.pairs import frequent_pairs
 
 # A product is in the first class whose share of revenue, in percent, its betters have not filled.
@@ -44,19 +44,17 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     products = product_revenue(lines).withColumn("best_first", -revenue)
     ranked = (
         OrderedGroups.single(products, ["best_first", "product_id"])
-        .running_sum("rank_no", F.lit(1))
-        .running_sum("cumulative", revenue)
-        .total("total", revenue)
+        .with_columns(rank_no=position(), cumulative=running_sum(revenue), overall=total(revenue))
         .rows()
     )
     ahead = F.col("cumulative").cast(REPORT_MONEY) - revenue
-    total = F.col("total").cast(REPORT_MONEY)
-    classes = (F.when(ahead * 100 < total * limit, name) for name, limit in ABC_LIMITS.items())
+    overall = F.col("overall").cast(REPORT_MONEY)
+    classes = (F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items())
     return ranked.select(
         "product_id",
         "revenue",
         "rank_no",
-        ratio("cumulative", "total").alias("cumulative_share"),
+        ratio("cumulative", "overall").alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

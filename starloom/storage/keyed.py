@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import from_micros
-from starloom.operators.latest import current_rows, is_placeable, latest_by_key
+from starloom.operators.latest import is_placeable, latest_by_key, thin_hot_keys
 from starloom.settings import small_table_rows
 from starloom.storage.scratch import pin, scratch_scope
 from starloom.storage.table import Layout, Portion, Table, Version
@@ -148,9 +148,9 @@ class KeyedTable:
         portion = self.table.holding(
             base, lambda stored: stored.where(in_range).join(keys, self.key, "left_semi")
         )
-        # A key range cannot be split, so a key's many versions are reduced before it is formed.
-        newest = current_rows(incoming, self.key, self.changed_at)
-        return portion, base.layout.arrange(portion.rows.unionByName(newest))
+        # The one shuffle into key ranges both brings rivals together and clusters the new files.
+        thinned = thin_hot_keys(incoming, self.key, self.changed_at)
+        return portion, base.layout.arrange(portion.rows.unionByName(thinned))
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
         # Between equal rows the stored one must win, or a replay would look like a change.

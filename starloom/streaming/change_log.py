@@ -41,6 +41,11 @@ class ChangeLog:
         months = [month for (month,) in touched.distinct().collect()]
         return self.table.read().where(F.col(_MONTH).isin(months)).drop(_MONTH)
 
+    def since(self, rows: DataFrame) -> DataFrame:
+        """The logged rows from the month of the earliest of ``rows`` onwards."""
+        first_month = rows.agg(_month(F.min(CHANGED_AT))).scalar()
+        return self.table.read().where(F.col(_MONTH) >= first_month).drop(_MONTH)
+
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows`` that are not logged yet."""
         self.append(unseen(rows, self.near(rows)))
@@ -78,7 +83,7 @@ def follow_customer_history(warehouse: Warehouse, changes: DataFrame) -> StreamJ
         versions = batch.rows.where(is_placeable("customer_id"))
         log.add(versions)
         earliest = versions.groupBy("customer_id").agg(F.min(CHANGED_AT).alias("earliest"))
-        logged = lookup(log.read(), earliest, "customer_id", "inner")
+        logged = lookup(log.since(versions), earliest, "customer_id", "inner")
         replayed = logged.where(F.col(CHANGED_AT) >= F.col("earliest")).select(*versions.columns)
         merge_customer_history(warehouse, replayed)
 

@@ -11,6 +11,11 @@ def test_null_keys_match_nothing_and_lose_no_row():
     assert tuples(lookup(rows, table, "key")) == [(None, None), (1, "one"), (2, None)]
 
 
+def test_keys_of_different_widths_match():
+    table = frame("key bigint, label string", [(1, "one"), (2**40, "wide")])
+    assert tuples(lookup(frame("key int", [(1,)]), table, "key")) == [(1, "one")]
+
+
 def test_membership_never_multiplies_rows():
     rows = frame("key int", [(1,), (1,), (2,), (None,)])
     table = frame("key int", [(1,), (1,), (None,)])

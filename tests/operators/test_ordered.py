@@ -3,7 +3,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.ordered import OrderedGroups, find_hot_keys
+from starloom.operators.hot_keys import find_hot_keys
+from starloom.operators.ordered import (
+    OrderedGroups,
+    following,
+    position,
+    previous,
+    running_sum,
+    total,
+)
 from tests.support.frames import frame, in_order, tuples
 
 COLUMNS = "key string, position int, amount int, note string"
@@ -32,13 +40,10 @@ def windowed_by_hand(events):
 
 
 def windowed(groups):
-    return (
-        groups.running_sum("so_far", F.col("amount"))
-        .total("in_all", F.col("amount"))
-        .previous("last_note", F.col("note"))
-        .following("next_position", F.col("position"))
-        .rows()
-    )
+    sums = groups.with_columns(so_far=running_sum(F.col("amount")), in_all=total(F.col("amount")))
+    return sums.with_columns(
+        last_note=previous(F.col("note")), next_position=following(F.col("position"))
+    ).rows()
 
 
 @pytest.mark.parametrize("hot_keys", [[], ["hot"], ["hot", None, "quiet 1", "absent"]])
@@ -62,8 +67,13 @@ def test_small_groups_are_not_hot_however_large_their_share(events):
     assert find_hot_keys(frame(COLUMNS, events), "key") == []
 
 
+def test_among_large_groups_only_those_with_a_large_share_are_hot(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 20).alias("key")
+    assert find_hot_keys(spark.range(1_000_000).select(key), "key") == [-1]
+
+
 def test_no_task_sorts_a_whole_hot_group(spark, as_if_large):
-    ranked = OrderedGroups.single(spark.range(4_000), ["id"]).running_sum("rank", F.lit(1)).rows()
+    ranked = OrderedGroups.single(spark.range(4_000), ["id"]).with_columns(rank=position()).rows()
     placed = ranked.select("id", "rank", F.spark_partition_id().alias("task")).collect()
     assert all(row["rank"] == row.id + 1 for row in placed)
     assert len({row.task for row in placed}) >= 4

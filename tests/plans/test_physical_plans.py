@@ -36,6 +36,12 @@ def test_nothing_that_grows_with_the_shop_is_forced_into_one_place(spark, sample
         assert unscalable not in plan
 
 
+def test_the_fact_reads_neither_names_nor_categories(spark, sample_dir):
+    plan = executed_plan(queries.fact_orders(spark, sample_dir))
+    for unneeded in ("city", "product_name", "category_id"):
+        assert unneeded not in plan
+
+
 @pytest.mark.parametrize("hot_column", ["order_id", "product_id"])
 def test_the_fact_splits_a_key_that_holds_a_third_of_the_lines(spark, larger_sample_dir, hot_column):
     layers = Layers.of_versions(FolderSource(spark, larger_sample_dir).read)
