@@ -107,7 +107,10 @@ def _warehouse(parser: ArgumentParser) -> None:
 def _source(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="a folder, catalog:NAMESPACE or a JDBC URL")
     parser.add_argument(
-        "--schemas", type=json_file, default={}, help="JSON file of further tables and their DDL"
+        "--schemas", type=json_file, default={}, help="JSON file of tables and their columns as DDL"
+    )
+    parser.add_argument(
+        "--names", type=json_file, help="JSON file of tables and what the source calls them"
     )
     database = parser.add_argument_group("database sources")
     database.add_argument(

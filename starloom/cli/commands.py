@@ -55,7 +55,8 @@ class Invocation:
     @cached_property
     def source(self) -> Source:
         options = self.options
-        schemas = SCHEMAS | {name: StructType.fromDDL(ddl) for name, ddl in options.schemas.items()}
+        declared = {name: StructType.fromDDL(ddl) for name, ddl in options.schemas.items()}
+        tables = {"schemas": SCHEMAS | declared, "names": options.names}
         if options.source.startswith("jdbc:"):
             return DatabaseSource(
                 self.spark,
@@ -63,11 +64,11 @@ class Invocation:
                 options.jdbc_properties,
                 namespace=options.jdbc_schema,
                 plan=ReadPlan(options.connections, options.fetch_size, options.balanced),
-                schemas=schemas,
+                **tables,
             )
         if options.source.startswith("catalog:"):
-            return CatalogSource(self.spark, options.source.removeprefix("catalog:"), schemas)
-        return FolderSource(self.spark, options.source, schemas)
+            return CatalogSource(self.spark, options.source.removeprefix("catalog:"), **tables)
+        return FolderSource(self.spark, options.source, **tables)
 
     def deliver(self, rows: DataFrame) -> None:
         """Write all rows to the output folder, or show the first few if none is given."""

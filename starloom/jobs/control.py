@@ -3,7 +3,6 @@
 import json
 import threading
 from collections.abc import Iterable, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -15,7 +14,7 @@ from starloom.functions.instants import instant, parse_instant, utc_text
 from starloom.sources.base import Increment
 from starloom.sources.schemas import CHANGED_AT, SCHEMAS, TIERS, key_of
 from starloom.storage.files import Location
-from starloom.storage.table import ConcurrentWriteError, Table
+from starloom.storage.table import Table, retry_when_overtaken
 
 CONTROL_COLUMNS = (
     "source_table string, target_table string, tier int, watermark_col string, "
@@ -122,7 +121,7 @@ def tier_control_rows(control: DataFrame, tier: int) -> list[str]:
 
 
 class ControlTable:
-    """The stored control rows of a warehouse."""
+    """The stored control rows of a warehouse. Simultaneous writers lose no update."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
@@ -166,15 +165,12 @@ class ControlTable:
         """Include a source in the loads of its tier, or leave it out."""
         self._update(source_table, "is_active", F.lit(is_active))
 
+    @retry_when_overtaken
     def _update(self, source_table: str, column: str, value: Column) -> None:
-        """A writer that is overtaken starts again from the winner's rows, so no update is lost."""
         updated = F.when(F.col("source_table") == source_table, value).otherwise(F.col(column))
         with self._lock:
-            while True:
-                stored = self.table.whole(self.table.current())
-                with suppress(ConcurrentWriteError):
-                    self.table.swap(stored, stored.rows.withColumn(column, updated))
-                    return
+            stored = self.table.whole(self.table.current())
+            self.table.swap(stored, stored.rows.withColumn(column, updated))
 
 
 def _as_json(control: DataFrame) -> list[str]:

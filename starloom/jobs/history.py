@@ -35,6 +35,7 @@ def load_customer_history(warehouse: Warehouse, source: Source) -> Version:
     return merge_customer_history(warehouse, versions, {_WATERMARK: latest})
 
 
+@scratch_scope()
 def merge_customer_history(
     warehouse: Warehouse, versions: DataFrame, marks: Mapping[str, int] | None = None
 ) -> Version:
@@ -44,10 +45,10 @@ def merge_customer_history(
     a pull by watermark does. Merging an increment again changes no row.
     """
     history = warehouse.table(CUSTOMER_HISTORY)
-    with scratch_scope():
-        if not history.exists():
-            return history.overwrite(customer_history(versions), marks)
-        observed = pin(customer_observations(versions))
-        affected = pin(affected_periods(history.read(), observed, "customer_id", CHANGED_AT))
-        revised = revised_periods(affected, observed, "customer_id", CHANGED_AT, CUSTOMER_STATE)
-        return history.replace(affected.select("customer_id", "version_no"), revised, marks)
+    base = history.latest()
+    if base is None:
+        return history.overwrite(customer_history(versions), marks)
+    observed = pin(customer_observations(versions))
+    affected = pin(affected_periods(history.read(base), observed, "customer_id", CHANGED_AT))
+    revised = revised_periods(affected, observed, "customer_id", CHANGED_AT, CUSTOMER_STATE)
+    return history.replace(affected.select("customer_id", "version_no"), revised, marks, base)

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.frames import union_all
 from starloom.jobs.feed import BronzeFeed
@@ -33,7 +34,7 @@ from starloom.sources.schemas import (
 )
 from starloom.storage.keyed import Changes
 from starloom.storage.scratch import pin, scratch_scope
-from starloom.storage.table import Version
+from starloom.storage.table import Version, retry_when_overtaken
 
 logger = logging.getLogger(__name__)
 
@@ -46,23 +47,26 @@ class _Reach:
     layers: Layers
 
 
+@retry_when_overtaken
+@scratch_scope()
 def merge_table(warehouse: Warehouse, name: str) -> Version:
     """Bring one silver or gold table level with bronze, building it in full the first time.
 
-    The result equals a rebuild. Without new bronze versions nothing is read or written.
+    The result equals a rebuild, also if several jobs merge the table at once. Without new bronze
+    versions nothing is read or written.
     """
     target = warehouse.table(name)
-    feed = BronzeFeed(warehouse, sources_of(name), target.marks())
+    base = target.current_or_blank(StructType())
+    feed = BronzeFeed(warehouse, sources_of(name), base.marks)
     if feed.is_first:
-        return target.overwrite(feed.layers[name], feed.marks)
+        return target.overwrite(feed.layers[name], feed.marks, base)
     if not feed.changed_tables:
-        return target.current()
-    with scratch_scope():
-        reach = _REACH[name](feed)
-        keys, rows = reach.keys, reach.layers[name]
-        if name in _DIMENSIONS:
-            keys, rows = _real_changes(target.read(), keys, rows)
-        return target.replace(keys, rows, feed.marks)
+        return base
+    reach = _REACH[name](feed)
+    keys, rows = reach.keys, reach.layers[name]
+    if name in _DIMENSIONS:
+        keys, rows = _real_changes(target.read(base), keys, rows)
+    return target.replace(keys, rows, feed.marks, base)
 
 
 def merge_layers(warehouse: Warehouse) -> dict[str, int]:

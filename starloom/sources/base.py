@@ -39,11 +39,20 @@ class Increment:
 
 
 class Source(ABC):
-    """A system that holds tables with declared schemas, by default the shop's."""
+    """A system that holds tables with declared schemas, by default the shop's.
 
-    def __init__(self, spark: SparkSession, schemas: Mapping[str, StructType] = SCHEMAS):
+    ``names`` gives the system's own name of each table that is called differently there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        schemas: Mapping[str, StructType] = SCHEMAS,
+        names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.schemas = schemas
+        self._names = dict(names or {})
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -57,7 +66,12 @@ class Source(ABC):
         """Several tables by name, by default all declared ones."""
         return {table: self.read(table) for table in tables or self.schemas}
 
+    def own_name(self, table: str) -> str:
+        """What the source system calls a table."""
+        return self._names.get(table, table)
+
     def declared_schema(self, table: str) -> StructType:
+        """The columns with which a table is read."""
         if table not in self.schemas:
             raise SchemaMismatchError(f"{table} has no declared schema")
         return self.schemas[table]

@@ -13,12 +13,18 @@ class CatalogSource(Source):
     """The tables or views of one namespace, given as ``schema`` or ``catalog.schema``."""
 
     def __init__(
-        self, spark: SparkSession, namespace: str, schemas: Mapping[str, StructType] = SCHEMAS
+        self,
+        spark: SparkSession,
+        namespace: str,
+        schemas: Mapping[str, StructType] = SCHEMAS,
+        names: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, schemas)
+        super().__init__(spark, schemas, names)
         self.namespace = namespace
 
     def read(self, table: str) -> DataFrame:
+        # A long-lived session would otherwise miss files that other processes have added.
+        self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table)).to(self.declared_schema(table))
 
     def actual_schema(self, table: str) -> StructType:
@@ -32,4 +38,4 @@ class CatalogSource(Source):
                 self.spark.catalog.createTable(self._qualified(table), schema=schema)
 
     def _qualified(self, table: str) -> str:
-        return f"{self.namespace}.{table}"
+        return f"{self.namespace}.{self.own_name(table)}"

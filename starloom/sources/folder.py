@@ -16,13 +16,17 @@ class FolderSource(Source):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = SCHEMAS
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, StructType] = SCHEMAS,
+        names: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, schemas)
+        super().__init__(spark, schemas, names)
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self.own_name(table)}.parquet"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(self.declared_schema(table)).parquet(self.path(table))
@@ -37,6 +41,8 @@ class FolderSource(Source):
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's folder as a stream that picks up files as they arrive."""
         reader = self.spark.readStream.schema(self.declared_schema(table))
+        # By default Spark ignores a file whose modification time is a week behind the newest.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(table))

@@ -10,7 +10,7 @@ from starloom.functions.instants import from_micros
 from starloom.operators.latest import is_placeable, latest_by_key, thin_hot_keys
 from starloom.settings import small_table_rows
 from starloom.storage.scratch import pin, scratch_scope
-from starloom.storage.table import Layout, Portion, Table, Version
+from starloom.storage.table import Layout, Portion, Table, Version, retry_when_overtaken
 
 # Stored beside the source's columns: the table version that last changed the row, and whether
 # its key has vanished from the source.
@@ -73,6 +73,7 @@ class KeyedTable:
         """All rows, with ``is_deleted`` telling which keys the source no longer has."""
         return self.table.read().drop(_CHANGED_IN).withColumnRenamed(_DELETED, "is_deleted")
 
+    @retry_when_overtaken
     def upsert(self, rows: DataFrame) -> Upsert:
         """Insert new keys and replace rows by newer versions, creating the table if need be.
 

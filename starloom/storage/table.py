@@ -13,7 +13,11 @@ table rewrites only the files that hold them.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass
+from functools import wraps
+from itertools import accumulate
+from typing import ParamSpec, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +30,9 @@ from starloom.storage.files import Location
 
 _WRITE_ID = "write_id"
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 
 class MissingTableError(LookupError):
     """A table was read before anything had been written to it."""
@@ -35,6 +42,18 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first; nothing of this write became visible."""
 
 
+def retry_when_overtaken(change: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a change start again from the winner's version whenever another writer was faster."""
+
+    @wraps(change)
+    def retrying(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        while True:
+            with suppress(ConcurrentWriteError):
+                return change(*args, **kwargs)
+
+    return retrying
+
+
 @dataclass(frozen=True)
 class Layout:
     """How rows are spread over files, which decides how few files a later change touches."""
@@ -82,7 +101,11 @@ class Portion:
 
 
 class Table:
-    """A versioned Parquet table. ``layout`` applies when the table is created or overwritten."""
+    """A versioned Parquet table. ``layout`` applies when the table is created or overwritten.
+
+    A change that was worked out from a certain version names it as its ``base``, and fails if
+    that is no longer the newest.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
@@ -153,9 +176,11 @@ class Table:
             unneeded -= self.files(self.version(number))
         return [f"{self.path}/data/{file}" for file in sorted(unneeded)]
 
-    def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
+    def overwrite(
+        self, rows: DataFrame, marks: Mapping[str, int] | None = None, base: Version | None = None
+    ) -> Version:
         """Replace all rows and marks. ``rows`` may be derived from the table itself."""
-        base = self.current_or_blank(rows.schema)
+        base = base or self.current_or_blank(rows.schema)
         layout = self._layout or base.layout
         paths, row_count = self._write(layout.arrange(rows), layout)
         schema_json = rows.schema.toNullable().json()
@@ -170,10 +195,14 @@ class Table:
         return self.swap(nothing, base.layout.arrange(rows), marks)
 
     def replace(
-        self, keys: DataFrame, rows: DataFrame, marks: Mapping[str, int] | None = None
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        marks: Mapping[str, int] | None = None,
+        base: Version | None = None,
     ) -> Version:
         """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
-        base = self.current_or_blank(rows.schema)
+        base = base or self.current_or_blank(rows.schema)
         portion = self.holding(base, lambda stored: stored.join(keys, keys.columns, "left_semi"))
         spared = portion.rows.join(keys, keys.columns, "left_anti")
         return self.swap(portion, base.layout.arrange(spared.unionByName(rows)), marks)
@@ -218,7 +247,7 @@ class Table:
         picked = pick(stored.withColumn("_file", F.col("_metadata.file_path")))
         files = {_relative(uri) for (uri,) in picked.select("_file").distinct().collect()}
         rows = self._scan(base, files)
-        return Portion(base, rows, rows.count(), sorted(_files_of(stored) - files))
+        return Portion(base, rows, rows.count(), _paths_without(base, _files_of(stored), files))
 
     def swap(
         self, portion: Portion, rows: DataFrame, marks: Mapping[str, int] | None = None
@@ -275,6 +304,19 @@ def _fits(rows: DataFrame, schema: StructType) -> bool:
     return dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _paths_without(version: Version, files: set[str], retired: set[str]) -> list[str]:
+    """The version's other ``files``, named by their folder where all of that stays in use."""
+    partly_used = {folder for path in (*version.paths, *retired) for folder in _steps_to(path)[:-1]}
+    shortest = {
+        next(path for path in _steps_to(file) if path not in partly_used) for file in files - retired
+    }
+    return sorted(shortest)
+
+
+def _steps_to(path: str) -> list[str]:
+    return list(accumulate(path.split("/"), "{}/{}".format))
+
+
 def _files_of(scan: DataFrame) -> set[str]:
     return set(map(_relative, scan.inputFiles()))
 

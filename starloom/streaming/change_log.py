@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.frames import empty_frame
-from starloom.functions.instants import utc_date
+from starloom.functions.instants import MICROSECOND, utc_date
 from starloom.jobs.history import merge_customer_history
 from starloom.jobs.warehouse import Warehouse
 from starloom.operators.latest import is_placeable
@@ -15,36 +15,38 @@ from starloom.sources.schemas import CHANGED_AT, key_of
 from starloom.storage.table import Layout
 from starloom.streaming.job import Batch, StreamJob
 
+_DAY = "change_date"
 _MONTH = "change_month"
 
 
 class ChangeLog:
-    """Distinct rows, partitioned by the month of their change time.
+    """Distinct rows with the UTC day of their change, partitioned by its month.
 
-    A repeat has the change time of its original, so a batch is checked only against the months
-    that it touches, however long the log is and however late the repeat comes.
+    A repeat has the change time of its original, so a batch is checked only against the days that
+    it touches, however long the log is and however late the repeat comes.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.table = warehouse.log(name, Layout(partition_by=_MONTH))
 
     def read(self) -> DataFrame:
-        """All logged rows, with the UTC day of their change as ``change_date``."""
-        return self.table.read().drop(_MONTH).withColumn("change_date", utc_date(CHANGED_AT))
+        """All logged rows, with their ``change_date``."""
+        return self.table.read().drop(_MONTH)
 
     def near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """The logged rows of the months that come within a short ``margin`` of any of ``rows``."""
+        """The logged rows of the days that come within ``margin`` of any of ``rows``."""
         if not self.table.exists():
             return empty_frame(rows.sparkSession, rows.schema)
-        moment = F.col(CHANGED_AT)
-        touched = rows.select(F.explode(F.array(_month(moment - margin), _month(moment + margin))))
-        months = [month for (month,) in touched.distinct().collect()]
-        return self.table.read().where(F.col(_MONTH).isin(months)).drop(_MONTH)
+        moment, reach = F.unix_micros(CHANGED_AT), margin // MICROSECOND
+        ends = (utc_date(F.timestamp_micros(end)) for end in (moment - reach, moment + reach))
+        days = [day for (day,) in rows.select(F.explode(F.sequence(*ends))).distinct().collect()]
+        months = {day.replace(day=1) for day in days}
+        return self._logged(F.col(_MONTH).isin(months) & F.col(_DAY).isin(days))
 
     def since(self, rows: DataFrame) -> DataFrame:
         """The logged rows from the month of the earliest of ``rows`` onwards."""
-        first_month = rows.agg(_month(F.min(CHANGED_AT))).scalar()
-        return self.table.read().where(F.col(_MONTH) >= first_month).drop(_MONTH)
+        first_month = rows.agg(F.trunc(utc_date(F.min(CHANGED_AT)), "month")).scalar()
+        return self._logged(F.col(_MONTH) >= first_month)
 
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows`` that are not logged yet."""
@@ -52,7 +54,11 @@ class ChangeLog:
 
     def append(self, new_rows: DataFrame) -> None:
         """Append rows that are known to be distinct and new."""
-        self.table.append(new_rows.withColumn(_MONTH, _month(F.col(CHANGED_AT))))
+        day = utc_date(CHANGED_AT)
+        self.table.append(new_rows.withColumns({_DAY: day, _MONTH: F.trunc(day, "month")}))
+
+    def _logged(self, period: Column) -> DataFrame:
+        return self.table.read().where(period).drop(_DAY, _MONTH)
 
 
 def unseen(rows: DataFrame, logged: DataFrame) -> DataFrame:
@@ -88,9 +94,3 @@ def follow_customer_history(warehouse: Warehouse, changes: DataFrame) -> StreamJ
         merge_customer_history(warehouse, replayed)
 
     return StreamJob(warehouse, "customer_history", changes, apply)
-
-
-def _month(moment: Column) -> Column:
-    """The UTC month of a timestamp as the integer yyyyMM."""
-    day = utc_date(moment)
-    return F.year(day) * 100 + F.month(day)

@@ -101,6 +101,21 @@ def test_the_fact_rewrites_only_the_days_that_changes_touch(by_day):
     assert fact.files(merge_table(by_day, "fact_orders")) == fact.files(version)
 
 
+def test_jobs_that_merge_the_fact_at_once_lose_no_change(by_day):
+    changes = {
+        PAYMENTS: [(2, 1, TEN, "cash", day(9))],
+        ORDER_ITEMS: [(1, 1, 1, 5, TEN, day(9))],
+        ORDERS: [(1, 1, day(0).date(), "shipped", day(9))],
+    }
+
+    def load_and_merge(table):
+        upsert(by_day, {table: changes[table]})
+        merge_table(by_day, "fact_orders")
+
+    run_each(by_day.spark, load_and_merge, changes)
+    assert_equal_to_rebuild(by_day, "fact_orders")
+
+
 def test_repairs_touch_only_their_own_days(by_day):
     upsert(by_day, {CUSTOMERS: [(6, "late", "ebbing", day(9))]})
     fact, layers = by_day.table("fact_orders"), by_day.layers(stored=())

@@ -2,6 +2,7 @@ import pytest
 
 from starloom.functions.instants import MICROSECOND
 from starloom.sources.base import Increment, SchemaMismatchError
+from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES
 from tests.support.frames import day, executed_plan, frame, tuples, values
 from tests.support.shops import deliver
@@ -45,6 +46,12 @@ def test_a_table_that_differs_from_its_declaration_is_refused(source, columns):
         source.verify(CATEGORIES)
 
 
+def test_a_table_may_be_called_differently_in_the_source(spark, landing):
+    frame(CATEGORIES, [(1, "Home", day(1))]).write.parquet(f"{landing}/aisles.parquet")
+    source = FolderSource(spark, landing, names={CATEGORIES: "aisles"})
+    assert tuples(source.read(CATEGORIES)) == [(1, "Home", day(1))]
+
+
 def test_an_undeclared_table_is_refused(source):
     with pytest.raises(SchemaMismatchError, match="src_coupons"):
         source.read("src_coupons")

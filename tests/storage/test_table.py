@@ -65,6 +65,15 @@ def test_replacing_keys_leaves_other_files_alone(table):
     assert untouched < table.files()
 
 
+def test_untouched_folders_are_recorded_whole_and_retired_files_never_return(table):
+    table.overwrite(rows((1, "a"), (2, "b"), (3, "c")))
+    appended = table.append(rows((4, "d"), (5, "e"))).paths[-1]
+    for value in ("a", "no such value", "b"):
+        paths = table.replace(frame("value string", [(value,)]), rows()).paths
+    assert tuples(table.read()) == [(3, "c"), (4, "d"), (5, "e")]
+    assert sorted(path.rpartition("/")[2] for path in paths) == ["part=3", appended]
+
+
 def test_replacing_by_condition_spares_rows_where_it_is_null(table):
     table.overwrite(rows((1, "old"), (None, "undated")))
     table.replace_where(F.col("part") == 1, rows((1, "new"), (2, "ignored")))

@@ -1,5 +1,6 @@
 """Each job gets shuffled rows in three batches, dies after storing the second, and is restarted."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -96,6 +97,17 @@ def test_derived_tables_end_like_a_batch_build(warehouse, stream, table, derived
         assert_same_rows(warehouse.table(name).read(), built[name])
 
 
+def test_a_file_is_read_however_old_it_is_on_arrival(warehouse, source, landing):
+    deliver(landing, CUSTOMERS, [(1, "a", "b", day(9))])
+    known = set(landing.rglob("*/*.parquet"))
+    follow_table(warehouse, source.stream(CUSTOMERS), CUSTOMERS).drain()
+    deliver(landing, CUSTOMERS, [(2, "a", "b", day(1))])
+    (restored,) = set(landing.rglob("*/*.parquet")) - known
+    os.utime(restored, (10**9, 10**9))
+    follow_table(warehouse, source.stream(CUSTOMERS), CUSTOMERS).drain()
+    assert warehouse.bronze(CUSTOMERS).read().count() == 2
+
+
 def test_the_log_holds_each_distinct_row_once(warehouse, stream):
     stream(lambda rows: log_changes(warehouse, rows, SHIPMENTS), {SHIPMENTS: SHOP[SHIPMENTS]})
     distinct = set(SHOP[SHIPMENTS]) - set(unplaceable(SHIPMENTS))
