@@ -31,16 +31,18 @@ def similar_accounts(versions: DataFrame) -> DataFrame:
     of letters that the two whole names have in place, for ordering a manual check.
     """
     spellings = _spellings(versions)
-    lowest = pin(spellings.groupBy("spelling").agg(F.min("account").alias("account")))
-    same = lookup(spellings, lowest.toDF("spelling", "match"), "spelling", "inner").select(
-        "account", "match", F.lit("same_name").alias("match_kind")
+    lowest = pin(spellings.groupBy("name_id").agg(F.min("account").alias("account")))
+    same = (
+        lookup(spellings, lowest.toDF("name_id", "match"), "name_id", "inner")
+        .where("account.letters = match.letters AND account.place = match.place")
+        .select("account", "match", F.lit("same_name").alias("match_kind"))
     )
     found = same.unionByName(_near_matches(lowest))
     return _best_evidence(found.where("account.customer_id != match.customer_id"))
 
 
 def _spellings(versions: DataFrame) -> DataFrame:
-    """Each account with every ``spelling`` that it has had: the letters of a name and a city."""
+    """Each account under the ``name_id`` of every name and city that it has had, as a hash."""
     written = versions.select("customer_id", "name", "city").dropna().distinct()
     folded = pin(
         written.withColumns(
@@ -48,20 +50,20 @@ def _spellings(versions: DataFrame) -> DataFrame:
         ).withColumn("letters", _letters(F.col("words")))
     )
     return folded.where("letters != '' AND place != ''").select(
-        F.struct("letters", "place").alias("spelling"), F.struct(*folded.columns).alias("account")
+        F.xxhash64("letters", "place").alias("name_id"), F.struct(*folded.columns).alias("account")
     )
 
 
-def _near_matches(spellings: DataFrame) -> DataFrame:
+def _near_matches(names: DataFrame) -> DataFrame:
     """A name has many keys, so only hashes are shuffled and hits are then checked on the text."""
-    names = spellings.select(F.xxhash64("spelling").alias("name_id"), "account")
     whole = F.col("account.letters")
     # Only whole names are filed, so two people who merely share a given name never meet.
     index = _filed(names, whole).groupBy("key").agg(F.min("name_id").alias("match_id"))
     probes = _filed(names.withColumn("form", F.explode(_forms())), F.col("form"))
-    hits = lookup(probes, index, "key", "inner").where("name_id != match_id").drop("key").distinct()
+    # Spark takes the index to be no larger than the names and might broadcast it.
+    hits = lookup(probes, index.hint("merge"), "key", "inner").where("name_id != match_id")
 
-    pairs = lookup(hits, names, "name_id", "inner")
+    pairs = lookup(hits.drop("key").distinct(), names, "name_id", "inner")
     pairs = lookup(pairs, names.toDF("match_id", "match"), "match_id", "inner")
 
     def is_close(form: Column) -> Column:

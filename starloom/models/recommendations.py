@@ -12,6 +12,8 @@ therefore finds its best ``n`` new ones among the first ``k + n``, and the best
 on a shelf that the customer has bought from. So the result is exact at linear cost.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +46,17 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
         "customer_id",
         "shelf",
         (F.zeroifnull(own_taste) + common_taste).alias("taste"),
-        F.least(F.col("owned") + count, "shelf_products").alias("depth"),
+        (F.col("owned") + count).alias("depth"),
+        "shelf_products",
     )
+    # A purchase outranks any score, so one aggregate removes both repeats and owned products.
+    owned_marks = purchases.select("customer_id", "product_id", F.lit(math.inf).alias("score"))
     scored = (
-        expand_range(tastes, "place", F.lit(1), F.col("depth"))
-        .join(ranking, ["shelf", "place"])
+        _contenders(tastes, ranking)
+        .union(owned_marks)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < math.inf)
     )
     # With a bound on the rank, Spark keeps only each task's best rows before the shuffle.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -59,6 +64,24 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
     return ranked.where(F.col("rank_no") <= count).select("customer_id", "rank_no", "product_id")
 
 
+def _contenders(tastes: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Score each shelf's products down to a customer's ``depth``, leaving out hopeless ones.
+
+    A shelf has enough new products that score at least as much as the one at that depth. So the
+    best such score over all shelves is a bar that every recommended product reaches.
+    """
+    score = F.col("taste") * F.col("buyers")
+    deepest = tastes.withColumn("place", F.col("depth")).join(ranking, ["shelf", "place"])
+    bars = deepest.groupBy("customer_id").agg(F.max(score).alias("bar"))
+    last_place = F.least("depth", "shelf_products")
+    return (
+        expand_range(lookup(tastes, bars, "customer_id"), "place", F.lit(1), last_place)
+        .join(ranking, ["shelf", "place"])
+        .where(score >= F.zeroifnull("bar"))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
 def _shelves() -> Column:
     category = F.ifnull(F.col("category_id").cast("string"), F.lit(_NO_CATEGORY))
     return F.array(category, F.lit(_WHOLE_RANGE))

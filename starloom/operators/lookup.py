@@ -2,6 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampType
+
+from starloom.settings import broadcast_keys
+
+_FIXED_WIDTH = (IntegralType, DateType, TimestampType)
 
 
 def lookup(
@@ -35,3 +40,13 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
 def having_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``table``."""
     return lookup(rows, table.select(key).distinct(), key, "left_semi")
+
+
+def fits_broadcast(keys: DataFrame, key_count: int) -> bool:
+    """Whether a list of ``key_count`` keys is sure to be small.
+
+    Spark sizes a filtered scan by its files, so it would shuffle a whole table to test it against
+    a few keys that come from large files.
+    """
+    is_narrow = all(isinstance(field.dataType, _FIXED_WIDTH) for field in keys.schema)
+    return is_narrow and key_count <= broadcast_keys(keys.sparkSession)

@@ -28,14 +28,14 @@ def frequent_pairs(
     """
     named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     entries = pin(named.distinct())
-    support = entries.groupBy("item").agg(F.count("*").alias("support"))
-    support = support.where(F.col("support") >= min_baskets)
-    frequent = lookup(entries, support, "item", "left_semi")
-    marked = pin(_mark_held_back(frequent, min_baskets - 1, tile_size))
-
-    candidates = _count_candidates(marked.where(~F.col("is_held")))
-    pairs = _add_held_baskets(candidates, marked.where("tiles > 1"))
-    pairs = pairs.where(F.col("baskets") >= min_baskets)
+    sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    large = lookup(entries, sizes.where("tiles > 1"), "basket", "inner")
+    large = pin(_mark_held_back(large, min_baskets - 1))
+    small = lookup(entries, large.select("basket").distinct(), "basket", "left_anti")
+
+    meetings = _whole_baskets(small).union(_tile_meetings(large.where(~F.col("is_held"))))
+    pairs = _with_held_baskets(_count_pairs(meetings), large, min_baskets)
+    support = entries.groupBy("item").count()
     for side in ("a", "b"):
         pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     basket_count = entries.agg(F.count_distinct("basket")).scalar()
@@ -43,36 +43,33 @@ def frequent_pairs(
     return pairs.withColumn("lift", F.col("baskets").cast("double") * basket_count / expected)
 
 
-def _mark_held_back(entries: DataFrame, per_item: int, tile_size: int) -> DataFrame:
-    """Add each basket's number of ``tiles``, and ``is_held`` for an item's largest baskets."""
-    sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    sized = lookup(entries, sizes.where("tiles > 1"), "basket")
+def _mark_held_back(entries: DataFrame, per_item: int) -> DataFrame:
+    """Add ``is_held``: whether the basket is among the item's largest."""
+    # With a bound on the rank, Spark keeps only each task's best rows before the shuffle.
     largest_first = Window.partitionBy("item").orderBy(F.desc("tiles"), "basket")
-    held = (
-        sized.where(F.isnotnull("tiles"))
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= per_item)
-        .drop("tiles")
-    )
-    return sized.join(held, ["basket", "item"], "left").select(
-        "basket",
-        "item",
-        F.ifnull("tiles", F.lit(1)).alias("tiles"),
-        F.isnotnull("place").alias("is_held"),
-    )
+    placed = entries.withColumn("place", F.row_number().over(largest_first))
+    held = placed.where(F.col("place") <= per_item).drop("tiles")
+    marked = entries.join(held, ["basket", "item"], "left")
+    return marked.select(*entries.columns, F.isnotnull("place").alias("is_held"))
+
+
+def _whole_baskets(entries: DataFrame) -> DataFrame:
+    """Each basket's ``items`` meeting themselves."""
+    baskets = entries.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    return baskets.select("items", F.col("items").alias("others"), F.lit(True).alias("is_own"))
 
 
-def _count_candidates(entries: DataFrame) -> DataFrame:
-    """Count candidate pairs tile against tile, which spreads a large basket over many tasks."""
+def _tile_meetings(entries: DataFrame) -> DataFrame:
+    """Each tile meeting itself and the later tiles, which spreads a basket over many tasks."""
     tile = F.pmod(F.xxhash64("item"), "tiles").alias("tile")
     tiles = entries.groupBy("basket", "tiles", tile).agg(F.collect_list("item").alias("items"))
-    earlier = tiles.where(F.col("tile") + 1 < F.col("tiles"))
-    across = expand_range(earlier, "later", F.col("tile") + 1, F.col("tiles") - 1).join(
-        tiles.where("tile > 0").toDF("basket", "tiles", "later", "others"),
-        ["basket", "tiles", "later"],
-    )
-    meetings = tiles.select("items", F.col("items").alias("others"), F.lit(True).alias("is_own"))
-    meetings = meetings.union(across.select("items", "others", F.lit(False)))
+    visits = expand_range(tiles, "host", F.col("tile"), F.col("tiles") - 1)
+    hosts = tiles.toDF("basket", "tiles", "host", "others")
+    meetings = visits.hint("merge").join(hosts, ["basket", "tiles", "host"])
+    return meetings.select("items", "others", (F.col("tile") == F.col("host")).alias("is_own"))
+
+
+def _count_pairs(meetings: DataFrame) -> DataFrame:
     return (
         meetings.select(F.explode("items").alias("one"), "others", "is_own")
         .select("one", F.explode("others").alias("other"), "is_own")
@@ -83,22 +80,18 @@ def _count_candidates(entries: DataFrame) -> DataFrame:
     )
 
 
-def _add_held_baskets(candidates: DataFrame, large_entries: DataFrame) -> DataFrame:
-    """Add to each candidate's count the shared baskets from which either item was held back."""
-    held_back = large_entries.where("is_held")
-    held = held_back.groupBy("item").agg(F.collect_list("basket").alias("held"))
-
-    def shared(holder: str, partner: str, members: DataFrame) -> DataFrame:
-        probes = lookup(candidates, held.toDF(holder, "held"), holder, "inner")
-        members = members.select("basket", F.col("item").alias(partner))
-        return (
-            probes.withColumn("basket", F.explode("held"))
-            .join(members, ["basket", partner], "left_semi")
-            .select("item_a", "item_b", F.lit(1).alias("baskets"))
-        )
+def _with_held_baskets(candidates: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """The candidates that reach ``min_baskets`` with those from which an item was held back."""
+    held = large.where("is_held").groupBy("item").agg(F.collect_list("basket").alias("held"))
+    for side in ("a", "b"):
+        candidates = lookup(candidates, held.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
+    unseen = F.coalesce(F.array_union("held_a", "held_b"), "held_a", "held_b", F.array())
+    hopeful = candidates.where(F.col("baskets") + F.size(unseen) >= min_baskets)
 
-    # A basket that holds back both items is counted from the first item's side only.
-    counts = candidates.union(shared("item_a", "item_b", large_entries)).union(
-        shared("item_b", "item_a", large_entries.where(~F.col("is_held")))
-    )
-    return counts.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    probes = hopeful.select("item_a", "item_b", "baskets", F.explode_outer(unseen).alias("basket"))
+    for side in ("a", "b"):
+        members = large.select("basket", "item", F.lit(1)).toDF("basket", f"item_{side}", side)
+        probes = probes.join(members, ["basket", f"item_{side}"], "left")
+    shared = F.max("baskets") + F.count_if(F.isnotnull("a") & F.isnotnull("b"))
+    pairs = probes.groupBy("item_a", "item_b").agg(shared.alias("baskets"))
+    return pairs.where(F.col("baskets") >= min_baskets)

@@ -2,10 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+BROADCAST_KEYS = "spark.starloom.broadcastKeys"
 HOT_GROUP_ROWS = "spark.starloom.hotGroupRows"
 SMALL_TABLE_ROWS = "spark.starloom.smallTableRows"
 
 
+def broadcast_keys(spark: SparkSession) -> int:
+    """The number of fixed-width keys up to which a list of them is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_KEYS, "1000000"))
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is always sorted in one task."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "20000"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.instants import from_micros
 from starloom.operators.latest import is_placeable, latest_by_key, thin_hot_keys
-from starloom.settings import small_table_rows
+from starloom.operators.lookup import fits_broadcast
 from starloom.storage.scratch import pin, scratch_scope
 from starloom.storage.table import Layout, Portion, Table, Version, retry_when_overtaken
 
@@ -87,10 +87,11 @@ class KeyedTable:
             return Upsert(delivery, 0, 0, base.row_count)
 
         incoming = _stamped(rows.where(is_placeable(self.key, self.changed_at)), base.number + 1)
-        portion, rivals = self._rivals(base, incoming, delivery)
+        portion, bystanders, rivals = self._contest(base, incoming, delivery)
         known = Observation()
         winners = self._winners(rivals).observe(known, F.count_if("_was_known").alias("keys"))
-        row_count = self.table.swap(portion, winners.drop("_was_known")).row_count
+        rewritten = winners.drop("_was_known").unionByName(bystanders)
+        row_count = self.table.swap(portion, rewritten).row_count
         return Upsert(delivery, row_count - base.row_count, known.get["keys"], row_count)
 
     @scratch_scope()
@@ -106,6 +107,8 @@ class KeyedTable:
         outdated = pin(marks.where(F.col(_DELETED) != F.isnull("_present")).select(self.key))
         outdated_count = outdated.count()
         if outdated_count:
+            if fits_broadcast(outdated, outdated_count):
+                outdated = F.broadcast(outdated)
             portion = self.table.holding(base, lambda rows: rows.join(outdated, self.key, "semi"))
             flips = outdated.withColumn("_flipped_in", F.lit(base.number + 1))
             marked = portion.rows.join(flips, self.key, "left").withColumns(
@@ -135,23 +138,27 @@ class KeyedTable:
         ).first()
         return Delivery(*sizes_and_keys, from_micros(earliest), from_micros(latest))
 
-    def _rivals(
+    def _contest(
         self, base: Version, incoming: DataFrame, delivery: Delivery
-    ) -> tuple[Portion, DataFrame]:
-        """The files to rewrite, and their rows together with the incoming ones."""
-        if base.row_count + delivery.rows <= small_table_rows(self.table.spark):
-            portion = self.table.whole(base)
-            return portion, portion.rows.unionByName(incoming)
-
-        keys = incoming.select(self.key).distinct()
+    ) -> tuple[Portion, DataFrame, DataFrame]:
+        """The files to rewrite, those of their rows that are only copied, and all that compete."""
+        keys = incoming.select(self.key)
+        are_few = fits_broadcast(keys, delivery.rows)
+        keys = F.broadcast(keys) if are_few else keys.distinct()
         # Parquet statistics let the search skip all files outside the delivery's key range.
         in_range = F.col(self.key).between(delivery.lowest_key, delivery.highest_key)
-        portion = self.table.holding(
-            base, lambda stored: stored.where(in_range).join(keys, self.key, "left_semi")
-        )
-        # The one shuffle into key ranges both brings rivals together and clusters the new files.
-        thinned = thin_hot_keys(incoming, self.key, self.changed_at)
-        return portion, base.layout.arrange(portion.rows.unionByName(thinned))
+
+        def challenged(stored: DataFrame) -> DataFrame:
+            return stored.where(in_range).join(keys, self.key, "left_semi")
+
+        portion = self.table.holding(base, challenged)
+        stored = portion.rows
+        if are_few:
+            bystanders = stored.join(keys, self.key, "left_anti")
+            return portion, bystanders, incoming.unionByName(challenged(stored))
+        # One shuffle into key ranges both brings rivals together and clusters the new files.
+        rivals = thin_hot_keys(incoming, self.key, self.changed_at).unionByName(stored)
+        return portion, stored.limit(0), base.layout.arrange(rivals)
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
         # Between equal rows the stored one must win, or a replay would look like a change.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.frames import empty_frame
+from starloom.operators.lookup import fits_broadcast
 from starloom.settings import small_table_rows
 from starloom.storage.files import Location
 
@@ -203,6 +204,8 @@ class Table:
     ) -> Version:
         """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
         base = base or self.current_or_blank(rows.schema)
+        if self._is_searched(base) and fits_broadcast(keys, keys.count()):
+            keys = F.broadcast(keys)
         portion = self.holding(base, lambda stored: stored.join(keys, keys.columns, "left_semi"))
         spared = portion.rows.join(keys, keys.columns, "left_anti")
         return self.swap(portion, base.layout.arrange(spared.unionByName(rows)), marks)
@@ -240,8 +243,7 @@ class Table:
 
         A small table without partitions is not searched but taken whole.
         """
-        searched_above = 0 if base.layout.partition_by else small_table_rows(self.spark)
-        if base.row_count <= searched_above:
+        if not self._is_searched(base):
             return self.whole(base)
         stored = self.read(base)
         picked = pick(stored.withColumn("_file", F.col("_metadata.file_path")))
@@ -268,6 +270,9 @@ class Table:
             )
         )
 
+    def _is_searched(self, base: Version) -> bool:
+        return base.row_count > (0 if base.layout.partition_by else small_table_rows(self.spark))
+
     def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, version.schema)

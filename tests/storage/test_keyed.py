@@ -43,13 +43,23 @@ def test_an_empty_increment_creates_the_table_but_never_changes_it(keyed):
     assert keyed.read().dtypes == frame(CATEGORIES, []).dtypes
 
 
-def test_a_small_change_rewrites_one_file_of_a_large_table(keyed, as_if_large):
-    upsert(keyed, *((key, "old", day(1)) for key in range(800)))
+@pytest.mark.parametrize("changed_keys", [range(799, 801), range(790, 801)])
+def test_a_narrow_change_rewrites_one_file_of_a_large_table(keyed, as_if_large, changed_keys):
+    old = [(key, "old", day(1)) for key in range(800)]
+    new = [(key, "new", day(2)) for key in changed_keys]
+    upsert(keyed, *old)
     before = keyed.table.files()
-    upsert(keyed, (799, "new", day(2)), (800, "new", day(2)))
+    upsert(keyed, *new)
     assert len(before) > 4
     assert len(before - keyed.table.files()) == 1
-    assert keyed.read().count() == 801
+    assert tuples(keyed.read()) == newest(old + new)
+
+
+def test_keys_may_be_text_and_need_not_come_first(spark, tmp_path):
+    by_name = KeyedTable(spark, tmp_path, "category_name")
+    upsert(by_name, (1, "Home", day(1)), (2, "Garden", day(1)))
+    upsert(by_name, (3, "Home", day(1)), (4, None, day(2)))
+    assert tuples(by_name.read()) == [(2, "Garden", day(1)), (3, "Home", day(1))]
 
 
 def test_changes_leave_out_replayed_and_stale_rows(keyed, any_size):

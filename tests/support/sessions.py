@@ -9,10 +9,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starloom.session import build_session
-from starloom.settings import HOT_GROUP_ROWS, SMALL_TABLE_ROWS
+from starloom.settings import BROADCAST_KEYS, HOT_GROUP_ROWS, SMALL_TABLE_ROWS
 
 # Makes a few hundred rows take the paths that are meant for large tables and hot keys.
 AS_IF_LARGE = {
+    BROADCAST_KEYS: "2",
     HOT_GROUP_ROWS: "3",
     SMALL_TABLE_ROWS: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
