@@ -10,9 +10,9 @@ from pathlib import Path
 from starloom.cli import commands
 from starloom.functions.instants import parse_instant
 from starloom.jobs.control import ControlEntry
+from starloom.jobs.maintenance import TABLE_FOLDERS
 from starloom.jobs.merge import MERGEABLE_TABLES
 from starloom.jobs.publish import PUBLISHED_LAYERS
-from starloom.jobs.warehouse import LAYERS
 from starloom.plans.gold import DEFAULT_CALENDAR
 from starloom.sources.database import ReadPlan
 
@@ -58,11 +58,12 @@ def build_parser() -> ArgumentParser:
     add(commands.merge_history, _warehouse, _source)
     add(commands.quarantine, _warehouse, _source)
 
-    follow = add(commands.follow, _warehouse, _table)
-    follow.add_argument("--landing", required=True, help="folder in which source files arrive")
+    follow = add(commands.follow, _warehouse, _landing, _table)
     follow.add_argument("--derive", action="append", default=[], choices=MERGEABLE_TABLES)
-    follow.add_argument("--files-per-batch", type=int)
-    follow.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    add(commands.follow_log, _warehouse, _landing, _table)
+    add(commands.follow_history, _warehouse, _landing)
+    add(commands.monitor_orders, _warehouse, _landing)
+    add(commands.monitor_payments, _warehouse, _landing)
 
     query = add(commands.query, _output)
     query.add_argument("name", choices=commands.QUERIES, metavar="name", help="%(choices)s")
@@ -72,7 +73,7 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("layer", choices=PUBLISHED_LAYERS)
     publish.add_argument("namespace")
 
-    add(commands.compact, _warehouse).add_argument("layer", choices=LAYERS)
+    add(commands.compact, _warehouse).add_argument("layer", choices=TABLE_FOLDERS)
     superseded = add(commands.superseded_files, _warehouse)
     superseded.add_argument("--keep", type=int, default=10, help="newest versions still needed")
     return parser
@@ -122,6 +123,12 @@ def _source(parser: ArgumentParser) -> None:
     database.add_argument("--balanced", action="store_true", help="read equally full key ranges")
 
 
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="folder in which source files arrive")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+
+
 def _table(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="name of a source table")
 

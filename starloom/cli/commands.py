@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.audits import queries as audits
-from starloom.jobs import control, load, publish, refresh, tiers
+from starloom.jobs import control, load, maintenance, publish, refresh, tiers
 from starloom.jobs.history import load_customer_history
 from starloom.jobs.merge import merge_layers
 from starloom.jobs.quarantine import quarantine_invalid, quarantine_unplaceable
 from starloom.jobs.run import RunReport, run_warehouse, set_up, take_over
-from starloom.jobs.warehouse import LAYERS, Warehouse
+from starloom.jobs.warehouse import Warehouse
 from starloom.matching import queries as matching
 from starloom.models import queries as models
 from starloom.plans import queries as plans
@@ -25,7 +25,10 @@ from starloom.sources.base import Source
 from starloom.sources.catalog import CatalogSource
 from starloom.sources.database import DatabaseSource, ReadPlan
 from starloom.sources.folder import FolderSource
-from starloom.sources.schemas import SCHEMAS
+from starloom.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, SCHEMAS
+from starloom.streaming.change_log import follow_customer_history, log_changes
+from starloom.streaming.job import StreamJob
+from starloom.streaming.monitoring import count_hourly_changes, match_prompt_payments
 from starloom.streaming.tables import follow_table
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -70,6 +73,15 @@ class Invocation:
             return CatalogSource(self.spark, options.source.removeprefix("catalog:"), **tables)
         return FolderSource(self.spark, options.source, **tables)
 
+    def stream(self, table: str) -> DataFrame:
+        """The rows of a table as its files arrive in the landing folder."""
+        landing = FolderSource(self.spark, self.options.landing)
+        return landing.stream(table, self.options.files_per_batch)
+
+    def keep_up(self, job: StreamJob) -> None:
+        """Run a stream job until it is stopped or, without an interval, has caught up."""
+        job.start(self.options.every).awaitTermination()
+
     def deliver(self, rows: DataFrame) -> None:
         """Write all rows to the output folder, or show the first few if none is given."""
         if self.options.output:
@@ -170,11 +182,29 @@ def quarantine(call: Invocation) -> dict[str, dict[str, int]]:
 
 def follow(call: Invocation) -> None:
     """Stream a table's arriving files into bronze and into the tables derived from it."""
-    options = call.options
-    landing = FolderSource(call.spark, options.landing)
-    changes = landing.stream(options.table, options.files_per_batch)
-    job = follow_table(call.warehouse, changes, options.table, options.derive)
-    job.start(options.every).awaitTermination()
+    table = call.options.table
+    call.keep_up(follow_table(call.warehouse, call.stream(table), table, call.options.derive))
+
+
+def follow_log(call: Invocation) -> None:
+    """Stream a table's arriving files into a log that holds every distinct row once."""
+    table = call.options.table
+    call.keep_up(log_changes(call.warehouse, call.stream(table), table))
+
+
+def follow_history(call: Invocation) -> None:
+    """Stream customer changes into the customer history, fitting late ones in."""
+    call.keep_up(follow_customer_history(call.warehouse, call.stream(CUSTOMERS)))
+
+
+def monitor_orders(call: Invocation) -> None:
+    """Count streamed order changes per hour and status."""
+    call.keep_up(count_hourly_changes(call.warehouse, call.stream(ORDERS)))
+
+
+def monitor_payments(call: Invocation) -> None:
+    """Match streamed orders and payments to confirm the orders paid within an hour."""
+    call.keep_up(match_prompt_payments(call.warehouse, call.stream(ORDERS), call.stream(PAYMENTS)))
 
 
 def query(call: Invocation) -> None:
@@ -195,11 +225,9 @@ def publish_layer(call: Invocation) -> list[str]:
 
 def compact(call: Invocation) -> dict[str, int]:
     """Rewrite the tables of a layer into well-sized files."""
-    tables = call.warehouse.tables(call.options.layer)
-    return {name: table.compact().row_count for name, table in tables.items()}
+    return maintenance.compact_layer(call.warehouse, call.options.layer)
 
 
 def superseded_files(call: Invocation) -> list[str]:
     """List the data files that only old versions or failed writes left behind. Removes nothing."""
-    tables = (table for layer in LAYERS for table in call.warehouse.tables(layer).values())
-    return [file for table in tables for file in table.superseded_files(call.options.keep)]
+    return maintenance.superseded_files(call.warehouse, call.options.keep)

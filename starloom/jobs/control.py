@@ -32,6 +32,9 @@ class EmptyTierError(ValueError):
 class UnknownSourceError(LookupError):
     """A job was given a source table that has no control row."""
 
+    def __init__(self, source_table: str):
+        super().__init__(f"{source_table} is not a registered source")
+
 
 @dataclass(frozen=True)
 class ControlEntry:
@@ -48,8 +51,6 @@ class ControlEntry:
     @classmethod
     def standard(cls, source_table: str) -> "ControlEntry":
         """The entry with which a shop table is registered unless another one is given."""
-        if source_table not in SCHEMAS:
-            raise UnknownSourceError(f"{source_table} is not a registered source")
         target_table = f"bronze_{source_table.removeprefix('src_')}"
         tier = next(tier for tier, tables in TIERS.items() if source_table in tables)
         return cls(source_table, target_table, CHANGED_AT, key_of(source_table), tier=tier)
@@ -149,7 +150,7 @@ class ControlTable:
         """The stored row of one source."""
         entries = self.entries()
         if source_table not in entries:
-            raise UnknownSourceError(f"{source_table} is not a registered source")
+            raise UnknownSourceError(source_table)
         return entries[source_table]
 
     def advance(self, source_table: str, watermark: datetime) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from starloom.functions.instants import MICROSECOND
+from starloom.functions.instants import END_OF_TIME, MICROSECOND
 from starloom.jobs.control import ControlEntry
 from starloom.jobs.quarantine import unplaceable_rows
 from starloom.jobs.warehouse import Warehouse
@@ -78,7 +78,8 @@ def catch_up(
         start = source.first_change(entry.pending())
         if start is None:
             return
-        yield load_table(warehouse, source, entry, before=start + span)
+        end = start + span if span <= END_OF_TIME - start else None
+        yield load_table(warehouse, source, entry, before=end)
 
 
 def restore_bronze(warehouse: Warehouse, source: Source, entry: ControlEntry) -> None:

@@ -1,0 +1,30 @@
+"""Keep a long-lived warehouse tidy."""
+
+from starloom.jobs.warehouse import LAYERS, Warehouse
+from starloom.parallel import run_each
+
+TABLE_FOLDERS = (*LAYERS, "logs")
+
+
+def compact_layer(warehouse: Warehouse, layer: str) -> dict[str, int]:
+    """Rewrite each table of a layer into well-sized files, and return their row counts."""
+    tables = warehouse.tables(layer)
+    return run_each(warehouse.spark, lambda name: tables[name].compact().row_count, tables)
+
+
+def superseded_files(warehouse: Warehouse, keep: int) -> list[str]:
+    """The data files that only old versions or failed writes left behind. Nothing is removed.
+
+    The newest ``keep`` versions of each table count as needed. So does every bronze version from
+    which a silver or gold table will start its next merge.
+    """
+    tables = [table for layer in TABLE_FOLDERS for table in warehouse.tables(layer).values()]
+    needed = {
+        table.path: set(range(table.current().number, 0, -1)[: max(keep, 1)]) for table in tables
+    }
+    sources = warehouse.sources()
+    for table in tables:
+        for name, number in table.marks().items():
+            if name in sources:
+                needed[warehouse.bronze(name).table.path].add(number)
+    return [file for table in tables for file in table.files_outside(needed[table.path])]

@@ -34,9 +34,10 @@ def quarantine_unplaceable(warehouse: Warehouse, source: Source) -> dict[str, Da
     """
 
     def sweep(source_table: str) -> DataFrame:
-        rows = source.read(source_table)
+        bronze = warehouse.bronze(source_table)
+        rejects = unplaceable_rows(source.read(source_table), bronze.key, bronze.changed_at)
         quarantine = warehouse.quarantine("source", source_table)
-        return quarantine.read(quarantine.overwrite(unplaceable_rows(rows, rows.columns[0])))
+        return quarantine.read(quarantine.overwrite(rejects))
 
     return run_each(warehouse.spark, sweep, source.schemas)
 

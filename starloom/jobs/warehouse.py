@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.control import ControlEntry, ControlTable
+from starloom.jobs.control import ControlEntry, ControlTable, UnknownSourceError
 from starloom.plans.gold import DEFAULT_CALENDAR, Calendar
 from starloom.plans.layers import GOLD, SILVER, Layers
 from starloom.sources.folder import FolderSource
@@ -49,14 +49,22 @@ class Warehouse:
         for layer in LAYERS:
             Location(self.spark, f"{self.root}/{layer}").make_folder()
 
+    def sources(self) -> dict[str, ControlEntry]:
+        """The control rows by source table, with standard ones for unregistered shop tables."""
+        standard = {table: ControlEntry.standard(table) for table in SCHEMAS}
+        return standard | self.control.entries() if self.control.table.exists() else standard
+
     def bronze_for(self, entry: ControlEntry) -> KeyedTable:
         """The bronze table into which a control row loads."""
         path = f"{self.root}/bronze/{entry.target_table}"
         return KeyedTable(self.spark, path, entry.primary_key, entry.watermark_col)
 
     def bronze(self, source_table: str) -> KeyedTable:
-        """A source's bronze table, under its registered name or else under the standard one."""
-        return self.bronze_for(self._entry(source_table))
+        """A source's bronze table."""
+        sources = self.sources()
+        if source_table not in sources:
+            raise UnknownSourceError(source_table)
+        return self.bronze_for(sources[source_table])
 
     def table(self, name: str) -> Table:
         """A silver or gold table."""
@@ -88,16 +96,9 @@ class Warehouse:
 
     def bronze_tables(self) -> dict[str, KeyedTable]:
         """The bronze tables that have been written, by name."""
-        entries = map(self._entry, sorted({*SCHEMAS, *self._registered()}))
-        found = {entry.target_table: self.bronze_for(entry) for entry in entries}
+        found = {entry.target_table: self.bronze_for(entry) for entry in self.sources().values()}
         return {name: bronze for name, bronze in found.items() if bronze.table.exists()}
 
-    def _registered(self) -> dict[str, ControlEntry]:
-        return self.control.entries() if self.control.table.exists() else {}
-
-    def _entry(self, source_table: str) -> ControlEntry:
-        return self._registered().get(source_table) or ControlEntry.standard(source_table)
-
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
     """The tables of a folder: read if it is a warehouse, derived if it holds source tables."""

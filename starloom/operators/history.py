@@ -5,12 +5,11 @@ instant.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.instants import instant, utc_date
+from starloom.functions.instants import END_OF_TIME, instant, utc_date
 from starloom.operators.hot_keys import find_hot_keys
 from starloom.operators.latest import is_placeable, latest_by_key
 from starloom.operators.lookup import lookup
@@ -18,8 +17,6 @@ from starloom.operators.ordered import OrderedGroups, following, position, previ
 from starloom.operators.ranges import expand_range
 from starloom.storage.scratch import pin
 
-_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
-
 
 def state_changes(observations: OrderedGroups, state: Sequence[str]) -> OrderedGroups:
     """Keep each key's first observation and those that differ from the one before."""
@@ -143,7 +140,7 @@ def overlay_periods(periods: DataFrame, parents: DataFrame, key: str) -> DataFra
     periods, parents = pin(periods), pin(parents)
     hot_keys = find_hot_keys(periods.select(key).union(parents.select(key)), key)
     starts = parents.select(key, "valid_from", "version_no")
-    end = F.ifnull(F.timestamp_micros(F.unix_micros("valid_to") - 1), instant(_END_OF_TIME))
+    end = F.ifnull(F.timestamp_micros(F.unix_micros("valid_to") - 1), instant(END_OF_TIME))
     spans = as_of(periods, starts, key, F.col("valid_from"), "valid_from", "_first", hot_keys)
     spans = as_of(spans, starts, key, end, "valid_from", "_last", hot_keys)
     first, last = F.zeroifnull("_first.version_no"), F.zeroifnull("_last.version_no")

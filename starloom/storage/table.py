@@ -168,12 +168,11 @@ class Table:
         """The data files of a version, relative to the table's data folder."""
         return _files_of(self.read(version))
 
-    def superseded_files(self, keep: int) -> list[str]:
-        """The full paths of the data files that none of the newest ``keep`` versions needs."""
+    def files_outside(self, numbers: Collection[int]) -> list[str]:
+        """The full paths of the data files that belong to none of the numbered versions."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         unneeded = _files_of(reader.load(f"{self.path}/data"))
-        newest = self.current().number
-        for number in range(newest, 0, -1)[: max(keep, 1)]:
+        for number in numbers:
             unneeded -= self.files(self.version(number))
         return [f"{self.path}/data/{file}" for file in sorted(unneeded)]
 
@@ -312,10 +311,8 @@ def _fits(rows: DataFrame, schema: StructType) -> bool:
 def _paths_without(version: Version, files: set[str], retired: set[str]) -> list[str]:
     """The version's other ``files``, named by their folder where all of that stays in use."""
     partly_used = {folder for path in (*version.paths, *retired) for folder in _steps_to(path)[:-1]}
-    shortest = {
-        next(path for path in _steps_to(file) if path not in partly_used) for file in files - retired
-    }
-    return sorted(shortest)
+    routes = map(_steps_to, files - retired)
+    return sorted({next(path for path in route if path not in partly_used) for route in routes})
 
 
 def _steps_to(path: str) -> list[str]:

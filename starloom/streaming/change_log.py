@@ -39,9 +39,10 @@ class ChangeLog:
             return empty_frame(rows.sparkSession, rows.schema)
         moment, reach = F.unix_micros(CHANGED_AT), margin // MICROSECOND
         ends = (utc_date(F.timestamp_micros(end)) for end in (moment - reach, moment + reach))
-        days = [day for (day,) in rows.select(F.explode(F.sequence(*ends))).distinct().collect()]
-        months = {day.replace(day=1) for day in days}
-        return self._logged(F.col(_MONTH).isin(months) & F.col(_DAY).isin(days))
+        touched = rows.select(F.explode(F.sequence(*ends)).alias(_DAY)).distinct()
+        days = [f"DATE '{day}'" for (day,) in touched.select(F.col(_DAY).cast("string")).collect()]
+        months = [f"trunc({day}, 'month')" for day in days]
+        return self._logged(_is_among(_MONTH, months) & _is_among(_DAY, days))
 
     def since(self, rows: DataFrame) -> DataFrame:
         """The logged rows from the month of the earliest of ``rows`` onwards."""
@@ -94,3 +95,8 @@ def follow_customer_history(warehouse: Warehouse, changes: DataFrame) -> StreamJ
         merge_customer_history(warehouse, replayed)
 
     return StreamJob(warehouse, "customer_history", changes, apply)
+
+
+def _is_among(column: str, constants: list[str]) -> Column:
+    """Like ``isin`` for SQL constants, without a call to the JVM for each."""
+    return F.expr(f"{column} IN ({', '.join(constants)})") if constants else F.lit(False)

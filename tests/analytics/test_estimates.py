@@ -66,7 +66,7 @@ def test_hot_keys(spark, folder):
 def test_order_value_quantiles(spark, folder):
     exact = """
         SELECT order_month, list(worth ORDER BY worth)
-        FROM (SELECT order_month, sum(line_total) AS worth FROM lines GROUP BY order_month, order_id)
+        FROM (SELECT order_month, order_id, sum(line_total) AS worth FROM lines GROUP BY ALL)
         WHERE order_month IS NOT NULL GROUP BY order_month
     """
     months = dict(ask(folder, exact))

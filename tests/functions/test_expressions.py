@@ -61,7 +61,8 @@ def test_floor_division_is_exact(dividend):
 
 
 @pytest.mark.parametrize(
-    ("amount", "part", "whole"), [(100, 1, 3), (10**12, 10**18, 3 * 10**18), (7, 10**20, 10**21 + 1)]
+    ("amount", "part", "whole"),
+    [(100, 1, 3), (10**12, 10**18, 3 * 10**18), (7, 10**20, 10**21 + 1)],
 )
 def test_proportion_is_exact_beyond_64_bits(amount, part, whole):
     columns = "amount bigint, part decimal(24,0), whole decimal(34,0)"

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
+from starloom.functions.instants import END_OF_TIME
 from starloom.jobs.control import NEVER_LOADED, standard_control
 from starloom.jobs.load import catch_up, load_control_row, load_table, sync_deletes
 from starloom.jobs.warehouse import Warehouse
@@ -96,6 +97,12 @@ def test_catching_up_skips_gaps_and_goes_on_after_a_stop(spark, warehouse, sourc
     assert [(load.first_ts, load.target_rows) for load in resumed] == [(day(10), 3), (day(300), 4)]
 
 
+def test_catching_up_reaches_a_row_stamped_with_the_last_possible_time(warehouse, source, landing):
+    deliver(landing, CATEGORIES, [(1, "a", END_OF_TIME)])
+    (only_load,) = catch_up(warehouse, source, CATEGORIES, timedelta(days=10))
+    assert only_load.last_loaded_ts == watermark(warehouse) == END_OF_TIME
+
+
 def test_rows_that_the_source_has_purged_stop_being_live(spark, warehouse, source, landing):
     deliver(landing, CATEGORIES, [(1, "a", day(1)), (2, "b", day(1))])
     load(warehouse, source)

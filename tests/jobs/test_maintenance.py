@@ -1,0 +1,24 @@
+from pathlib import Path
+
+from starloom.jobs.maintenance import compact_layer, superseded_files
+from starloom.jobs.merge import merge_table
+from starloom.sources.schemas import INVENTORY_LOG
+from tests.support.frames import day, frame, tuples
+
+
+def test_a_lagging_table_still_merges_after_compaction_and_clean_up(warehouse):
+    def book_on(product):
+        movement = frame(INVENTORY_LOG, [(1, product, 5, day(product))])
+        warehouse.bronze(INVENTORY_LOG).upsert(movement)
+
+    book_on(product=1)
+    merge_table(warehouse, "stock_on_hand")
+    book_on(product=2)
+    assert compact_layer(warehouse, "bronze") == {"bronze_inventory_log": 1}
+    superseded = superseded_files(warehouse, keep=1)
+    assert superseded
+    for file in superseded:
+        Path(file).unlink()
+
+    merge_table(warehouse, "stock_on_hand")
+    assert tuples(warehouse.table("stock_on_hand").read(), "product_id", "on_hand") == [(2, 5)]

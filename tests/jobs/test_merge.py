@@ -18,9 +18,10 @@ TEN = Decimal(10)
 
 
 def upsert(warehouse, shop):
-    run_each(
-        warehouse.spark, lambda table: warehouse.bronze(table).upsert(frame(table, shop[table])), shop
-    )
+    def load(table):
+        warehouse.bronze(table).upsert(frame(table, shop[table]))
+
+    run_each(warehouse.spark, load, shop)
 
 
 def assert_equal_to_rebuild(warehouse, *names):

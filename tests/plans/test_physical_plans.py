@@ -43,7 +43,7 @@ def test_the_fact_reads_neither_names_nor_categories(spark, sample_dir):
 
 
 @pytest.mark.parametrize("hot_column", ["order_id", "product_id"])
-def test_the_fact_splits_a_key_that_holds_a_third_of_the_lines(spark, larger_sample_dir, hot_column):
+def test_the_fact_splits_a_key_with_a_third_of_the_lines(spark, larger_sample_dir, hot_column):
     layers = Layers.of_versions(FolderSource(spark, larger_sample_dir).read)
     (hot_key,) = layers["order_lines"].agg(F.min(hot_column)).first()
     skewed = F.when(F.pmod(F.xxhash64("order_item_id"), 3) == 0, hot_key)

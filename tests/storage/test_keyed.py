@@ -28,7 +28,7 @@ def test_increments_in_any_order_and_twice_equal_one_load(spark, tmp_path, any_s
 
 def test_an_upsert_reports_what_it_was_given(keyed, any_size):
     upsert(keyed, (1, "a", day(1)), (2, "b", day(1)))
-    outcome = upsert(keyed, (2, None, day(2)), (3, "c", day(3)), (3, "c", day(3)), (None, "", day(4)))
+    outcome = upsert(keyed, (2, None, day(2)), *[(3, "c", day(3))] * 2, (None, "", day(4)))
     assert tuples(keyed.read()) == [(1, "a", day(1)), (2, None, day(2)), (3, "c", day(3))]
     assert (outcome.keys_inserted, outcome.keys_updated, outcome.target_rows) == (1, 1, 3)
     delivery = outcome.delivery

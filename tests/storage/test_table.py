@@ -97,5 +97,5 @@ def test_compaction_keeps_rows_and_marks_and_frees_old_files(spark, table):
     assert tuples(spark.read.parquet(folder), "part", "value") == [(1, str(n)) for n in range(5)]
     assert len(table.files()) == 1
     assert table.marks() == {"batch": 4}
-    assert table.superseded_files(keep=2) == []
-    assert set(table.superseded_files(keep=1)) == {f"{table.path}/data/{f}" for f in small_files}
+    assert table.files_outside([5, 6]) == []
+    assert set(table.files_outside([6])) == {f"{table.path}/data/{f}" for f in small_files}

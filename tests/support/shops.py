@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from starloom.functions.instants import MICROSECOND
-from starloom.jobs.control import CONTROL_COLUMNS, ControlEntry
+from starloom.jobs.control import CONTROL_COLUMNS, NEVER_LOADED, ControlEntry
 from starloom.sources.schemas import CATEGORIES, INVENTORY_LOG, ORDER_ITEMS, SCHEMAS
 from tests.support.frames import arrow_table, day, in_order, nulls_first
 
@@ -24,6 +24,12 @@ _BOUNDARIES = [
     for edge in (WATERMARK, day(0), day(59), day(334), day(365))
     for shift in (-MICROSECOND, timedelta(0), MICROSECOND, timedelta(hours=1), -timedelta(hours=30))
 ]
+_BOUNDARIES += [
+    datetime(1500, 3, 1, tzinfo=UTC),
+    NEVER_LOADED,
+    datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC),
+    datetime(9999, 12, 31, 23, 30, tzinfo=UTC),
+]
 _ID_COUNTS = {"category_id": 6, "product_id": 25, "customer_id": 40, "order_id": 70}
 _ROW_COUNTS = {CATEGORIES: 20, ORDER_ITEMS: 900}
 _MONEY = [*map(Decimal, ("0.00", "-3.10", "0.01", "0.07", "19.99", "250.00", "99999999.99"))]
@@ -41,8 +47,9 @@ _CHOICES = {
     "price": _MONEY,
     "amount": _MONEY,
     "order_date": [
-        date(1999, 12, 31),
+        date(1500, 2, 28),
         date(2026, 10, 17),
+        date(9999, 12, 31),
         *(day(number).date() for number in (-1, 0, 2, 3, 58, 59, 150, 250, 333, 334, 364, 365)),
     ],
 }

@@ -22,9 +22,7 @@ STATEMENTS = {
     for path in sorted(Path(starloom.__file__).parent.glob("*/sql/*.sql"))
     if path.stem != "shared_definitions"
 }
-STATEMENTS |= dict.fromkeys(
-    ["warehouse_first_run", "fact_incremental_merge"], STATEMENTS["fact_orders"]
-)
+STATEMENTS["fact_incremental_merge"] = STATEMENTS["fact_orders"]
 SHOPS = {"sample_dir": {}, "messy_dir": AS_IF_LARGE | FAR_TIME_ZONE, "empty_dir": {}}
 
 
