@@ -34,6 +34,9 @@ class LoadReport:
     first_ts: datetime | None
     last_loaded_ts: datetime
 
+    def to_json(self) -> str:
+        return json.dumps(vars(self), default=datetime.isoformat)
+
 
 def load_table(
     warehouse: Warehouse,
@@ -53,14 +56,13 @@ def load_table(
     report = store_increment(warehouse, source, entry, increment)
     if report.last_loaded_ts > entry.last_loaded_ts:
         warehouse.control.advance(entry.source_table, report.last_loaded_ts)
-    logger.info("%s", report)
+    logger.info("loaded: %s", report.to_json())
     return report
 
 
 def load_control_row(warehouse: Warehouse, source: Source, control_row: str) -> str:
     """Load one table for a scheduler that hands over control rows and results as JSON."""
-    report = load_table(warehouse, source, ControlEntry.from_json(control_row))
-    return json.dumps(vars(report), default=datetime.isoformat)
+    return load_table(warehouse, source, ControlEntry.from_json(control_row)).to_json()
 
 
 def catch_up(

@@ -80,8 +80,13 @@ class Warehouse:
         """The rows of a source that a stage has set aside, each with its ``reject_reason``."""
         return Table(self.spark, f"{self.root}/quarantine/{stage}/{source_table}")
 
-    def layers(self, stored: Collection[str] = (*SILVER, *GOLD)) -> Layers:
-        """All tables by name: bronze and those in ``stored`` are read, the rest derived."""
+    def layers(self, stored: Collection[str] | None = None) -> Layers:
+        """All tables by name. Those in ``stored`` are read, and the rest derived from bronze.
+
+        By default every silver or gold table that has been written is read.
+        """
+        if stored is None:
+            stored = {*self.tables("silver"), *self.tables("gold")}
 
         def read(name: str) -> DataFrame:
             return (self.table(name) if name in stored else self.bronze(name)).read()
@@ -102,7 +107,6 @@ class Warehouse:
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
     """The tables of a folder: read if it is a warehouse, derived if it holds source tables."""
-    warehouse = Warehouse(spark, folder)
-    if warehouse.control.table.exists():
-        return warehouse.layers()
+    if Location(spark, f"{folder}/bronze").exists():
+        return Warehouse(spark, folder).layers()
     return Layers.of_versions(FolderSource(spark, folder).read)

@@ -65,6 +65,7 @@ def _tile_meetings(entries: DataFrame) -> DataFrame:
     tiles = entries.groupBy("basket", "tiles", tile).agg(F.collect_list("item").alias("items"))
     visits = expand_range(tiles, "host", F.col("tile"), F.col("tiles") - 1)
     hosts = tiles.toDF("basket", "tiles", "host", "others")
+    # Spark does not foresee how the visits multiply and might broadcast them.
     meetings = visits.hint("merge").join(hosts, ["basket", "tiles", "host"])
     return meetings.select("items", "others", (F.col("tile") == F.col("host")).alias("is_own"))
 

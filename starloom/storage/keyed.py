@@ -56,8 +56,8 @@ class Changes:
 class KeyedTable:
     """The current rows of one source table.
 
-    The files of a large table cover narrow key ranges. Where keys grow with time and changes fall
-    mostly on recent rows, an upsert therefore rewrites few files however large the table is.
+    Large loads write files that cover narrow key ranges. Where keys grow with time and changes
+    fall mostly on recent rows, an upsert therefore rewrites few files however large the table is.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, changed_at: str = "updated_at"):

@@ -1,4 +1,4 @@
-"""Models are judged on orders that they have not seen, against simple baselines."""
+"""Models are measured on orders that they have not seen, against simple baselines."""
 
 from collections import Counter, defaultdict
 from datetime import date

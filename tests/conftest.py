@@ -21,7 +21,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """The same kind of shop, large enough to judge estimates and models on."""
+    """The same kind of shop, large enough to measure estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -1,5 +1,6 @@
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_a_failed_write_is_never_seen(table):
     assert tuples(table.read()) == [(1, "a")]
 
 
+def test_tasks_that_die_halfway_and_are_retried_count_once(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(50_000, numPartitions=2)
+    table = Table(spark, tmp_path)
+    version = table.overwrite(numbers.mapInArrow(die_on_the_first_attempt, numbers.schema))
+    assert version.row_count == table.read().count() == 50_000
+
+
 def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, table):
     stale = table.whole(table.overwrite(rows((1, "first"))))
     Table(spark, table.path).overwrite(rows((1, "faster")))

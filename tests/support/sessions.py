@@ -32,13 +32,16 @@ FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A session that writes only below ``folder``, on a machine whose clock is not set to UTC."""
+    """A session that writes only below ``folder`` and, like a cluster, retries failed tasks.
+
+    The machine's clock is set to a zone other than UTC.
+    """
     os.environ["TZ"] = "America/Los_Angeles"
     time.tzset()
     # The queries are too short to repay the JVM's optimising compiler.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

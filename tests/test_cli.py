@@ -66,6 +66,20 @@ def test_following_a_table_stops_when_it_has_caught_up(starloom, warehouse, land
     assert tuples(warehouse.table("stock_on_hand").read()) == [(7, 0, 2, day(2), True)]
 
 
+@pytest.mark.parametrize(
+    ("command", "layer", "table"),
+    [
+        (["follow-log", CATEGORIES], "logs", CATEGORIES),
+        (["follow-history"], "gold", "dim_customer_history"),
+        (["monitor-orders"], "gold", "hourly_order_changes"),
+        (["monitor-payments"], "logs", "placements_and_payments"),
+    ],
+)
+def test_each_stream_job_has_a_command(starloom, warehouse, messy_dir, command, layer, table):
+    starloom(*command, "--landing", messy_dir)
+    assert warehouse.tables(layer)[table].current().row_count > 0
+
+
 def test_a_foreseen_failure_is_one_line_and_an_exit_status(warehouse, capsys):
     assert main(["configure", CATEGORIES, "--warehouse", warehouse.root]) == 1
     assert "no table has been written" in capsys.readouterr().err
