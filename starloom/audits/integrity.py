@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.frames import record_frame, union_all
+from starloom.frames import union_all
 from starloom.functions.numbers import money_sum
 from starloom.operators.diff import differs, pair_states
 from starloom.operators.latest import is_placeable
@@ -66,41 +66,29 @@ def reconcile(versions: Mapping[str, DataFrame], layers: Layers) -> DataFrame:
 
 def orphan_references(layers: Layers) -> DataFrame:
     """For each reference between bronze tables, the rows where it is null or has no parent."""
-    columns_of: dict[str, list[str]] = {}
-    for child, parent in foreign_keys():
-        columns_of.setdefault(child, []).append(key_of(parent))
-    references = union_all(
-        layers[child]
-        .unpivot([], columns, "child_column", "id")
-        .withColumn("child_table", F.lit(child))
-        for child, columns in columns_of.items()
-    )
-    parents = union_all(
-        layers[parent].select(
-            F.lit(key_of(parent)).alias("child_column"),
-            F.col(key_of(parent)).alias("id"),
-            F.lit(True).alias("exists"),
-        )
-        for parent in sorted({parent for _, parent in foreign_keys()})
-    )
-    is_orphan = F.isnotnull("id") & F.isnull("exists")
-    audited = (
-        references.groupBy("child_table", "child_column", "id")
-        .agg(F.count("*").alias("rows"))
-        .join(parents, ["child_column", "id"], "left")
-        .groupBy("child_table", "child_column")
-        .agg(
-            F.sum("rows").alias("child_rows"),
-            F.sum(F.when(F.isnull("id"), F.col("rows"))).alias("null_rows"),
-            F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("missing_parents"),
+    return union_all(
+        orphan_counts(layers[child], layers[parent], key_of(parent)).select(
+            F.lit(child).alias("child_table"), F.lit(key_of(parent)).alias("child_column"), "*"
         )
+        for child, parent in foreign_keys()
     )
-    declared = (
-        {"child_table": child, "child_column": key_of(parent)} for child, parent in foreign_keys()
+
+
+def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """One row that counts the children, those with a null ``key`` and those without a parent.
+
+    Children are counted per key first, so a parent with very many of them joins a single row.
+    """
+    referred = children.groupBy(key).agg(F.count("*").alias("rows"))
+    known = parents.select(key, F.lit(True).alias("exists"))
+    is_orphan = F.isnotnull(key) & F.isnull("exists")
+    counts = referred.join(known, key, "left").agg(
+        F.sum("rows").alias("child_rows"),
+        F.sum(F.when(F.isnull(key), F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("missing_parents"),
     )
-    every = record_frame(audited.sparkSession, declared, "child_table string, child_column string")
-    return every.join(audited, every.columns, "left").fillna(0)
+    return counts.fillna(0)
 
 
 def star_integrity(

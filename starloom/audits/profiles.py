@@ -25,16 +25,16 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     instants = (
         _stacked(distinct_rows, "rows")
-        .groupBy("source_table", "id", CHANGED_AT)
+        .groupBy("table_no", "id", CHANGED_AT)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("variants"))
     )
-    ids = instants.groupBy("source_table", "id").agg(
+    ids = instants.groupBy("table_no", "id").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.col("rows") - F.col("variants")).alias("repeats"),
         F.count_if(is_placeable("id") & (F.col("variants") > 1)).alias("ties"),
     )
     rows_of_id = F.when(F.isnotnull("id"), F.col("rows"))
-    audited = ids.groupBy("source_table").agg(
+    audited = ids.groupBy("table_no").agg(
         F.sum("rows").alias("row_count"),
         F.sum("repeats").alias("repeated_rows"),
         F.count("id").alias("distinct_ids"),
@@ -42,31 +42,29 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(rows_of_id).alias("max_rows_per_id"),
         F.sum("ties").alias("conflicting_ties"),
     )
-    names = ({"source_table": name} for name in tables)
-    every_table = record_frame(audited.sparkSession, names, "source_table string")
-    return every_table.join(audited, "source_table", "left").fillna(0)
+    named = _table_names(tables).join(audited, "table_no", "left")
+    return named.drop("table_no").fillna(0)
 
 
 def daily_change_volume(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows written, ids inserted and ids updated per table and UTC day."""
-    id_days = (
-        _stacked(tables)
-        .where(is_placeable("id"))
-        .groupBy("source_table", "id", utc_date(CHANGED_AT).alias("change_date"))
-        .agg(F.count("*").alias("rows"))
+    rows = _stacked(tables).where(is_placeable("id")).withColumn("day", utc_date(CHANGED_AT))
+    written = rows.groupBy("table_no", "day").agg(
+        F.count("*").alias("row_count"), F.count_distinct("id").alias("keys")
     )
-    # Both windows see at most one row per calendar day in a group.
-    first_day = F.min("change_date").over(Window.partitionBy("source_table", "id"))
-    so_far = Window.partitionBy("source_table").orderBy("change_date")
-    return (
-        id_days.withColumn("is_new", F.col("change_date") == first_day)
-        .groupBy("source_table", "change_date")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count_if("is_new").alias("keys_inserted"),
-            F.count_if(~F.col("is_new")).alias("keys_updated"),
-        )
-        .withColumn("keys_total", F.sum("keys_inserted").over(so_far))
+    first_days = rows.groupBy("table_no", "id").agg(F.min("day").alias("day"))
+    new = first_days.groupBy("table_no", "day").agg(F.count("*").alias("new_keys"))
+    days = written.join(new, ["table_no", "day"], "left").join(_table_names(tables), "table_no")
+    # A table has one row per calendar day in this window.
+    so_far = Window.partitionBy("table_no").orderBy("day")
+    inserted = F.zeroifnull("new_keys")
+    return days.select(
+        "source_table",
+        F.col("day").alias("change_date"),
+        "row_count",
+        inserted.alias("keys_inserted"),
+        (F.col("keys") - inserted).alias("keys_updated"),
+        F.sum(inserted).over(so_far).alias("keys_total"),
     )
 
 
@@ -97,13 +95,22 @@ def hot_keys(
 
 
 def _stacked(tables: Mapping[str, DataFrame], *extra: str) -> DataFrame:
-    """The ids and change times of all tables in one frame, so that they share their shuffles."""
+    """The ids and change times of all tables in one frame, so that they share their shuffles.
+
+    Tables are told apart by ``table_no``, which is much cheaper to group by than a name.
+    """
     return union_all(
-        rows.select(F.lit(name).alias("source_table"), rows[0].alias("id"), CHANGED_AT, *extra)
-        for name, rows in tables.items()
+        rows.select(F.lit(number).alias("table_no"), rows[0].alias("id"), CHANGED_AT, *extra)
+        for number, rows in enumerate(tables.values())
     )
 
 
+def _table_names(tables: Mapping[str, DataFrame]) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    names = ({"table_no": number, "source_table": name} for number, name in enumerate(tables))
+    return record_frame(spark, names, "table_no int, source_table string")
+
+
 def _profile(field: StructField) -> Column:
     is_text = isinstance(field.dataType, StringType)
     text = F.col(field.name) if is_text else F.lit(None).cast("string")
