@@ -1,12 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.functions.instants import instant
 from starloom.jobs.control import NEVER_LOADED
 from starloom.jobs.quarantine import quarantine_invalid, quarantine_unplaceable, rejects_overview
 from starloom.jobs.refresh import refresh_gold
 from starloom.jobs.run import run_warehouse, set_up
 from starloom.jobs.tiers import LoadFailedError
 from starloom.jobs.warehouse import Warehouse, open_layers
-from starloom.plans.layers import GOLD, SILVER
+from starloom.plans.layers import GOLD, SILVER, Layers
 from starloom.sources.base import SchemaMismatchError
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES, ORDERS, PAYMENTS, SCHEMAS, SHIPMENTS
@@ -35,7 +37,9 @@ def test_a_failed_run_resumes_and_ends_like_an_undisturbed_one(spark, warehouse,
     pulled = {load.source_table: load.rows_loaded for load in report.loads}
     assert pulled[ORDERS] == 0 < pulled[PAYMENTS]
     assert len(report.row_counts) == 19
-    stored, derived = open_layers(spark, warehouse.root), open_layers(spark, messy_dir)
+    is_pulled = F.col("updated_at") > instant(NEVER_LOADED)
+    derived = Layers.of_versions(lambda table: source.read(table).where(is_pulled))
+    stored = open_layers(spark, warehouse.root)
     for name in (*SILVER, *GOLD):
         assert_same_rows(stored[name], derived[name])
         assert report.row_counts[name] == stored[name].count()
