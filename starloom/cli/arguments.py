@@ -9,7 +9,6 @@ from pathlib import Path
 
 from starloom.cli import commands
 from starloom.functions.instants import parse_instant
-from starloom.jobs.control import ControlEntry
 from starloom.jobs.maintenance import TABLE_FOLDERS
 from starloom.jobs.merge import MERGEABLE_TABLES
 from starloom.jobs.publish import PUBLISHED_LAYERS
@@ -48,7 +47,7 @@ def build_parser() -> ArgumentParser:
     add(commands.tier_tables, _warehouse).add_argument("tier", type=int)
     add(commands.load_tier, _warehouse, _source, _lookback).add_argument("tier", type=int)
     load_table = add(commands.load_table, _warehouse, _source, _lookback)
-    load_table.add_argument("control_row", type=ControlEntry.from_json)
+    load_table.add_argument("control_row", help="one of the rows that tier-tables lists")
     catch_up = add(commands.catch_up, _warehouse, _source, _table)
     catch_up.add_argument("--span", type=duration, default="90d", help="period covered by a load")
     add(commands.sync_deletes, _warehouse, _source, _table)

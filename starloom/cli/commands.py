@@ -1,6 +1,7 @@
 """What each subcommand does. The docstrings are its help, and the results are printed as JSON."""
 
 import inspect
+import json
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -132,10 +133,10 @@ def load_tier(call: Invocation) -> list[load.LoadReport]:
     return tiers.load_tier(call.warehouse, call.source, options.tier, lookback=options.lookback)
 
 
-def load_table(call: Invocation) -> load.LoadReport:
+def load_table(call: Invocation) -> dict[str, object]:
     """Load the table of one JSON control row into bronze."""
-    entry, lookback = call.options.control_row, call.options.lookback
-    return load.load_table(call.warehouse, call.source, entry, lookback=lookback)
+    row, lookback = call.options.control_row, call.options.lookback
+    return json.loads(load.load_control_row(call.warehouse, call.source, row, lookback=lookback))
 
 
 def catch_up(call: Invocation) -> list[load.LoadReport]:

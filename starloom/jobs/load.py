@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from starloom.functions.instants import END_OF_TIME, MICROSECOND
-from starloom.jobs.control import ControlEntry
+from starloom.jobs.control import ControlEntry, UnknownSourceError
 from starloom.jobs.quarantine import unplaceable_rows
 from starloom.jobs.warehouse import Warehouse
 from starloom.sources.base import Increment, Source
@@ -60,9 +60,17 @@ def load_table(
     return report
 
 
-def load_control_row(warehouse: Warehouse, source: Source, control_row: str) -> str:
-    """Load one table for a scheduler that hands over control rows and results as JSON."""
-    return load_table(warehouse, source, ControlEntry.from_json(control_row)).to_json()
+def load_control_row(
+    warehouse: Warehouse, source: Source, control_row: str, *, lookback: timedelta = timedelta(0)
+) -> str:
+    """Load one table for a scheduler that hands over control rows and results as JSON.
+
+    The source must be registered, or there would be nowhere to store its watermark.
+    """
+    entry = ControlEntry.from_json(control_row)
+    if entry.source_table not in warehouse.control.entries():
+        raise UnknownSourceError(entry.source_table)
+    return load_table(warehouse, source, entry, lookback=lookback).to_json()
 
 
 def catch_up(

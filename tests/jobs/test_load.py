@@ -5,11 +5,11 @@ from unittest.mock import patch
 import pytest
 
 from starloom.functions.instants import END_OF_TIME
-from starloom.jobs.control import NEVER_LOADED, standard_control
+from starloom.jobs.control import NEVER_LOADED, ControlEntry, UnknownSourceError, standard_control
 from starloom.jobs.load import catch_up, load_control_row, load_table, sync_deletes
 from starloom.jobs.warehouse import Warehouse
 from starloom.sources.folder import FolderSource
-from starloom.sources.schemas import CATEGORIES
+from starloom.sources.schemas import CATEGORIES, ORDERS
 from tests.support.frames import day, tuples, values
 from tests.support.shops import deliver
 
@@ -44,6 +44,11 @@ def test_each_load_takes_only_what_changed_since_the_last(warehouse, source, lan
     assert watermark(warehouse) == day(4)
 
 
+def test_a_control_row_of_an_unregistered_source_is_refused(warehouse, source):
+    with pytest.raises(UnknownSourceError, match=ORDERS):
+        load_control_row(warehouse, source, ControlEntry.standard(ORDERS).to_json())
+
+
 def test_an_empty_pull_creates_bronze_and_then_changes_nothing(warehouse, source, landing):
     deliver(landing, CATEGORIES, [])
     for _ in range(2):

@@ -1,8 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from starloom.cli import main
+from starloom.cli.commands import QUERIES
 from starloom.plans.queries import fact_orders
 from starloom.reports.queries import revenue_by_city
 from starloom.sources.schemas import CATEGORIES, INVENTORY_LOG, TIERS
@@ -36,6 +38,11 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, starloom, warehouse, m
     assert main(["query", "revenue_by_city", warehouse.root, "--output", report]) == 0
     assert_same_rows(spark.read.parquet(report), revenue_by_city(spark, messy_dir))
 
+    assert starloom("merge")["fact_orders"] == spark.read.parquet(fact).count()
+    assert starloom("merge-history", *source)["periods"] > 0
+    assert all(starloom("quarantine", *source)["silver"].values())
+    assert "shop_gold.dim_customer_history" in starloom("publish-layer", "gold", "shop_gold")
+
 
 def test_any_table_loads_given_a_schema_and_a_control_row(starloom, warehouse, landing, tmp_path):
     columns = "label string, code int, edited timestamp"
@@ -85,6 +92,11 @@ def test_a_foreseen_failure_is_one_line_and_an_exit_status(warehouse, capsys):
     assert "no table has been written" in capsys.readouterr().err
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
+
+
 def test_a_malformed_period_is_refused(warehouse):
     with pytest.raises(SystemExit):
         main(["run", "--warehouse", warehouse.root, "--source", "shop", "--lookback", "soon"])
