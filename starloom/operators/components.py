@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.storage.scratch import pin
+from starloom.storage.scratch import ScratchFolder, pin, scratch_scope
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,9 +17,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids. Roots themselves get no row.
     """
     ends = links.dropna().select(F.greatest(*links.columns), F.least(*links.columns))
-    edges = pin(ends.toDF("high", "low").where("high > low").distinct())
+    folder = ScratchFolder(links.sparkSession, "edges")
+    edges = folder.hold(ends.toDF("high", "low").where("high > low").distinct())
     while not _forms_stars(edges):
-        edges = pin(_small_star(pin(_large_star(edges))))
+        spent, folder = folder, ScratchFolder(links.sparkSession, "edges")
+        with scratch_scope():
+            edges = folder.hold(_small_star(pin(_large_star(edges))))
+        spent.release()
     return edges.toDF("node", "root")
 
 

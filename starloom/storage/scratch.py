@@ -5,11 +5,10 @@ executor neither loses them nor changes them. The only folders the library ever
 randomly named ones that this module created in the same process.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,48 +17,61 @@ from starloom.storage.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-class _ScratchFolder:
-    """A newly created folder that lasts until it is released or the application ends."""
+class ScratchFolder:
+    """A new folder that lasts until it is released, its scope ends or the application does."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.path = f"{shared_folder(spark)}/starloom-{label}-{uuid.uuid4().hex}"
         self._own = Location(spark, self.path)
         self._own.make_folder()
         self._own.file_system.deleteOnExit(self._own.hadoop_path)
+        scope = _open_scope.get()
+        if scope is not None:
+            scope.append(self)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` into the folder and return a scan of them."""
+        rows.write.parquet(f"{self.path}/rows")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/rows")
 
     def release(self) -> None:
         self._own.file_system.delete(self._own.hadoop_path, True)
         self._own.file_system.cancelDeleteOnExit(self._own.hadoop_path)
 
 
-_open_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; only a one-machine session may do without one."""
+    """The session's checkpoint folder. On one machine, its SQL warehouse folder may stand in."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    if not configured and spark.sparkContext.master.partition("[")[0] == "local":
+        configured = spark.conf.get("spark.sql.warehouse.dir")
+    if not configured:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return configured.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty working folder and return its path."""
-    folder = _ScratchFolder(spark, label)
-    scope = _open_scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder.path
+    return ScratchFolder(spark, label).path
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty folder that outlasts any open scope and goes when the application ends."""
+    return Context().run(scratch_folder, spark, label)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, cutting its lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'pinned')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession, "pinned").hold(rows)
+
+
+def pin_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the frame that ``compute`` returns, and release whatever it pinned on the way."""
+    folder = ScratchFolder(spark, "pinned")
+    with scratch_scope():
+        return folder.hold(compute())
 
 
 @contextmanager
@@ -68,7 +80,7 @@ def scratch_scope() -> Iterator[None]:
 
     Long-lived processes wrap each unit of work in a scope, so that scratch space does not grow.
     """
-    folders: list[_ScratchFolder] = []
+    folders: list[ScratchFolder] = []
     token = _open_scope.set(folders)
     try:
         yield

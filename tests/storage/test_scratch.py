@@ -4,13 +4,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import pin, scratch_folder, scratch_scope, shared_folder
+from starloom.storage.scratch import pin, pin_outcome, scratch_folder, scratch_scope, shared_folder
 from tests.support.frames import tuples
 
 
 def session_without_checkpoint_folder(master):
     session = Mock()
-    session.conf.get.return_value = None
+    session.conf.get.side_effect = {"spark.sql.warehouse.dir": "file:/catalog"}.get
     session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = master
     return session
@@ -32,7 +32,22 @@ def test_a_scope_removes_its_own_folders_only(spark):
     assert not inner.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    assert shared_folder(session_without_checkpoint_folder("local[2]"))
+def test_an_outcome_outlasts_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(Path(scratch_folder(spark, "step")))
+        return pin(spark.range(3)).where("id > 0")
+
+    assert tuples(pin_outcome(spark, compute)) == [(1,), (2,)]
+    assert not steps[0].exists()
+
+
+def test_one_machine_may_work_in_its_warehouse_folder():
+    assert shared_folder(session_without_checkpoint_folder("local[2]")) == "file:/catalog"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_checkpoint_folder("yarn"))
+        shared_folder(session_without_checkpoint_folder(master))
