@@ -4,13 +4,21 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and
 operator returns texts or token ids, its query reports their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import flag_contaminated
 from starloom.llm.exact_dedup import group_exact_copies, with_full_hashes
+from starloom.llm.language import identify_languages, train_language_model
+from starloom.llm.packing import pack_pieces
 from starloom.llm.phrase_dedup import remove_repeated_phrases
+from starloom.llm.pii.replace import replace_personal_data
 from starloom.llm.simhash import group_near_copies
 from starloom.llm.suffix_dedup import remove_repeated_bytes
+from starloom.llm.tokens import Vocabulary, tokenise_into_pieces
+from starloom.llm.toxicity import score_toxicity, train_toxicity_model
 from starloom.llm.url_filter import judge_urls
 
 # The crawl's policy: host, path and verdict.
@@ -21,6 +29,10 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+SURROGATE_KEY_VARIABLE = "STARLOOM_SURROGATE_KEY"
+# Stands in for a secret key on sample data. Anyone can test guesses against its surrogates.
+_SAMPLE_KEY = "sample data only"
+
 _REMOVED_UNITS = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"
 
 
@@ -34,6 +46,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id`` puts it into this fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
+    docs, held_out = read_documents(spark, folder), in_fold(2, folds=4)
+    guesses = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when strings of 100 bytes keep only their first occurrence."""
     return remove_repeated_bytes(read_documents(spark, folder), min_bytes=100).select(
@@ -45,6 +69,28 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with look-alikes in place of its personal data, and how many there are."""
+    key = os.environ.get(SURROGATE_KEY_VARIABLE, _SAMPLE_KEY).encode()
+    replaced = replace_personal_data(read_documents(spark, folder), key)
+    return replaced.select("doc_id", "text", F.size("spans").alias("n_entities"), "spans")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the fifth that is ``held_out``."""
+    docs, held_out = read_documents(spark, folder), in_fold(0, folds=5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and the longest that it does."""
+    return flag_contaminated(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that are equal but for whitespace, and the one that stays."""
     docs = read_table(spark, folder, "documents")
@@ -54,6 +100,17 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return hashed.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def packing_manifest(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
+    pieces = tokenise_into_pieces(docs, Vocabulary.load("byte_bpe_50k.json"), capacity, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents packed into sequences of 2,048 tokens."""
+    return packing_manifest(read_documents(spark, folder))
+
+
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies that it belongs to."""
     groups = group_near_copies(read_documents(spark, folder), shingle_words=4, max_distance=4)
