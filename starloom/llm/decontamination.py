@@ -96,7 +96,8 @@ class SpacedSeeds:
         """Those of the ``equal`` places that lie in a window with enough of them."""
         needed, whole = self.window - self.substitutions, (1 << self.window) - 1
         windows = [equal.bitwiseAND(whole << shift) for shift in range(self.reach + 1)]
-        return _any_bits([F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows])
+        passing = [F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows]
+        return _any_bits(passing)
 
 
 def _marked(mask: str) -> list[int]:

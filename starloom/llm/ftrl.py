@@ -31,13 +31,14 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def counting(cls, row_count: int, rows: np.ndarray, features: np.ndarray) -> "SparseRows":
-        """How often each row has each 32-bit feature."""
-        keys = np.sort(rows.astype(np.uint64) << 32 | features)
+    def counting(cls, row_count: int, keys: np.ndarray, feature_bits: int) -> "SparseRows":
+        """How often each row has each feature. A key is a row's number above a feature's bits."""
+        keys.sort()
         heads = np.flatnonzero(run_heads(keys))
         counts, keys = np.diff(heads, append=len(keys)), keys[heads]
-        offsets = np.searchsorted(keys, np.arange(row_count + 1, dtype=np.uint64) << 32)
-        return cls(offsets, keys.astype(np.uint32), counts.astype(np.float32))
+        offsets = np.searchsorted(keys >> feature_bits, np.arange(row_count + 1, dtype=keys.dtype))
+        features = keys.astype(np.uint32) & ((1 << feature_bits) - 1)
+        return cls(offsets, features, counts.astype(np.float32))
 
     def sum_by_row(self, terms: np.ndarray) -> np.ndarray:
         """Add up ``terms``, of which there is one for each feature of each row."""
@@ -70,6 +71,10 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
     """The logistic function of a single output, or the softmax of several."""
     if logits.shape[-1] == 1:
         return 0.5 + 0.5 * np.tanh(logits / 2)
+    return softmax(logits)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
 
@@ -109,7 +114,9 @@ class Ftrl:
         dealt = dealt.repartitionById(shards, F.pmod("turn", F.lit(shards)).cast("int"))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            parts = [(featurise(part["text"]), part["label"].to_pylist()) for part in slices(batches)]
+            parts = [
+                (featurise(part["text"]), part["label"].to_pylist()) for part in slices(batches)
+            ]
             if parts:
                 model = self.fit_shard(parts, outputs)
                 rows, columns = np.nonzero(model.weights)
@@ -146,7 +153,8 @@ class Ftrl:
                 gradient = np.outer(values, error.astype(np.float32))
                 new_squares = old_squares + gradient**2
                 slowdown = (np.sqrt(new_squares) - np.sqrt(old_squares)) / self.alpha
-                pull[active], squares[active] = old_pull + gradient - slowdown * weights, new_squares
+                pull[active] = old_pull + gradient - slowdown * weights
+                squares[active] = new_squares
         return LinearModel(vocabulary, self._weights(pull, squares))
 
     def _frequent_features(self, features: list[np.ndarray]) -> np.ndarray:

@@ -82,7 +82,7 @@ def _trees(page_count: float, max_distance: int) -> list[_Tree]:
     """Of ``max_distance + n`` blocks, ``n`` are equal. Any ``n`` finds the same pairs."""
     for equal in range(1, 5):
         total = max_distance + equal
-        blocks = [range(64 * number // total, 64 * (number + 1) // total) for number in range(total)]
+        blocks = [range(64 * at // total, 64 * (at + 1) // total) for at in range(total)]
         if page_count <= _PAGES_PER_PREFIX << (equal * (64 // total)):
             break
     return [
@@ -139,10 +139,10 @@ def _page_pairs(pages: DataFrame, trees: list[_Tree], max_distance: int) -> Data
     may_be_close = (F.bit_count(differing) <= max_distance) & (
         differing.bitwiseAND(masks[F.col("tree")]) == 0
     )
+    shared = F.struct("node", F.bit_and("ones").alias("ones"), F.bit_and("zeros").alias("zeros"))
     root = F.lit(0).cast("long")
     pairs = pages.select("tree", root.alias("first"), root.alias("second")).distinct()
     for parent_width, width in pairwise(reversed(widths)):
-        shared = F.struct("node", F.bit_and("ones").alias("ones"), F.bit_and("zeros").alias("zeros"))
         parent, node = F.expr(f"page div {parent_width}"), F.expr(f"page div {width} AS node")
         children = pages.select("tree", parent.alias("parent"), node, "ones", "zeros")
         children = children.groupBy("tree", "parent", "node").agg(shared).drop("node")

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import BASE, offsets_of
 from starloom.llm.execution import Columns, map_batches, slices, store, supply_library
-from starloom.llm.ftrl import Ftrl, LinearModel, SparseRows, drawn_by_hash, probabilities
+from starloom.llm.ftrl import Ftrl, LinearModel, SparseRows, drawn_by_hash, softmax
 from starloom.llm.units import Units
 from starloom.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
 TRAINING = Ftrl(alpha=2.0, beta=0.1, l1=0.01, l2=0.01, epochs=2, shard_bytes=4 << 20)
 MAX_LANGUAGES = 1000
-_LONGEST_GRAM = 3
-_FEATURE_BITS = 20
+_FEATURE_BITS = 19
+_MULTIPLIER = np.uint32(BASE >> 32)
 _CALIBRATION_SHARE = 0.1
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 _SPACE = ord(" ")
@@ -46,7 +46,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text and its calibrated probability."""
         characters = _characters(texts)
-        chances = probabilities(self.logits(characters) / self.temperature)
+        chances = softmax(self.logits(characters) / self.temperature)
         letters = offsets_of(np.strings.isalpha(characters.data.view("U1")))
         determined = (np.diff(letters[characters.offsets]) > 0) & bool(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -130,15 +130,18 @@ def _characters(texts: pa.Array) -> Units:
 
 
 def _gram_counts(characters: Units) -> SparseRows:
-    rows, hashes = characters.rows(), np.zeros(len(characters) + 1, np.uint64)
-    owners, features = [], []
-    for last in range(_LONGEST_GRAM):
-        hashes = (hashes[:-1] + characters.data[last:]) * BASE
-        within_a_text = rows[: len(hashes)] == rows[last:]
-        owners.append(rows[last:][within_a_text])
-        features.append(hashes[within_a_text] >> (64 - _FEATURE_BITS))
-    text_count = len(characters.sizes)
-    return SparseRows.counting(text_count, np.concatenate(owners), np.concatenate(features))
+    """Each character alone, with the one before it, and with both neighbours.
+
+    Every text starts and ends with a space, so what lies beyond it is always a space. The rows of
+    a slice are few enough to share 32 bits with the features.
+    """
+    codes, text_count = np.pad(characters.data, 1, constant_values=_SPACE), len(characters.sizes)
+    rows = np.repeat(np.arange(text_count, dtype=np.uint32) << _FEATURE_BITS, characters.sizes)
+    hashes, keys = np.uint32(0), []
+    for neighbours in (codes[1:-1], codes[:-2], codes[2:]):
+        hashes = (hashes + neighbours) * _MULTIPLIER
+        keys.append(rows | hashes >> (32 - _FEATURE_BITS))
+    return SparseRows.counting(text_count, np.concatenate(keys), _FEATURE_BITS)
 
 
 def _tf_idf(characters: Units, inverse_frequencies: np.ndarray) -> SparseRows:

@@ -38,7 +38,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         " first_sequence bigint, first_offset bigint",
     )
     ranked = _rank_within_lengths(pieces.select(F.struct("*").alias("row"), length), counts)
-    placed = ranked.join(F.broadcast(slots), "length").withColumn("slot", F.expr("rank - first_rank"))
+    placed = ranked.join(F.broadcast(slots), "length").selectExpr("*", "rank - first_rank AS slot")
     return placed.where("slot >= 0 AND slot < slots").selectExpr(
         "row.*",
         "first_sequence + slot div per_sequence AS sequence_id",
@@ -49,15 +49,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each sequence's ``ids`` in order, and the ``lengths`` of its pieces for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.length").alias("lengths"),
-        )
-    )
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = packed.groupBy("sequence_id").agg(parts)
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[dict]:
@@ -83,9 +77,10 @@ def _rank_within_lengths(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
 
     There are at most as many lanes as lengths, plus ``_LANES_PER_TASK`` per shuffle partition.
     """
-    lane_rows = sum(counts.values()) // (_LANES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    spark = rows.sparkSession
+    lane_rows = sum(counts.values()) // (_LANES_PER_TASK * shuffle_partitions(spark)) + 1
     widths = [{"length": key, "lanes": count // lane_rows + 1} for key, count in counts.items()]
-    lane_counts = record_frame(rows.sparkSession, widths, "length int, lanes bigint")
+    lane_counts = record_frame(spark, widths, "length int, lanes bigint")
     laned = rows.join(F.broadcast(lane_counts), "length").withColumn("turn", F.xxhash64("row"))
     laned = laned.withColumn("lane", F.pmod("turn", "lanes"))
 

@@ -6,6 +6,7 @@ from ever larger ranges, so that even short values find a free one.
 
 import hashlib
 import hmac
+import struct
 from collections.abc import Sequence
 from functools import cache
 from itertools import count, zip_longest
@@ -27,7 +28,7 @@ class _Dice:
 
     def __init__(self, key: bytes, *topic: object):
         blocks = (hmac.digest(key, repr((*topic, n)).encode(), hashlib.sha256) for n in count())
-        self._numbers = (int.from_bytes(block[at : at + 4]) for block in blocks for at in range(0, 32, 4))
+        self._numbers = (number for block in blocks for number in struct.unpack(">8I", block))
 
     def pick(self, options: Sequence[Item]) -> Item:
         return options[next(self._numbers) % len(options)]
@@ -107,9 +108,9 @@ def _invented_name(dice: _Dice, kind: str, value: str, gender: str, widening: in
     else:
         marks = [ends[0] for ends in script.family_endings.values() if value.endswith(ends)]
         ending = dice.pick(script.consonants) + "".join(marks[:1])
+    syllables = (script.consonants, script.vowels) * (2 + widening)
     while True:
-        syllables = [dice.pick(script.consonants) + dice.pick(script.vowels) for _ in range(2 + widening)]
-        if (name := "".join(syllables) + ending) not in GENDER_OF_NAME:
+        if (name := "".join(map(dice.pick, syllables)) + ending) not in GENDER_OF_NAME:
             return name
 
 
@@ -127,9 +128,8 @@ def _alike(character: str) -> str:
     if script := SCRIPTS.get(script_of(character)):
         return script.vowels if character in script.vowels else script.consonants
     first = ord(character) & ~0x1F
-    return "".join(
-        other for other in map(chr, range(first, first + 0x20)) if category(other) == category(character)
-    )
+    neighbours = map(chr, range(first, first + 0x20))
+    return "".join(other for other in neighbours if category(other) == category(character))
 
 
 def _secret(dice: _Dice, value: str, hexadecimal: bool = True) -> str:

@@ -43,7 +43,8 @@ def train_toxicity_model(
         if fits_broadcast(chosen, chosen.count()):
             chosen = F.broadcast(chosen)
         examples = docs.select("doc_id", docs["text"].cast("string")).join(chosen, "doc_id")
-        return training.fit(store(examples.select("text", "label").distinct()), _features, outputs=1)
+        distinct = store(examples.select("text", "label").distinct())
+        return training.fit(distinct, _features, outputs=1)
 
 
 def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
@@ -64,13 +65,13 @@ def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
 def _features(texts: pa.Array) -> SparseRows:
     """Feature zero, which every text has, is the intercept."""
     terms = split_terms(texts)
-    rows, words = terms.rows(), terms.symbols
-    owners, features = [np.arange(len(texts)), rows], [np.zeros(len(texts), np.uint64), words >> 33]
+    intercepts, words = np.arange(len(texts), dtype=np.uint64) << 32, terms.symbols
+    rows = np.repeat(intercepts, terms.sizes)
+    keys = [intercepts, rows | words >> 33]
     for distance in _PAIR_DISTANCES:
+        pairs = ((words[:-distance] + distance) * BASE + words[distance:]) >> 33
         within_a_text = rows[:-distance] == rows[distance:]
-        owners.append(rows[distance:][within_a_text])
-        pairs = (words[:-distance] + distance) * BASE + words[distance:]
-        features.append(pairs[within_a_text] >> 33 | _FIRST_PAIR_FEATURE)
-    present = SparseRows.counting(len(texts), np.concatenate(owners), np.concatenate(features))
+        keys.append((rows[distance:] | _FIRST_PAIR_FEATURE | pairs)[within_a_text])
+    present = SparseRows.counting(len(texts), np.concatenate(keys), feature_bits=32)
     values = np.where(present.features < _FIRST_PAIR_FEATURE, 1, _PAIR_VALUE)
     return present._replace(values=values.astype(np.float32))

@@ -14,8 +14,9 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 _SPACE = ord(" ")
 _IN_WORD = np.array([chr(byte) not in WHITESPACE for byte in range(256)])
 _IN_TERM = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# A character of a script that is written without spaces, or punctuation beyond ASCII.
-_STANDS_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]"
+# A character of a script that is written without spaces, or punctuation beyond ASCII and the
+# blocks of accented Latin letters. In UTF-8 all of them start with the byte C2 or one above CC.
+_STANDS_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\x{c0}-\x{33f}\pL\pN\pM]"
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,6 @@ class Units:
         """The number of units in each text."""
         return np.diff(self.offsets)
 
-    def rows(self) -> np.ndarray:
-        """The number of the text that each unit belongs to."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
-
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The numbers of the texts that the units at ``positions`` belong to."""
         return np.searchsorted(self.offsets, positions, "right") - 1
@@ -102,8 +99,11 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case; Chinese and Japanese characters stand alone."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _STANDS_APART, r" \1 ")
-    return _split(split_bytes(spaced), _IN_TERM)
+    lowered = pc.utf8_lower(texts)
+    units = split_bytes(lowered)
+    if np.any((units.data == 0xC2) | (units.data > 0xCC)):
+        units = split_bytes(pc.replace_substring_regex(lowered, _STANDS_APART, r" \1 "))
+    return _split(units, _IN_TERM)
 
 
 def _split(texts: Units, belongs: np.ndarray) -> Words:
