@@ -12,9 +12,9 @@ from starloom.audits import backlog, integrity, profiles
 from starloom.functions.instants import instant
 from starloom.jobs.control import control_entries, supplied_control
 from starloom.jobs.layer_queries import DEFAULT_CUTOFF
-from starloom.jobs.warehouse import open_layers
+from starloom.jobs.warehouse import home_of, open_layers
 from starloom.operators.latest import current_rows
-from starloom.plans.gold import DEFAULT_CALENDAR, Calendar
+from starloom.plans.gold import Calendar
 from starloom.plans.layers import Layers
 from starloom.plans.silver import VALIDITY_RULES
 from starloom.sources.folder import FolderSource
@@ -69,7 +69,7 @@ def balanced_pull_ranges(
 ) -> DataFrame:
     """A source's pending rows cut into key ranges of about equal size."""
     entry = control_entries(supplied_control(spark, data_dir))[table]
-    pending = FolderSource(spark, data_dir).pull(entry.pending())
+    pending = FolderSource(spark, data_dir).scan(entry.pending())
     return backlog.balanced_ranges(pending, entry.primary_key, range_count)
 
 
@@ -97,10 +97,10 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_audit(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Per month, the fact lines that miss a dimension row and the revenue that they carry."""
-    layers = open_layers(spark, data_dir)
+    layers, calendar = open_layers(spark, data_dir), calendar or home_of(spark, data_dir).calendar
     return integrity.star_integrity(
         layers["order_lines"], layers[CUSTOMERS], layers[PRODUCTS], calendar
     )

@@ -9,11 +9,13 @@ from datetime import datetime
 
 from starloom.cli.arguments import build_parser
 from starloom.cli.commands import Invocation
+from starloom.jobs.catalog_target import UnsupportedTargetError
 from starloom.jobs.control import EmptyTierError, UnknownSourceError
 from starloom.jobs.tiers import LoadFailedError
 from starloom.session import build_session
 from starloom.sources.base import SchemaMismatchError
-from starloom.storage.table import ConcurrentWriteError, MissingTableError
+from starloom.storage.pointer import ConcurrentWriteError
+from starloom.storage.table import MissingTableError
 
 # Failures whose message tells an operator all there is to know.
 _EXPLAINED_ERRORS = (
@@ -23,6 +25,7 @@ _EXPLAINED_ERRORS = (
     MissingTableError,
     SchemaMismatchError,
     UnknownSourceError,
+    UnsupportedTargetError,
 )
 
 

@@ -9,10 +9,10 @@ from pathlib import Path
 
 from starloom.cli import commands
 from starloom.functions.instants import parse_instant
-from starloom.jobs.maintenance import TABLE_FOLDERS
+from starloom.jobs.history import HISTORY_LOOKBACK
 from starloom.jobs.merge import MERGEABLE_TABLES
 from starloom.jobs.publish import PUBLISHED_LAYERS
-from starloom.plans.gold import DEFAULT_CALENDAR
+from starloom.jobs.tiers import EXPECTED_TIERS
 from starloom.sources.database import ReadPlan
 
 _TIME_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
@@ -37,6 +37,11 @@ def build_parser() -> ArgumentParser:
     setup.add_argument(
         "--keep-watermarks", action="store_true", help="fill bronze up to the rows' watermarks"
     )
+    setup.add_argument(
+        "--schemas", type=json_file, help="JSON file of tables and their columns as DDL"
+    )
+    setup.add_argument("--catalog-prefix", help="keep tables current in PREFIX_bronze and so on")
+    add(commands.add_source, _warehouse).add_argument("control_row", help="a JSON object")
     add(commands.status, _warehouse)
     configure = add(commands.configure, _warehouse, _table)
     configure.add_argument("--active", action=BooleanOptionalAction)
@@ -44,6 +49,9 @@ def build_parser() -> ArgumentParser:
 
     run = add(commands.run, _warehouse, _source, _lookback)
     run.add_argument("--merge", action="store_true", help="merge changes instead of rebuilding")
+    run.add_argument(
+        "--tiers", type=int, nargs="+", default=EXPECTED_TIERS, help="tiers that must not be empty"
+    )
     add(commands.tier_tables, _warehouse).add_argument("tier", type=int)
     add(commands.load_tier, _warehouse, _source, _lookback).add_argument("tier", type=int)
     load_table = add(commands.load_table, _warehouse, _source, _lookback)
@@ -51,10 +59,13 @@ def build_parser() -> ArgumentParser:
     catch_up = add(commands.catch_up, _warehouse, _source, _table)
     catch_up.add_argument("--span", type=duration, default="90d", help="period covered by a load")
     add(commands.sync_deletes, _warehouse, _source, _table)
+    add(commands.repair, _warehouse, _source, _output)
     add(commands.refresh_silver, _warehouse)
     add(commands.refresh_gold, _warehouse)
     add(commands.merge, _warehouse)
-    add(commands.merge_history, _warehouse, _source)
+    add(commands.flatten, _warehouse)
+    history = add(commands.merge_history, _warehouse, _source, _lookback)
+    history.set_defaults(lookback=HISTORY_LOOKBACK)
     add(commands.quarantine, _warehouse, _source)
 
     follow = add(commands.follow, _warehouse, _landing, _table)
@@ -64,17 +75,15 @@ def build_parser() -> ArgumentParser:
     add(commands.monitor_orders, _warehouse, _landing)
     add(commands.monitor_payments, _warehouse, _landing)
 
-    query = add(commands.query, _output)
+    query = add(commands.query, _output, _calendar)
+    query.add_argument("--year", type=int, help="for reports on one year")
+    query.add_argument("--model-folder", help="where a model is stored or read")
     query.add_argument("name", choices=commands.QUERIES, metavar="name", help="%(choices)s")
     query.add_argument("folder")
     add(commands.sql, _warehouse, _output).add_argument("statement")
     publish = add(commands.publish_layer, _warehouse)
     publish.add_argument("layer", choices=PUBLISHED_LAYERS)
     publish.add_argument("namespace")
-
-    add(commands.compact, _warehouse).add_argument("layer", choices=TABLE_FOLDERS)
-    superseded = add(commands.superseded_files, _warehouse)
-    superseded.add_argument("--keep", type=int, default=10, help="newest versions still needed")
     return parser
 
 
@@ -93,22 +102,23 @@ def json_file(path: str) -> dict[str, str]:
 
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    parser.add_argument("--partition-fact", action="store_true", help="store the fact by day")
+    _calendar(parser)
+
+
+def _calendar(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--calendar",
         nargs=2,
         type=date.fromisoformat,
-        default=(DEFAULT_CALENDAR.first_day, DEFAULT_CALENDAR.last_day),
         metavar=("FIRST", "LAST"),
-        help="range of the date dimension",
+        help="range of days, in place of the stored date dimension's",
     )
-    parser.add_argument("--partition-fact", action="store_true", help="store the fact by day")
 
 
 def _source(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="a folder, catalog:NAMESPACE or a JDBC URL")
-    parser.add_argument(
-        "--schemas", type=json_file, default={}, help="JSON file of tables and their columns as DDL"
-    )
+    parser.set_defaults(schemas={})
     parser.add_argument(
         "--names", type=json_file, help="JSON file of tables and what the source calls them"
     )
@@ -119,7 +129,12 @@ def _source(parser: ArgumentParser) -> None:
     database.add_argument("--jdbc-schema", help="database schema that holds the tables")
     database.add_argument("--connections", type=int, default=ReadPlan.connections)
     database.add_argument("--fetch-size", type=int, default=ReadPlan.fetch_size)
-    database.add_argument("--balanced", action="store_true", help="read equally full key ranges")
+    database.add_argument(
+        "--balanced",
+        action=BooleanOptionalAction,
+        default=ReadPlan.balanced,
+        help="read equally full key ranges rather than equally wide ones",
+    )
 
 
 def _landing(parser: ArgumentParser) -> None:

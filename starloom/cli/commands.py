@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.audits import queries as audits
-from starloom.jobs import control, load, maintenance, publish, refresh, tiers
+from starloom.jobs import control, load, publish, refresh, tiers
 from starloom.jobs.history import load_customer_history
 from starloom.jobs.merge import merge_layers
 from starloom.jobs.quarantine import quarantine_invalid, quarantine_unplaceable
+from starloom.jobs.repair import repair_bronze
 from starloom.jobs.run import RunReport, run_warehouse, set_up, take_over
 from starloom.jobs.warehouse import Warehouse
 from starloom.matching import queries as matching
@@ -47,12 +48,16 @@ class Invocation:
     spark: SparkSession
     options: Namespace
 
+    @property
+    def calendar(self) -> Calendar | None:
+        return self.options.calendar and Calendar(*self.options.calendar)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(
             self.spark,
             self.options.warehouse,
-            calendar=Calendar(*self.options.calendar),
+            calendar=self.calendar,
             partition_fact=self.options.partition_fact,
         )
 
@@ -77,6 +82,7 @@ class Invocation:
     def stream(self, table: str) -> DataFrame:
         """The rows of a table as its files arrive in the landing folder."""
         landing = FolderSource(self.spark, self.options.landing)
+        landing = self.warehouse.declarations.applied_to(landing)
         return landing.stream(table, self.options.files_per_batch)
 
     def keep_up(self, job: StreamJob) -> None:
@@ -96,7 +102,14 @@ def setup(call: Invocation) -> list[control.ControlEntry]:
     rows = control.standard_control(call.spark)
     if call.options.control:
         rows = control.read_control(call.spark, call.options.control)
-    (take_over if call.options.keep_watermarks else set_up)(call.warehouse, call.source, rows)
+    register = take_over if call.options.keep_watermarks else set_up
+    register(call.warehouse, call.source, rows, call.options.catalog_prefix)
+    return status(call)
+
+
+def add_source(call: Invocation) -> list[control.ControlEntry]:
+    """Register one more source by its control row; its first load declares its columns."""
+    call.warehouse.control.add(control.ControlEntry.from_json(call.options.control_row))
     return status(call)
 
 
@@ -118,7 +131,11 @@ def configure(call: Invocation) -> control.ControlEntry:
 def run(call: Invocation) -> RunReport:
     """Load every tier into bronze, then bring silver and gold up to date."""
     return run_warehouse(
-        call.warehouse, call.source, merge=call.options.merge, lookback=call.options.lookback
+        call.warehouse,
+        call.source,
+        merge=call.options.merge,
+        lookback=call.options.lookback,
+        expected_tiers=call.options.tiers,
     )
 
 
@@ -149,6 +166,11 @@ def sync_deletes(call: Invocation) -> dict[str, int]:
     return {"marks_changed": load.sync_deletes(call.warehouse, call.source, call.options.table)}
 
 
+def repair(call: Invocation) -> None:
+    """Compare bronze with the sources in full, mend the rows that differ, and list them."""
+    call.deliver(repair_bronze(call.warehouse, call.source))
+
+
 def refresh_silver(call: Invocation) -> dict[str, int]:
     """Rebuild the silver tables from bronze."""
     return refresh.refresh_silver(call.warehouse)
@@ -164,9 +186,15 @@ def merge(call: Invocation) -> dict[str, int]:
     return merge_layers(call.warehouse)
 
 
+def flatten(call: Invocation) -> dict[str, int]:
+    """Rebuild the flat table of order lines with their customer, product and day."""
+    return {refresh.SALES_WIDE: refresh.refresh_sales_wide(call.warehouse)}
+
+
 def merge_history(call: Invocation) -> dict[str, int]:
     """Extend the customer history (Type 2) by what the source has written since the last time."""
-    return {"periods": load_customer_history(call.warehouse, call.source).row_count}
+    version = load_customer_history(call.warehouse, call.source, call.options.lookback)
+    return {"periods": version.row_count}
 
 
 def quarantine(call: Invocation) -> dict[str, dict[str, int]]:
@@ -210,7 +238,12 @@ def monitor_payments(call: Invocation) -> None:
 
 def query(call: Invocation) -> None:
     """Run a report, audit or model on a warehouse or on a folder of source tables."""
-    call.deliver(QUERIES[call.options.name](call.spark, call.options.folder))
+    options, function = call.options, QUERIES[call.options.name]
+    offered = dict(calendar=call.calendar, year=options.year, model_folder=options.model_folder)
+    given = {name: value for name, value in offered.items() if value is not None}
+    if unusable := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"starloom: {options.name} takes no {', '.join(sorted(unusable))}")
+    call.deliver(function(call.spark, options.folder, **given))
 
 
 def sql(call: Invocation) -> None:
@@ -220,15 +253,5 @@ def sql(call: Invocation) -> None:
 
 
 def publish_layer(call: Invocation) -> list[str]:
-    """Register the silver or gold tables as views in the session's catalog."""
+    """Register a layer's tables, as they are now, as views in the session's catalog."""
     return publish.publish_layer(call.warehouse, call.options.layer, call.options.namespace)
-
-
-def compact(call: Invocation) -> dict[str, int]:
-    """Rewrite the tables of a layer into well-sized files."""
-    return maintenance.compact_layer(call.warehouse, call.options.layer)
-
-
-def superseded_files(call: Invocation) -> list[str]:
-    """List the data files that only old versions or failed writes left behind. Removes nothing."""
-    return maintenance.superseded_files(call.warehouse, call.options.keep)

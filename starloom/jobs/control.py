@@ -14,7 +14,8 @@ from starloom.functions.instants import instant, parse_instant, utc_text
 from starloom.sources.base import Increment
 from starloom.sources.schemas import CHANGED_AT, SCHEMAS, TIERS, key_of
 from starloom.storage.files import Location
-from starloom.storage.table import Table, retry_when_overtaken
+from starloom.storage.pointer import retry_when_overtaken
+from starloom.storage.table import Table
 
 CONTROL_COLUMNS = (
     "source_table string, target_table string, tier int, watermark_col string, "
@@ -137,6 +138,15 @@ class ControlTable:
         """Replace all control rows."""
         self.table.overwrite(control.coalesce(1))
 
+    @retry_when_overtaken
+    def add(self, entry: ControlEntry) -> None:
+        """Register one more source, or replace its row. The other rows stay as they are."""
+        row = record_frame(self.table.spark, [vars(entry)], CONTROL_COLUMNS)
+        with self._lock:
+            stored = self.table.whole(self.table.current())
+            others = stored.rows.where(F.col("source_table") != entry.source_table)
+            self.table.swap(stored, others.unionByName(row).coalesce(1))
+
     def entries(self) -> dict[str, ControlEntry]:
         """The stored rows by source table."""
         with self._lock:

@@ -9,6 +9,7 @@ from starloom.operators.lookup import having_key_in, lookup
 from starloom.plans.gold import lacks_dimension_key
 from starloom.plans.layers import Layers
 from starloom.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS
+from starloom.storage.pointer import retry_when_overtaken
 from starloom.storage.scratch import pin, scratch_scope
 from starloom.storage.table import Table, Version
 
@@ -21,12 +22,15 @@ def rewrite_day(fact: Table, layers: Layers, day: date) -> Version:
     return fact.replace_where(F.col("order_date_sk") == date_key(F.lit(day)), lines)
 
 
+@retry_when_overtaken
 def fill_missing_keys(fact: Table, layers: Layers) -> Version:
     """Fill in the null surrogate keys of lines whose customer or product has arrived since.
 
-    Keys that are present never change, and only files with repaired lines are rewritten.
+    Keys that are present never change, and only partitions with repaired lines are rewritten. If
+    another job changes the fact meanwhile, the repair starts again from its lines.
     """
-    stored = fact.read()
+    base = fact.current()
+    stored = fact.read(base)
     lines = stored.where(lacks_dimension_key()).join(
         layers[ORDER_ITEMS].select("order_item_id", "product_id"), "order_item_id", "left"
     )
@@ -41,4 +45,4 @@ def fill_missing_keys(fact: Table, layers: Layers) -> Version:
         filled[key] = F.coalesce(key, found)
     with scratch_scope():
         repaired = pin(lines.where(is_repaired).withColumns(filled).select(*stored.columns))
-        return fact.replace(repaired.select("order_item_id"), repaired)
+        return fact.replace(repaired.select("order_item_id"), repaired, base=base)

@@ -1,8 +1,10 @@
 """Bronze as silver and gold consume it: fixed at one moment, with what changed since last time."""
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from starloom.jobs.warehouse import Warehouse
+from starloom.parallel import run_each
 from starloom.plans.layers import Layers
 from starloom.storage.keyed import Changes
 
@@ -19,11 +21,12 @@ class BronzeFeed:
         source_tables: Iterable[str],
         consumed: Mapping[str, int] | None = None,
     ):
+        self._spark = warehouse.spark
         self._tables = {name: warehouse.bronze(name) for name in source_tables}
-        self._versions = {name: bronze.table.current() for name, bronze in self._tables.items()}
+        self.versions = {name: bronze.table.current() for name, bronze in self._tables.items()}
         self._consumed = dict(consumed or {})
-        self.marks = {name: version.number for name, version in self._versions.items()}
-        self.layers = Layers(lambda name: self._tables[name].read(self._versions[name]))
+        self.marks = {name: version.number for name, version in self.versions.items()}
+        self.layers = Layers(lambda name: self._tables[name].read(self.versions[name]))
 
     @property
     def is_first(self) -> bool:
@@ -35,8 +38,12 @@ class BronzeFeed:
         """The tables whose present version the consumer has not seen."""
         return {name for name, _ in self.marks.items() - self._consumed.items()}
 
-    def changes(self, source_table: str) -> Changes:
-        """What changed in one bronze table since the consumer last saw it."""
+    @cached_property
+    def changes(self) -> dict[str, Changes]:
+        """What changed in each bronze table since the consumer last saw it."""
+        return run_each(self._spark, self._changes_of, self._tables)
+
+    def _changes_of(self, source_table: str) -> Changes:
         bronze = self._tables[source_table]
         since = bronze.table.version(self._consumed[source_table])
-        return bronze.changes(since, self._versions[source_table])
+        return bronze.changes(since, self.versions[source_table])

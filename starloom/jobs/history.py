@@ -1,13 +1,17 @@
 """Maintain the stored customer history (Type 2)."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import from_micros
+from starloom.jobs.publish import keep_current
 from starloom.jobs.warehouse import Warehouse
+from starloom.operators.diff import label_changes
 from starloom.operators.history import affected_periods, revised_periods
+from starloom.operators.selection import Selection
 from starloom.plans.history import CUSTOMER_STATE, customer_history, customer_observations
 from starloom.sources.base import Increment, Source
 from starloom.sources.schemas import CHANGED_AT, CUSTOMERS
@@ -15,24 +19,32 @@ from starloom.storage.scratch import pin, scratch_scope
 from starloom.storage.table import Version
 
 CUSTOMER_HISTORY = "dim_customer_history"
+# Source rows can be committed weeks after the time that they carry.
+HISTORY_LOOKBACK = timedelta(days=60)
 
+_PERIOD = ["customer_id", "version_no"]
 _WATERMARK = "merged_until_micros"
 
 
 @scratch_scope()
-def load_customer_history(warehouse: Warehouse, source: Source) -> Version:
+def load_customer_history(
+    warehouse: Warehouse, source: Source, lookback: timedelta | None = HISTORY_LOOKBACK
+) -> Version:
     """Merge the customer rows that the source has written since the last time.
 
     Bronze keeps only current rows, so the history pulls from the source under a watermark of its
-    own, which is stored together with its periods.
+    own, which is stored together with its periods. All rows from ``lookback`` before it onwards
+    are replayed, which fits late ones in between stored periods. None replays the whole source.
     """
-    history = warehouse.table(CUSTOMER_HISTORY)
-    watermark = from_micros(history.marks().get(_WATERMARK))
-    versions = source.pull(Increment(CUSTOMERS, "customer_id", CHANGED_AT, watermark))
+    marks = warehouse.table(CUSTOMER_HISTORY).marks()
+    is_bounded = _WATERMARK in marks and lookback is not None
+    after = from_micros(marks[_WATERMARK]) - lookback if is_bounded else None
+    source = warehouse.declarations.applied_to(source)
+    versions = source.pull(Increment(CUSTOMERS, "customer_id", CHANGED_AT, after))
     (latest,) = versions.agg(F.unix_micros(F.max(CHANGED_AT))).first()
-    if latest is None:
-        return history.latest() or merge_customer_history(warehouse, versions)
-    return merge_customer_history(warehouse, versions, {_WATERMARK: latest})
+    if latest is not None:
+        marks[_WATERMARK] = max(latest, marks.get(_WATERMARK, latest))
+    return merge_customer_history(warehouse, versions, marks)
 
 
 @scratch_scope()
@@ -45,10 +57,22 @@ def merge_customer_history(
     a pull by watermark does. Merging an increment again changes no row.
     """
     history = warehouse.table(CUSTOMER_HISTORY)
-    base = history.latest()
-    if base is None:
-        return history.overwrite(customer_history(versions), marks)
-    observed = pin(customer_observations(versions))
-    affected = pin(affected_periods(history.read(base), observed, "customer_id", CHANGED_AT))
-    revised = revised_periods(affected, observed, "customer_id", CHANGED_AT, CUSTOMER_STATE)
-    return history.replace(affected.select("customer_id", "version_no"), revised, marks, base)
+    version = history.latest()
+    if version is None:
+        version = history.overwrite(pin(customer_history(versions)), marks)
+    else:
+        changed = _changed_periods(history.read(version), versions)
+        if changed.count or not (marks or {}).items() <= version.marks.items():
+            revised = changed.rows.where("change != 'deleted'").drop("change")
+            version = history.replace(changed.rows.select(*_PERIOD), revised, marks, version)
+    keep_current(warehouse, history)
+    return version
+
+
+def _changed_periods(stored: DataFrame, versions: DataFrame) -> Selection:
+    observed = Selection.pinned(customer_observations(versions))
+    known = observed.pick(stored, "customer_id")
+    affected = pin(affected_periods(known, observed.rows, "customer_id", CHANGED_AT))
+    revised = revised_periods(affected, observed.rows, "customer_id", CHANGED_AT, CUSTOMER_STATE)
+    labelled = label_changes(affected, revised, _PERIOD, "change")
+    return Selection.pinned(labelled.where("change != 'kept'"))

@@ -17,18 +17,20 @@ from starloom.jobs.fact import fill_missing_keys, rewrite_day
 from starloom.jobs.history import CUSTOMER_HISTORY, merge_customer_history
 from starloom.jobs.merge import merge_table
 from starloom.jobs.quarantine import quarantine_invalid, rejects_overview
-from starloom.jobs.refresh import refresh_gold, refresh_silver
+from starloom.jobs.refresh import SALES_WIDE, refresh_gold, refresh_sales_wide, refresh_silver
 from starloom.jobs.warehouse import Warehouse, open_layers
 from starloom.operators.diff import differs, label_changes, pair_states
 from starloom.operators.lookup import flag_known
 from starloom.parallel import run_each
-from starloom.plans.gold import fact_by_order, lacks_dimension_key
+from starloom.plans.gold import Calendar, fact_by_order, lacks_dimension_key
 from starloom.plans.layers import SILVER, Layers, sources_of
 from starloom.plans.silver import UNKNOWN_STATUS
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES, CHANGED_AT, CUSTOMERS, PAYMENTS, PRODUCTS, SCHEMAS
+from starloom.storage.table import Table
 
 DEFAULT_CUTOFF = datetime(2026, 12, 1, tzinfo=UTC)
+TWO_YEARS = Calendar(date(2026, 1, 1), date(2027, 12, 31))
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from stored silver and report each table's rows and the fact's totals."""
-    warehouse, layers = Warehouse.temporary(spark), open_layers(spark, data_dir)
-    run_each(spark, lambda name: warehouse.table(name).overwrite(layers[name]), SILVER)
+    warehouse = _with_silver(spark, data_dir)
     written = (
         {"table_name": name, "row_count": row_count}
         for name, row_count in refresh_gold(warehouse).items()
@@ -77,6 +78,16 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(totals, "table_name", "left")
 
 
+def sales_wide_table(
+    spark: SparkSession, data_dir: str, calendar: Calendar = TWO_YEARS
+) -> DataFrame:
+    """Store the star with a calendar, flatten it from what is stored, and return the flat table."""
+    warehouse = _with_silver(spark, data_dir)
+    refresh_gold(Warehouse(spark, warehouse.root, calendar=calendar))
+    refresh_sales_wide(warehouse)
+    return warehouse.table(SALES_WIDE).read()
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the current orders, items and payments that silver drops, and list them."""
     stored = quarantine_invalid(Warehouse.temporary(spark), open_layers(spark, data_dir))
@@ -177,6 +188,14 @@ def late_dimension_repair(
     ).withColumn("is_complete", ~lacks_dimension_key())
 
 
+def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse with silver alone, which is never merged and needs no key ranges."""
+    warehouse, layers = Warehouse.temporary(spark), open_layers(spark, data_dir)
+    tables = {name: Table(spark, warehouse.table(name).path) for name in SILVER}
+    run_each(spark, lambda name: tables[name].overwrite(layers[name]), SILVER)
+    return warehouse
+
+
 def _before(cutoff: datetime) -> Column:
     return F.col(CHANGED_AT) < instant(cutoff)
 

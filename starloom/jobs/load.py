@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from starloom.functions.instants import END_OF_TIME, MICROSECOND
+from starloom.jobs.catalog_target import adopt_rows, is_catalog_target, show_rows
 from starloom.jobs.control import ControlEntry, UnknownSourceError
+from starloom.jobs.publish import keep_current
 from starloom.jobs.quarantine import unplaceable_rows
 from starloom.jobs.warehouse import Warehouse
-from starloom.sources.base import Increment, Source
+from starloom.sources.base import Increment, SchemaMismatchError, Source
 from starloom.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -50,7 +52,8 @@ def load_table(
 
     ``lookback`` reads a period before the watermark again, to recover rows that the source
     committed late. The watermark is stored last and upserts can be repeated, so a load that dies
-    at any point only has to be run again.
+    at any point only has to be run again. A source whose columns differ from their declaration is
+    refused before anything is stored.
     """
     increment = entry.increment(entry.last_loaded_ts - lookback, before)
     report = store_increment(warehouse, source, entry, increment)
@@ -85,7 +88,7 @@ def catch_up(
         raise ValueError("span must be positive")
     while True:
         entry = warehouse.control.entry(source_table)
-        start = source.first_change(entry.pending())
+        start = declared_source(warehouse, source, entry).first_change(entry.pending())
         if start is None:
             return
         end = start + span if span <= END_OF_TIME - start else None
@@ -99,7 +102,7 @@ def restore_bronze(warehouse: Warehouse, source: Source, entry: ControlEntry) ->
     """
     loaded = entry.increment(after=None, before=entry.last_loaded_ts + MICROSECOND)
     with scratch_scope():
-        warehouse.bronze_for(entry).upsert(source.pull(loaded))
+        warehouse.bronze_for(entry).upsert(declared_source(warehouse, source, entry).pull(loaded))
 
 
 def sync_deletes(warehouse: Warehouse, source: Source, source_table: str) -> int:
@@ -107,9 +110,42 @@ def sync_deletes(warehouse: Warehouse, source: Source, source_table: str) -> int
 
     Returns the number of marks that changed.
     """
-    bronze = warehouse.bronze(source_table)
+    bronze, source = warehouse.bronze(source_table), warehouse.declarations.applied_to(source)
     with scratch_scope():
-        return bronze.sync_deletes(source.keys(source_table, bronze.key))
+        marks_changed = bronze.sync_deletes(source.keys(source_table, bronze.key))
+    announce(warehouse, warehouse.sources()[source_table])
+    return marks_changed
+
+
+def announce(warehouse: Warehouse, entry: ControlEntry) -> None:
+    """Let the catalog show a bronze table's current rows, under whichever names it has there."""
+    keep_current(warehouse, warehouse.bronze_for(entry).table)
+    if is_catalog_target(entry):
+        show_rows(warehouse, entry)
+
+
+def verified_source(source: Source, entry: ControlEntry) -> Source:
+    """The source, once the entry's table is known to match its declaration and the entry.
+
+    An undeclared table is declared with the columns that it has now.
+    """
+    table = entry.source_table
+    if table not in source.schemas:
+        source = source.declaring({table: source.actual_schema(table)})
+    source.verify(table)
+    for column in (entry.primary_key, entry.watermark_col):
+        if column not in source.declared_schema(table).names:
+            raise SchemaMismatchError(f"{table} has no column {column}", column)
+    return source
+
+
+def declared_source(warehouse: Warehouse, source: Source, entry: ControlEntry) -> Source:
+    """The source as the warehouse knows it. A table that is new to it is declared on the way."""
+    source = warehouse.declarations.applied_to(source)
+    if entry.source_table not in source.schemas:
+        source = verified_source(source, entry)
+        warehouse.declarations.store(source, [entry.source_table])
+    return source
 
 
 @scratch_scope()
@@ -120,7 +156,9 @@ def store_increment(
 
     The control table is left alone, so this also serves to deliver an old period again.
     """
-    pulled = source.pull(increment)
+    pulled = declared_source(warehouse, source, entry).pull(increment)
+    if is_catalog_target(entry):
+        adopt_rows(warehouse, entry)
     upsert = warehouse.bronze_for(entry).upsert(pulled)
     delivery = upsert.delivery
     if delivery.unplaceable_rows:
@@ -128,6 +166,7 @@ def store_increment(
         warehouse.quarantine("load", entry.source_table).replace_where(
             increment.condition(), unplaceable_rows(pulled, increment.key, increment.changed_at)
         )
+    announce(warehouse, entry)
     return LoadReport(
         source_table=entry.source_table,
         rows_loaded=delivery.rows,

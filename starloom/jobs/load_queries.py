@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.frames import record_frame, union_all
-from starloom.functions.numbers import money_sum
+from starloom.functions.numbers import REPORT_MONEY, money_sum
 from starloom.jobs.control import (
     control_entries,
     select_tier,
@@ -17,13 +17,17 @@ from starloom.jobs.control import (
 )
 from starloom.jobs.load import catch_up, load_control_row, load_table
 from starloom.jobs.quarantine import quarantine_unplaceable, rejects_overview
+from starloom.jobs.refresh import refresh_gold, refresh_silver
 from starloom.jobs.run import run_warehouse, set_up, take_over
 from starloom.jobs.tiers import load_all_tiers
-from starloom.jobs.warehouse import Warehouse
-from starloom.operators.diff import label_changes
+from starloom.jobs.warehouse import STAR_TABLES, Warehouse
+from starloom.operators.diff import count_unshared, label_changes
+from starloom.plans.gold import build_dim_date
+from starloom.plans.layers import KEYS, SILVER
 from starloom.sources.base import Source
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import ORDER_ITEMS, ORDERS
+from starloom.storage.table import Table
 
 
 def empty_warehouse(source: Source, source_tables: Iterable[str]) -> Warehouse:
@@ -33,12 +37,14 @@ def empty_warehouse(source: Source, source_tables: Iterable[str]) -> Warehouse:
     return warehouse
 
 
-def running_warehouse(source: FolderSource, only: str | None = None) -> Warehouse:
+def running_warehouse(
+    source: FolderSource, only: str | None = None, partition_fact: bool = False
+) -> Warehouse:
     """A temporary warehouse in the state that the folder's control table describes."""
     control = supplied_control(source.spark, source.folder)
     if only:
         control = control.where(F.col("source_table") == only)
-    warehouse = Warehouse.temporary(source.spark)
+    warehouse = Warehouse.temporary(source.spark, partition_fact=partition_fact)
     take_over(warehouse, source, control)
     return warehouse
 
@@ -66,7 +72,7 @@ def select_tier_tables(spark: SparkSession, data_dir: str, tier: int = 3) -> Dat
 def incremental_pull(spark: SparkSession, data_dir: str, table: str = ORDER_ITEMS) -> DataFrame:
     """The raw rows of a source that changed after its stored watermark."""
     entry = control_entries(supplied_control(spark, data_dir))[table]
-    return FolderSource(spark, data_dir).pull(entry.pending())
+    return FolderSource(spark, data_dir).scan(entry.pending())
 
 
 def bronze_first_load(spark: SparkSession, data_dir: str, table: str = ORDER_ITEMS) -> DataFrame:
@@ -152,3 +158,34 @@ def warehouse_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = record_frame(spark, tables, "table_name string, row_count bigint, rows_loaded bigint")
     return counts.join(revenue, "table_name", "left")
+
+
+def warehouse_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run from the stored watermarks, merging silver and gold, and hold them to a rebuild."""
+    source = FolderSource(spark, data_dir)
+    warehouse = running_warehouse(source, partition_fact=True)
+    refresh_silver(warehouse)
+    refresh_gold(warehouse)
+    run_warehouse(warehouse, source, merge=True)
+
+    rebuilt, days = warehouse.layers(stored=()), build_dim_date(spark, warehouse.calendar)
+    return union_all(
+        _merge_outcome(name, warehouse.table(name), days if name == "dim_date" else rebuilt[name])
+        for name in (*SILVER, *STAR_TABLES)
+    )
+
+
+def _merge_outcome(name: str, table: Table, rebuilt: DataFrame) -> DataFrame:
+    """How a table differs from its first version, and from its rebuild."""
+    before, after = table.read(table.version(1)), table.read()
+    remains = F.col("fate") != "deleted"
+    amounts = [F.when(remains, F.col(each)) for each in {"line_total", "amount"} & {*after.columns}]
+    total = money_sum(*amounts) if amounts else F.lit(None).cast(REPORT_MONEY)
+    fates = ("inserted", "updated", "deleted")
+    counted = label_changes(before, after, [KEYS.get(name, "date_sk")], "fate").agg(
+        F.lit(name).alias("table_name"),
+        *(F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in fates),
+        F.count_if(remains).alias("row_count"),
+        total.alias("amount_total"),
+    )
+    return counted.withColumn("rows_differing", count_unshared(after, rebuilt).scalar())

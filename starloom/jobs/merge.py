@@ -3,7 +3,8 @@
 Every silver or gold row stems from one row of a leading bronze table. A merge finds the leading
 rows that the changes reach, derives their rows with the same plan that a rebuild uses, and swaps
 those in. A leading row that now yields nothing, such as an order that lost its customer, takes
-its old row with it.
+its old row with it. Large tables are only ever narrowed by counted keys, so a small change
+shuffles none of them.
 """
 
 import logging
@@ -17,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from starloom.frames import union_all
 from starloom.jobs.feed import BronzeFeed
+from starloom.jobs.publish import keep_current
 from starloom.jobs.refresh import refresh_dim_date
 from starloom.jobs.warehouse import Warehouse
 from starloom.operators.diff import pair_states
-from starloom.operators.lookup import having_key_in
+from starloom.operators.selection import Selection
 from starloom.parallel import run_each
-from starloom.plans.layers import GOLD, SILVER, Layers, sources_of
+from starloom.plans.layers import GOLD, KEYS, SILVER, sources_of
+from starloom.plans.stock import flag_stockouts
 from starloom.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -32,19 +35,28 @@ from starloom.sources.schemas import (
     PAYMENTS,
     PRODUCTS,
 )
-from starloom.storage.keyed import Changes
+from starloom.storage.pointer import retry_when_overtaken
 from starloom.storage.scratch import pin, scratch_scope
-from starloom.storage.table import Version, retry_when_overtaken
+from starloom.storage.table import Version
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Reach:
-    """The keys whose rows may have changed, and layers narrowed down to just those rows."""
+class _Merge:
+    """A table that is behind bronze. ``stored`` reads its rows."""
 
-    keys: DataFrame
-    layers: Layers
+    name: str
+    feed: BronzeFeed
+    stored: Callable[[], DataFrame]
+
+    def derive(self, bronze: dict[str, DataFrame]) -> DataFrame:
+        """The table's rows if some bronze tables held just the given ones."""
+        return self.feed.layers.with_bronze(bronze)[self.name]
+
+
+# The keys whose rows may have changed, and the rows that they have now.
+_Revision = tuple[DataFrame, DataFrame]
 
 
 @retry_when_overtaken
@@ -56,17 +68,15 @@ def merge_table(warehouse: Warehouse, name: str) -> Version:
     versions nothing is read or written.
     """
     target = warehouse.table(name)
-    base = target.current_or_blank(StructType())
-    feed = BronzeFeed(warehouse, sources_of(name), base.marks)
+    version = target.current_or_blank(StructType())
+    feed = BronzeFeed(warehouse, sources_of(name), version.marks)
     if feed.is_first:
-        return target.overwrite(feed.layers[name], feed.marks, base)
-    if not feed.changed_tables:
-        return base
-    reach = _REACH[name](feed)
-    keys, rows = reach.keys, reach.layers[name]
-    if name in _DIMENSIONS:
-        keys, rows = _real_changes(target.read(base), keys, rows)
-    return target.replace(keys, rows, feed.marks, base)
+        version = target.overwrite(feed.layers[name], feed.marks, version, feed.versions.values())
+    elif feed.changed_tables:
+        keys, rows = _REVISERS[name](_Merge(name, feed, partial(target.read, version)))
+        version = target.replace(keys, rows, feed.marks, version)
+    keep_current(warehouse, target)
+    return version
 
 
 def merge_layers(warehouse: Warehouse) -> dict[str, int]:
@@ -80,85 +90,125 @@ def merge_layers(warehouse: Warehouse) -> dict[str, int]:
     return row_counts
 
 
-def _changed_rows(source_table: str, feed: BronzeFeed) -> _Reach:
-    changes = feed.changes(source_table)
-    return _Reach(changes.keys, feed.layers.with_bronze({source_table: changes.after}))
-
+def _changed_rows(source_table: str, merge: _Merge) -> _Revision:
+    changes = merge.feed.changes[source_table]
+    return changes.keys, merge.derive({source_table: changes.after})
 
-def _reached_groups(source_table: str, key: str, feed: BronzeFeed) -> _Reach:
-    """A changed row reaches both the group that it left and the one that it joined."""
-    groups = pin(feed.changes(source_table).values(key).distinct())
-    members = having_key_in(feed.layers[source_table], groups, key)
-    return _Reach(groups, feed.layers.with_bronze({source_table: members}))
 
+def _reached_products(merge: _Merge) -> _Revision:
+    bronze, changes = merge.feed.layers, merge.feed.changes
+    renamed = Selection.pinned(changes[CATEGORIES].keys).pick(bronze[PRODUCTS], "category_id")
+    products = Selection.pinned(changes[PRODUCTS].after.unionByName(renamed).distinct())
+    categories = products.pick(bronze[CATEGORIES], "category_id")
+    keys = changes[PRODUCTS].keys.union(products.rows.select("product_id"))
+    return keys, merge.derive({PRODUCTS: products.rows, CATEGORIES: categories})
 
-def _reached_products(feed: BronzeFeed) -> _Reach:
-    changes = feed.changes(PRODUCTS)
-    renamed = having_key_in(feed.layers[PRODUCTS], feed.changes(CATEGORIES).keys, "category_id")
-    products = pin(changes.after.unionByName(renamed).distinct())
-    keys = changes.keys.union(products.select("product_id"))
-    return _Reach(keys, feed.layers.with_bronze({PRODUCTS: products}))
 
-
-def _reached_lines(feed: BronzeFeed) -> _Reach:
-    bronze, changes = feed.layers, feed.changes(ORDER_ITEMS)
-    if feed.changed_tables == {ORDER_ITEMS}:
-        items, keys = pin(changes.after), changes.keys
-    else:
-        items = pin(changes.after.unionByName(_items_of_changed_parents(feed)).distinct())
-        keys = changes.keys.union(items.select("order_item_id"))
-    # Narrowing the large parents first keeps them out of the fact's shuffles.
+def _reached_lines(merge: _Merge) -> _Revision:
+    bronze, changes = merge.feed.layers, merge.feed.changes[ORDER_ITEMS]
+    reached = changes.after
+    if merge.feed.changed_tables != {ORDER_ITEMS}:
+        reached = reached.unionByName(_items_of_changed_parents(merge.feed)).distinct()
+    items = Selection.pinned(reached)
+    orders = Selection.pinned(items.pick(bronze[ORDERS], "order_id"))
     narrowed = {
-        ORDER_ITEMS: items,
-        ORDERS: having_key_in(bronze[ORDERS], items, "order_id"),
-        PAYMENTS: having_key_in(bronze[PAYMENTS], items, "order_id"),
+        ORDER_ITEMS: items.rows,
+        ORDERS: orders.rows,
+        PAYMENTS: orders.pick(bronze[PAYMENTS], "order_id"),
+        CUSTOMERS: orders.pick(bronze[CUSTOMERS], "customer_id"),
+        PRODUCTS: items.pick(bronze[PRODUCTS], "product_id"),
+        CATEGORIES: bronze[CATEGORIES].limit(0),
     }
-    return _Reach(keys, bronze.with_bronze(narrowed))
+    vanished = items.spare(changes.keys, "order_item_id")
+    return items.rows.select("order_item_id").union(vanished), merge.derive(narrowed)
 
 
 def _items_of_changed_parents(feed: BronzeFeed) -> DataFrame:
-    # A surrogate key depends only on whether its row exists, so edited rows reach no line.
-    customers = _came_or_went(feed.changes(CUSTOMERS))
-    products = _came_or_went(feed.changes(PRODUCTS))
+    def came_or_went(source_table: str) -> Selection:
+        """A surrogate key depends only on whether its row exists, so edits reach no line."""
+        changes = feed.changes[source_table]
+        (key,) = changes.keys.columns
+        if source_table not in feed.changed_tables:
+            return Selection(changes.keys, 0)
+        sightings = changes.values(key).groupBy(key).count()
+        return Selection.pinned(sightings.where("count = 1").select(key))
+
+    items = feed.layers[ORDER_ITEMS]
+    customers, products = run_each(items.sparkSession, came_or_went, [CUSTOMERS, PRODUCTS]).values()
     orders = union_all(
         [
-            feed.changes(ORDERS).keys,
-            feed.changes(PAYMENTS).values("order_id"),
-            having_key_in(feed.layers[ORDERS], customers, "customer_id").select("order_id"),
+            feed.changes[ORDERS].keys,
+            feed.changes[PAYMENTS].values("order_id"),
+            customers.pick(feed.layers[ORDERS], "customer_id").select("order_id"),
         ]
     )
-    items = feed.layers[ORDER_ITEMS]
-    of_orders = having_key_in(items, orders, "order_id")
-    return of_orders.unionByName(having_key_in(items, products, "product_id"))
-
-
-def _came_or_went(changes: Changes) -> DataFrame:
-    (key,) = changes.keys.columns
-    return changes.values(key).groupBy(key).count().where("count = 1").select(key)
+    of_orders = Selection.pinned(orders.distinct()).pick(items, "order_id")
+    return of_orders.unionByName(products.pick(items, "product_id"))
 
 
-def _real_changes(
-    stored: DataFrame, keys: DataFrame, rows: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _real_changes(revise: Callable[[_Merge], _Revision], merge: _Merge) -> _Revision:
     """Leave out rows that equal the stored ones, as after a change that cleaning undoes."""
-    (key,) = keys.columns
-    paired = pair_states(having_key_in(stored, keys, key), rows, [key])
+    key, (keys, rows) = KEYS[merge.name], revise(merge)
+    paired = pair_states(Selection.pinned(keys).pick(merge.stored(), key), rows, [key])
     changed = pin(paired.where(~F.col("old").eqNullSafe(F.col("new"))))
     return changed.select(key), changed.where(F.isnotnull("new")).select(key, "new.*")
 
 
-_DIMENSIONS = ("dim_customer", "dim_product")
+@dataclass(frozen=True)
+class _Totals:
+    """Revises a table with a ``total``, a ``count`` and the ``latest`` change time of each group.
+
+    What the changed rows contributed before is subtracted and what they contribute now is added,
+    so a large group's history is not read again. Only a group that lost its latest row without
+    gaining a later one has to be summed anew.
+    """
 
-_REACH: dict[str, Callable[[BronzeFeed], _Reach]] = {
+    source_table: str
+    total: str
+    count: str
+    latest: str
+    complete: Callable[[DataFrame], DataFrame] = lambda totals: totals
+
+    def __call__(self, merge: _Merge) -> _Revision:
+        key, changes, stored = KEYS[merge.name], merge.feed.changes[self.source_table], merge.stored()
+        groups = Selection.pinned(changes.values(key).distinct())
+        parts = {
+            "stored": groups.pick(stored, key),
+            "before": merge.derive({self.source_table: changes.before}),
+            "after": merge.derive({self.source_table: changes.after}),
+        }
+        sign = F.when(F.col("part") == "before", -1).otherwise(1)
+        latest = {name: F.max(F.when(F.col("part") == name, F.col(self.latest))) for name in parts}
+        gained_later = (latest["after"] >= latest["stored"]).eqNullSafe(True)
+        adjusted = pin(
+            union_all(rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+            .groupBy(key)
+            .agg(
+                F.sum(sign * F.col(self.total)).alias(self.total),
+                F.sum(sign * F.col(self.count)).alias(self.count),
+                F.greatest(latest["stored"], latest["after"]).alias(self.latest),
+                (latest["before"].eqNullSafe(F.max(self.latest)) & ~gained_later).alias("is_unsure"),
+            )
+            .where(F.col(self.count) > 0)
+        )
+        unsure = Selection.pinned(adjusted.where("is_unsure").select(key))
+        members = unsure.pick(merge.feed.layers[self.source_table], key)
+        settled = self.complete(adjusted.where("NOT is_unsure")).to(stored.schema)
+        return groups.rows, settled.unionByName(merge.derive({self.source_table: members}))
+
+
+_REVISERS: dict[str, Callable[[_Merge], _Revision]] = {
     "silver_customers": partial(_changed_rows, CUSTOMERS),
     "silver_products": _reached_products,
     "silver_orders": partial(_changed_rows, ORDERS),
     "silver_order_items": partial(_changed_rows, ORDER_ITEMS),
     "silver_payments": partial(_changed_rows, PAYMENTS),
-    "dim_customer": partial(_changed_rows, CUSTOMERS),
-    "dim_product": _reached_products,
+    "dim_customer": partial(_real_changes, partial(_changed_rows, CUSTOMERS)),
+    "dim_product": partial(_real_changes, _reached_products),
     "fact_orders": _reached_lines,
-    "order_payments": partial(_reached_groups, PAYMENTS, "order_id"),
-    "stock_on_hand": partial(_reached_groups, INVENTORY_LOG, "product_id"),
+    "order_payments": _Totals(PAYMENTS, "total_paid", "payment_count", "last_paid_at"),
+    "stock_on_hand": _Totals(
+        INVENTORY_LOG, "on_hand", "movement_count", "last_moved_at", flag_stockouts
+    ),
 }
-MERGEABLE_TABLES = tuple(_REACH)
+MERGEABLE_TABLES = tuple(_REVISERS)

@@ -1,45 +1,76 @@
 """Make a warehouse's tables available to SQL."""
 
 from starloom.jobs.warehouse import Warehouse
-from starloom.storage.table import Table
+from starloom.storage.keyed import CHANGED_IN, DELETED
+from starloom.storage.table import Table, Version
 
-PUBLISHED_LAYERS = ("silver", "gold")
+PUBLISHED_LAYERS = ("bronze", "silver", "gold")
 
 
 def create_views(warehouse: Warehouse) -> list[str]:
     """Expose each table's present rows as a temporary view of its name, and return the names."""
     frames = {name: bronze.read() for name, bronze in warehouse.bronze_tables().items()}
-    for layer in ("control", *PUBLISHED_LAYERS):
+    for layer in ("control", "silver", "gold"):
         frames |= {name: table.read() for name, table in warehouse.tables(layer).items()}
     for name, frame in frames.items():
-        frame.createOrReplaceTempView(_quoted(name))
+        frame.createOrReplaceTempView(quoted(name))
     return sorted(frames)
 
 
+def keep_current(warehouse: Warehouse, table: Table) -> None:
+    """Renew a table's name in the catalog, if the warehouse was set up with a catalog prefix.
+
+    Every job calls this for what it wrote. The name is ``<prefix>_<layer>.<table>``.
+    """
+    if prefix := warehouse.declarations.catalog_prefix:
+        _publish(table, f"{prefix}_{table.path.split('/')[-2]}")
+
+
 def publish_layer(warehouse: Warehouse, layer: str, namespace: str) -> list[str]:
-    """Register a layer's tables as lasting views in a catalog, and return their names.
+    """Register a layer's tables as views that keep showing this state, and return their names.
 
-    ``namespace`` is a ``schema`` or ``catalog.schema``, created if it is missing. The views read
-    the warehouse's own files and keep showing this state until they are published again.
+    ``namespace`` is a ``schema`` or ``catalog.schema``, created if it is missing.
     """
-    spark, quoted_namespace = warehouse.spark, ".".join(map(_quoted, namespace.split(".")))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_namespace}")
-    tables = warehouse.tables(layer)
-    for name, table in tables.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted_namespace}.{_quoted(name)} AS {_select(table)}")
-    return [f"{namespace}.{name}" for name in tables]
-
-
-def _select(table: Table) -> str:
-    schema, folder = table.current().schema, table.as_folder()
-    if folder is None:
-        return f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-    columns = (
-        f"CAST({_quoted(field.name)} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
-        for field in schema
-    )
-    return f"SELECT {', '.join(columns)} FROM parquet.{_quoted(folder)}"
+    return [_publish(table, namespace) for table in warehouse.tables(layer).values()]
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def qualified(name: str) -> str:
+    """A name of several parts, each quoted."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _publish(table: Table, namespace: str) -> str:
+    """The view reads the table's own folders, so no row is copied, and it changes in one step."""
+    *_, layer, stored_name = table.path.split("/")
+    name = f"{namespace}.{stored_name.rpartition('.')[2].removeprefix(f'{layer}_')}"
+    spark, shown = table.spark, None
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(namespace)}")
+    # If another job moved the table meanwhile, its view may just have been set back.
+    while shown != (version := table.current()):
+        verb = "ALTER" if spark.catalog.tableExists(qualified(name)) else "CREATE OR REPLACE"
+        spark.sql(f"{verb} VIEW {qualified(name)} AS {_select(table, version)}")
+        shown = version
+    return name
+
+
+def _select(table: Table, version: Version) -> str:
+    fields = [field for field in version.schema if field.name not in (CHANGED_IN, DELETED)]
+    columns = ", ".join(
+        f"CAST({quoted(field.name) if version.folders else 'NULL'}"
+        f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in fields
+    )
+    if not version.folders:
+        return f"SELECT {columns} LIMIT 0"
+    folders = quoted(f"{table.data_path}/{{{','.join(version.folders)}}}")
+    files = f"parquet.{folders} WITH (basePath = {literal(table.data_path)})"
+    is_live = f"NOT {DELETED}" if DELETED in version.schema.names else "TRUE"
+    return f"SELECT {columns} FROM {files} WHERE {is_live}"

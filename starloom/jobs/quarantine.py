@@ -32,6 +32,7 @@ def quarantine_unplaceable(warehouse: Warehouse, source: Source) -> dict[str, Da
     Loads never pull a row without a change time, so only this sweep brings such rows to light.
     Returns the stored rows by source table.
     """
+    source = warehouse.declarations.applied_to(source)
 
     def sweep(source_table: str) -> DataFrame:
         bronze = warehouse.bronze(source_table)

@@ -1,20 +1,23 @@
 """Set a warehouse up, and run it from the sources to the star."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import instant
 from starloom.jobs.control import NEVER_LOADED, ControlEntry, control_entries, standard_control
-from starloom.jobs.load import LoadReport, restore_bronze
+from starloom.jobs.load import LoadReport, restore_bronze, verified_source
 from starloom.jobs.merge import merge_layers
-from starloom.jobs.refresh import refresh_gold, refresh_silver
-from starloom.jobs.tiers import load_all_tiers
+from starloom.jobs.refresh import refresh_dim_date, refresh_gold, refresh_silver
+from starloom.jobs.tiers import EXPECTED_TIERS, load_all_tiers
 from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import run_each
-from starloom.sources.base import SchemaMismatchError, Source
+from starloom.plans.gold import DEFAULT_CALENDAR
+from starloom.sources.base import Source
 
 
 @dataclass(frozen=True)
@@ -25,28 +28,31 @@ class RunReport:
     row_counts: dict[str, int]
 
 
-def set_up(warehouse: Warehouse, source: Source, control: DataFrame | None = None) -> None:
+def set_up(
+    warehouse: Warehouse,
+    source: Source,
+    control: DataFrame | None = None,
+    catalog_prefix: str | None = None,
+) -> None:
     """Create the layers and register each source as active and never loaded.
 
     ``control`` lists the sources and defaults to the shop's. Nothing is written unless all of them
-    match their declarations. Setting up again replaces the control rows and touches no other table.
+    match their declarations, which are stored for later jobs. With a ``catalog_prefix``, every job
+    keeps its tables current in the schemas ``<prefix>_bronze``, ``_silver`` and ``_gold``. Setting
+    up again replaces the control rows and leaves all loaded rows alone.
     """
     if control is None:
         control = standard_control(warehouse.spark)
-    entries = control_entries(control).values()
-    run_each(warehouse.spark, lambda entry: _verify(source, entry), entries)
-    warehouse.create_layers()
-    warehouse.control.register(
-        control.withColumns({"last_loaded_ts": instant(NEVER_LOADED), "is_active": F.lit(True)})
-    )
+    fresh = control.withColumns({"last_loaded_ts": instant(NEVER_LOADED), "is_active": F.lit(True)})
+    _register(warehouse, source, fresh, catalog_prefix)
 
 
-def take_over(warehouse: Warehouse, source: Source, control: DataFrame) -> None:
-    """Continue from existing control rows: store them and fill bronze up to their watermarks."""
-    warehouse.create_layers()
-    warehouse.control.register(control)
-    entries = warehouse.control.entries().values()
-    run_each(warehouse.spark, lambda entry: restore_bronze(warehouse, source, entry), entries)
+def take_over(
+    warehouse: Warehouse, source: Source, control: DataFrame, catalog_prefix: str | None = None
+) -> None:
+    """Like ``set_up``, but keep the rows' watermarks and fill bronze up to them."""
+    entries = _register(warehouse, source, control, catalog_prefix)
+    run_each(warehouse.spark, partial(restore_bronze, warehouse, source), entries)
 
 
 def run_warehouse(
@@ -55,13 +61,14 @@ def run_warehouse(
     *,
     merge: bool = False,
     lookback: timedelta = timedelta(0),
+    expected_tiers: Collection[int] = EXPECTED_TIERS,
 ) -> RunReport:
     """Load every tier into bronze, then bring silver and then gold up to date.
 
     Silver and gold are rebuilt, or with ``merge`` changed only where bronze changed. A failing
     stage raises before any later one starts, and running again picks up from what is stored.
     """
-    loads = load_all_tiers(warehouse, source, lookback=lookback)
+    loads = load_all_tiers(warehouse, source, lookback=lookback, expected_tiers=expected_tiers)
     row_counts = {
         name: bronze.table.current().row_count for name, bronze in warehouse.bronze_tables().items()
     }
@@ -73,9 +80,15 @@ def run_warehouse(
     return RunReport(loads, row_counts)
 
 
-def _verify(source: Source, entry: ControlEntry) -> None:
-    source.verify(entry.source_table)
-    declared = source.declared_schema(entry.source_table).names
-    for column in (entry.primary_key, entry.watermark_col):
-        if column not in declared:
-            raise SchemaMismatchError(f"{entry.source_table} has no column {column}")
+def _register(
+    warehouse: Warehouse, source: Source, control: DataFrame, catalog_prefix: str | None
+) -> list[ControlEntry]:
+    entries = control_entries(control)
+    verified = run_each(warehouse.spark, partial(verified_source, source), entries.values())
+    schemas = {table: verified[entry].declared_schema(table) for table, entry in entries.items()}
+    warehouse.create_layers()
+    warehouse.declarations.store(source.declaring(schemas), entries, catalog_prefix)
+    warehouse.control.register(control)
+    if warehouse.calendar != DEFAULT_CALENDAR:
+        refresh_dim_date(warehouse)
+    return list(entries.values())

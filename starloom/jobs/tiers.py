@@ -1,6 +1,6 @@
 """Load the sources tier by tier, so that parents reach bronze before their children."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
 from starloom.jobs.control import ControlEntry, tier_control_rows
@@ -8,9 +8,11 @@ from starloom.jobs.load import LoadReport, load_table
 from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import attempt_each
 from starloom.sources.base import Source
+from starloom.sources.schemas import TIERS
 
 # How many tables of a tier may query the source system at the same time.
 TABLES_AT_A_TIME = 3
+EXPECTED_TIERS = tuple(TIERS)
 
 
 class LoadFailedError(RuntimeError):
@@ -51,11 +53,19 @@ def load_tier(
 
 
 def load_all_tiers(
-    warehouse: Warehouse, source: Source, *, lookback: timedelta = timedelta(0)
+    warehouse: Warehouse,
+    source: Source,
+    *,
+    lookback: timedelta = timedelta(0),
+    expected_tiers: Collection[int] = EXPECTED_TIERS,
 ) -> list[LoadReport]:
-    """Load every tier in ascending order; a tier starts only when the one before has succeeded."""
+    """Load every tier in ascending order; a tier starts only when the one before has succeeded.
+
+    A tier that is expected or has a control row, but has no active table, is an error.
+    """
     reports: list[LoadReport] = []
-    for tier in sorted({entry.tier for entry in warehouse.control.entries().values()}):
+    registered = {entry.tier for entry in warehouse.control.entries().values()}
+    for tier in sorted(registered.union(expected_tiers)):
         try:
             reports += load_tier(warehouse, source, tier, lookback=lookback)
         except LoadFailedError as error:

@@ -1,18 +1,22 @@
 """Where a warehouse keeps its tables."""
 
 from collections.abc import Collection
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.jobs.control import ControlEntry, ControlTable, UnknownSourceError
+from starloom.jobs.declarations import Declarations
 from starloom.plans.gold import DEFAULT_CALENDAR, Calendar
-from starloom.plans.layers import GOLD, SILVER, Layers
+from starloom.plans.layers import GOLD, KEYS, SILVER, Layers
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import SCHEMAS
 from starloom.storage.files import Location
 from starloom.storage.keyed import KeyedTable
+from starloom.storage.layout import Layout
 from starloom.storage.scratch import scratch_folder
-from starloom.storage.table import Layout, Table
+from starloom.storage.table import Table
 
 LAYERS = ("control", "bronze", "silver", "gold")
 STAR_TABLES = (*GOLD, "dim_date")
@@ -21,8 +25,9 @@ STAR_TABLES = (*GOLD, "dim_date")
 class Warehouse:
     """The layers under one root folder.
 
-    ``calendar`` is the range of the date dimension. With ``partition_fact`` the fact is stored by
-    order day, so that days can be read or replaced alone; once partitioned, it stays so.
+    ``calendar`` gives the date dimension a new range. Tables that are merged into are partitioned
+    by key range. With ``partition_fact`` the fact is stored by order day instead, so that days can
+    be read or replaced alone; once it is, it stays so.
     """
 
     def __init__(
@@ -30,20 +35,29 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         *,
-        calendar: Calendar = DEFAULT_CALENDAR,
+        calendar: Calendar | None = None,
         partition_fact: bool = False,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.calendar = calendar
         self.control = ControlTable(spark, f"{self.root}/control/load_control")
-        self._fact_layout = Layout(partition_by="order_date_sk") if partition_fact else None
+        self.declarations = Declarations(spark, f"{self.root}/declarations")
+        self._new_calendar = calendar
+        self._partition_fact = partition_fact
 
     @classmethod
     def temporary(cls, spark: SparkSession, *, partition_fact: bool = False) -> "Warehouse":
         """An empty warehouse in shared scratch space, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"), partition_fact=partition_fact)
 
+    @property
+    def calendar(self) -> Calendar:
+        """The range that was asked for, or else that of the stored date dimension, or else 2026."""
+        dim_date = self.table("dim_date")
+        if self._new_calendar or not dim_date.exists():
+            return self._new_calendar or DEFAULT_CALENDAR
+        return Calendar(*dim_date.read().agg(F.min("full_date"), F.max("full_date")).first())
+
     def create_layers(self) -> None:
         """Create the layer folders that are missing; existing tables are left alone."""
         for layer in LAYERS:
@@ -69,7 +83,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """A silver or gold table."""
         layer = "silver" if name in SILVER else "gold"
-        layout = self._fact_layout if name == "fact_orders" else None
+        layout = Layout.by_key(self.spark, KEYS[name]) if name in KEYS else None
+        if name == "fact_orders" and self._partition_fact:
+            layout = Layout(partition_by="order_date_sk")
         return Table(self.spark, f"{self.root}/{layer}/{name}", layout)
 
     def log(self, name: str, layout: Layout | None = None) -> Table:
@@ -105,8 +121,24 @@ class Warehouse:
         return {name: bronze for name, bronze in found.items() if bronze.table.exists()}
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, f"{folder}/bronze").exists()
+
+
+def home_of(spark: SparkSession, folder: str) -> Warehouse:
+    """Where a folder's calendar, models and sketches are kept.
+
+    A warehouse keeps its own. Nothing is written among source tables, so those of such a folder
+    lie under its name in the session's SQL warehouse folder.
+    """
+    if is_warehouse(spark, folder):
+        return Warehouse(spark, folder)
+    name = quote(str(folder).strip("/"), safe="").replace("%", "-")
+    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/starloom/{name}")
+
+
 def open_layers(spark: SparkSession, folder: str) -> Layers:
     """The tables of a folder: read if it is a warehouse, derived if it holds source tables."""
-    if Location(spark, f"{folder}/bronze").exists():
+    if is_warehouse(spark, folder):
         return Warehouse(spark, folder).layers()
     return Layers.of_versions(FolderSource(spark, folder).read)

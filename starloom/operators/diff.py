@@ -38,3 +38,10 @@ def label_changes(
         *keys, F.coalesce("new", "old").alias("shown"), action.alias(label)
     )
     return labelled.select(*keys, "shown.*", label).select(*after.columns, label)
+
+
+def count_unshared(one: DataFrame, other: DataFrame) -> DataFrame:
+    """One value: the number of rows, repeats counted, that only one of two frames has."""
+    sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    surpluses = sides.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("_surplus"))
+    return surpluses.agg(F.zeroifnull(F.sum("_surplus")))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.hot_keys import find_hot_keys, is_hot
-
 
 def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
@@ -37,15 +35,6 @@ def current_rows(versions: DataFrame, key: str, changed_at: str = "updated_at")
     return latest_by_key(versions.where(is_placeable(key, changed_at)), [key], [changed_at])
 
 
-def thin_hot_keys(versions: DataFrame, key: str, changed_at: str = "updated_at") -> DataFrame:
-    """Keep only the newest version of each hot key, for a shuffle that cannot pre-aggregate."""
-    hot_keys = find_hot_keys(versions, key)
-    if not hot_keys:
-        return versions
-    hot = is_hot(key, hot_keys)
-    return versions.where(~hot).unionByName(current_rows(versions.where(hot), key, changed_at))
-
-
 def distinct_versions(versions: DataFrame, key: str, changed_at: str = "updated_at") -> DataFrame:
     """One row per key and change time: the one that was current from that instant."""
     return latest_by_key(versions.where(is_placeable(key, changed_at)), [key, changed_at], [])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,13 @@ def attempt_each(
 ) -> dict[Item, Future[Result]]:
     """Run ``action`` on every item and return the finished attempts, failed ones included.
 
-    The threads inherit the caller's job group and scheduler pool.
+    The threads inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(at_a_time) as pool:
-        return {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
 
 
 def run_each(

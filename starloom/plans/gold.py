@@ -90,22 +90,25 @@ def build_fact_orders(
 
     A surrogate key is null while its dimension lacks the row. ``total_paid`` belongs to the
     order and is repeated on its lines, so it must be summed through :func:`fact_by_order`.
+
+    A key is the hash of its id, so the joins carry only the 8-byte ids that the dimensions know,
+    and the 64-character keys are computed after the last shuffle.
     """
-    customer_keys = dim_customer.select("customer_id", "customer_sk")
-    product_keys = dim_product.select("product_id", "product_sk")
-    headers = lookup(with_total_paid(orders, payments), customer_keys, "customer_id").select(
+    customers = dim_customer.select("customer_id", F.col("customer_id").alias("known_customer"))
+    products = dim_product.select("product_id", F.col("product_id").alias("known_product"))
+    headers = lookup(with_total_paid(orders, payments), customers, "customer_id").select(
         "order_id",
-        "customer_sk",
+        "known_customer",
         date_key("order_date").alias("order_date_sk"),
         "status",
         "total_paid",
     )
-    lines = lookup(lookup(items, headers, "order_id", "inner"), product_keys, "product_id")
+    lines = lookup(lookup(items, headers, "order_id", "inner"), products, "product_id")
     return lines.select(
         "order_id",
         "order_item_id",
-        "customer_sk",
-        "product_sk",
+        surrogate_key("known_customer").alias("customer_sk"),
+        surrogate_key("known_product").alias("product_sk"),
         "order_date_sk",
         "status",
         "qty",
@@ -115,6 +118,20 @@ def build_fact_orders(
     )
 
 
+def flatten_star(
+    fact_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
+) -> DataFrame:
+    """Each fact line with the attributes of its three dimension rows, null where it has none."""
+    customer = ("customer_id", "name", "city")
+    product = ("product_id", "product_name", "category_name")
+    lines = lookup(fact_orders, dim_product.select("product_sk", *product), "product_sk")
+    lines = lookup(lines, dim_customer.select("customer_sk", *customer), "customer_sk")
+    # The date dimension has one row per calendar day, however many lines there are.
+    lines = lines.join(F.broadcast(dim_date), F.col("order_date_sk") == F.col("date_sk"), "left")
+    line = ("order_item_id", "order_id", "order_date_sk", "status", "qty", "line_total")
+    return lines.select(*line, *customer, *product, *dim_date.drop("date_sk").columns)
+
+
 def fact_by_order(fact: DataFrame) -> DataFrame:
     """The fact rolled up to one row per order, at which level every measure can be summed."""
     return fact.groupBy("order_id", "order_date_sk").agg(

@@ -56,6 +56,22 @@ _NEVER_STORED = {
 }
 _DERIVED = SILVER | GOLD | SUMMARIES | _NEVER_STORED
 
+# The column by which each stored table is merged into.
+KEYS = {
+    "silver_customers": "customer_id",
+    "silver_products": "product_id",
+    "silver_orders": "order_id",
+    "silver_order_items": "order_item_id",
+    "silver_payments": "payment_id",
+    "dim_customer": "customer_id",
+    "dim_product": "product_id",
+    "fact_orders": "order_item_id",
+    "order_payments": "order_id",
+    "stock_on_hand": "product_id",
+    "dim_customer_history": "customer_id",
+    "hourly_order_changes": "hour_start",
+}
+
 
 def sources_of(name: str) -> list[str]:
     """The source tables on which a table depends."""

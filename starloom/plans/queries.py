@@ -1,8 +1,12 @@
-"""Silver and gold tables computed straight from a folder of source tables."""
+"""Silver and gold tables, computed straight from a folder of source tables.
+
+Those that need only current rows also accept a warehouse, whose stored layers they then read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.keys import surrogate_key
+from starloom.jobs.warehouse import is_warehouse, open_layers
 from starloom.operators.hot_keys import find_hot_keys
 from starloom.plans import gold, history, sales, silver
 from starloom.plans.layers import Layers
@@ -20,53 +24,53 @@ from starloom.sources.schemas import (
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of each customer, with name and city standardised."""
-    return silver.clean_customers(FolderSource(spark, data_dir).read(CUSTOMERS))
+    return silver.clean_customers(_raw_rows(spark, data_dir, CUSTOMERS))
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current product with a trimmed name and its category's name."""
-    return _layers(spark, data_dir)["silver_products"]
+    return open_layers(spark, data_dir)["silver_products"]
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row that names a customer, old versions too, with its status standardised."""
-    return silver.clean_orders(FolderSource(spark, data_dir).read(ORDERS))
+    return silver.clean_orders(_raw_rows(spark, data_dir, ORDERS))
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item row with a positive quantity and price, old versions too, with its total."""
-    return silver.clean_order_items(FolderSource(spark, data_dir).read(ORDER_ITEMS))
+    return silver.clean_order_items(_raw_rows(spark, data_dir, ORDER_ITEMS))
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row with a positive amount, old versions too, with its method upper-cased."""
-    return silver.clean_payments(FolderSource(spark, data_dir).read(PAYMENTS))
+    return silver.clean_payments(_raw_rows(spark, data_dir, PAYMENTS))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension in its current state."""
-    return _layers(spark, data_dir)["dim_customer"]
+    return open_layers(spark, data_dir)["dim_customer"]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension in its current state."""
-    return _layers(spark, data_dir)["dim_product"]
+    return open_layers(spark, data_dir)["dim_product"]
 
 
 def dim_date_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension over every year in which a silver order is dated."""
-    return gold.dim_date_for_orders(_layers(spark, data_dir)["silver_orders"])
+    return gold.dim_date_for_orders(open_layers(spark, data_dir)["silver_orders"])
 
 
 def payments_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum and number of each order's current positive payments."""
-    payments = _layers(spark, data_dir)["silver_payments"]
+    payments = open_layers(spark, data_dir)["silver_payments"]
     return gold.payments_by_order(payments).drop("last_paid_at")
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact."""
-    return _layers(spark, data_dir)["fact_orders"]
+    return open_layers(spark, data_dir)["fact_orders"]
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,21 +99,23 @@ def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their share, to the cent, of what was paid for the order."""
-    source = FolderSource(spark, data_dir)
-    layers = Layers.of_versions(source.read)
+    layers = open_layers(spark, data_dir)
     return sales.allocate_payments(
         layers["silver_orders"],
         layers["silver_order_items"],
         layers["silver_payments"],
-        find_hot_keys(source.read(ORDER_ITEMS), "order_id"),
+        find_hot_keys(_raw_rows(spark, data_dir, ORDER_ITEMS), "order_id"),
     )
 
 
 def order_lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its payments, shipments, returns and refunds."""
-    layers = _layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return sales.order_lifecycle(layers["order_receipts"], layers[SHIPMENTS])
 
 
-def _layers(spark: SparkSession, data_dir: str) -> Layers:
-    return Layers.of_versions(FolderSource(spark, data_dir).read)
+def _raw_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """All versions in a folder of source tables; a warehouse has only the current ones."""
+    if is_warehouse(spark, data_dir):
+        return open_layers(spark, data_dir)[table]
+    return FolderSource(spark, data_dir).read(table)

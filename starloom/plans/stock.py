@@ -19,5 +19,10 @@ def stock_on_hand(inventory_log: DataFrame) -> DataFrame:
             F.count("*").alias("movement_count"),
             F.max("updated_at").alias("last_moved_at"),
         )
-        .withColumn("is_out", F.col("on_hand") <= 0)
+        .transform(flag_stockouts)
     )
+
+
+def flag_stockouts(stock: DataFrame) -> DataFrame:
+    """Add ``is_out``: whether nothing is ``on_hand``."""
+    return stock.withColumn("is_out", F.col("on_hand") <= 0)

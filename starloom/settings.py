@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_KEYS = "spark.starloom.broadcastKeys"
 HOT_GROUP_ROWS = "spark.starloom.hotGroupRows"
-SMALL_TABLE_ROWS = "spark.starloom.smallTableRows"
+MIN_RANGE_BITS = "spark.starloom.minRangeBits"
 
 
 def broadcast_keys(spark: SparkSession) -> int:
@@ -17,9 +17,9 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "20000"))
 
 
-def small_table_rows(spark: SparkSession) -> int:
-    """The number of rows up to which rewriting a table is cheaper than searching its files."""
-    return int(spark.conf.get(SMALL_TABLE_ROWS, "2000000"))
+def min_range_bits(spark: SparkSession) -> int:
+    """A table's key ranges span at least two to this power of keys."""
+    return int(spark.conf.get(MIN_RANGE_BITS, "13"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

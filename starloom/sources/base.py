@@ -1,21 +1,27 @@
 """What the loader asks of a source."""
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from starloom.functions.instants import from_micros, instant
+from starloom.functions.instants import from_micros, instant, utc_text
 from starloom.sources.schemas import SCHEMAS
 from starloom.storage.scratch import pin
 
 
 class SchemaMismatchError(ValueError):
-    """A source table is undeclared, or its columns differ from its declaration."""
+    """A source table is undeclared, or differs from its declaration, first in ``column``."""
+
+    def __init__(self, message: str, column: str | None = None):
+        super().__init__(message)
+        self.column = column
 
 
 @dataclass(frozen=True)
@@ -28,16 +34,32 @@ class Increment:
     after: datetime | None = None
     before: datetime | None = None
 
-    def condition(self) -> Column:
-        """Whether a row belongs to the increment. Rows without a change time never do."""
+    def condition(self, schema: StructType | None = None) -> Column:
+        """Whether a row belongs to the increment. Rows without a change time never do.
+
+        If ``schema`` says that the change times have no zone, they are compared as UTC.
+        """
+        has_no_zone = schema and schema[self.changed_at].dataType == TimestampNTZType()
+
+        def bound(moment: datetime) -> Column:
+            value = instant(moment)
+            return utc_text(value).cast("timestamp_ntz") if has_no_zone else value
+
         condition = F.isnotnull(self.changed_at)
         if self.after:
-            condition &= F.col(self.changed_at) > instant(self.after)
+            condition &= F.col(self.changed_at) > bound(self.after)
         if self.before:
-            condition &= F.col(self.changed_at) < instant(self.before)
+            condition &= F.col(self.changed_at) < bound(self.before)
         return condition
 
 
+def with_utc_instants(rows: DataFrame) -> DataFrame:
+    """Take times without a zone to be UTC."""
+    zoneless = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+    marked = {name: F.concat(F.col(name).cast("string"), F.lit("Z")) for name in zoneless}
+    return rows.withColumns({name: text.cast("timestamp") for name, text in marked.items()})
+
+
 class Source(ABC):
     """A system that holds tables with declared schemas, by default the shop's.
 
@@ -76,20 +98,41 @@ class Source(ABC):
             raise SchemaMismatchError(f"{table} has no declared schema")
         return self.schemas[table]
 
+    def declaring(
+        self, schemas: Mapping[str, StructType], names: Mapping[str, str] | None = None
+    ) -> Self:
+        """The same source with these schemas, and with these names where it has none."""
+        twin = copy.copy(self)
+        twin.schemas, twin._names = {**self.schemas, **schemas}, {**(names or {}), **self._names}
+        return twin
+
+    def mismatch(self, table: str, actual: StructType) -> SchemaMismatchError | None:
+        """How columns differ from a table's declaration in name, type or order, if they do."""
+        declared, found = (
+            {field.name.lower(): field.dataType.simpleString() for field in schema}
+            for schema in (self.declared_schema(table), actual)
+        )
+        for name in declared | found:
+            if declared.get(name) != found.get(name):
+                said, seen = declared.get(name, "absent"), found.get(name, "missing")
+                return SchemaMismatchError(f"{table}.{name} is declared {said} but is {seen}", name)
+        if list(declared) != list(found):
+            return SchemaMismatchError(f"{table} has its columns in the order {', '.join(found)}")
+        return None
+
     def verify(self, table: str) -> None:
         """Refuse a table whose column names, order or types differ from its declaration."""
-        declared = self.declared_schema(table).simpleString()
-        actual = self.actual_schema(table).simpleString()
-        if actual.lower() != declared.lower():
-            raise SchemaMismatchError(f"{table} is declared as {declared} but holds {actual}")
+        if error := self.mismatch(table, self.actual_schema(table)):
+            raise error
 
     def pull(self, increment: Increment) -> DataFrame:
-        """The increment's rows, which stay the same however the source changes afterwards.
+        """A verified copy of the increment, which stays the same however the source changes.
 
         A load counts, stores and takes its watermark from this frame. If it could grow between
         those steps, the watermark would pass rows that were never stored.
         """
-        return pin(self._scan(increment))
+        self.verify(increment.table)
+        return pin(self.scan(increment))
 
     def keys(self, table: str, key: str) -> DataFrame:
         """The key column of every row that the table holds now."""
@@ -97,8 +140,10 @@ class Source(ABC):
 
     def first_change(self, increment: Increment) -> datetime | None:
         """The earliest change time in the increment, or None if it is empty."""
-        (micros,) = self._scan(increment).agg(F.unix_micros(F.min(increment.changed_at))).first()
+        (micros,) = self.scan(increment).agg(F.unix_micros(F.min(increment.changed_at))).first()
         return from_micros(micros)
 
-    def _scan(self, increment: Increment) -> DataFrame:
-        return self.read(increment.table).where(increment.condition())
+    def scan(self, increment: Increment) -> DataFrame:
+        """The increment's rows as the source holds them whenever the frame is read."""
+        rows = self.read(increment.table)
+        return with_utc_instants(rows.where(increment.condition(rows.schema)))

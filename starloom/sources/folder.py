@@ -1,12 +1,33 @@
 """Source tables delivered as files."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from starloom.sources.base import Increment, Source
+from starloom.sources.base import Increment, Source, with_utc_instants
 from starloom.sources.schemas import SCHEMAS
+from starloom.storage.scratch import pin
+
+# Unlikely values by type. Spark reads a column that a file lacks as its default, normally null.
+# With these as defaults, the scan that pulls the rows also shows which files to look into.
+_GAP_MARKERS = {
+    "bigint": "-9223372036854775803",
+    "int": "-2147483643",
+    "smallint": "-32763",
+    "double": "-1.7e308",
+    "float": "-3.4e38",
+    "string": "\x01gap",
+    "date": "1583-01-03",
+    "timestamp": "1901-01-03 00:00:00.000003Z",
+    "timestamp_ntz": "1901-01-03 00:00:00.000003",
+}
 
 
 class FolderSource(Source):
@@ -34,9 +55,26 @@ class FolderSource(Source):
     def actual_schema(self, table: str) -> StructType:
         return self.spark.read.parquet(self.path(table)).schema
 
+    def verify(self, table: str) -> None:
+        """Refuse a table if any of its files differs from its declaration."""
+        rows = self._read_marking_gaps(table)
+        self._verify_footers(table, rows)
+        self._verify_no_gaps(table, rows)
+
     def pull(self, increment: Increment) -> DataFrame:
-        """A scan keeps the file list that it was created with, so it needs no copy."""
-        return self._scan(increment)
+        """Copy the increment and check its files' columns, in one scan of the rows."""
+        table = increment.table
+        rows, schema = self._read_marking_gaps(table), self.declared_schema(table)
+        self._verify_footers(table, rows)
+        wanted, gaps = increment.condition(schema), Observation()
+        watched = rows.where(wanted | _is_gap(schema[increment.changed_at])).observe(
+            gaps, F.count_if(_has_gap(schema)).alias("rows")
+        )
+        without_defaults = [F.col(name).cast(kind).alias(name) for name, kind in rows.dtypes]
+        pulled = pin(with_utc_instants(watched.where(wanted).select(*without_defaults)))
+        if gaps.get["rows"]:
+            self._verify_no_gaps(table, rows)
+        return pulled
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's folder as a stream that picks up files as they arrive."""
@@ -46,3 +84,60 @@ class FolderSource(Source):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(table))
+
+    def _read_marking_gaps(self, table: str) -> DataFrame:
+        fields = [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _gap_marker(field)})
+            for field in self.declared_schema(table)
+        ]
+        return self.spark.read.schema(StructType(fields)).parquet(self.path(table))
+
+    def _verify_footers(self, table: str, rows: DataFrame) -> None:
+        """Merging all footers on the executors shows added, renamed and retyped columns.
+
+        If it does, halving the files finds one to name.
+        """
+        if self._footers_agree(table, [self.path(table)]):
+            return
+        suspects = sorted(map(unquote, rows.inputFiles()))
+        while len(suspects) > 1:
+            first, second = suspects[: len(suspects) // 2], suspects[len(suspects) // 2 :]
+            suspects = second if self._footers_agree(table, first) else first
+        for file in suspects:
+            self._verify_file(table, file)
+
+    def _footers_agree(self, table: str, paths: Sequence[str]) -> bool:
+        try:
+            merged = self.spark.read.parquet(*paths, mergeSchema=True).schema
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return False
+            raise
+        return self.mismatch(table, merged) is None
+
+    def _verify_no_gaps(self, table: str, rows: DataFrame) -> None:
+        """A column that only some files lack leaves no trace in the merged footers."""
+        marked = rows.where(_has_gap(rows.schema)).select("_metadata.file_path").distinct()
+        for (file,) in marked.toLocalIterator():
+            self._verify_file(table, unquote(file))
+
+    def _verify_file(self, table: str, file: str) -> None:
+        if error := self.mismatch(table, self.spark.read.parquet(file).schema):
+            error.add_note(f"Found in {file}")
+            raise error
+
+
+def _gap_marker(field: StructField) -> str:
+    data_type = field.dataType
+    text = _GAP_MARKERS.get(data_type.simpleString())
+    if isinstance(data_type, DecimalType):
+        text = f"-{10**data_type.precision - 3}e-{data_type.scale}"
+    return f"CAST('{text}' AS {data_type.simpleString()})" if text else "NULL"
+
+
+def _is_gap(field: StructField) -> Column:
+    return F.col(field.name).eqNullSafe(F.expr(_gap_marker(field)))
+
+
+def _has_gap(schema: StructType) -> Column:
+    return reduce(operator.or_, map(_is_gap, schema))

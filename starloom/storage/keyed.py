@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import from_micros
-from starloom.operators.latest import is_placeable, latest_by_key, thin_hot_keys
-from starloom.operators.lookup import fits_broadcast
-from starloom.storage.scratch import pin, scratch_scope
-from starloom.storage.table import Layout, Portion, Table, Version, retry_when_overtaken
+from starloom.operators.latest import is_placeable, latest_by_key
+from starloom.operators.selection import Selection
+from starloom.storage.layout import Layout
+from starloom.storage.pointer import retry_when_overtaken
+from starloom.storage.scratch import scratch_scope
+from starloom.storage.table import Portion, Table, Version
 
 # Stored beside the source's columns: the table version that last changed the row, and whether
 # its key has vanished from the source.
-_CHANGED_IN = "_changed_in"
-_DELETED = "_deleted"
+CHANGED_IN = "_changed_in"
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The size and extent of the rows handed to an upsert; the bounds of no rows are None."""
+    """The size and extent of the rows handed to an upsert; the times of no rows are None."""
 
     rows: int
     unplaceable_rows: int
-    lowest_key: object
-    highest_key: object
     earliest: datetime | None
     latest: datetime | None
 
@@ -54,14 +54,14 @@ class Changes:
 
 
 class KeyedTable:
-    """The current rows of one source table.
+    """The current rows of one source table, partitioned by key range.
 
-    Large loads write files that cover narrow key ranges. Where keys grow with time and changes
-    fall mostly on recent rows, an upsert therefore rewrites few files however large the table is.
+    Where keys grow with time and changes fall mostly on recent rows, an upsert therefore replaces
+    few partitions however large the table is.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, changed_at: str = "updated_at"):
-        self.table = Table(spark, path, Layout(cluster_by=key))
+        self.table = Table(spark, path, Layout.by_key(spark, key))
         self.key = key
         self.changed_at = changed_at
 
@@ -71,27 +71,32 @@ class KeyedTable:
 
     def read_with_deleted(self) -> DataFrame:
         """All rows, with ``is_deleted`` telling which keys the source no longer has."""
-        return self.table.read().drop(_CHANGED_IN).withColumnRenamed(_DELETED, "is_deleted")
+        return self.table.read().drop(CHANGED_IN).withColumnRenamed(DELETED, "is_deleted")
 
     @retry_when_overtaken
-    def upsert(self, rows: DataFrame) -> Upsert:
+    def upsert(self, rows: DataFrame, overrule: bool = False) -> Upsert:
         """Insert new keys and replace rows by newer versions, creating the table if need be.
 
         Stored and incoming rows compete under the same rule, so increments may arrive in any
-        order or more than once. Rows without a key or change time are not stored. ``rows`` is
-        read more than once and must stay the same meanwhile.
+        order or more than once. With ``overrule`` an incoming row beats any stored one. Rows
+        without a key or change time are not stored. ``rows`` is read more than once and must stay
+        the same meanwhile.
         """
-        delivery = self._measure(rows)
         base = self.table.current_or_blank(_stamped(rows, 0).schema)
+        portion, delivery = self._measure(base, rows)
         if base.number and delivery.rows == delivery.unplaceable_rows:
             return Upsert(delivery, 0, 0, base.row_count)
 
         incoming = _stamped(rows.where(is_placeable(self.key, self.changed_at)), base.number + 1)
-        portion, bystanders, rivals = self._contest(base, incoming, delivery)
+        challengers = Selection(incoming, delivery.rows)
+        rivals = incoming.unionByName(challengers.pick(portion.rows, self.key))
+        rewritten = self._winners(rivals, overrule).unionByName(
+            challengers.spare(portion.rows, self.key), allowMissingColumns=True
+        )
         known = Observation()
-        winners = self._winners(rivals).observe(known, F.count_if("_was_known").alias("keys"))
-        rewritten = winners.drop("_was_known").unionByName(bystanders)
-        row_count = self.table.swap(portion, rewritten).row_count
+        arranged = portion.layout.arrange(rewritten)
+        arranged = arranged.observe(known, F.count_if("_was_known").alias("keys"))
+        row_count = self.table.swap(portion, arranged.drop("_was_known")).row_count
         return Upsert(delivery, row_count - base.row_count, known.get["keys"], row_count)
 
     @scratch_scope()
@@ -104,74 +109,60 @@ class KeyedTable:
         base = self.table.current()
         present = source_keys.select(self.key).distinct().withColumn("_present", F.lit(True))
         marks = self.table.read(base).join(present, self.key, "left")
-        outdated = pin(marks.where(F.col(_DELETED) != F.isnull("_present")).select(self.key))
-        outdated_count = outdated.count()
-        if outdated_count:
-            if fits_broadcast(outdated, outdated_count):
-                outdated = F.broadcast(outdated)
-            portion = self.table.holding(base, lambda rows: rows.join(outdated, self.key, "semi"))
-            flips = outdated.withColumn("_flipped_in", F.lit(base.number + 1))
-            marked = portion.rows.join(flips, self.key, "left").withColumns(
-                {
-                    _DELETED: F.col(_DELETED) != F.isnotnull("_flipped_in"),
-                    _CHANGED_IN: F.coalesce("_flipped_in", _CHANGED_IN),
-                }
+        wrong = marks.where(F.col(DELETED) != F.isnull("_present"))
+        outdated = Selection.pinned(wrong.select(self.key))
+        if outdated.count:
+            portion, _ = self.table.covering(base, outdated.rows)
+            flipped = outdated.pick(portion.rows, self.key).withColumns(
+                {DELETED: ~F.col(DELETED), CHANGED_IN: F.lit(base.number + 1)}
             )
-            self.table.swap(portion, base.layout.arrange(marked.drop("_flipped_in")))
-        return outdated_count
+            rewritten = flipped.unionByName(outdated.spare(portion.rows, self.key))
+            self.table.swap(portion, portion.layout.arrange(rewritten))
+        return outdated.count
 
     def changes(self, since: Version, until: Version) -> Changes:
-        """What changed between two versions, read from the files that differ between them."""
-        retired, rewritten = self.table.read_differing(since, until)
-        changed = rewritten.where(F.col(_CHANGED_IN) > since.number)
-        keys = changed.select(self.key)
-        return Changes(keys, _live(retired).join(keys, self.key, "left_semi"), _live(changed))
-
-    def _measure(self, rows: DataFrame) -> Delivery:
-        *sizes_and_keys, earliest, latest = rows.agg(
-            F.count("*"),
-            F.count_if(~is_placeable(self.key, self.changed_at)),
-            F.min(self.key),
-            F.max(self.key),
-            F.unix_micros(F.min(self.changed_at)),
-            F.unix_micros(F.max(self.changed_at)),
-        ).first()
-        return Delivery(*sizes_and_keys, from_micros(earliest), from_micros(latest))
-
-    def _contest(
-        self, base: Version, incoming: DataFrame, delivery: Delivery
-    ) -> tuple[Portion, DataFrame, DataFrame]:
-        """The files to rewrite, those of their rows that are only copied, and all that compete."""
-        keys = incoming.select(self.key)
-        are_few = fits_broadcast(keys, delivery.rows)
-        keys = F.broadcast(keys) if are_few else keys.distinct()
-        # Parquet statistics let the search skip all files outside the delivery's key range.
-        in_range = F.col(self.key).between(delivery.lowest_key, delivery.highest_key)
-
-        def challenged(stored: DataFrame) -> DataFrame:
-            return stored.where(in_range).join(keys, self.key, "left_semi")
-
-        portion = self.table.holding(base, challenged)
-        stored = portion.rows
-        if are_few:
-            bystanders = stored.join(keys, self.key, "left_anti")
-            return portion, bystanders, incoming.unionByName(challenged(stored))
-        # One shuffle into key ranges both brings rivals together and clusters the new files.
-        rivals = thin_hot_keys(incoming, self.key, self.changed_at).unionByName(stored)
-        return portion, stored.limit(0), base.layout.arrange(rivals)
-
-    def _winners(self, rivals: DataFrame) -> DataFrame:
+        """The rows stamped after one version as another has them, and as they were before.
+
+        Only the partitions that were replaced in between are read.
+        """
+        old, new = set(since.folders), set(until.folders)
+        stamped = self.table.read(until, new - old).where(F.col(CHANGED_IN) > since.number)
+        changed = Selection.pinned(stamped) if new - old else Selection(stamped, 0)
+        before = changed.pick(_live(self.table.read(since, old - new)), self.key)
+        return Changes(changed.rows.select(self.key), before, _live(changed.rows))
+
+    def _measure(self, base: Version, rows: DataFrame) -> tuple[Portion, Delivery]:
+        """One pass over the rows finds both their extent and the partitions that they touch."""
+        placed = F.when(is_placeable(self.key, self.changed_at), F.col(self.key))
+        portion, ranges = self.table.covering(
+            base,
+            rows.withColumn(self.key, placed),
+            F.unix_micros(F.min(self.changed_at)).alias("earliest"),
+            F.unix_micros(F.max(self.changed_at)).alias("latest"),
+        )
+        times = {micros for each in ranges for micros in (each.earliest, each.latest)} - {None}
+        return portion, Delivery(
+            rows=sum(each.rows for each in ranges),
+            unplaceable_rows=sum(each.rows for each in ranges if each.range is None),
+            earliest=from_micros(min(times, default=None)),
+            latest=from_micros(max(times, default=None)),
+        )
+
+    def _winners(self, rivals: DataFrame, overrule: bool) -> DataFrame:
+        was_known = F.min(CHANGED_IN) != F.max(CHANGED_IN)
+        if overrule:
+            order = [CHANGED_IN, self.changed_at]
+            return latest_by_key(rivals, [self.key], order, _was_known=was_known)
         # Between equal rows the stored one must win, or a replay would look like a change.
-        seniority = -F.col(_CHANGED_IN)
-        ranked = rivals.withColumn(_CHANGED_IN, seniority)
-        was_known = F.min(_CHANGED_IN) != F.max(_CHANGED_IN)
+        seniority = -F.col(CHANGED_IN)
+        ranked = rivals.withColumn(CHANGED_IN, seniority)
         winners = latest_by_key(ranked, [self.key], [self.changed_at], _was_known=was_known)
-        return winners.withColumn(_CHANGED_IN, seniority)
+        return winners.withColumn(CHANGED_IN, seniority)
 
 
 def _stamped(rows: DataFrame, version_number: int) -> DataFrame:
-    return rows.withColumns({_CHANGED_IN: F.lit(version_number), _DELETED: F.lit(False)})
+    return rows.withColumns({CHANGED_IN: F.lit(version_number), DELETED: F.lit(False)})
 
 
 def _live(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col(_DELETED)).drop(_CHANGED_IN, _DELETED)
+    return stored.where(~F.col(DELETED)).drop(CHANGED_IN, DELETED)

@@ -12,7 +12,7 @@ from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.storage.files import Location
+from starloom.storage.files import Location, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ class ScratchFolder:
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` into the folder and return a scan of them."""
-        rows.write.parquet(f"{self.path}/rows")
+        write_parquet(rows, f"{self.path}/rows")
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/rows")
 
     def release(self) -> None:

@@ -1,76 +1,41 @@
 """A Parquet table that readers see change all at once.
 
 Spark can neither merge into plain Parquet nor overwrite files that it is reading. So every write
-goes to a fresh folder, and a small numbered record then lists what makes up the table::
+goes to a fresh folder, and a pointer then names the partition folders that make up the table::
 
-    <table>/data/write_id=<random>/...      Parquet files, never changed or removed
-    <table>/versions/<n>/version.json       the paths that form version n
+    <table>/data/write_id=<random>/<partition>/     Parquet files, never changed or removed
+    <table>/versions/<n>/version.json               the folders that form version n
 
-A write that dies before its record appears is simply never read. Changing some rows of a large
-table rewrites only the files that hold them.
+A write that dies before the pointer moves is simply never read. A change replaces the partitions
+that it touches and keeps the others where they are.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from contextlib import suppress
 from dataclasses import asdict, dataclass
-from functools import wraps
-from itertools import accumulate
-from typing import ParamSpec, TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.frames import empty_frame
-from starloom.operators.lookup import fits_broadcast
-from starloom.settings import small_table_rows
-from starloom.storage.files import Location
+from starloom.operators.selection import Selection
+from starloom.storage.files import Location, write_parquet
+from starloom.storage.layout import Layout
+from starloom.storage.pointer import Pointer
+from starloom.storage.scratch import scratch_scope
 
 _WRITE_ID = "write_id"
-
-Arguments = ParamSpec("Arguments")
-Result = TypeVar("Result")
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
     """A table was read before anything had been written to it."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first; nothing of this write became visible."""
-
-
-def retry_when_overtaken(change: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
-    """Make a change start again from the winner's version whenever another writer was faster."""
-
-    @wraps(change)
-    def retrying(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
-        while True:
-            with suppress(ConcurrentWriteError):
-                return change(*args, **kwargs)
-
-    return retrying
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are spread over files, which decides how few files a later change touches."""
-
-    partition_by: str | None = None
-    cluster_by: str | None = None
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing; Spark splits an oversized partition over several tasks."""
-        if self.partition_by:
-            return rows.hint("rebalance", self.partition_by)
-        if self.cluster_by:
-            return rows.repartitionByRange(self.cluster_by)
-        return rows
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
@@ -82,7 +47,7 @@ class Version:
     number: int
     schema_json: str
     layout: Layout
-    paths: list[str]
+    folders: list[str]
     row_count: int
     marks: dict[str, int]
 
@@ -93,12 +58,12 @@ class Version:
 
 @dataclass(frozen=True)
 class Portion:
-    """The rows of the files that a change writes anew, and the paths that it leaves alone."""
+    """The ``folders`` of a version that a change replaces, their ``rows``, and the next layout."""
 
     base: Version
+    folders: list[str]
     rows: DataFrame
-    row_count: int
-    other_paths: list[str]
+    layout: Layout
 
 
 class Table:
@@ -111,24 +76,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.data_path = f"{self.path}/data"
         self._layout = layout
-        self._records = Location(spark, f"{self.path}/versions")
-        self._newest_seen: Version | None = None
+        self._pointer = Pointer(spark, f"{self.path}/versions")
 
     def latest(self) -> Version | None:
         """The newest version, or None if the table has never been written."""
-        newest = self._newest_seen
-        known = newest.number if newest else 0
-        number, step = known, 1
-        # Numbers have no gaps, so widening and narrowing steps find the last without a listing.
-        while step:
-            if self._record(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > known:
-            newest = self._newest_seen = self.version(number)
-        return newest
+        number = self._pointer.highest()
+        return self.version(number) if number else None
 
     def current(self) -> Version:
         """The newest version of a table that must exist."""
@@ -143,57 +98,61 @@ class Table:
         return self.latest() or blank
 
     def version(self, number: int) -> Version:
-        record = json.loads(self._record(number).read_text())
+        record = self._pointer.read(number)
         return Version(**{**record, "layout": Layout(**record["layout"])})
 
     def exists(self) -> bool:
-        return self.latest() is not None
+        return self._pointer.highest() > 0
 
     def marks(self) -> dict[str, int]:
         """The newest version's marks; none for a missing table."""
         version = self.latest()
-        return dict(version.marks) if version else {}
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the frame."""
-        version = version or self.current()
-        return self._scan(version, version.paths)
-
-    def read_differing(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only ``old`` has, and of those that only ``new`` has."""
-        old_files, new_files = self.files(old), self.files(new)
-        return self._scan(old, old_files - new_files), self._scan(new, new_files - old_files)
+        return version.marks if version else {}
 
-    def files(self, version: Version | None = None) -> set[str]:
-        """The data files of a version, relative to the table's data folder."""
-        return _files_of(self.read(version))
+    def read(
+        self, version: Version | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the newest, or those in some of its folders.
 
-    def files_outside(self, numbers: Collection[int]) -> list[str]:
-        """The full paths of the data files that belong to none of the numbered versions."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        unneeded = _files_of(reader.load(f"{self.path}/data"))
-        for number in numbers:
-            unneeded -= self.files(self.version(number))
-        return [f"{self.path}/data/{file}" for file in sorted(unneeded)]
+        Later writes do not affect the frame.
+        """
+        version = version or self.current()
+        folders = version.folders if folders is None else folders
+        if not folders:
+            return empty_frame(self.spark, version.schema)
+        return self._scan(version, folders).select(*version.schema.names)
 
     def overwrite(
-        self, rows: DataFrame, marks: Mapping[str, int] | None = None, base: Version | None = None
+        self,
+        rows: DataFrame,
+        marks: Mapping[str, int] | None = None,
+        base: Version | None = None,
+        inputs: Collection[Version] = (),
     ) -> Version:
-        """Replace all rows and marks. ``rows`` may be derived from the table itself."""
+        """Replace all rows and marks. ``rows`` may be derived from the table itself.
+
+        If one of the ``inputs`` that the rows stem from has the same key, its ranges are taken
+        over, and if it is the only one, the rows are not shuffled. A table that is partitioned by
+        a column stays so.
+        """
         base = base or self.current_or_blank(rows.schema)
-        layout = self._layout or base.layout
-        paths, row_count = self._write(layout.arrange(rows), layout)
+        layout = base.layout if base.layout.partition_by else self._layout or base.layout
+        alike = [each.layout for each in inputs if each.layout.cluster_by == layout.cluster_by]
+        if layout.cluster_by:
+            layout = alike[0] if alike else layout.fitted(rows)[0]
+        is_arranged = [each.layout for each in inputs] == [layout]
+        folders, row_count = self._write(rows if is_arranged else layout.arrange(rows), layout)
         schema_json = rows.schema.toNullable().json()
         return self._publish(
-            Version(base.number + 1, schema_json, layout, paths, row_count, dict(marks or {}))
+            Version(base.number + 1, schema_json, layout, folders, row_count, dict(marks or {}))
         )
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Version:
         """Add rows, creating the table if it is missing."""
         base = self.current_or_blank(rows.schema)
-        nothing = Portion(base, rows.limit(0), 0, base.paths)
-        return self.swap(nothing, base.layout.arrange(rows), marks)
+        return self.swap(self._portion(base, ()), base.layout.arrange(rows), marks)
 
+    @scratch_scope()
     def replace(
         self,
         keys: DataFrame,
@@ -201,128 +160,94 @@ class Table:
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
     ) -> Version:
-        """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
+        """Put ``rows`` in place of those that equal a row of ``keys`` in its columns.
+
+        The keys of ``rows`` must be among ``keys``.
+        """
         base = base or self.current_or_blank(rows.schema)
-        if self._is_searched(base) and fits_broadcast(keys, keys.count()):
-            keys = F.broadcast(keys)
-        portion = self.holding(base, lambda stored: stored.join(keys, keys.columns, "left_semi"))
-        spared = portion.rows.join(keys, keys.columns, "left_anti")
-        return self.swap(portion, base.layout.arrange(spared.unionByName(rows)), marks)
+        if base.layout.cluster_by in keys.columns:
+            portion, summaries = self.covering(base, keys)
+            outdated = Selection(keys, sum(summary.rows for summary in summaries))
+        else:
+            outdated = Selection.pinned(keys)
+            portion = self._holding(base, lambda stored: outdated.pick(stored, *keys.columns))
+        spared = outdated.spare(portion.rows, *keys.columns)
+        return self.swap(portion, portion.layout.arrange(spared.unionByName(rows)), marks)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Replace the rows that meet ``condition`` with those of ``rows`` that meet it."""
         base = self.current_or_blank(rows.schema)
-        portion = self.holding(base, lambda stored: stored.where(condition))
+        portion = self._holding(base, lambda stored: stored.where(condition))
         spared = portion.rows.where(~condition.eqNullSafe(True))
         return self.swap(portion, base.layout.arrange(spared.unionByName(rows.where(condition))))
 
-    def compact(self) -> Version:
-        """Rewrite the table into well-sized files after many small changes."""
-        everything = self.whole(self.current())
-        layout, rows = everything.base.layout, everything.rows
-        arranged = rows.hint("rebalance") if layout == Layout() else layout.arrange(rows)
-        return self.swap(everything, arranged)
-
-    def as_folder(self) -> str | None:
-        """A plain Parquet folder with exactly the present rows, or None if there are none.
-
-        A table whose rows are spread over several writes is compacted first.
-        """
-        paths = self.current().paths
-        if len(paths) > 1 or any("/" in path for path in paths):
-            paths = self.compact().paths
-        return f"{self.path}/data/{paths[0]}" if paths else None
-
     def whole(self, base: Version) -> Portion:
-        """All files of a version."""
-        return Portion(base, self.read(base), base.row_count, [])
+        """All partitions of a version."""
+        return Portion(base, base.folders, self.read(base), base.layout)
 
-    def holding(self, base: Version, pick: Callable[[DataFrame], DataFrame]) -> Portion:
-        """Files that include all rows which ``pick`` keeps; only the columns it tests are read.
+    def covering(
+        self, base: Version, keys: DataFrame, *aggregates: Column
+    ) -> tuple[Portion, list[Row]]:
+        """The key ranges into which ``keys`` fall, found without reading the table.
 
-        A small table without partitions is not searched but taken whole.
+        Also returns a summary of the keys in each range. If the ranges have to be widened, the
+        portion is the whole table.
         """
-        if not self._is_searched(base):
-            return self.whole(base)
-        stored = self.read(base)
-        picked = pick(stored.withColumn("_file", F.col("_metadata.file_path")))
-        files = {_relative(uri) for (uri,) in picked.select("_file").distinct().collect()}
-        rows = self._scan(base, files)
-        return Portion(base, rows, rows.count(), _paths_without(base, _files_of(stored), files))
+        stored = {int(_partition_of(folder)) for folder in base.folders}
+        layout, summaries = base.layout.fitted(keys, stored, base.row_count, aggregates)
+        if layout != base.layout:
+            return Portion(base, base.folders, self.read(base), layout), summaries
+        return self._portion(base, {str(summary.range) for summary in summaries}), summaries
 
     def swap(
         self, portion: Portion, rows: DataFrame, marks: Mapping[str, int] | None = None
     ) -> Version:
-        """Publish the next version, with ``rows`` in place of the portion's."""
-        base = portion.base
-        if not _fits(rows, base.schema):
-            raise TypeError(f"{self.path} holds {base.schema.simpleString()}, not {rows.dtypes}")
-        written, row_count = self._write(rows.select(*base.schema.names), base.layout)
+        """Publish the next version, with the arranged ``rows`` in place of the portion's."""
+        base, schema = portion.base, portion.base.schema
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise TypeError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
+        written, row_count = self._write(rows.select(*schema.names), portion.layout)
+        if kept := sorted(set(base.folders) - set(portion.folders)):
+            row_count += base.row_count - (portion.rows.count() if portion.folders else 0)
+        folders, marks = sorted(kept + written), {**base.marks, **(marks or {})}
         return self._publish(
-            Version(
-                number=base.number + 1,
-                schema_json=base.schema_json,
-                layout=base.layout,
-                paths=portion.other_paths + written,
-                row_count=base.row_count - portion.row_count + row_count,
-                marks={**base.marks, **(marks or {})},
-            )
+            Version(base.number + 1, base.schema_json, portion.layout, folders, row_count, marks)
         )
 
-    def _is_searched(self, base: Version) -> bool:
-        return base.row_count > (0 if base.layout.partition_by else small_table_rows(self.spark))
+    def _holding(self, base: Version, pick: Callable[[DataFrame], DataFrame]) -> Portion:
+        """The partitions with rows that ``pick`` keeps; without a layout, each write is one."""
+        if not base.folders:
+            return self.whole(base)
+        name = F.col(base.layout.folder_column or _WRITE_ID).cast("string")
+        found = pick(self._scan(base, base.folders)).select(name).distinct().collect()
+        return self._portion(base, {value or _NULL_PARTITION for (value,) in found})
+
+    def _portion(self, base: Version, partitions: Collection[str]) -> Portion:
+        folders = [folder for folder in base.folders if _partition_of(folder) in partitions]
+        return Portion(base, folders, self.read(base, folders), base.layout)
 
-    def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, version.schema)
-        located = (f"{self.path}/data/{path}" for path in sorted(paths))
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        located = (f"{self.data_path}/{folder}" for folder in sorted(folders))
         reader = self.spark.read.schema(version.schema.add(_WRITE_ID, "string"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*located)
-        return rows.select(*version.schema.names)
+        return reader.option("basePath", self.data_path).parquet(*located)
 
     def _write(self, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
+        folder, column = f"{_WRITE_ID}={uuid.uuid4().hex}", layout.folder_column
+        target = Location(self.spark, f"{self.data_path}/{folder}")
         # Observed in the writing stage, where Spark counts a retried task only once.
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(f"{self.path}/data/{folder}", partitionBy=layout.partition_by)
-        row_count = written.get["rows"]
-        return ([folder] if row_count else []), row_count
+        counted = layout.with_folder_column(rows).observe(written, F.count("*").alias("rows"))
+        write_parquet(counted, target.path, column)
+        if column:
+            folders = [f"{folder}/{name}" for name in target.child_names() if "=" in name]
+        else:
+            folders = [folder] if written.get["rows"] else []
+        return folders, written.get["rows"]
 
     def _publish(self, version: Version) -> Version:
-        # Renaming a folder onto an existing one never replaces its files, so the first writer wins.
-        record = json.dumps(asdict(version))
-        draft = self._records / f"draft-{uuid.uuid4().hex}"
-        (draft / "version.json").write_text(record)
-        draft.rename(self._records / str(version.number))
-        if self._record(version.number).read_text() != record:
-            raise ConcurrentWriteError(f"{self.path} was changed by another writer")
-        self._newest_seen = version
+        self._pointer.publish(version.number, asdict(version))
         return version
 
-    def _record(self, number: int) -> Location:
-        return self._records / f"{number}/version.json"
-
-
-def _fits(rows: DataFrame, schema: StructType) -> bool:
-    return dict(rows.dtypes) == {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _paths_without(version: Version, files: set[str], retired: set[str]) -> list[str]:
-    """The version's other ``files``, named by their folder where all of that stays in use."""
-    partly_used = {folder for path in (*version.paths, *retired) for folder in _steps_to(path)[:-1]}
-    routes = map(_steps_to, files - retired)
-    return sorted({next(path for path in route if path not in partly_used) for route in routes})
-
-
-def _steps_to(path: str) -> list[str]:
-    return list(accumulate(path.split("/"), "{}/{}".format))
-
-
-def _files_of(scan: DataFrame) -> set[str]:
-    return set(map(_relative, scan.inputFiles()))
-
 
-def _relative(uri: str) -> str:
-    path = unquote(uri)
-    return path[path.rindex(f"/{_WRITE_ID}=") + 1 :]
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

@@ -12,7 +12,7 @@ from starloom.jobs.warehouse import Warehouse
 from starloom.operators.latest import is_placeable
 from starloom.operators.lookup import lookup
 from starloom.sources.schemas import CHANGED_AT, key_of
-from starloom.storage.table import Layout
+from starloom.storage.layout import Layout
 from starloom.streaming.job import Batch, StreamJob
 
 _DAY = "change_date"

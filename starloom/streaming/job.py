@@ -1,6 +1,7 @@
 """Run a stream against a warehouse."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,17 +16,21 @@ from starloom.storage.table import Table
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure Spark delivers it again, under the same number."""
+    """One micro-batch. After a failure Spark delivers it again, under the same number.
+
+    Numbers start anew with each checkpoint, and ``query_id`` tells the checkpoints apart.
+    """
 
     warehouse: Warehouse
     job_name: str
+    query_id: str
     number: int
     rows: DataFrame
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
         """Append rows unless an earlier delivery of this batch has done so."""
-        if table.marks().get(self.job_name, -1) < self.number:
-            table.append(rows, {self.job_name: self.number})
+        if table.marks().get(self.query_id, -1) < self.number:
+            table.append(rows, {self.query_id: self.number})
 
     def set_aside_unplaceable(
         self, source_table: str, key: str, changed_at: str = CHANGED_AT
@@ -51,19 +56,23 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process a batch at an interval such as ``"1 minute"``, or else only what has arrived."""
-        writer = (
+        query_id: Future[str] = Future()
+
+        def deliver(rows: DataFrame, number: int) -> None:
+            with scratch_scope():
+                self.apply(Batch(self.warehouse, self.name, query_id.result(), number, rows))
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        query = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
-            .foreachBatch(self._deliver)
+            .foreachBatch(deliver)
+            .trigger(**trigger)
+            .start()
         )
-        if every:
-            return writer.trigger(processingTime=every).start()
-        return writer.trigger(availableNow=True).start()
+        query_id.set_result(query.id)
+        return query
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
-
-    def _deliver(self, rows: DataFrame, number: int) -> None:
-        with scratch_scope():
-            self.apply(Batch(self.warehouse, self.name, number, rows))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.jobs.merge import merge_table
+from starloom.jobs.publish import keep_current
 from starloom.jobs.warehouse import Warehouse
 from starloom.streaming.job import Batch, StreamJob
 
@@ -23,6 +24,7 @@ def follow_table(
     def apply(batch: Batch) -> None:
         batch.set_aside_unplaceable(source_table, bronze.key, bronze.changed_at)
         bronze.upsert(batch.rows)
+        keep_current(warehouse, bronze.table)
         for name in derived:
             merge_table(warehouse, name)
 

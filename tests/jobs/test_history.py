@@ -20,3 +20,13 @@ def test_merged_increments_equal_a_rebuild_and_bear_repeating(warehouse, source,
 
     merge_customer_history(warehouse, frame(CUSTOMERS, increments[1]))
     assert_same_rows(history.read(), rebuilt)
+
+
+def test_a_row_committed_behind_the_watermark_is_fitted_in(warehouse, source, landing):
+    # The person and the places are made up.
+    deliver(landing, CUSTOMERS, [(1, "Ana", "Ebbing", day(1)), (1, "Ana", "Ebbing", day(30))])
+    assert load_customer_history(warehouse, source).row_count == 1
+    deliver(landing, CUSTOMERS, [(1, "Ana", "Lowmoor", day(10))])
+    assert load_customer_history(warehouse, source).row_count == 3
+    rebuilt = customer_history(source.read(CUSTOMERS))
+    assert_same_rows(warehouse.table(CUSTOMER_HISTORY).read(), rebuilt)

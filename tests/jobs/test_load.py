@@ -3,14 +3,16 @@ from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.functions.instants import END_OF_TIME
 from starloom.jobs.control import NEVER_LOADED, ControlEntry, UnknownSourceError, standard_control
 from starloom.jobs.load import catch_up, load_control_row, load_table, sync_deletes
 from starloom.jobs.warehouse import Warehouse
+from starloom.sources.base import SchemaMismatchError
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES, ORDERS
-from tests.support.frames import day, tuples, values
+from tests.support.frames import day, frame, tuples, values
 from tests.support.shops import deliver
 
 
@@ -114,3 +116,38 @@ def test_rows_that_the_source_has_purged_stop_being_live(spark, warehouse, sourc
     deliver(landing / "purged", CATEGORIES, [(2, "b", None)])
     assert sync_deletes(warehouse, FolderSource(spark, landing / "purged"), CATEGORIES) == 1
     assert values(warehouse.bronze(CATEGORIES).read(), "category_id") == [2]
+
+
+@pytest.mark.parametrize(
+    ("spoil", "column"),
+    [
+        (lambda rows: rows.withColumnRenamed("category_name", "title"), "category_name"),
+        (lambda rows: rows.drop("category_name"), "category_name"),
+        (lambda rows: rows.drop("updated_at"), "updated_at"),
+        (lambda rows: rows.withColumn("category_id", F.lit(1)), "category_id"),
+        (lambda rows: rows.withColumn("colour", F.lit("red")), "colour"),
+    ],
+    ids=["renamed", "dropped", "undated", "retyped", "added"],
+)
+def test_one_file_with_other_columns_stops_the_load(warehouse, source, landing, spoil, column):
+    warehouse.bronze(CATEGORIES).upsert(frame(CATEGORIES, [(1, "a", day(1))]))
+    for number in (2, 3):
+        deliver(landing, CATEGORIES, [(number, "intact", day(number))])
+    spoilt = spoil(frame(CATEGORIES, [(1, "b", day(2))]))
+    spoilt.write.parquet(source.path(CATEGORIES), mode="append")
+    for attempt in (lambda: source.verify(CATEGORIES), lambda: load(warehouse, source)):
+        with pytest.raises(SchemaMismatchError, match=f"{CATEGORIES}.{column}"):
+            attempt()
+    assert (bronze(warehouse), watermark(warehouse)) == ([(1, "a", day(1))], NEVER_LOADED)
+
+
+def test_a_load_needs_its_source_for_the_pull_alone(warehouse, source, landing):
+    def pull_before_an_outage(increment):
+        pulled = FolderSource.pull(source, increment)
+        landing.rename(landing.with_name("unreachable"))
+        return pulled
+
+    deliver(landing, CATEGORIES, [(1, "a", day(1)), (None, "keyless", day(2))])
+    with patch.object(source, "pull", pull_before_an_outage):
+        assert load(warehouse, source).rows_rejected == 1
+    assert (bronze(warehouse), watermark(warehouse)) == ([(1, "a", day(1))], day(2))

@@ -1,6 +1,8 @@
 """Merged tables equal rebuilt ones. All names and places are made up."""
 
 from decimal import Decimal
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +12,21 @@ from starloom.jobs.refresh import refresh_gold, refresh_silver
 from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import run_each
 from starloom.plans.layers import SUMMARIES, sources_of
-from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from starloom.settings import MIN_RANGE_BITS
+from starloom.sources.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    INVENTORY_LOG,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+)
+from starloom.storage.scratch import ScratchFolder
+from starloom.storage.table import Table
 from tests.support.frames import assert_same_rows, day, frame, tuples, values
+from tests.support.plans import shuffled_whole
+from tests.support.sessions import settings
 from tests.support.shops import deal, messy_shop
 
 TEN = Decimal(10)
@@ -52,8 +67,8 @@ def by_day(spark, tmp_path):
 
 
 def days_rewritten(fact):
-    retired = fact.files(fact.version(1)) - fact.files()
-    return sorted(int(file.split("/")[1][-2:]) for file in retired)
+    retired = set(fact.version(1).folders) - set(fact.current().folders)
+    return sorted(int(folder[-2:]) for folder in retired)
 
 
 def test_merges_follow_changes_and_deletions_after_a_refresh(warehouse, any_size):
@@ -99,7 +114,7 @@ def test_the_fact_rewrites_only_the_days_that_changes_touch(by_day):
     ]
     assert merge_table(by_day, "fact_orders") == version
     upsert(by_day, changes)
-    assert fact.files(merge_table(by_day, "fact_orders")) == fact.files(version)
+    assert merge_table(by_day, "fact_orders").folders == version.folders
 
 
 def test_jobs_that_merge_the_fact_at_once_lose_no_change(by_day):
@@ -140,4 +155,55 @@ def test_a_change_that_cleaning_undoes_rewrites_no_dimension_file(warehouse, as_
     for version in [(1, "ana", "ebbing", day(0)), (1, " ANA", "Ebbing ", day(1))]:
         upsert(warehouse, {CUSTOMERS: [version]})
         merge_table(warehouse, "dim_customer")
-    assert dimension.files() == dimension.files(dimension.version(1))
+    assert dimension.current().folders == dimension.version(1).folders
+
+
+def test_a_repair_does_not_undo_a_merge_that_lands_meanwhile(by_day):
+    upsert(by_day, {CUSTOMERS: [(6, "late", "ebbing", day(9))]})
+    fact, layers = by_day.table("fact_orders"), by_day.layers(stored=())
+
+    def replace_after_a_merge(*arguments, **options):
+        upsert(by_day, {ORDER_ITEMS: [(6, 6, 1, 3, TEN, day(9))]})
+        if fact.current().number == 1:
+            merge_table(by_day, "fact_orders")
+        return Table.replace(fact, *arguments, **options)
+
+    with patch.object(fact, "replace", replace_after_a_merge):
+        fill_missing_keys(fact, layers)
+    assert_equal_to_rebuild(by_day, "fact_orders")
+
+
+def test_a_small_change_shuffles_no_stored_table_and_spares_other_partitions(spark, warehouse):
+    def shop(numbers, label, moment):
+        return {
+            CATEGORIES: [(n, label, moment) for n in numbers],
+            PRODUCTS: [(n, label, n, moment) for n in numbers],
+            CUSTOMERS: [(n, label, "ebbing", moment) for n in numbers],
+            ORDERS: [(n, n, moment.date(), "placed", moment) for n in numbers],
+            ORDER_ITEMS: [(n, n, n, 1, TEN, moment) for n in numbers],
+            PAYMENTS: [(n, n, TEN, label, moment) for n in numbers],
+            INVENTORY_LOG: [(n, n, 5, moment) for n in numbers],
+        }
+
+    def noting_shuffles(write):
+        def noted(target, rows, *others):
+            shuffled.extend(scan for scan in shuffled_whole(rows) if warehouse.root in scan)
+            return write(target, rows, *others)
+
+        return noted
+
+    shuffled, merge = [], partial(merge_table, warehouse)
+    with settings(spark, {MIN_RANGE_BITS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert(warehouse, shop(range(47), "old", day(0)))
+        built = run_each(spark, merge, MERGEABLE_TABLES)
+        upsert(warehouse, shop([46, 47], "new", day(1)))
+        with (
+            patch.object(Table, "_write", noting_shuffles(Table._write)),
+            patch.object(ScratchFolder, "hold", noting_shuffles(ScratchFolder.hold)),
+        ):
+            merged = run_each(spark, merge, MERGEABLE_TABLES)
+        assert shuffled_whole(warehouse.layers(stored=())["fact_orders"])
+    assert shuffled == []
+    for name in MERGEABLE_TABLES:
+        assert len(set(built[name].folders) & set(merged[name].folders)) == 2, name
+    assert_equal_to_rebuild(warehouse, *MERGEABLE_TABLES)

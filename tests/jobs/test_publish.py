@@ -1,7 +1,12 @@
+from starloom.jobs.control import ControlEntry, standard_control
+from starloom.jobs.merge import merge_table
 from starloom.jobs.publish import create_views, publish_layer
+from starloom.jobs.run import set_up
+from starloom.jobs.tiers import load_tier
 from starloom.jobs.warehouse import Warehouse
-from starloom.sources.schemas import CATEGORIES
-from tests.support.frames import assert_same_rows, day, frame, tuples
+from starloom.sources.schemas import CATEGORIES, ORDERS
+from tests.support.frames import assert_same_rows, day, frame, tuples, values
+from tests.support.shops import deliver
 
 LINES = "order_date_sk int, status string"
 
@@ -18,6 +23,32 @@ def test_published_views_show_each_table_as_it_was_when_published(spark, tmp_pat
     assert_same_rows(spark.table("star.fact_orders"), fact.read(fact.version(1)))
     publish_layer(warehouse, "gold", "star")
     assert_same_rows(spark.table("star.fact_orders"), fact.read())
+    assert fact.current().number == 2
+
+
+def test_each_job_keeps_the_names_of_its_tables_current(spark, warehouse, source, landing):
+    deliver(landing, ORDERS, [(1, 7, None, "placed", day(1)), (2, 7, None, "placed", day(1))])
+    set_up(warehouse, source, standard_control(spark, [ORDERS]), catalog_prefix="live")
+    for status, moment in [("shipped", day(2)), ("returned", day(3))]:
+        deliver(landing, ORDERS, [(2, 7, None, status, moment)])
+        load_tier(warehouse, source, 2)
+        merge_table(warehouse, "silver_orders")
+        assert_same_rows(spark.table("live_bronze.orders"), warehouse.bronze(ORDERS).read())
+        assert values(spark.table("live_silver.orders"), "status") == ["PLACED", status.upper()]
+
+
+def test_a_foreign_catalog_table_keeps_its_name_and_format(spark, warehouse, source, landing):
+    old = [(1, "Home", day(1)), (1, "House", day(2)), (None, "keyless", day(2))]
+    frame(CATEGORIES, old).write.saveAsTable("default.aisles", format="orc")
+    deliver(landing, CATEGORIES, [*old, (2, "Garden", day(3))])
+    warehouse.control.register(standard_control(spark, []))
+    entry = ControlEntry(CATEGORIES, "default.aisles", "updated_at", "category_id", day(2))
+    warehouse.control.add(entry)
+    for rows_loaded in (1, 0):
+        assert load_tier(warehouse, source, 1)[0].rows_loaded == rows_loaded
+        assert tuples(spark.table("default.aisles")) == [old[1], (2, "Garden", day(3))]
+    assert all(file.endswith(".orc") for file in spark.table("default.aisles").inputFiles())
+    assert tuples(warehouse.quarantine("takeover", CATEGORIES).read()) == [(*old[2], "null_id")]
 
 
 def test_temporary_views_hide_the_bookkeeping_of_bronze(spark, warehouse):

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.instants import instant
-from starloom.jobs.control import NEVER_LOADED
+from starloom.jobs.control import NEVER_LOADED, standard_control
 from starloom.jobs.quarantine import quarantine_invalid, quarantine_unplaceable, rejects_overview
 from starloom.jobs.refresh import refresh_gold
-from starloom.jobs.run import run_warehouse, set_up
+from starloom.jobs.run import run_warehouse, set_up, take_over
 from starloom.jobs.tiers import LoadFailedError
 from starloom.jobs.warehouse import Warehouse, open_layers
 from starloom.plans.layers import GOLD, SILVER, Layers
@@ -55,10 +55,11 @@ def test_setting_up_again_resets_the_control_rows_and_nothing_else(spark, wareho
     assert warehouse.bronze(CATEGORIES).read().count() == 1
 
 
-def test_nothing_is_set_up_if_a_source_differs_from_its_declaration(spark, warehouse, empty_dir):
+@pytest.mark.parametrize("register", [set_up, take_over])
+def test_nothing_is_set_up_if_a_source_is_not_as_declared(spark, warehouse, empty_dir, register):
     source = FolderSource(spark, empty_dir, SCHEMAS | {ORDERS: SCHEMAS[PAYMENTS]})
     with pytest.raises(SchemaMismatchError, match=ORDERS):
-        set_up(warehouse, source)
+        register(warehouse, source, standard_control(spark, [ORDERS, PAYMENTS]))
     assert not warehouse.control.table.exists()
 
 

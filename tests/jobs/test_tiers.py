@@ -46,3 +46,11 @@ def test_a_failure_lets_its_tier_finish_and_blocks_the_next(warehouse, source):
 def test_a_tier_without_active_tables_is_an_error(warehouse, source):
     with pytest.raises(EmptyTierError, match="tier 4"):
         tiers.load_tier(warehouse, source, 4)
+
+
+def test_an_expected_tier_without_control_rows_is_an_error(spark, warehouse, source):
+    warehouse.control.register(standard_control(spark, [*TIERS[1], *TIERS[3]]))
+    with patch.object(tiers, "load_table"):
+        with pytest.raises(EmptyTierError, match="tier 2"):
+            tiers.load_all_tiers(warehouse, source)
+        assert len(tiers.load_all_tiers(warehouse, source, expected_tiers=[1])) == 7

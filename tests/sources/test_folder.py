@@ -1,10 +1,14 @@
+from unittest.mock import patch
+
 import pytest
 
 from starloom.functions.instants import MICROSECOND
 from starloom.sources.base import Increment, SchemaMismatchError
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES
-from tests.support.frames import day, executed_plan, frame, tuples, values
+from starloom.storage.scratch import pin
+from tests.support.frames import day, frame, tuples, values
+from tests.support.plans import steps
 from tests.support.shops import deliver
 
 
@@ -21,9 +25,19 @@ def test_a_pull_excludes_both_bounds_and_undated_rows(source, landing):
     assert source.first_change(between(day(2))) is None
 
 
-def test_the_watermark_is_pushed_into_the_scan(source, landing):
+def test_a_pull_is_one_scan_with_the_watermark_pushed_into_it(source, landing):
     deliver(landing, CATEGORIES, [(1, "Home", day(1))])
-    assert "GreaterThan(updated_at" in executed_plan(source.pull(between(day(0))))
+    with patch("starloom.sources.folder.pin", wraps=pin) as copy:
+        source.pull(between(day(0)))
+    ((scan, _),) = steps(*copy.call_args.args, "Scan parquet")
+    assert "GreaterThan(updated_at" in scan.metadata().apply("PushedFilters")
+
+
+def test_values_that_look_like_missing_columns_are_pulled_as_they_are(source, landing):
+    rows = [(None, None, day(1)), (-9223372036854775803, "\x01gap", day(1))]
+    deliver(landing, CATEGORIES, rows)
+    pulled = source.pull(between())
+    assert (tuples(pulled), pulled.schema) == (rows, source.declared_schema(CATEGORIES))
 
 
 def test_a_pull_does_not_grow_with_the_source(source, landing):

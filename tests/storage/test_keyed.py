@@ -1,8 +1,10 @@
 import pytest
 
+from starloom.settings import MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, ORDER_ITEMS
 from starloom.storage.keyed import KeyedTable
 from tests.support.frames import day, frame, tuples, values
+from tests.support.sessions import settings
 from tests.support.shops import deal, messy_shop, newest
 
 
@@ -43,18 +45,32 @@ def test_an_empty_increment_creates_the_table_but_never_changes_it(keyed):
     assert keyed.read().dtypes == frame(CATEGORIES, []).dtypes
 
 
-@pytest.mark.parametrize("changed_keys", [range(799, 801), range(790, 801)])
-def test_a_narrow_change_rewrites_one_file_of_a_large_table(keyed, as_if_large, changed_keys):
+@pytest.mark.parametrize("delivery_rows", [800, 200])
+def test_a_narrow_change_replaces_one_range_however_the_table_grew(
+    spark, tmp_path, any_size, delivery_rows
+):
+    with settings(spark, {MIN_RANGE_BITS: "7"}):
+        keyed = KeyedTable(spark, tmp_path, "category_id")
     old = [(key, "old", day(1)) for key in range(800)]
-    new = [(key, "new", day(2)) for key in changed_keys]
-    upsert(keyed, *old)
-    before = keyed.table.files()
-    upsert(keyed, *new)
+    new = [(key, "new", day(2)) for key in range(790, 801)]
+    for delivery in deal(old, 800 // delivery_rows):
+        upsert(keyed, *delivery)
+    before = set(keyed.read().inputFiles())
+    assert upsert(keyed, *new).target_rows == 801
     assert len(before) > 4
-    assert len(before - keyed.table.files()) == 1
+    assert len(before - set(keyed.read().inputFiles())) == 1
     assert tuples(keyed.read()) == newest(old + new)
 
 
+def test_ranges_widen_as_the_table_grows(spark, tmp_path, as_if_large):
+    keyed, rows = KeyedTable(spark, tmp_path, "category_id"), [(n, "a", day(1)) for n in range(200)]
+    upsert(keyed, *rows[:10])
+    assert upsert(keyed, *rows[5:]).keys_inserted == 190
+    assert keyed.table.current().layout.range_bits > keyed.table.version(1).layout.range_bits
+    assert len(keyed.table.current().folders) <= 8
+    assert tuples(keyed.read()) == rows
+
+
 def test_keys_may_be_text_and_need_not_come_first(spark, tmp_path):
     by_name = KeyedTable(spark, tmp_path, "category_name")
     upsert(by_name, (1, "Home", day(1)), (2, "Garden", day(1)))

@@ -1,10 +1,14 @@
+from unittest.mock import Mock, patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloom.storage.table import ConcurrentWriteError, Layout, MissingTableError, Table
+from starloom.storage.layout import MAX_RANGES, Layout
+from starloom.storage.pointer import MAX_ATTEMPTS, ConcurrentWriteError, retry_when_overtaken
+from starloom.storage.table import MissingTableError, Table
 from tests.support.frames import frame, tuples
 
 
@@ -27,7 +31,7 @@ def test_an_empty_table_keeps_its_schema(table):
     table.overwrite(rows())
     assert table.read().dtypes == rows().dtypes
     assert table.current().row_count == 0
-    assert table.as_folder() is None
+    assert table.current().folders == []
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself(table):
@@ -68,23 +72,30 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, table):
     assert tuples(table.read()) == [(1, "faster")]
 
 
-def test_replacing_keys_leaves_other_files_alone(table):
+def test_a_writer_that_is_always_overtaken_pauses_and_gives_up():
+    change = Mock(side_effect=ConcurrentWriteError)
+    with patch("time.sleep") as pause, pytest.raises(ConcurrentWriteError):
+        retry_when_overtaken(change)()
+    assert change.call_count == pause.call_count + 1 == MAX_ATTEMPTS
+
+
+def test_replacing_keys_leaves_other_partitions_alone(table):
     table.overwrite(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
-    untouched = {file for file in table.files() if "part=1" not in file}
+    untouched = {folder for folder in table.current().folders if "part=1" not in folder}
     version = table.replace(frame("value string", [("a",)]), rows((3, "a")))
     assert tuples(table.read()) == [(None, "d"), (1, "b"), (2, "c"), (3, "a")]
     assert version.row_count == 4
     assert len(untouched) == 2
-    assert untouched < table.files()
+    assert untouched < set(version.folders)
 
 
-def test_untouched_folders_are_recorded_whole_and_retired_files_never_return(table):
-    table.overwrite(rows((1, "a"), (2, "b"), (3, "c")))
-    appended = table.append(rows((4, "d"), (5, "e"))).paths[-1]
+def test_a_version_names_partitions_and_retired_ones_never_return(table):
+    table.overwrite(rows((1, "a"), (None, "b"), (3, "c")))
+    table.append(rows((4, "d"), (5, "e")))
     for value in ("a", "no such value", "b"):
-        paths = table.replace(frame("value string", [(value,)]), rows()).paths
+        folders = table.replace(frame("value string", [(value,)]), rows()).folders
     assert tuples(table.read()) == [(3, "c"), (4, "d"), (5, "e")]
-    assert sorted(path.rpartition("/")[2] for path in paths) == ["part=3", appended]
+    assert sorted(folder.rpartition("/")[2] for folder in folders) == ["part=3", "part=4", "part=5"]
 
 
 def test_replacing_by_condition_spares_rows_where_it_is_null(table):
@@ -99,16 +110,18 @@ def test_rows_of_another_schema_are_refused(table):
         table.append(frame("part int, value int", [(1, 1)]))
 
 
-def test_compaction_keeps_rows_and_marks_and_frees_old_files(spark, table):
+def test_overwriting_a_table_from_itself_joins_its_appends(spark, table):
     for number in range(5):
         table.append(rows((1, str(number))), {"batch": number})
-    small_files = table.files()
     reopened = Table(spark, table.path)
-    assert reopened.current().number == 5
-
-    folder = reopened.as_folder()
-    assert tuples(spark.read.parquet(folder), "part", "value") == [(1, str(n)) for n in range(5)]
-    assert len(table.files()) == 1
-    assert table.marks() == {"batch": 4}
-    assert table.files_outside([5, 6]) == []
-    assert set(table.files_outside([6])) == {f"{table.path}/data/{f}" for f in small_files}
+    version = reopened.overwrite(reopened.read(), reopened.marks())
+    assert tuples(table.read()) == [(1, str(number)) for number in range(5)]
+    assert (version.number, len(version.folders), version.marks) == (6, 1, {"batch": 4})
+
+
+def test_scattered_keys_and_an_outlier_leave_few_but_several_ranges(spark):
+    scattered = spark.range(2 * MAX_RANGES).select((F.col("id") * 2**20).alias("id"))
+    outlier = spark.range(100_000).union(spark.range(2**62, 2**62 + 1))
+    for keys in (scattered, outlier):
+        layout, _ = Layout.by_key(spark, "id").fitted(keys)
+        assert 2 < keys.select(F.shiftright("id", layout.range_bits)).distinct().count() <= 8

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from starloom.jobs.history import CUSTOMER_HISTORY
 from starloom.plans.history import customer_history
 from starloom.plans.layers import Layers, sources_of
 from starloom.plans.silver import ORDER_STATUSES
+from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import (
     CUSTOMERS,
     INVENTORY_LOG,
@@ -150,3 +152,15 @@ def test_payments_meet_their_orders_whichever_comes_first(warehouse, stream):
         for n in range(1, 9)
         for delay in delays[1:4]
     ]
+
+
+def test_a_job_with_a_new_checkpoint_does_not_skip_its_first_batches(warehouse, source, landing):
+    def follow(rows, folder):
+        deliver(folder, ORDERS, rows)
+        follow_table(warehouse, FolderSource(source.spark, folder).stream(ORDERS), ORDERS).drain()
+
+    first, second = [(None, 1, None, "placed", day(1))], [(None, 2, None, "placed", day(2))]
+    follow(first, landing / "old")
+    Path(warehouse.root, "streams").rename(Path(warehouse.root, "former_streams"))
+    follow(second, landing / "new")
+    assert set_aside(warehouse, f"follow_{ORDERS}", ORDERS) == first + second

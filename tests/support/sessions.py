@@ -9,13 +9,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starloom.session import build_session
-from starloom.settings import BROADCAST_KEYS, HOT_GROUP_ROWS, SMALL_TABLE_ROWS
+from starloom.settings import BROADCAST_KEYS, HOT_GROUP_ROWS, MIN_RANGE_BITS
 
 # Makes a few hundred rows take the paths that are meant for large tables and hot keys.
 AS_IF_LARGE = {
     BROADCAST_KEYS: "2",
     HOT_GROUP_ROWS: "3",
-    SMALL_TABLE_ROWS: "0",
+    MIN_RANGE_BITS: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 # Keeps the partitions of a shuffle apart, so that even a small write makes several files.
@@ -47,6 +47,8 @@ def local_session(folder: Path) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # Checksum files would double the many tiny files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
         },

@@ -53,6 +53,19 @@ _CHOICES = {
         *(day(number).date() for number in (-1, 0, 2, 3, 58, 59, 150, 250, 333, 334, 364, 365)),
     ],
 }
+# A table that is not among the shop's own, with times that have no zone.
+_EVENT_COLUMNS = (
+    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,"
+    " props string"
+)
+_EVENTS = [
+    (1, datetime(2024, 1, 15, 23, 59), 7, "view", None, None),
+    (2, datetime(2024, 1, 16), 7, "view", 1.0, "{}"),
+    (2, datetime(2024, 1, 16), 7, None, 2.0, "{}"),
+    (3, datetime(2024, 1, 2), 8, "click", 0.5, ""),
+    (4, None, 8, "click", 0.5, ""),
+    (5, datetime(2024, 3, 10, 2, 30), None, "view", 0.0, ""),
+]
 
 
 def messy_shop(seed: int = 1) -> Shop:
@@ -86,9 +99,11 @@ def deliver(folder: Path, table: str, rows: Iterable[tuple]) -> None:
 
 
 def write_shop(folder: Path, shop: Shop) -> str:
-    """Write all source tables, empty where ``shop`` lacks them, and a control table."""
+    """Write all source tables, empty where ``shop`` lacks them, events and a control table."""
     for table in SCHEMAS:
         deliver(folder, table, shop.get(table, []))
+    events = arrow_table(StructType.fromDDL(_EVENT_COLUMNS), _EVENTS if shop else [])
+    pq.write_table(events, folder / "events.parquet")
     schema = StructType.fromDDL(CONTROL_COLUMNS)
     entries = (
         vars(ControlEntry.standard(table))

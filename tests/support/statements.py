@@ -1,21 +1,30 @@
 """Compare a query's result with what DuckDB makes of a SQL statement."""
 
+import json
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.schemas import SCHEMAS
 from starloom.specs import with_shared_definitions
 from tests.support.frames import in_order, tuples
 
+RESULT_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_bytes())
+
+
+def assert_columns(result: DataFrame, query_name: str) -> None:
+    """The names, order and types are those that the query's users rely on."""
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[query_name]
+
 
 def evaluate(folder: str, statement: str, columns: list[str] | None = None) -> list[tuple]:
     """The sorted rows of a self-contained statement over a folder of source tables."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in (*SCHEMAS, "load_control"):
+        for table in (*SCHEMAS, "load_control", "events"):
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -41,3 +50,10 @@ def assert_matches(result: DataFrame, folder: str, statement: str) -> None:
     assert [row[:split] for row in actual] == [row[:split] for row in expected]
     for got, wanted in zip(actual, expected, strict=True):
         assert got[split:] == pytest.approx(wanted[split:], rel=1e-9, abs=1e-9), got
+
+
+def result_of(query: Callable, spark: SparkSession, folder: str, **options: object) -> list[tuple]:
+    """The sorted rows of a query, which must have its usual columns."""
+    result = query(spark, folder, **options)
+    assert_columns(result, query.__name__)
+    return tuples(result)

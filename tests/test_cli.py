@@ -6,9 +6,9 @@ import pytest
 from starloom.cli import main
 from starloom.cli.commands import QUERIES
 from starloom.plans.queries import fact_orders
-from starloom.reports.queries import revenue_by_city
+from starloom.reports.queries import revenue_by_category_month, revenue_by_city
 from starloom.sources.schemas import CATEGORIES, INVENTORY_LOG, TIERS
-from tests.support.frames import assert_same_rows, day, frame, tuples
+from tests.support.frames import assert_same_rows, day, frame, tuples, values
 from tests.support.shops import deliver
 
 
@@ -30,7 +30,7 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, starloom, warehouse, m
     assert {load["source_table"] for load in loads if load["rows_loaded"]} == set(TIERS[1])
     assert len(starloom("load-tier", 2, *source, "--lookback", "72h")) == 3
     assert len(starloom("refresh-silver")) == 5
-    assert starloom("refresh-gold", "--calendar", "2026-01-01", "2026-01-31")["dim_date"] == 31
+    assert starloom("refresh-gold", "--calendar", "2025-01-01", "2027-12-31")["dim_date"] == 1095
 
     fact, report = str(tmp_path / "fact"), str(tmp_path / "report")
     starloom("sql", "SELECT * FROM fact_orders", "--output", fact)
@@ -38,7 +38,13 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, starloom, warehouse, m
     assert main(["query", "revenue_by_city", warehouse.root, "--output", report]) == 0
     assert_same_rows(spark.read.parquet(report), revenue_by_city(spark, messy_dir))
 
-    assert starloom("merge")["fact_orders"] == spark.read.parquet(fact).count()
+    assert_same_rows(fact_orders(spark, warehouse.root), spark.read.parquet(fact))
+
+    merged = starloom("merge")
+    assert (merged["fact_orders"], merged["dim_date"]) == (spark.read.parquet(fact).count(), 1095)
+    months = revenue_by_category_month(spark, warehouse.root)
+    assert set(values(months, "year")) == {2025, 2026, 2027}
+    assert starloom("flatten") == {"sales_wide": merged["fact_orders"]}
     assert starloom("merge-history", *source)["periods"] > 0
     assert all(starloom("quarantine", *source)["silver"].values())
     assert "shop_gold.dim_customer_history" in starloom("publish-layer", "gold", "shop_gold")
@@ -47,15 +53,16 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, starloom, warehouse, m
 def test_any_table_loads_given_a_schema_and_a_control_row(starloom, warehouse, landing, tmp_path):
     columns = "label string, code int, edited timestamp"
     rows = [("old", 1, day(1)), ("new", 1, day(2))]
-    frame(columns, rows).write.parquet(f"{landing}/coupons.parquet")
+    frame(columns, rows).write.parquet(f"{landing}/vouchers.parquet")
     schemas, control = tmp_path / "schemas.json", tmp_path / "control.json"
     schemas.write_text(json.dumps({"coupons": columns}))
     control.write_text(
         """[{"source_table": "coupons", "target_table": "bronze_coupons",
              "watermark_col": "edited", "primary_key": "code"}]"""
     )
-    source = ("--source", landing, "--schemas", schemas)
-    starloom("setup", *source, "--control", control)
+    source, names = ("--source", landing), tmp_path / "names.json"
+    names.write_text(json.dumps({"coupons": "vouchers"}))
+    starloom("setup", *source, "--control", control, "--schemas", schemas, "--names", names)
     assert len(starloom("catch-up", "coupons", *source, "--span", "1d")) == 2
     assert tuples(warehouse.bronze("coupons").read()) == rows[1:]
     assert starloom("sync-deletes", "coupons", *source) == {"marks_changed": 0}
@@ -63,8 +70,10 @@ def test_any_table_loads_given_a_schema_and_a_control_row(starloom, warehouse, l
     entry = starloom("configure", "coupons", "--no-active", "--rewind-to", "2026-01-01")
     assert (entry["is_active"], entry["last_loaded_ts"]) == (False, "2026-01-01T00:00:00+00:00")
     assert starloom("status") == [entry]
-    assert starloom("compact", "bronze") == {"bronze_coupons": 1}
-    assert any("bronze_coupons" in file for file in starloom("superseded-files", "--keep", 1))
+
+    added = dict(entry, source_table="vouchers", target_table="bronze_vouchers", is_active=True)
+    assert starloom("add-source", json.dumps(added)) == [entry, added]
+    assert [load["target_rows"] for load in starloom("load-tier", 1, *source)] == [1]
 
 
 def test_following_a_table_stops_when_it_has_caught_up(starloom, warehouse, landing):
