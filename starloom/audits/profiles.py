@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from starloom.frames import record_frame, union_all
 from starloom.functions.instants import utc_date
-from starloom.functions.sketches import distinct_sketch
+from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.operators.frequent import frequent_values
 from starloom.operators.latest import is_placeable
 from starloom.sources.schemas import CHANGED_AT
@@ -70,12 +70,26 @@ def daily_change_volume(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values per column, in one scan each."""
-    return union_all(
-        rows.agg(F.array(*map(_profile, rows.schema.fields)).alias("columns")).select(
-            F.lit(name).alias("source_table"), F.inline("columns")
-        )
+    lanes = union_all(
+        rows.select("*", merge_lane())
+        .groupBy("lane")
+        .agg(F.array(*map(_profile, rows.schema.fields)).alias("columns"))
+        .select(F.lit(name).alias("source_table"), F.inline("columns"))
         for name, rows in tables.items()
     )
+    counts = ["row_count", "null_count", "blank_count"]
+    profiles = lanes.groupBy("source_table", "column_name").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct_estimate"),
+    )
+    names = (
+        {"source_table": table, "column_name": column}
+        for table, rows in tables.items()
+        for column in rows.columns
+    )
+    columns = record_frame(lanes.sparkSession, names, "source_table string, column_name string")
+    return columns.join(profiles, columns.columns, "left").fillna(0, [*counts, "distinct_estimate"])
 
 
 def hot_keys(
@@ -120,5 +134,5 @@ def _profile(field: StructField) -> Column:
         F.count_if(F.isnull(field.name)).alias("null_count"),
         F.count_if(F.trim(text) == "").alias("blank_count"),
         F.max(F.length(text)).alias("max_length"),
-        F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_estimate"),
+        distinct_sketch(field.name).alias("values"),
     )

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 # 2**15 registers: a standard error of about 0.6% in at most 32 KB.
 _REGISTER_BITS = 15
+_MERGE_LANES = 512
 
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values, of any type."""
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+
+def merge_lane() -> Column:
+    """Group by this first, so that no single task has to merge the sketches of all others."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

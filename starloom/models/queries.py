@@ -1,39 +1,61 @@
 """The models trained and applied on a folder of source tables, or on a warehouse."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.warehouse import open_layers
+from starloom.jobs.warehouse import home_of, open_layers
 from starloom.models.demand import forecast_daily_units
 from starloom.models.recommendations import recommend
 from starloom.models.return_risk import ReturnRiskModel, describe_orders, label_orders
 from starloom.models.segments import assign_segments, buying_habits
 from starloom.plans.gold import Calendar
 from starloom.sources.schemas import PRODUCTS, RETURNS
-from starloom.storage.scratch import pin, scratch_folder
+from starloom.storage.scratch import pin
 
 DEFAULT_TRAINING = Calendar(date(2026, 1, 1), date(2026, 11, 30))
 DEFAULT_HORIZON = Calendar(date(2026, 12, 1), date(2026, 12, 31))
+DEFAULT_SCORE_FROM = date(2026, 9, 1)
+
+logger = logging.getLogger(__name__)
 
 
 def return_risk_model(
     spark: SparkSession,
     data_dir: str,
-    score_from: date = date(2026, 9, 1),
+    score_from: date = DEFAULT_SCORE_FROM,
     model_folder: str | None = None,
 ) -> DataFrame:
-    """Learn from earlier orders which ones come back, store the model, and score later orders."""
-    layers = open_layers(spark, data_dir)
+    """Learn from earlier orders which ones come back, store the model, and score later orders.
+
+    The model is stored in ``model_folder``, by default ``models/return_risk`` in the data's home,
+    and the scores come from that stored model.
+    """
+    layers, folder = open_layers(spark, data_dir), model_folder or _risk_folder(spark, data_dir)
     described = describe_orders(layers["order_lines"], layers[PRODUCTS])
     orders = pin(label_orders(described, layers[RETURNS]))
-    model = ReturnRiskModel.train(orders.where(F.col("order_date") < score_from))
-    model.save(model_folder or scratch_folder(spark, "return-risk"))
-    scored = model.score(orders.where(F.col("order_date") >= score_from))
+    ReturnRiskModel.train(orders.where(F.col("order_date") < score_from)).save(folder)
+    logger.info("return risk model stored in %s", folder)
+    later = orders.where(F.col("order_date") >= score_from)
+    scored = ReturnRiskModel.load(spark, folder).score(later)
     return scored.select("order_id", "was_returned", "risk")
 
 
+def return_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    score_from: date = DEFAULT_SCORE_FROM,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Score orders with the model that ``return_risk_model`` stored, without training."""
+    layers, folder = open_layers(spark, data_dir), model_folder or _risk_folder(spark, data_dir)
+    lines = layers["order_lines"].where(F.col("order_date") >= score_from)
+    scored = ReturnRiskModel.load(spark, folder).score(describe_orders(lines, layers[PRODUCTS]))
+    return scored.select("order_id", "risk")
+
+
 def customer_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
     """Customers clustered by how recently, how often and for how much they bought."""
     habits = buying_habits(open_layers(spark, data_dir)["sold_orders"])
@@ -58,3 +80,7 @@ def product_recommendations(
     layers = open_layers(spark, data_dir)
     earlier = layers["order_lines"].where(F.col("order_date") < as_of)
     return recommend(earlier, layers[PRODUCTS], count)
+
+
+def _risk_folder(spark: SparkSession, data_dir: str) -> str:
+    return f"{home_of(spark, data_dir).root}/models/return_risk"

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.frames import record_frame
 from starloom.operators.lookup import flag_known, lookup
+from starloom.storage.pointer import retry_when_overtaken
 from starloom.storage.scratch import pin
+from starloom.storage.table import Table
 
 # A category's return rate is blended with this many orders at the overall rate.
 PRIOR_ORDERS = 20
@@ -60,14 +62,18 @@ class ReturnRiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ReturnRiskModel":
-        weights = spark.read.schema(_WEIGHT_COLUMNS).parquet(f"{folder}/weights").first()
-        return cls(spark.read.parquet(f"{folder}/category_effects"), **weights.asDict())
+        """The model that was last saved in a folder."""
+        stored = Table(spark, folder).read()
+        weights = stored.where(F.isnotnull("intercept")).drop("category", "effect").first()
+        return cls(stored.where(F.isnull("intercept")).select("category", "effect"), *weights)
 
+    @retry_when_overtaken
     def save(self, folder: str) -> None:
-        """Store the model in a folder that holds none yet."""
-        self.category_effects.write.parquet(f"{folder}/category_effects")
-        weights = record_frame(self.category_effects.sparkSession, [vars(self)], _WEIGHT_COLUMNS)
-        weights.write.parquet(f"{folder}/weights")
+        """Replace the folder's model. Weights and effects share a table and change together."""
+        spark = self.category_effects.sparkSession
+        weights = record_frame(spark, [vars(self)], _WEIGHT_COLUMNS)
+        rows = weights.unionByName(self.category_effects, allowMissingColumns=True)
+        Table(spark, folder).overwrite(rows)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``risk``, between 0 and 1. A category unseen in training has no effect."""

@@ -1,11 +1,13 @@
-"""Find the values that hold a large share of a table's rows, in one scan and without a shuffle."""
+"""Find the values that hold a large share of a table's rows, in one scan that shuffles no row."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.sketches import merge_lane
+
 # With this many counters for each value that could be frequent, no estimate is off by more than
 # about a tenth of the share sought. Spark's sketch has a million counters at most.
 _COUNTERS_PER_VALUE = 25
@@ -17,14 +19,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
 
     Columns: ``column_name``, ``value``, which can be null, and its estimated number of ``rows``.
     Estimates are never too low, so no frequent value is missed, but a value slightly below the
-    share may be listed too.
+    share may be listed too. A share too small for the sketch to keep that promise is an error.
     """
     most = math.ceil(1 / min_share)
-    counters = min(_COUNTERS_PER_VALUE * most, _MAX_COUNTERS)
-    sizes = F.lit(min(2 * most, counters)), F.lit(counters)
-    sketches = (F.call_function("approx_top_k", rows[name], *sizes).alias(name) for name in columns)
+    if _COUNTERS_PER_VALUE * most > _MAX_COUNTERS:
+        raise ValueError(f"min_share must be at least {_COUNTERS_PER_VALUE / _MAX_COUNTERS}")
+
+    def of_each(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, F.col(name), F.lit(size)).alias(name) for name in columns]
+
+    counters = _COUNTERS_PER_VALUE * most
     return (
-        rows.agg(F.count("*").alias("_total"), *sketches)
+        rows.select(*columns, merge_lane())
+        .groupBy("lane")
+        .agg(F.count("*").alias("_total"), *of_each("approx_top_k_accumulate", counters))
+        .groupBy(F.lit("all lanes"))
+        .agg(F.sum("_total").alias("_total"), *of_each("approx_top_k_combine", counters))
+        .select("_total", *of_each("approx_top_k_estimate", 2 * most))
         .unpivot("_total", list(columns), "column_name", "leaders")
         .select("_total", "column_name", F.inline("leaders").alias("value", "rows"))
         .where(F.col("rows") / F.col("_total") >= min_share)

@@ -68,15 +68,14 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
     )
 
 
-def estimate_buyers(sketches: DataFrame, year: int) -> DataFrame:
-    """Distinct buyers per category and month of a year; a null month stands for the whole year.
+def estimate_buyers(sketches: DataFrame) -> DataFrame:
+    """Distinct buyers per category, year and month; a null month stands for the whole year.
 
     Sketches merge without counting a buyer twice, so longer periods never reread the lines.
     """
-    of_year = sketches.where(F.year("order_month") == year)
-    months = of_year.withColumn("month", F.month("order_month"))
-    periods = [["category_name", "month"], ["category_name"]]
-    return months.groupingSets(periods, "category_name", "month").agg(
+    months = sketches.withColumns({"year": F.year("order_month"), "month": F.month("order_month")})
+    by_month = ["category_name", "year", "month"]
+    return months.groupingSets([by_month, by_month[:2]], *by_month).agg(
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
     )

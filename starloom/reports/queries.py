@@ -1,26 +1,28 @@
 """The reports run on a folder.
 
 The folder holds source tables or is a warehouse, whose stored layers are then read. Reports on
-change history need source tables, because a warehouse keeps only current rows.
+change history need source tables, because a warehouse keeps only current rows. Unless a report is
+given a ``calendar``, it covers the stored date dimension of a warehouse, and 2026 of source tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.warehouse import Warehouse, open_layers
-from starloom.plans.gold import DEFAULT_CALENDAR, Calendar, build_dim_date
+from starloom.jobs.warehouse import home_of, open_layers
+from starloom.plans.gold import DEFAULT_CALENDAR, Calendar
 from starloom.reports import customers, fulfilment, inventory, payments, products, revenue
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import INVENTORY_LOG, ORDERS, RETURNS, SHIPMENTS
+from starloom.storage.pointer import retry_when_overtaken
 
 DEFAULT_YEAR = DEFAULT_CALENDAR.first_day.year
 
 
 def revenue_by_category_month(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Revenue, units and orders per product category and month."""
     lines = open_layers(spark, data_dir)["categorised_lines"]
-    return revenue.by_category_month(lines, build_dim_date(spark, calendar))
+    return revenue.by_category_month(lines, calendar or home_of(spark, data_dir).calendar)
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +34,19 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_calendar(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Revenue for every calendar day, with seven-day and year-to-date totals."""
     sold_orders = open_layers(spark, data_dir)["sold_orders"]
-    return revenue.daily_calendar(sold_orders, build_dim_date(spark, calendar))
+    return revenue.daily_calendar(sold_orders, calendar or home_of(spark, data_dir).calendar)
 
 
 def revenue_cube(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Revenue by category, order status and weekend, with every subtotal."""
     lines = open_layers(spark, data_dir)["categorised_lines"]
-    return revenue.cube(lines, build_dim_date(spark, calendar))
+    return revenue.cube(lines, calendar or home_of(spark, data_dir).calendar)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +93,18 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_buyers_by_category_month(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
-    """Distinct buyers per category, by month and for the year, estimated from stored sketches."""
-    sketches = Warehouse.temporary(spark).table("buyer_sketches")
-    sketches.overwrite(customers.buyer_sketches(open_layers(spark, data_dir)["categorised_lines"]))
-    return customers.estimate_buyers(sketches.read(), year)
+    """Distinct buyers per category, by month and year, from sketches kept as ``buyer_sketches``.
+
+    A calendar that spans several years adds the column ``year``.
+    """
+    home, lines = home_of(spark, data_dir), open_layers(spark, data_dir)["categorised_lines"]
+    calendar, sketches = calendar or home.calendar, home.table("buyer_sketches")
+    monthly = customers.buyer_sketches(lines.where(calendar.covers("order_date")))
+    stored = sketches.read(retry_when_overtaken(sketches.overwrite)(monthly))
+    buyers = customers.estimate_buyers(stored)
+    return buyers.drop("year") if calendar.first_day.year == calendar.last_day.year else buyers
 
 
 def order_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:

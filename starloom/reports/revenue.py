@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import REPORT_MONEY, money_sum, or_zero
-from starloom.operators.lookup import lookup
-from starloom.plans.gold import with_total_paid
+from starloom.plans.gold import Calendar, build_dim_date, with_total_paid
+from starloom.storage.scratch import pin
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
 
-def by_category_month(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Revenue, units and orders of categorised lines per month of the date dimension."""
+def by_category_month(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Revenue, units and orders of categorised lines per month of the calendar."""
     return (
-        _dated(lines, dim_date)
+        _dated(lines, calendar)
         .groupBy("category_name", "year", "month")
         .agg(
             money_sum("line_total").alias("revenue"),
@@ -47,9 +47,11 @@ def by_city(sold_orders: DataFrame, payments: DataFrame, customers: DataFrame) -
     )
 
 
-def daily_calendar(sold_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_calendar(sold_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Orders and revenue for every day, quiet ones too, with seven-day and year-to-date totals."""
-    daily = sold_orders.groupBy(F.col("order_date").alias("full_date")).agg(
+    dim_date = build_dim_date(sold_orders.sparkSession, calendar)
+    in_range = sold_orders.where(calendar.covers("order_date"))
+    daily = in_range.groupBy(F.col("order_date").alias("full_date")).agg(
         F.count("*").alias("order_count"), F.sum("order_total").alias("takings")
     )
     # These windows see one row per calendar day, however many orders there are.
@@ -65,7 +67,7 @@ def daily_calendar(sold_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def cube(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
+def cube(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """Categorised lines summed by every subset of category, status and weekend.
 
     An order has one status and one date, so order counts add up along those two. Only the
@@ -75,7 +77,7 @@ def cube(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
     order = ("order_id", "status", "is_weekend")
     sums = (money_sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
     parts = (
-        _dated(lines, dim_date)
+        _dated(lines, calendar)
         .groupBy(*order, "category_name")
         .agg(money_sum("line_total").alias("revenue"), F.count("*").alias("line_count"))
     )
@@ -100,6 +102,7 @@ def order_value_quantiles(sold_orders: DataFrame) -> DataFrame:
         "order_total",
         F.col("order_total").cast("double").alias("rounded"),
     )
+    values = pin(values)
     sketched = values.groupBy("order_month").agg(
         F.percentile_approx("rounded", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at")
     )
@@ -108,10 +111,17 @@ def order_value_quantiles(sold_orders: DataFrame) -> DataFrame:
         F.min(F.when(F.col("rounded") == F.col("at")[index], F.col("order_total"))).alias(name)
         for index, name in enumerate(_QUANTILES)
     )
-    months = lookup(values, sketched, "order_month", "inner").groupBy("order_month")
+    # There is one sketched row per calendar month, however many orders there are.
+    months = values.join(F.broadcast(sketched), "order_month").groupBy("order_month")
     return months.agg(F.count("*").alias("order_count"), *exact)
 
 
-def _dated(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The lines whose order day is in the date dimension, which has one row per calendar day."""
-    return lines.join(F.broadcast(dim_date), F.col("order_date") == F.col("full_date"))
+def _dated(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """The lines of the calendar's days, each with its row of the date dimension.
+
+    The join alone would select the same lines, but the filter reaches the orders before they are
+    shuffled.
+    """
+    days = F.broadcast(build_dim_date(lines.sparkSession, calendar))
+    in_range = lines.where(calendar.covers("order_date"))
+    return in_range.join(days, F.col("order_date") == F.col("full_date"))

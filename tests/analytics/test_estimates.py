@@ -7,8 +7,7 @@ import pytest
 from starloom.audits import queries as audits
 from starloom.reports import queries as reports
 from starloom.sources.schemas import SCHEMAS
-from tests.support.frames import tuples
-from tests.support.statements import ask, evaluate
+from tests.support.statements import ask, evaluate, result_of
 
 
 @pytest.fixture(params=["larger_sample_dir", "messy_dir", "empty_dir"])
@@ -33,7 +32,7 @@ def test_column_profile(spark, folder):
         for field in schema
         for text in [field.name if field.dataType.typeName() == "string" else "NULL::VARCHAR"]
     )
-    profile = tuples(audits.approx_column_profile(spark, folder))
+    profile = result_of(audits.approx_column_profile, spark, folder)
     assert_close_counts(profile, evaluate(folder, exact))
 
 
@@ -42,7 +41,7 @@ def test_buyers_per_month_and_year(spark, folder):
         SELECT category_name, month(order_date) AS month, count(*), count(DISTINCT customer_id)
         FROM lines WHERE year(order_date) = 2026 GROUP BY category_name, ROLLUP (month)
     """
-    buyers = tuples(reports.approx_buyers_by_category_month(spark, folder))
+    buyers = result_of(reports.approx_buyers_by_category_month, spark, folder)
     assert_close_counts(buyers, ask(folder, exact))
 
 
@@ -53,7 +52,7 @@ def test_hot_keys(spark, folder):
         for table, columns in audits.JOIN_KEYS.items()
         for column in columns
     )
-    listed = {row[:3]: row[3] for row in tuples(audits.approx_hot_keys(spark, folder))}
+    listed = {row[:3]: row[3] for row in result_of(audits.approx_hot_keys, spark, folder)}
     for *key, rows, total in evaluate(folder, exact):
         estimate = listed.pop(tuple(key), None)
         if estimate is None:
@@ -70,7 +69,7 @@ def test_order_value_quantiles(spark, folder):
         WHERE order_month IS NOT NULL GROUP BY order_month
     """
     months = dict(ask(folder, exact))
-    estimates = tuples(reports.approx_order_value_quantiles(spark, folder))
+    estimates = result_of(reports.approx_order_value_quantiles, spark, folder)
     assert [row[:2] for row in estimates] == [(month, len(months[month])) for month in months]
     for month, count, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
@@ -88,9 +87,14 @@ def test_balanced_pull_ranges(spark, folder):
     """
     rows_by_id = dict(evaluate(folder, pending))
     total = sum(rows_by_id.values())
-    ranges = tuples(audits.balanced_pull_ranges(spark, folder))
+    ranges = result_of(audits.balanced_pull_ranges, spark, folder)
     assert [number for number, *_ in ranges] == list(range(1, len(ranges) + 1))
     assert sum(count for *_, count in ranges) == total
     for _, low, high, count in ranges:
         assert count == sum(rows for key, rows in rows_by_id.items() if low <= key <= high)
         assert abs(count - total / 4) <= total / 100 + 2 * max(rows_by_id.values())
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="min_share"):
+        audits.approx_hot_keys(spark, empty_dir, min_share=1e-6)

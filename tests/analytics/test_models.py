@@ -12,7 +12,7 @@ from starloom.models.recommendations import PRIOR_PURCHASES
 from starloom.models.return_risk import ReturnRiskModel
 from starloom.plans.gold import Calendar
 from tests.support.frames import day, frame, tuples, values
-from tests.support.statements import ask
+from tests.support.statements import ask, result_of
 
 
 def area_under_curve(outcomes, scores):
@@ -30,7 +30,7 @@ def purchases(folder, period):
 
 def recommendations(spark, folder):
     lists = defaultdict(list)
-    for customer, rank, product in tuples(queries.product_recommendations(spark, folder)):
+    for customer, rank, product in result_of(queries.product_recommendations, spark, folder):
         lists[customer].append(product)
         assert rank == len(lists[customer])
     return lists
@@ -49,11 +49,13 @@ def test_return_risk_ranks_later_orders_as_well_as_category_rates(spark, larger_
                         avg(returned::INT) FILTER (is_early) OVER ())
         FROM orders QUALIFY NOT is_early
     """
-    orders, outcomes, risks = zip(*tuples(queries.return_risk_model(spark, larger_sample_dir)))
+    orders, outcomes, risks = zip(*result_of(queries.return_risk_model, spark, larger_sample_dir))
     *labelled, rates = zip(*ask(larger_sample_dir, baseline))
     assert [orders, outcomes] == labelled
     assert 0 <= min(risks) <= max(risks) <= 1
     assert area_under_curve(outcomes, risks) >= area_under_curve(outcomes, rates) - 0.02
+    rescored = tuples(queries.return_risk_scores(spark.newSession(), larger_sample_dir))
+    assert rescored == list(zip(orders, risks))
 
 
 def test_a_stored_model_scores_alike_even_if_it_never_saw_a_return(spark, tmp_path):
@@ -74,7 +76,7 @@ def test_segments_are_compact_clusters_of_exact_habits(spark, larger_sample_dir)
                count(DISTINCT order_id), sum(line_total)
         FROM lines WHERE order_date IS NOT NULL GROUP BY customer_id
     """
-    customers = tuples(queries.customer_segments(spark, larger_sample_dir))
+    customers = result_of(queries.customer_segments, spark, larger_sample_dir)
     assert [row[:-1] for row in customers] == ask(larger_sample_dir, exact)
 
     points = np.log1p(np.array([row[1:-1] for row in customers], dtype=float))

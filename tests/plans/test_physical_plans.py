@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.audits import queries as audits
 from starloom.plans import queries
 from starloom.plans.layers import Layers
 from starloom.reports import queries as reports
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import ORDER_ITEMS
 from tests.support.frames import executed_plan
+from tests.support.plans import shuffled_columns, steps
 from tests.support.sessions import SPLIT_SMALL_PARTITIONS, settings
 
 
@@ -51,3 +53,36 @@ def test_the_fact_splits_a_key_with_a_third_of_the_lines(spark, larger_sample_di
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         plan = executed_plan(layers.with_bronze({ORDER_ITEMS: items})["fact_orders"])
     assert any("skew=true" in step and hot_column in step for step in plan.splitlines())
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_no_surrogate_key_is_shuffled(spark, sample_dir, no_automatic_broadcasts):
+    shuffled = set().union(*shuffled_columns(queries.fact_orders(spark, sample_dir)))
+    assert "order_id" in shuffled
+    assert not shuffled & {"customer_sk", "product_sk"}
+
+
+@pytest.mark.parametrize("report", [reports.revenue_by_category_month, reports.revenue_cube])
+def test_the_calendar_applies_before_the_joins(spark, sample_dir, no_automatic_broadcasts, report):
+    filters = steps(report(spark, sample_dir), "Filter")
+    assert any(
+        "2026-12-31" in step.condition().toString() and following.count("SortMergeJoin") >= 2
+        for step, following in filters
+    )
+
+
+def test_orders_are_not_shuffled_by_month(spark, sample_dir, no_automatic_broadcasts):
+    shuffles = shuffled_columns(reports.approx_order_value_quantiles(spark, sample_dir))
+    assert shuffles
+    assert not any("order_total" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("audit", [audits.approx_column_profile, audits.approx_hot_keys])
+def test_sketches_are_merged_in_two_levels(spark, sample_dir, audit):
+    scans = steps(audit(spark, sample_dir), "Scan parquet")
+    assert min(following.count("Exchange") for _, following in scans) >= 2
