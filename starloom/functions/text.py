@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # The Unicode blocks that hold accented Latin, Greek and Cyrillic letters.
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0500), range(0x1E00, 0x1F00))
+# Letters that Unicode does not decompose, and how they are written in plain Latin letters.
+_PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ð": "d", "ħ": "h", "ı": "i"}
+_PLAIN_PAIRS = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th"}
 
 
 def title_text(text: Column | str) -> Column:
@@ -38,12 +41,14 @@ def whitelist(value: Column, allowed: Sequence[str], default: str) -> Column:
 def folded_words(text: Column | str) -> Column:
     """The words of a text as an array, without case, accents, apostrophes or other symbols."""
     plain = F.translate(F.lower(text), *_accent_translation())
+    for letter, pair in _PLAIN_PAIRS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(pair))
     unmarked = F.regexp_replace(plain, r"[\p{M}'’]", "")
     return F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _accent_translation() -> tuple[str, str]:
     letters = (chr(point) for block in _ACCENTED_BLOCKS for point in block)
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters} | _PLAIN_LETTERS
     accented = [letter for letter, base in bases.items() if letter.islower() and base != letter]
     return "".join(accented), "".join(bases[letter] for letter in accented)

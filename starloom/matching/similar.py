@@ -1,7 +1,9 @@
 """Propose accounts that are probably one person although their names are written differently.
 
-Two accounts match if, in any of their versions, they live in the same city and their names agree
-apart from case, accents, spacing, punctuation, a typing slip or an added name.
+Two accounts are candidates if, in any of their versions, they live in the same city and their names
+agree apart from case, accents, spacing, punctuation, a typing slip or added names. Candidates are
+formed alike for every name, and one score decides between them. An account that never had a city
+is not matched: a name alone is shared by too many different people.
 
 Names are never compared in pairs. Two names that differ by a slip become equal when at most one
 letter is deleted from each, so every name is filed under its deletions and looked up under them.
@@ -13,32 +15,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import folded_words
+from starloom.operators.components import component_roots
 from starloom.operators.latest import latest_by_key
 from starloom.operators.lookup import lookup
 from starloom.storage.scratch import pin
 
-# In shorter names one letter too often separates different people, so they must agree exactly.
-MIN_LETTERS_FOR_SLIPS = 8
+MIN_SIMILARITY = 0.85
+ADDED_NAME_FACTOR = 0.95
 
 # One deletion on each side makes at most two edits.
 _MAX_EDITS = 2
 
 
-def similar_accounts(versions: DataFrame) -> DataFrame:
+def similar_accounts(versions: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs ``customer_a`` < ``customer_b``, with the names and the city on which they matched.
 
     ``match_kind`` is ``same_name``, ``typing_slip`` or ``added_name``. ``similarity`` is the share
-    of letters that the two whole names have in place, for ordering a manual check.
+    of both names' letters that no slip affects, times ``ADDED_NAME_FACTOR`` if one has further
+    words. ``group_id`` is the lowest account that a chain of pairs leads to.
     """
     spellings = _spellings(versions)
     lowest = pin(spellings.groupBy("name_id").agg(F.min("account").alias("account")))
     same = (
         lookup(spellings, lowest.toDF("name_id", "match"), "name_id", "inner")
         .where("account.letters = match.letters AND account.place = match.place")
-        .select("account", "match", F.lit("same_name").alias("match_kind"))
+        .selectExpr("account", "match", "1D AS similarity", "'same_name' AS match_kind")
     )
-    found = same.unionByName(_near_matches(lowest))
-    return _best_evidence(found.where("account.customer_id != match.customer_id"))
+    found = same.unionByName(_near_matches(lowest)).where(F.col("similarity") >= min_similarity)
+    pairs = pin(_best_evidence(found.where("account.customer_id != match.customer_id")))
+    groups = component_roots(pairs.select("customer_a", "customer_b"))
+    return lookup(pairs, groups.toDF("customer_b", "group_id"), "customer_b")
 
 
 def _spellings(versions: DataFrame) -> DataFrame:
@@ -58,38 +64,51 @@ def _near_matches(names: DataFrame) -> DataFrame:
     """A name has many keys, so only hashes are shuffled and hits are then checked on the text."""
     whole = F.col("account.letters")
     # Only whole names are filed, so two people who merely share a given name never meet.
-    index = _filed(names, whole).groupBy("key").agg(F.min("name_id").alias("match_id"))
+    # A name that is the key itself is the closest to all others there, so it stands for them.
+    undeleted = F.min(F.when(F.col("is_whole"), F.col("name_id")))
+    stand_in = F.coalesce(undeleted, F.min("name_id")).alias("match_id")
+    index = _filed(names, whole).groupBy("key").agg(stand_in)
     probes = _filed(names.withColumn("form", F.explode(_forms())), F.col("form"))
     # Spark takes the index to be no larger than the names and might broadcast it.
     hits = lookup(probes, index.hint("merge"), "key", "inner").where("name_id != match_id")
 
-    pairs = lookup(hits.drop("key").distinct(), names, "name_id", "inner")
+    pairs = lookup(hits.select("name_id", "match_id").distinct(), names, "name_id", "inner")
     pairs = lookup(pairs, names.toDF("match_id", "match"), "match_id", "inner")
 
-    def is_close(form: Column) -> Column:
-        return F.levenshtein(form, "match.letters", _MAX_EDITS) >= 0
+    def evidence(form: Column) -> Column:
+        is_whole, share = form == whole, _unaffected_share(form, F.col("match.letters"))
+        return F.struct(
+            F.when(is_whole, share).otherwise(share * ADDED_NAME_FACTOR).alias("similarity"),
+            F.when(is_whole, "typing_slip").otherwise("added_name").alias("match_kind"),
+        )
 
-    kind = F.when(is_close(whole), "typing_slip").otherwise("added_name")
-    confirmed = pairs.where("account.place = match.place").where(F.exists(_forms(), is_close))
-    return confirmed.select("account", "match", kind.alias("match_kind"))
+    best = F.array_max(F.transform(_forms(), evidence))
+    return pairs.select("account", "match", F.inline(F.array(best)))
+
+
+def _unaffected_share(one: Column, other: Column) -> Column:
+    """The share of two spellings' letters that are left when at most one is deleted from each."""
+    edits, gap = F.levenshtein(one, other, _MAX_EDITS), F.abs(F.length(one) - F.length(other))
+    deleted = F.when((edits == gap) & (gap <= 1), gap).when((edits > 0) & (gap == 0), 2)
+    return 1 - deleted / (F.length(one) + F.length(other))
 
 
 def _forms() -> Column:
-    """An account's name as it is and, beyond two words, without its last or its middle ones."""
+    """An account's name, its beginnings of two words or more, and its first and last word."""
     whole, words = F.col("account.letters"), F.col("account.words")
-    without_last = _letters(F.slice(words, 1, F.size(words) - 1))
-    without_middle = F.concat(F.element_at(words, 1), F.element_at(words, -1))
-    shortened = F.array(whole, without_last, without_middle)
+    beginnings = F.transform(words, lambda _, place: _letters(F.slice(words, 1, place + 2)))
+    outer = F.concat(F.element_at(words, 1), F.element_at(words, -1))
+    shortened = F.array_distinct(F.array_append(beginnings, outer))
     return F.when(F.size(words) > 2, shortened).otherwise(F.array(whole))
 
 
 def _filed(names: DataFrame, letters: Column) -> DataFrame:
     """Each ``name_id`` under the ``key`` of its city with the letters, whole and less any one."""
     length = F.length(letters)
-    first = F.when(length >= MIN_LETTERS_FOR_SLIPS, 1).otherwise(length + 1)
     key = F.xxhash64("account.place", F.overlay(letters, F.lit(""), "deleted", 1))
-    deletions = names.withColumn("deleted", F.explode(F.sequence(first, length + 1)))
-    return deletions.select(key.alias("key"), "name_id")
+    deletions = names.withColumn("deleted", F.explode(F.sequence(F.lit(1), length + 1)))
+    is_whole = F.col("deleted") > length
+    return deletions.select(key.alias("key"), "name_id", is_whole.alias("is_whole"))
 
 
 def _best_evidence(found: DataFrame) -> DataFrame:
@@ -97,9 +116,8 @@ def _best_evidence(found: DataFrame) -> DataFrame:
         F.least("account", "match").alias("a"),
         F.greatest("account", "match").alias("b"),
         "match_kind",
+        "similarity",
     )
-    longer = F.greatest(F.length("a.letters"), F.length("b.letters"))
-    edits = F.when(F.col("match_kind") != "same_name", F.levenshtein("a.letters", "b.letters"))
     pairs = ordered.select(
         F.col("a.customer_id").alias("customer_a"),
         F.col("b.customer_id").alias("customer_b"),
@@ -107,7 +125,7 @@ def _best_evidence(found: DataFrame) -> DataFrame:
         F.col("b.name").alias("name_b"),
         "a.city",
         "match_kind",
-        (1 - F.zeroifnull(edits) / longer).alias("similarity"),
+        "similarity",
     )
     return latest_by_key(pairs, ["customer_a", "customer_b"], ["similarity"])
 

@@ -4,6 +4,7 @@ from starloom.matching.groups import account_groups, signature_links
 from starloom.matching.similar import similar_accounts
 from starloom.sources.schemas import CUSTOMERS
 from tests.support.frames import day, frame, tuples
+from tests.support.statements import assert_columns
 
 
 def accounts(*rows):
@@ -49,6 +50,25 @@ def test_other_cities_short_names_and_blanks_do_not_match():
     )
 
 
+def test_short_names_several_added_names_and_special_letters_match():
+    names = [
+        ("Ana Pell", "Ana Pel", "typing_slip"),
+        ("Ilse Varga", "Ilse Varga Oakes Moor", "added_name"),
+        ("Bjørn Sørensen", "Bjorn Sorensen", "same_name"),
+        ("Michał Kołęda", "Michal Koleda", "same_name"),
+        ("Jörg Weiß", "Jorg Weiss", "same_name"),
+    ]
+    rows = [(2 * at + n, pair[n], "Ebbing") for at, pair in enumerate(names) for n in (0, 1)]
+    assert matches(*rows) == [(2 * at, 2 * at + 1, pair[2]) for at, pair in enumerate(names)]
+
+
+def test_a_chain_of_matches_shares_a_group():
+    names = ["Zoe Marrowby", "Zoe Marrowbi", "Zoe Marrowbe"]
+    found = similar_accounts(accounts(*((at, name, "Ebbing") for at, name in enumerate(names, 5))))
+    assert_columns(found, "similar_customer_matches")
+    assert tuples(found, "group_id") == [(5,), (5,)]
+
+
 def test_a_slip_is_found_at_the_end_of_a_very_long_name():
     name = "Abelard" * 140
     assert matches((1, f"{name}x", "Ebbing"), (2, f"{name}y", "Ebbing")) == [(1, 2, "typing_slip")]
