@@ -14,7 +14,7 @@ from starloom.plans import queries as plans
 from starloom.reports import queries as reports
 from starloom.specs import spec_sql
 from tests.support.sessions import AS_IF_LARGE, FAR_TIME_ZONE, settings
-from tests.support.statements import assert_matches
+from tests.support.statements import assert_columns, assert_matches
 
 QUERY_MODULES = (plans, reports, audits, matching, models, load_queries, layer_queries)
 STATEMENTS = {
@@ -33,7 +33,9 @@ def comparisons(spark, request):
 
     def compare(name):
         (query,) = (getattr(module, name) for module in QUERY_MODULES if hasattr(module, name))
-        assert_matches(query(spark, folder), folder, STATEMENTS[name])
+        result = query(spark, folder)
+        assert_columns(result, name)
+        assert_matches(result, folder, STATEMENTS[name])
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = sorted({item.callspec.params["name"] for item in selected})
