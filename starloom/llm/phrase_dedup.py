@@ -131,7 +131,9 @@ class _PassageAutomaton:
             places = zip(*(batch[name].to_numpy().tolist() for name in PLACE))
             extents = pairwise(words.offsets.tolist())
             for (first, stop), content, place in zip(extents, contents, places):
-                by_spelling[letters[first:stop]][content] = place
+                # A passage can come both as a fragment and as a window, with different places.
+                known = by_spelling[letters[first:stop]]
+                known[content] = min(place, known.get(content, place))
         self._automaton = ahocorasick.Automaton()
         for spelling, earliest_places in by_spelling.items():
             self._automaton.add_word(spelling, (len(spelling), earliest_places))

@@ -95,6 +95,14 @@ def test_short_phrases_equal_brute_force(window):
     assert answers(result) == expected_words(rows, window)
 
 
+def test_a_window_that_later_stands_alone_twice_is_removed_both_times():
+    wholes = [prose(seed, 40) for seed in range(30)]
+    windows = [" ".join(text.split()[10:30]) for text in wholes]
+    rows = list(enumerate([*wholes, *windows, *windows]))
+    texts = [text for *_, text in answers(remove_repeated_phrases(documents(rows)))]
+    assert texts == wholes + [""] * 60
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases])
 def test_an_empty_table_has_no_repeats(operator):
     assert operator(documents([])).collect() == []
