@@ -1,4 +1,4 @@
-"""DuckDB statements of the corpus queries that SQL can express, over views named like the tables."""
+"""DuckDB statements of the queries that SQL can express, over views named like the tables."""
 
 EXACT_COPY_GROUPS = r"""
 WITH digests AS (

@@ -25,7 +25,7 @@ LANGUAGES = {
 
 @pytest.fixture(scope="module")
 def language_model():
-    rows = [(n, prose(n, 30, sounds), lang) for lang, sounds in LANGUAGES.items() for n in range(80)]
+    rows = [(n, prose(n, 30, LANGUAGES[lang]), lang) for lang in LANGUAGES for n in range(80)]
     unusable = [(1, None, "dd"), (2, "no label", None), (None, "", "aa")]
     return train_language_model(documents([*rows, *rows[:5], *unusable], LABELLED))
 

@@ -14,9 +14,9 @@ def benchmark(*texts):
 
 def overlaps(text, item):
     """Whether 11 of 13 consecutive places agree in any alignment."""
-    words, others = text.split(), item.split()
+    words, others = text.split(), dict(enumerate(item.split()))
     for shift in range(-len(words), len(others)):
-        equal = [at + shift >= 0 and [word] == others[at + shift :][:1] for at, word in enumerate(words)]
+        equal = [word == others.get(at + shift) for at, word in enumerate(words)]
         if any(sum(equal[at : at + 13]) >= 11 for at in range(len(words))):
             return True
     return False

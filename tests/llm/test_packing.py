@@ -16,8 +16,8 @@ from starloom.llm.tokens import Vocabulary, tokenise_into_pieces
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.frames import frame, in_order, tuples, values
 
-AWKWARD_PARTS = [" ", "  ", "\n", "\t", " ", "\x1c", "\x85", "a", "Zö", "'s", "12", "<", "!?"]
-AWKWARD_PARTS += ["😀", "字", "\x00", "­", "<|endoftext|>"]
+AWKWARD_PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "a", "Zö", "'s", "12", "<", "!?"]
+AWKWARD_PARTS += ["😀", "字", "\x00", "\u00ad", "<|endoftext|>"]
 PIECE_COUNTS = st.dictionaries(st.integers(1, 40), st.integers(1, 9))
 
 

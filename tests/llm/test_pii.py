@@ -82,16 +82,16 @@ def test_mentions_of_one_entity_agree_across_the_corpus_and_clean_texts_stay():
     changed = [row for row in result if row.spans]
     parts = {row.doc_id: [row.text[start:stop] for start, stop, _ in row.spans] for row in changed}
     mary, pell, john, quist, _, phone, _ = parts[1]
-    retold = f"{mary} {pell} met Dr. {john} {quist}; {pell.upper()} called {phone}, and {mary} left."
-    assert [row.text for row in changed if row.doc_id == 1] == [retold, retold]
+    told = f"{mary} {pell} met Dr. {john} {quist}; {pell.upper()} called {phone}, and {mary} left."
+    assert [row.text for row in changed if row.doc_id == 1] == [told, told]
     assert parts[2] == [pell, f"+1 ({phone[:3]}) {phone[4:]}"]
     assert (GENDER_OF_NAME[mary.lower()], GENDER_OF_NAME[john.lower()]) == (FEMALE, MALE)
     assert parts[None][0].endswith("a")
-    assert not re.search("Mary|Pell|John|Quist|0143", retold)
+    assert not re.search("Mary|Pell|John|Quist|0143", told)
 
 
 def test_collisions_in_a_crowded_range_are_resolved():
-    crowd = [f"1.{number // 81 + 1}.{number // 9 % 9 + 1}.{number % 9 + 1}" for number in range(400)]
+    crowd = [f"1.{n // 81 + 1}.{n // 9 % 9 + 1}.{n % 9 + 1}" for n in range(400)]
     assert len({draw_surrogate(KEY, "ip", value, None, 0) for value in crowd} - set(crowd)) < 400
     entities = frame("kind string, value string, gender string", [("ip", ip, None) for ip in crowd])
     vault = dict(tuples(assign_surrogates(entities, KEY), "value", "surrogate"))
