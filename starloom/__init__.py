@@ -1,3 +1,3 @@
 """Incremental loads, layered tables and a star schema on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -38,8 +38,8 @@ def adopt_rows(warehouse: Warehouse, entry: ControlEntry) -> None:
 
 def show_rows(warehouse: Warehouse, entry: ControlEntry) -> None:
     """Make the catalog table show bronze's current rows, unless it already does."""
-    spark, bronze, name = warehouse.spark, warehouse.bronze_for(entry), qualified(entry.target_table)
-    version = bronze.table.current()
+    spark, bronze = warehouse.spark, warehouse.bronze_for(entry)
+    name, version = qualified(entry.target_table), bronze.table.current()
     file_format, location = _format_and_location(spark, entry.target_table)
     label = f"/catalog/version-{version.number}-"
     if label not in location:

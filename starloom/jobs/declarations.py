@@ -27,7 +27,9 @@ class Declarations:
         return source.declaring(schemas, record["names"])
 
     @retry_when_overtaken
-    def store(self, source: Source, tables: Iterable[str], catalog_prefix: str | None = None) -> None:
+    def store(
+        self, source: Source, tables: Iterable[str], catalog_prefix: str | None = None
+    ) -> None:
         """Remember how a source declares some tables, and the catalog prefix if one is given."""
         number = self._pointer.highest()
         record = self._record(number)

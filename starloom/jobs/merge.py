@@ -170,8 +170,8 @@ class _Totals:
     complete: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def __call__(self, merge: _Merge) -> _Revision:
-        key, changes, stored = KEYS[merge.name], merge.feed.changes[self.source_table], merge.stored()
-        groups = Selection.pinned(changes.values(key).distinct())
+        key, changes = KEYS[merge.name], merge.feed.changes[self.source_table]
+        stored, groups = merge.stored(), Selection.pinned(changes.values(key).distinct())
         parts = {
             "stored": groups.pick(stored, key),
             "before": merge.derive({self.source_table: changes.before}),
@@ -179,6 +179,7 @@ class _Totals:
         }
         sign = F.when(F.col("part") == "before", -1).otherwise(1)
         latest = {name: F.max(F.when(F.col("part") == name, F.col(self.latest))) for name in parts}
+        lost_latest = latest["before"].eqNullSafe(F.max(self.latest))
         gained_later = (latest["after"] >= latest["stored"]).eqNullSafe(True)
         adjusted = pin(
             union_all(rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
@@ -187,7 +188,7 @@ class _Totals:
                 F.sum(sign * F.col(self.total)).alias(self.total),
                 F.sum(sign * F.col(self.count)).alias(self.count),
                 F.greatest(latest["stored"], latest["after"]).alias(self.latest),
-                (latest["before"].eqNullSafe(F.max(self.latest)) & ~gained_later).alias("is_unsure"),
+                (lost_latest & ~gained_later).alias("is_unsure"),
             )
             .where(F.col(self.count) > 0)
         )
