@@ -1,6 +1,5 @@
 """How the operators run: Python over bounded slices of Arrow batches, and stored steps."""
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,13 +11,12 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.storage.files import Location
-from starloom.storage.scratch import lasting_folder, pin, pin_outcome
+from starloom.storage.scratch import pin, pin_outcome
 
 Columns = Mapping[str, object]
 
@@ -102,17 +100,16 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def supply_library(spark: SparkSession) -> None:
     """Send this library's modules to the executors once, so that they need not install it.
 
-    If it was itself imported from an archive, whoever submitted that has sent it along.
+    Spark serves the archive to each executor that joins, as it does those of ``--py-files``. If the
+    library was itself imported from an archive, whoever submitted that has sent it along.
     """
     package = Path(__file__).parents[1]
     with _supplying:
         if spark.sparkContext in _supplied_contexts or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        target = Path(SparkFiles.getRootDirectory(), f"{package.name}-modules.zip")
+        with zipfile.ZipFile(target, "x") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, lasting_folder(spark, "library")) / f"{package.name}-modules.zip"
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.path)
+        spark.sparkContext.addPyFile(str(target))
         _supplied_contexts.add(spark.sparkContext)

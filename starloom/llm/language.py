@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import BASE, offsets_of
 from starloom.llm.execution import Columns, map_batches, slices, store, supply_library
 from starloom.llm.ftrl import Ftrl, LinearModel, SparseRows, drawn_by_hash, softmax
-from starloom.llm.units import Units
+from starloom.llm.units import Units, decoded
 from starloom.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -122,8 +122,7 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
 def _characters(texts: pa.Array) -> Units:
     """Lower-case code points between two spaces; ASCII digits and signs become spaces too."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    padded = [f" {text.decode(errors='replace').lower()} " for text in encoded]
+    padded = [f" {text.lower()} " for text in decoded(texts)]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     telling = (codes > 127) | ((codes >= ord("a")) & (codes <= ord("z")))
     return Units(np.where(telling, codes, _SPACE), offsets_of(np.fromiter(map(len, padded), int)))

@@ -99,13 +99,27 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case; Chinese and Japanese characters stand alone."""
-    lowered = pc.utf8_lower(texts)
+    lowered = pc.utf8_lower(_well_formed(texts))
     units = split_bytes(lowered)
     if np.any((units.data == 0xC2) | (units.data > 0xCC)):
         units = split_bytes(pc.replace_substring_regex(lowered, _STANDS_APART, r" \1 "))
     return _split(units, _IN_TERM)
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as strings; null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in encoded]
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(decoded(texts))
+    return texts
+
+
 def _split(texts: Units, belongs: np.ndarray) -> Words:
     data = np.insert(texts.data, texts.offsets[1:], _SPACE)
     inside = belongs.take(data)
