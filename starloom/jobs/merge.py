@@ -71,7 +71,8 @@ def merge_table(warehouse: Warehouse, name: str) -> Version:
     version = target.current_or_blank(StructType())
     feed = BronzeFeed(warehouse, sources_of(name), version.marks)
     if feed.is_first:
-        version = target.overwrite(feed.layers[name], feed.marks, version, feed.versions.values())
+        rows, finish = feed.layers.unfinished(name)
+        version = target.overwrite(rows, feed.marks, version, feed.versions.values(), finish)
     elif feed.changed_tables:
         keys, rows = _REVISERS[name](_Merge(name, feed, partial(target.read, version)))
         version = target.replace(keys, rows, feed.marks, version)

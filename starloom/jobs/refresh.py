@@ -2,7 +2,6 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +11,6 @@ from starloom.jobs.warehouse import STAR_TABLES, Warehouse
 from starloom.parallel import run_each
 from starloom.plans.gold import build_dim_date, flatten_star
 from starloom.plans.layers import GOLD, SILVER, Layers, sources_of
-from starloom.storage.table import Version
 
 SALES_WIDE = "sales_wide"
 
@@ -24,7 +22,8 @@ def refresh_silver(warehouse: Warehouse) -> dict[str, int]:
 
     def rebuild(name: str) -> int:
         feed = BronzeFeed(warehouse, sources_of(name))
-        return _replace(warehouse, name, feed.layers[name], feed.marks, feed.versions.values())
+        rows, inputs = feed.layers[name], feed.versions.values()
+        return _replace(warehouse, name, rows, marks=feed.marks, inputs=inputs)
 
     row_counts = run_each(warehouse.spark, rebuild, SILVER)
     logger.info("silver refreshed: %s", row_counts)
@@ -42,7 +41,8 @@ def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
         if name == "dim_date":
             return refresh_dim_date(warehouse)
         inputs = [versions[each] for each in GOLD[name].inputs if each in versions]
-        return _replace(warehouse, name, layers[name], marks, inputs)
+        rows, finish = layers.unfinished(name)
+        return _replace(warehouse, name, rows, marks=marks, inputs=inputs, finish=finish)
 
     row_counts = run_each(warehouse.spark, rebuild, STAR_TABLES)
     logger.info("gold refreshed: %s", row_counts)
@@ -52,23 +52,17 @@ def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
 def refresh_dim_date(warehouse: Warehouse) -> int:
     """Replace the date dimension with the warehouse's calendar, and return its row count."""
     days = build_dim_date(warehouse.spark, warehouse.calendar)
-    return _replace(warehouse, "dim_date", days, marks={}, inputs=())
+    return _replace(warehouse, "dim_date", days)
 
 
 def refresh_sales_wide(warehouse: Warehouse) -> int:
     """Replace the flat table of order lines from the stored star, and return its row count."""
     star = {name: warehouse.table(name).read() for name in STAR_TABLES}
-    return _replace(warehouse, SALES_WIDE, flatten_star(**star), marks={}, inputs=())
+    return _replace(warehouse, SALES_WIDE, flatten_star(**star))
 
 
-def _replace(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    marks: Mapping[str, int],
-    inputs: Collection[Version],
-) -> int:
+def _replace(warehouse: Warehouse, name: str, rows: DataFrame, **options) -> int:
     table = warehouse.table(name)
-    version = table.overwrite(rows, marks, inputs=inputs)
+    version = table.overwrite(rows, **options)
     keep_current(warehouse, table)
     return version.row_count

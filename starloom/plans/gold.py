@@ -90,9 +90,20 @@ def build_fact_orders(
 
     A surrogate key is null while its dimension lacks the row. ``total_paid`` belongs to the
     order and is repeated on its lines, so it must be summed through :func:`fact_by_order`.
+    """
+    return with_surrogate_keys(join_fact_lines(orders, items, payments, dim_customer, dim_product))
+
 
-    A key is the hash of its id, so the joins carry only the 8-byte ids that the dimensions know,
-    and the 64-character keys are computed after the last shuffle.
+def join_fact_lines(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+) -> DataFrame:
+    """The fact's lines with the ids that the dimensions know, in place of their surrogate keys.
+
+    A key is the hash of its id, so shuffles can carry 8 bytes instead of 64 characters.
     """
     customers = dim_customer.select("customer_id", F.col("customer_id").alias("known_customer"))
     products = dim_product.select("product_id", F.col("product_id").alias("known_product"))
@@ -103,7 +114,11 @@ def build_fact_orders(
         "status",
         "total_paid",
     )
-    lines = lookup(lookup(items, headers, "order_id", "inner"), products, "product_id")
+    return lookup(lookup(items, headers, "order_id", "inner"), products, "product_id")
+
+
+def with_surrogate_keys(lines: DataFrame) -> DataFrame:
+    """Give joined lines the fact's columns."""
     return lines.select(
         "order_id",
         "order_item_id",

@@ -23,8 +23,11 @@ from starloom.sources.schemas import (
 
 @dataclass(frozen=True)
 class Derivation:
+    """``build`` combines the ``inputs``; ``finish`` widens single rows, after the last shuffle."""
+
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 SILVER = {
@@ -38,8 +41,9 @@ GOLD = {
     "dim_customer": Derivation(gold.build_dim_customer, ("silver_customers",)),
     "dim_product": Derivation(gold.build_dim_product, ("silver_products",)),
     "fact_orders": Derivation(
-        gold.build_fact_orders,
+        gold.join_fact_lines,
         ("silver_orders", "silver_order_items", "silver_payments", "dim_customer", "dim_product"),
+        gold.with_surrogate_keys,
     ),
 }
 SUMMARIES = {
@@ -105,8 +109,13 @@ class Layers:
         """Layers derived from the same bronze tables, except for the given ones."""
         return Layers(lambda table: replacements[table] if table in replacements else self[table])
 
+    def unfinished(self, name: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        """A derived table's narrow rows and what finishes them, for a writer that shuffles them."""
+        derivation = _DERIVED[name]
+        return derivation.build(*(self[parent] for parent in derivation.inputs)), derivation.finish
+
     def _resolve(self, name: str) -> DataFrame:
         if name in self._stored or name not in _DERIVED:
             return self._read(name)
-        derivation = _DERIVED[name]
-        return derivation.build(*(self[parent] for parent in derivation.inputs))
+        rows, finish = self.unfinished(name)
+        return finish(rows)

@@ -128,12 +128,13 @@ class Table:
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
         inputs: Collection[Version] = (),
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Version:
         """Replace all rows and marks. ``rows`` may be derived from the table itself.
 
         If one of the ``inputs`` that the rows stem from has the same key, its ranges are taken
         over, and if it is the only one, the rows are not shuffled. A table that is partitioned by
-        a column stays so.
+        a column stays so. ``finish`` is applied to the rows once they have been arranged.
         """
         base = base or self.current_or_blank(rows.schema)
         layout = base.layout if base.layout.partition_by else self._layout or base.layout
@@ -141,7 +142,8 @@ class Table:
         if layout.cluster_by:
             layout = alike[0] if alike else layout.fitted(rows)[0]
         is_arranged = [each.layout for each in inputs] == [layout]
-        folders, row_count = self._write(rows if is_arranged else layout.arrange(rows), layout)
+        rows = finish(rows if is_arranged else layout.arrange(rows))
+        folders, row_count = self._write(rows, layout)
         schema_json = rows.schema.toNullable().json()
         return self._publish(
             Version(base.number + 1, schema_json, layout, folders, row_count, dict(marks or {}))
