@@ -24,7 +24,7 @@ from starloom.jobs.warehouse import Warehouse
 from starloom.operators.diff import pair_states
 from starloom.operators.selection import Selection
 from starloom.parallel import run_each
-from starloom.plans.layers import GOLD, KEYS, SILVER, sources_of
+from starloom.plans.layers import GOLD, KEYS, SILVER, finish_of, sources_of
 from starloom.plans.stock import flag_stockouts
 from starloom.sources.schemas import (
     CATEGORIES,
@@ -51,8 +51,8 @@ class _Merge:
     stored: Callable[[], DataFrame]
 
     def derive(self, bronze: dict[str, DataFrame]) -> DataFrame:
-        """The table's rows if some bronze tables held just the given ones."""
-        return self.feed.layers.with_bronze(bronze)[self.name]
+        """The table's unfinished rows if some bronze tables held just the given ones."""
+        return self.feed.layers.with_bronze(bronze).unfinished(self.name)
 
 
 # The keys whose rows may have changed, and the rows that they have now.
@@ -67,15 +67,15 @@ def merge_table(warehouse: Warehouse, name: str) -> Version:
     The result equals a rebuild, also if several jobs merge the table at once. Without new bronze
     versions nothing is read or written.
     """
-    target = warehouse.table(name)
+    target, finish = warehouse.table(name), finish_of(name)
     version = target.current_or_blank(StructType())
     feed = BronzeFeed(warehouse, sources_of(name), version.marks)
     if feed.is_first:
-        rows, finish = feed.layers.unfinished(name)
+        rows = feed.layers.unfinished(name)
         version = target.overwrite(rows, feed.marks, version, feed.versions.values(), finish)
     elif feed.changed_tables:
         keys, rows = _REVISERS[name](_Merge(name, feed, partial(target.read, version)))
-        version = target.replace(keys, rows, feed.marks, version)
+        version = target.replace(keys, rows, feed.marks, version, finish)
     keep_current(warehouse, target)
     return version
 

@@ -47,9 +47,13 @@ class Selection:
         """The rows of ``table`` that ``pick`` leaves."""
         return self._join(table, list(keys), "left_anti") if self.count else table
 
+    def is_broadcast(self, *keys: str) -> bool:
+        """Whether picking by these keys leaves a table's rows in their tasks."""
+        return fits_broadcast(self.rows.select(*keys), self.count)
+
     def _join(self, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         wanted = self.rows.select(*keys)
-        if fits_broadcast(wanted, self.count):
+        if self.is_broadcast(*keys):
             return table.join(F.broadcast(wanted), keys, how).select(*table.columns)
         if len(keys) == 1:
             return lookup(table, wanted.distinct(), *keys, how)

@@ -84,6 +84,11 @@ def sources_of(name: str) -> list[str]:
     return sorted({source for parent in _DERIVED[name].inputs for source in sources_of(parent)})
 
 
+def finish_of(name: str) -> Callable[[DataFrame], DataFrame]:
+    """The last step of a derived table, which works on single rows."""
+    return _DERIVED[name].finish
+
+
 class Layers:
     """Lazy access to every table by name. A source table's name stands for its bronze rows.
 
@@ -109,13 +114,12 @@ class Layers:
         """Layers derived from the same bronze tables, except for the given ones."""
         return Layers(lambda table: replacements[table] if table in replacements else self[table])
 
-    def unfinished(self, name: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-        """A derived table's narrow rows and what finishes them, for a writer that shuffles them."""
+    def unfinished(self, name: str) -> DataFrame:
+        """A derived table's rows before ``finish_of`` it, for a writer that shuffles them."""
         derivation = _DERIVED[name]
-        return derivation.build(*(self[parent] for parent in derivation.inputs)), derivation.finish
+        return derivation.build(*(self[parent] for parent in derivation.inputs))
 
     def _resolve(self, name: str) -> DataFrame:
         if name in self._stored or name not in _DERIVED:
             return self._read(name)
-        rows, finish = self.unfinished(name)
-        return finish(rows)
+        return self.unfinished(name).transform(finish_of(name))

@@ -28,6 +28,7 @@ from starloom.storage.pointer import Pointer
 from starloom.storage.scratch import scratch_scope
 
 _WRITE_ID = "write_id"
+_PARTITION = "_partition"
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -161,25 +162,30 @@ class Table:
         rows: DataFrame,
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Version:
         """Put ``rows`` in place of those that equal a row of ``keys`` in its columns.
 
-        The keys of ``rows`` must be among ``keys``.
+        The keys of ``rows`` must be among ``keys``. ``finish`` is as for ``overwrite``.
         """
-        base = base or self.current_or_blank(rows.schema)
+        base = base or self.current_or_blank(finish(rows).schema)
         if base.layout.cluster_by in keys.columns:
             portion, summaries = self.covering(base, keys)
             outdated = Selection(keys, sum(summary.rows for summary in summaries))
         else:
-            outdated = Selection.pinned(keys)
-            portion = self._holding(base, lambda stored: outdated.pick(stored, *keys.columns))
+            # Most keys are usually new, so those that are found are few enough to broadcast.
+            found = Selection.pinned(keys).pick(self._with_partitions(base), *keys.columns)
+            outdated = Selection.pinned(found.select(*keys.columns, _PARTITION))
+            portion = self._holding(base, outdated.rows)
         spared = outdated.spare(portion.rows, *keys.columns)
-        return self.swap(portion, portion.layout.arrange(spared.unionByName(rows)), marks)
+        if portion.layout != base.layout or not outdated.is_broadcast(*keys.columns):
+            spared = portion.layout.arrange(spared)
+        return self.swap(portion, spared.unionByName(finish(portion.layout.arrange(rows))), marks)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Replace the rows that meet ``condition`` with those of ``rows`` that meet it."""
         base = self.current_or_blank(rows.schema)
-        portion = self._holding(base, lambda stored: stored.where(condition))
+        portion = self._holding(base, self._with_partitions(base).where(condition))
         spared = portion.rows.where(~condition.eqNullSafe(True))
         return self.swap(portion, base.layout.arrange(spared.unionByName(rows.where(condition))))
 
@@ -216,13 +222,16 @@ class Table:
             Version(base.number + 1, base.schema_json, portion.layout, folders, row_count, marks)
         )
 
-    def _holding(self, base: Version, pick: Callable[[DataFrame], DataFrame]) -> Portion:
-        """The partitions with rows that ``pick`` keeps; without a layout, each write is one."""
+    def _with_partitions(self, base: Version) -> DataFrame:
+        """The rows with the names of their partitions; without a layout, each write is one."""
         if not base.folders:
-            return self.whole(base)
+            return empty_frame(self.spark, base.schema.add(_PARTITION, "string"))
         name = F.col(base.layout.folder_column or _WRITE_ID).cast("string")
-        found = pick(self._scan(base, base.folders)).select(name).distinct().collect()
-        return self._portion(base, {value or _NULL_PARTITION for (value,) in found})
+        return self._scan(base, base.folders).withColumn(_PARTITION, name)
+
+    def _holding(self, base: Version, found: DataFrame) -> Portion:
+        names = found.select(_PARTITION).distinct().collect()
+        return self._portion(base, {name or _NULL_PARTITION for (name,) in names})
 
     def _portion(self, base: Version, partitions: Collection[str]) -> Portion:
         folders = [folder for folder in base.folders if _partition_of(folder) in partitions]
