@@ -1,5 +1,7 @@
 """Numpy helpers for runs, ranges and rolling hashes. Unsigned arithmetic wraps on purpose."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # An odd multiplier, 2**64 divided by the golden ratio, and its inverse modulo 2**64.
@@ -35,8 +37,10 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Whether each of ``size`` positions lies in any of the ranges, which may overlap."""
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return np.cumsum(change[:size]) > 0
+    edges = np.concatenate([starts, stops])
+    order = np.argsort(edges, kind="stable")
+    depths = np.cumsum(np.where(order < len(starts), 1, -1))
+    return np.repeat(np.append(False, depths > 0), np.diff(edges[order], prepend=0, append=size))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -55,25 +59,25 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive values."""
-
-    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left = left * BASE
-        return (left ^ (left >> 29)) + right
-
-    return mix(_fold_windows(values.astype(np.uint64), width, combine))
+    """A 64-bit hash of every ``width`` consecutive values. Bytes are read eight at a time."""
+    reached = 8 if values.dtype == np.uint8 and min(width, len(values)) >= 8 else 1
+    if reached > 1:
+        values = np.ndarray(len(values) - 7, "<u8", values, strides=1)
+    hashes = values * BASE
+    for step in _doublings(reached, width):
+        hashes = hashes[:-step] * np.uint64(pow(int(BASE), step, 1 << 64)) + hashes[step:]
+    return hashes
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
-    return _fold_windows(values, width, np.minimum)
+    for step in _doublings(1, width):
+        values = np.minimum(values[:-step], values[step:])
+    return values
 
 
-def _fold_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Double the windows' width in each pass; in the last, the two halves may overlap."""
-    reached = 1
+def _doublings(reached: int, width: int) -> Iterator[int]:
+    """The shifts that double a window until it has its width; the last halves may overlap."""
     while reached < width:
-        step = min(reached, width - reached)
-        values = combine(values[:-step], values[step:])
+        yield (step := min(reached, width - reached))
         reached += step
-    return values

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.storage.scratch import pin, pin_outcome
+from starloom.storage.scratch import pin, pin_outcome, scratch_folder, scratch_scope
 
 Columns = Mapping[str, object]
 
@@ -24,7 +24,11 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 1 << 18
 # Counted for each row on top of its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_DISK = {
+    # Spark otherwise keeps shuffle files until a garbage collection, so steps add up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -76,25 +80,36 @@ def carried(batch: pa.RecordBatch, names: Iterable[str], rows: np.ndarray | None
 
 def store(rows: DataFrame) -> DataFrame:
     """Pin ``rows`` in the shared folder and free the shuffle files that computing them took."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _sparing_disk(rows.sparkSession):
         return pin(rows)
 
 
 def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Like ``store`` for the frame that ``compute`` returns; also frees the steps it stored."""
-    with _freeing_shuffles(spark):
+    with _sparing_disk(spark):
         return pin_outcome(spark, compute)
 
 
+def store_parts(spark: SparkSession, parts: Iterator[DataFrame]) -> DataFrame:
+    """Like ``store_outcome`` for the frames of a generator, which are computed one at a time."""
+    folder = scratch_folder(spark, "parts")
+    with _sparing_disk(spark), scratch_scope():
+        for part in parts:
+            part.write.parquet(folder, mode="append")
+    return spark.read.schema(part.schema).parquet(folder)
+
+
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps shuffle files until a garbage collection, so steps add up on disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _sparing_disk(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _SPARING_DISK}
+    changed = [key for key, value in _SPARING_DISK.items() if before[key] != value]
+    for key in changed:
+        spark.conf.set(key, _SPARING_DISK[key])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key in changed:
+            spark.conf.set(key, before[key])
 
 
 def supply_library(spark: SparkSession) -> None:

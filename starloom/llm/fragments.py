@@ -96,7 +96,8 @@ def shared_fragments(texts: DataFrame, windowing: Windowing) -> DataFrame:
     def fragments_of(batch: pa.RecordBatch) -> Columns:
         units = windowing.split(batch["text"])
         found = windowing.fragments(units)
-        rows, stops = units.rows_at(found.positions), windowing.stops(found.positions, found.windows)
+        rows = units.rows_at(found.positions)
+        stops = windowing.stops(found.positions, found.windows)
         return carried(batch, KEY, rows) | {
             "start": found.positions - units.offsets[rows],
             "windows": found.windows,
@@ -111,6 +112,32 @@ def shared_fragments(texts: DataFrame, windowing: Windowing) -> DataFrame:
     return map_slices(texts, fragments_of, columns).join(shared, "anchor", "left_semi")
 
 
+def earliest_copies(texts: DataFrame, fragments: DataFrame, windowing: Windowing) -> DataFrame:
+    """The place, labels and ``content`` of the earliest of the fragments that are alike.
+
+    Fragments are alike if both their anchors and their digests are equal, 128 bits in all. Copies
+    are merged before any text is cut, so a passage costs the same however often it occurs.
+    """
+    labels = ["anchor", "digest", "recurs"]
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        units = windowing.split(batch["text"])
+        rows, wanted = unnest(batch["fragments"])
+        starts = units.offsets[rows] + wanted["start"].to_numpy()
+        return {
+            **carried(batch, KEY, rows),
+            **carried(wanted, ["start", *labels]),
+            "content": units.cut(starts, windowing.stops(starts, wanted["windows"].to_numpy())),
+        }
+
+    earliest = F.min(F.struct(*PLACE, "windows", "recurs")).alias("earliest")
+    firsts = fragments.groupBy("digest", "anchor").agg(earliest).select("*", "earliest.*")
+    wanted = F.collect_list(F.struct("start", "windows", *labels)).alias("fragments")
+    holders = texts.join(store(firsts.groupBy(*KEY).agg(wanted)), KEY)
+    columns = f"{PLACE_COLUMNS}, anchor bigint, digest bigint, recurs boolean, content binary"
+    return map_slices(holders, cut, columns)
+
+
 def with_content(
     texts: DataFrame, fragments: DataFrame, windowing: Windowing, *labels: str
 ) -> DataFrame:
@@ -131,8 +158,8 @@ def with_content(
 
 def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     """The structs in a column of lists, with the number of the row that each is from."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), sizes), pa.RecordBatch.from_struct_array(lists.flatten())
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+    return rows, pa.RecordBatch.from_struct_array(lists.flatten())
 
 
 def marked_spans(units: Units, mask: np.ndarray) -> pa.Array:

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import covered, run_heads
 from starloom.llm.corpus import KEY, keyed
-from starloom.llm.execution import Columns, map_batches, slices, store, store_outcome
-from starloom.llm.fragments import PLACE, Windowing, marked_spans, shared_fragments, with_content
+from starloom.llm.execution import Columns, map_batches, slices, store, store_parts
+from starloom.llm.fragments import PLACE, Windowing, earliest_copies, marked_spans, shared_fragments
 from starloom.llm.units import Words, split_words
 from starloom.operators.lookup import lookup
+from starloom.settings import shuffle_partitions
 
 
 def remove_repeated_phrases(
@@ -43,29 +44,27 @@ def remove_repeated_phrases(
     result.
     """
     texts, windowing = keyed(docs), Windowing(split_words, min_words, max(min_words * 2 // 5, 1))
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64(*KEY), F.lit(total_bytes // shard_bytes + 1)).alias("shard")
-    passages = store_outcome(docs.sparkSession, lambda: _passages(texts, windowing, shard))
+    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
+    shard = F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int").alias("shard")
+    passages = store_parts(docs.sparkSession, _passages(texts, windowing, shard))
 
     stream = texts.select("*", shard, F.lit(True).alias("is_document")).unionByName(
         passages.withColumn("is_document", F.lit(False)), allowMissingColumns=True
     )
+    dealt = stream.repartitionById(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
     return map_batches(
-        stream.repartition("shard").sortWithinPartitions("shard", "is_document"),
+        dealt.sortWithinPartitions("shard", "is_document"),
         _scan_shards,
         "doc_id bigint, n_words bigint, spans array<struct<start: bigint, stop: bigint>>,"
         " text string",
     )
 
 
-def _passages(texts: DataFrame, windowing: Windowing, shard: Column) -> DataFrame:
-    """The ``text`` and earliest place of each recurring passage, for each shard that repeats it."""
+def _passages(texts: DataFrame, windowing: Windowing, shard: Column) -> Iterator[DataFrame]:
+    """The ``text`` and earliest place of each passage, for each shard that repeats it."""
     shared = store(shared_fragments(texts, windowing))
-    earliest = F.min(F.struct(*PLACE, "windows", "recurs")).alias("earliest")
-    firsts = shared.groupBy("digest", "anchor").agg(earliest).select("*", "earliest.*")
-    distinct = with_content(texts, firsts, windowing, "digest", "anchor", "recurs")
+    distinct = earliest_copies(texts, shared, windowing)
     distinct = store(distinct.withColumn("text", F.col("content").cast("string")).drop("content"))
-    whole = _for_later_shards(shared, distinct, ["digest", "anchor"], shard)
 
     variety = distinct.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(recurs) AS mixed"))
     mixed = lookup(distinct, variety.where("mixed").select("anchor"), "anchor", "left_semi")
@@ -73,7 +72,8 @@ def _passages(texts: DataFrame, windowing: Windowing, shard: Column) -> DataFram
     bounds = F.min(F.struct(*PLACE)).alias("earliest"), F.max(F.struct(*PLACE)).alias("latest")
     recurring = windows.groupBy("digest", "text").agg(*bounds).where("earliest < latest")
     recurring = store(recurring.select("digest", "text", "earliest.*"))
-    return whole.unionByName(_for_later_shards(windows, recurring, ["digest"], shard))
+    yield _for_later_shards(windows, recurring, ["digest"], shard)
+    yield _for_later_shards(shared, distinct, ["digest", "anchor"], shard)
 
 
 def _windows(fragments: DataFrame, window: int) -> DataFrame:
