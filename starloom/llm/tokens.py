@@ -12,6 +12,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,15 @@ from pyspark.sql import DataFrame
 from starloom.llm.arrays import offsets_of, ranges
 from starloom.llm.corpus import keyed
 from starloom.llm.execution import Columns, map_batches, slices
-from starloom.llm.units import binary_array
+from starloom.llm.units import binary_array, decoded
 
 ID_BYTES = 4
 # How byte-level BPE splits a text before merging; no token crosses these parts.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Frequent words come early, so a full memory is kept for long; starting anew follows a change of
+# language or topic.
 _REMEMBERED_WORDS = 500_000
+_MISSES_UNTIL_FORGETTING = 10 * _REMEMBERED_WORDS
 _LONGEST_REMEMBERED_WORD = 32
 
 
@@ -77,11 +81,11 @@ def _is_plain_byte_level_bpe(spec: dict) -> bool:
 
 
 class Encoder(dict):
-    """Encodes texts, and as a dictionary holds the ids of a bounded number of recent words."""
+    """Encodes texts, and as a dictionary holds the ids of a bounded number of words."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._special_tokens = set(vocabulary.special_tokens)
+        self._misses = count(1)
         self._merger = tiktoken.Encoding(
             "byte-level",
             pat_str=_SPLIT_PATTERN,
@@ -89,8 +93,9 @@ class Encoder(dict):
             special_tokens=vocabulary.special_tokens,
         )
         # A space before a visible character starts a token, unless a special token follows.
-        openers = re.escape("".join(token[0] for token in self._special_tokens))
-        self._word_start = re.compile(rf" (?=[^\s{openers}])")
+        special = "|".join(map(re.escape, vocabulary.special_tokens)) or "(?!)"
+        self._word_start = re.compile(rf" (?=\S)(?!{special})")
+        self._special_token = re.compile(special)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
@@ -99,14 +104,17 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._merge(f" {word}")
-        if len(self) >= _REMEMBERED_WORDS:
+        if next(self._misses) % _MISSES_UNTIL_FORGETTING == 0:
             self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
     def _merge(self, text: str) -> bytes:
-        ids = self._merger.encode(text, allowed_special=self._special_tokens, disallowed_special=())
+        if self._special_token.search(text):
+            ids = self._merger.encode(text, allowed_special="all")
+        else:
+            ids = self._merger.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
@@ -126,8 +134,7 @@ def tokenise_into_pieces(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = shared.value.encoder
         for part in slices(batches):
-            texts = part["text"].cast(pa.large_binary()).to_pylist()
-            encoded = [encoder.encode(text.decode(errors="replace")) + end for text in texts]
+            encoded = [encoder.encode(text) + end for text in decoded(part["text"])]
             yield _pieces(part["doc_id"], encoded, capacity)
 
     return map_batches(
