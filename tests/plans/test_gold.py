@@ -6,11 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.plans.gold import Calendar, build_dim_date, fact_by_order
-from starloom.plans.layers import Layers
+from starloom.plans.gold import Calendar, build_dim_date, build_fact_orders, fact_by_order
+from starloom.plans.layers import GOLD, Layers
 from starloom.plans.sales import allocate_payments
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tests.support.frames import day, frame, tuples
+from tests.support.frames import assert_same_rows, day, frame, tuples
 
 SHOP = {
     CUSTOMERS: [(1, "ilse varga", None)],
@@ -91,3 +91,8 @@ def test_the_date_dimension_includes_both_ends_and_leap_days(spark):
 def test_a_reversed_calendar_is_refused():
     with pytest.raises(ValueError, match="before"):
         Calendar(date(2026, 1, 2), date(2026, 1, 1))
+
+
+def test_the_fact_can_be_built_from_frames_alone(layers):
+    inputs = (layers[name] for name in GOLD["fact_orders"].inputs)
+    assert_same_rows(build_fact_orders(*inputs), layers["fact_orders"])
