@@ -138,24 +138,6 @@ def earliest_copies(texts: DataFrame, fragments: DataFrame, windowing: Windowing
     return map_slices(holders, cut, columns)
 
 
-def with_content(
-    texts: DataFrame, fragments: DataFrame, windowing: Windowing, *labels: str
-) -> DataFrame:
-    """The place, ``labels`` and ``content`` of the fragments, cut from the keyed ``texts``."""
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        units = windowing.split(batch["text"])
-        rows, wanted = unnest(batch["fragments"])
-        positions = units.offsets[rows] + wanted["start"].to_numpy()
-        content = units.cut(positions, windowing.stops(positions, wanted["windows"].to_numpy()))
-        return carried(batch, KEY, rows) | carried(wanted, ["start", *labels]) | {"content": content}
-
-    wanted = F.collect_set(F.struct("start", "windows", *labels)).alias("fragments")
-    holders = texts.join(store(fragments.groupBy(*KEY).agg(wanted)), KEY)
-    columns = fragments.select(*PLACE, *labels).schema.toNullable().toDDL()
-    return map_slices(holders, cut, f"{columns}, content binary")
-
-
 def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     """The structs in a column of lists, with the number of the row that each is from."""
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())

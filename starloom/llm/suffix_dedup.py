@@ -36,10 +36,10 @@ from starloom.llm.fragments import (
     PLACE,
     PLACE_COLUMNS,
     Windowing,
+    earliest_copies,
     marked_spans,
     shared_fragments,
     unnest,
-    with_content,
 )
 from starloom.llm.units import split_bytes
 
@@ -65,9 +65,9 @@ def remove_repeated_bytes(
     texts, windowing = keyed(docs), Windowing(split_bytes, min_bytes, max(min_bytes // 3, 1))
 
     def find_marks() -> DataFrame:
-        shared = store(shared_fragments(texts, windowing).select(*PLACE, "windows", "anchor"))
-        fragments = with_content(texts, shared, windowing, "anchor")
-        buckets = _bounded_buckets(fragments, windowing, bucket_fragments)
+        shared = store(shared_fragments(texts, windowing))
+        distinct = store(earliest_copies(texts, shared, windowing).drop("digest", "recurs"))
+        buckets = _bounded_buckets(distinct, windowing, bucket_fragments)
         firsts = map_batches(
             buckets.repartition("anchor").sortWithinPartitions("anchor"),
             lambda batches: (_first_windows(lot, min_bytes) for lot in _whole_buckets(batches)),
@@ -124,11 +124,10 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def _bounded_buckets(fragments: DataFrame, windowing: Windowing, limit: int) -> DataFrame:
-    """The earliest of identical fragments, cut again until no anchor has over ``limit``."""
+def _bounded_buckets(distinct: DataFrame, windowing: Windowing, limit: int) -> DataFrame:
+    """Distinct fragments, cut again until no anchor has over ``limit``."""
     settled = []
     longer_grams = sorted({windowing.window * 5 // 6, windowing.window} - {0, windowing.gram})
-    distinct = _earliest_copies(fragments)
     for gram in longer_grams:
         counts = distinct.groupBy("anchor").count()
         crowded = store(counts.where(F.col("count") > limit).select("anchor"))
@@ -141,15 +140,11 @@ def _bounded_buckets(fragments: DataFrame, windowing: Windowing, limit: int) ->
             f"{PLACE_COLUMNS}, anchor bigint, content binary",
             sized_by="content",
         )
-        distinct = _earliest_copies(shorter)
+        earliest = shorter.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("place"))
+        distinct = store(earliest.select("anchor", "content", "place.*"))
     return union_all([*settled, distinct])
 
 
-def _earliest_copies(fragments: DataFrame) -> DataFrame:
-    earliest = fragments.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("place"))
-    return store(earliest.select("anchor", "content", "place.*"))
-
-
 def _anchor_again(batch: pa.RecordBatch, windowing: Windowing) -> Columns:
     units = split_bytes(batch["content"])
     found = windowing.fragments(units)
