@@ -28,6 +28,7 @@ _GAP_MARKERS = {
     "timestamp": "1901-01-03 00:00:00.000003Z",
     "timestamp_ntz": "1901-01-03 00:00:00.000003",
 }
+_NO_MARKER = "NULL"
 
 
 class FolderSource(Source):
@@ -70,27 +71,28 @@ class FolderSource(Source):
         watched = rows.where(wanted | _is_gap(schema[increment.changed_at])).observe(
             gaps, F.count_if(_has_gap(schema)).alias("rows")
         )
-        without_defaults = [F.col(name).cast(kind).alias(name) for name, kind in rows.dtypes]
-        pulled = pin(with_utc_instants(watched.where(wanted).select(*without_defaults)))
+        pulled = pin(with_utc_instants(_without_defaults(watched.where(wanted))))
         if gaps.get["rows"]:
             self._verify_no_gaps(table, rows)
         return pulled
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's folder as a stream that picks up files as they arrive."""
-        reader = self.spark.readStream.schema(self.declared_schema(table))
+        """The table's folder as a stream that picks up files as they arrive.
+
+        A file that lacks a declared column fails its batch, and so does one that holds the very
+        value which marks a gap. Once the file is mended, a restart delivers the batch again.
+        """
+        schema = self.declared_schema(table)
         # By default Spark ignores a file whose modification time is a week behind the newest.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(_marking_gaps(schema)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(table))
+        rows = reader.parquet(self.path(table)).where(_refusing_gaps(table, schema))
+        return with_utc_instants(_without_defaults(rows))
 
     def _read_marking_gaps(self, table: str) -> DataFrame:
-        fields = [
-            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _gap_marker(field)})
-            for field in self.declared_schema(table)
-        ]
-        return self.spark.read.schema(StructType(fields)).parquet(self.path(table))
+        schema = _marking_gaps(self.declared_schema(table))
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _verify_footers(self, table: str, rows: DataFrame) -> None:
         """Merging all footers on the executors shows added, renamed and retyped columns.
@@ -132,7 +134,19 @@ def _gap_marker(field: StructField) -> str:
     text = _GAP_MARKERS.get(data_type.simpleString())
     if isinstance(data_type, DecimalType):
         text = f"-{10**data_type.precision - 3}e-{data_type.scale}"
-    return f"CAST('{text}' AS {data_type.simpleString()})" if text else "NULL"
+    return f"CAST('{text}' AS {data_type.simpleString()})" if text else _NO_MARKER
+
+
+def _marking_gaps(schema: StructType) -> StructType:
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _gap_marker(field)})
+        for field in schema
+    ]
+    return StructType(fields)
+
+
+def _without_defaults(rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in rows.dtypes))
 
 
 def _is_gap(field: StructField) -> Column:
@@ -141,3 +155,13 @@ def _is_gap(field: StructField) -> Column:
 
 def _has_gap(schema: StructType) -> Column:
     return reduce(operator.or_, map(_is_gap, schema))
+
+
+def _refusing_gaps(table: str, schema: StructType) -> Column:
+    """True, or an error that names the column and file. Types without a marker always pass."""
+    verdict = F.lit(True)
+    for field in reversed(schema.fields):
+        if _gap_marker(field) != _NO_MARKER:
+            reason = F.concat(F.lit(f"{table}.{field.name} is missing in "), "_metadata.file_path")
+            verdict = F.when(_is_gap(field), F.raise_error(reason)).otherwise(verdict)
+    return verdict

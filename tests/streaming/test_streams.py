@@ -8,6 +8,7 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,6 +24,7 @@ from starloom.sources.schemas import (
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
+    SCHEMAS,
     SHIPMENTS,
 )
 from starloom.streaming.change_log import ChangeLog, follow_customer_history, log_changes
@@ -33,7 +35,7 @@ from starloom.streaming.monitoring import (
     match_prompt_payments,
 )
 from starloom.streaming.tables import follow_table
-from tests.support.frames import assert_same_rows, day, frame, in_order, tuples
+from tests.support.frames import arrow_table, assert_same_rows, day, frame, in_order, tuples
 from tests.support.shops import deal, deliver, messy_shop, newest
 
 SHOP = messy_shop(seed=6)
@@ -164,3 +166,35 @@ def test_a_job_with_a_new_checkpoint_does_not_skip_its_first_batches(warehouse,
     Path(warehouse.root, "streams").rename(Path(warehouse.root, "former_streams"))
     follow(second, landing / "new")
     assert set_aside(warehouse, f"follow_{ORDERS}", ORDERS) == first + second
+
+
+@pytest.mark.parametrize("column", ["customer_id", "city", "updated_at"])
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(
+    warehouse, source, landing, column
+):
+    def drain():
+        follow_table(warehouse, source.stream(CUSTOMERS), CUSTOMERS).drain()
+
+    settled, moved = (1, "Ana", "Lowmoor", day(1)), (1, "Ana", "Port Vey", day(2))
+    deliver(landing, CUSTOMERS, [settled])
+    drain()
+
+    file = Path(source.path(CUSTOMERS), "moved.parquet")
+    delivery = arrow_table(SCHEMAS[CUSTOMERS], [moved])
+    pq.write_table(delivery.rename_columns({column: "renamed"}), file)
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing in .*moved.parquet"):
+        drain()
+    assert tuples(warehouse.bronze(CUSTOMERS).read()) == [settled]
+
+    pq.write_table(delivery, file)
+    drain()
+    assert tuples(warehouse.bronze(CUSTOMERS).read()) == [moved]
+
+
+def test_a_filter_on_a_missing_column_does_not_hide_it(warehouse, source, landing):
+    deliver(landing, ORDERS, [])
+    deliver(landing, PAYMENTS, [])
+    orders = arrow_table(SCHEMAS[ORDERS], [(1, 1, day(1).date(), "PLACED", day(1))])
+    pq.write_table(orders.drop_columns("status"), Path(source.path(ORDERS), "placed.parquet"))
+    with pytest.raises(StreamingQueryException, match="status is missing"):
+        match_prompt_payments(warehouse, source.stream(ORDERS), source.stream(PAYMENTS)).drain()
