@@ -3,12 +3,15 @@
 from collections.abc import Iterator
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 # An odd multiplier, 2**64 divided by the golden ratio, and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Modulo 2**64, any polynomial gives a long Thue-Morse string the same value as its complement.
+_LONGEST_POLYNOMIAL = 256
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -55,7 +58,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(np.cumprod(np.full(len(values), BASE)) * values, out=sums[1:])
     shift_back = np.cumprod(np.full(len(values) + 1, _INVERSE))[starts]
-    return mix((sums[stops] - sums[starts]) * shift_back) + (stops - starts).astype(np.uint64)
+    sizes = stops - starts
+    hashes = mix((sums[stops] - sums[starts]) * shift_back) + sizes.astype(np.uint64)
+    for span in np.flatnonzero(sizes > _LONGEST_POLYNOMIAL):
+        hashes[span] = xxh64_intdigest(values[starts[span] : stops[span]])
+    return hashes
 
 
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:

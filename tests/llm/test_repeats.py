@@ -103,6 +103,12 @@ def test_a_window_that_later_stands_alone_twice_is_removed_both_times():
     assert texts == wholes + [""] * 60
 
 
+def test_long_words_that_polynomial_hashes_confuse_are_told_apart():
+    one, other = ("".join(pair[at.bit_count() % 2] for at in range(2048)) for pair in ("ab", "ba"))
+    rows = [(at, f"{word} {prose(1, 19)}") for at, word in enumerate([one, other, other])]
+    assert answers(remove_repeated_phrases(documents(rows))) == expected_words(rows, 20)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases])
 def test_an_empty_table_has_no_repeats(operator):
     assert operator(documents([])).collect() == []
