@@ -26,8 +26,12 @@ from starloom.llm.execution import Columns, map_batches, slices
 from starloom.llm.units import binary_array, decoded
 
 ID_BYTES = 4
-# How byte-level BPE splits a text before merging; no token crosses these parts.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging; no token crosses these parts. Long whitespace is
+# crossed in strides, because the matcher has room for only a million points to step back to.
+_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
+)
 # Frequent words come early, so a full memory is kept for long; starting anew follows a change of
 # language or topic.
 _REMEMBERED_WORDS = 500_000

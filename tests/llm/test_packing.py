@@ -42,6 +42,13 @@ def test_ids_are_those_of_the_tokenizers_library(vocabulary, ids_of, parts):
     assert vocabulary.encoder.encode("".join(parts)) == packed_ids(ids_of("".join(parts)))
 
 
+def test_a_million_spaces_in_a_row_are_tokenised(vocabulary, ids_of):
+    texts = [" " * 1_100_000 + "end", *("\n" * count + "end" for count in range(255, 261))]
+    pieces = tokenise_into_pieces(documents(list(enumerate(texts))), vocabulary, capacity=1 << 21)
+    found = dict(pieces.select("doc_id", "ids").collect())
+    assert all(found[at] == packed_ids([*ids_of(text), 0]) for at, text in enumerate(texts))
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load("word_bpe_49k.json")
