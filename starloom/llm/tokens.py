@@ -1,18 +1,15 @@
 """Token ids of documents under a byte-level BPE vocabulary, cut into pieces that fit a sequence.
 
 The ids are those that the ``tokenizers`` library gives for the same vocabulary file. They are
-computed many times faster by remembering the ids of each word, and by leaving the merges of new
-words to ``tiktoken``.
+computed many times faster by merging each distinct word of a slice of texts only once, and by
+leaving the merges to ``tiktoken``.
 """
 
 import json
 import os
-import re
-import struct
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,21 +19,21 @@ from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import offsets_of, ranges
 from starloom.llm.corpus import keyed
-from starloom.llm.execution import Columns, map_batches, slices
-from starloom.llm.units import binary_array, decoded
+from starloom.llm.execution import Columns, map_slices
+from starloom.llm.units import Units, binary_array, split_bytes, well_formed
 
-ID_BYTES = 4
+_ID_TYPE = np.dtype("<u4")
+ID_BYTES = _ID_TYPE.itemsize
 # How byte-level BPE splits a text before merging; no token crosses these parts. Long whitespace is
 # crossed in strides, because the matcher has room for only a million points to step back to.
 _SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
     r"|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 )
-# Frequent words come early, so a full memory is kept for long; starting anew follows a change of
-# language or topic.
-_REMEMBERED_WORDS = 500_000
-_MISSES_UNTIL_FORGETTING = 10 * _REMEMBERED_WORDS
-_LONGEST_REMEMBERED_WORD = 32
+# No whitespace lies beyond the ideographic space.
+_WHITESPACE = [character for character in map(chr, range(0x3001)) if character.isspace()]
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,7 @@ class Vocabulary:
 
     @cached_property
     def encoder(self) -> "Encoder":
-        """One per process, so that a worker's later tasks find the words that it remembers."""
+        """One per process, so that a worker's later tasks need not build it again."""
         return Encoder(self)
 
     def __getstate__(self) -> dict:
@@ -80,46 +77,63 @@ def _is_plain_byte_level_bpe(spec: dict) -> bool:
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if spec["normalizer"] or model["type"] != "BPE" or not expected.items() <= splitter.items():
         return False
+    if any(" " in token["content"] for token in spec["added_tokens"]):
+        return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return merged == sorted(merged)
 
 
-class Encoder(dict):
-    """Encodes texts, and as a dictionary holds the ids of a bounded number of words."""
+class Encoder:
+    """Encodes many texts at once.
+
+    A space before a visible character starts a token, unless a special token follows. So the words
+    between such spaces have the same ids wherever they stand, and can be encoded in any order.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._misses = count(1)
         self._merger = tiktoken.Encoding(
             "byte-level",
             pat_str=_SPLIT_PATTERN,
             mergeable_ranks=vocabulary.ranks,
             special_tokens=vocabulary.special_tokens,
         )
-        # A space before a visible character starts a token, unless a special token follows.
-        special = "|".join(map(re.escape, vocabulary.special_tokens)) or "(?!)"
-        self._word_start = re.compile(rf" (?=\S)(?!{special})")
-        self._special_token = re.compile(special)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        first, *others = self._word_start.split(text)
-        return self._merge(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._merge(f" {word}")
-        if next(self._misses) % _MISSES_UNTIL_FORGETTING == 0:
-            self.clear()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-    def _merge(self, text: str) -> bytes:
-        if self._special_token.search(text):
-            ids = self._merger.encode(text, allowed_special="all")
-        else:
-            ids = self._merger.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        special = {token.encode(): rank for token, rank in vocabulary.special_tokens.items()}
+        ranks = vocabulary.ranks | special
+        self._token_bytes = np.zeros(self._merger.n_vocab, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._opens_word = np.ones(256, bool)
+        for text in (*_WHITESPACE, *vocabulary.special_tokens):
+            self._opens_word[text.encode()[0]] = False
+
+    def encode(self, texts: pa.Array) -> Units:
+        """The texts' ids. Null is empty, and bytes that are not UTF-8 count as U+FFFD."""
+        units = split_bytes(well_formed(texts))
+        is_cut = self._word_starts(units)
+        is_cut[units.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(units.data, cuts).dictionary_encode()
+        ids = split_bytes(self._merge(split_bytes(words.dictionary)).take(words.indices))
+        offsets = ids.offsets[np.searchsorted(cuts, units.offsets)] // ID_BYTES
+        return Units(ids.data.view(_ID_TYPE), offsets)
+
+    def _word_starts(self, texts: Units) -> np.ndarray:
+        """Whether a space that is sure to start a token stands at each position, or at the end."""
+        starts = np.zeros(len(texts) + 1, bool)
+        starts[:-2] = (texts.data[:-1] == ord(" ")) & self._opens_word[texts.data[1:]]
+        starts[texts.offsets - 1] = False
+        return starts
+
+    def _merge(self, words: Units) -> pa.Array:
+        """Each word's ids. One call encodes all words up to the next that no space sets apart."""
+        ends = words.offsets[1:]
+        breaks = ends[~self._word_starts(words)[ends]]
+        data, runs = words.data.tobytes(), [np.empty(0, _ID_TYPE)]
+        for start, stop in pairwise([0, *breaks.tolist()]):
+            run = data[start:stop].decode()
+            runs.append(self._merger.encode_to_numpy(run, allowed_special="all"))
+        ids = np.concatenate(runs, dtype=_ID_TYPE)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
+        return binary_array(ids.view(np.uint8), offsets * ID_BYTES)
 
 
 def tokenise_into_pieces(
@@ -133,28 +147,27 @@ def tokenise_into_pieces(
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
-    shared, end = docs.sparkSession.sparkContext.broadcast(vocabulary), struct.pack("<I", end_id)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = shared.value.encoder
-        for part in slices(batches):
-            encoded = [encoder.encode(text) + end for text in decoded(part["text"])]
-            yield _pieces(part["doc_id"], encoded, capacity)
+    def tokenise(batch: pa.RecordBatch) -> Columns:
+        encoded = shared.value.encoder.encode(batch["text"])
+        return _pieces(batch["doc_id"], encoded, capacity, end_id)
 
-    return map_batches(
+    return map_slices(
         keyed(docs).select("doc_id", "text"),
         tokenise,
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+        max_bytes=_SLICE_BYTES,
     )
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> Columns:
-    sizes = np.fromiter(map(len, encoded), np.int64) // ID_BYTES
+def _pieces(doc_ids: pa.Array, encoded: Units, capacity: int, end_id: int) -> Columns:
+    sizes = encoded.sizes + 1
     counts = (sizes - 1) // capacity + 1
     rows, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     stops = sizes[rows] - (counts[rows] - 1 - numbers) * capacity
     starts = np.maximum(stops - capacity, 0)
-    data = np.frombuffer(b"".join(encoded), np.uint8)
+    data = np.insert(encoded.data, encoded.offsets[1:], end_id).view(np.uint8)
     return {
         "doc_id": doc_ids.take(rows),
         "piece": numbers,

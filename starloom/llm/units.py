@@ -99,7 +99,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case; Chinese and Japanese characters stand alone."""
-    lowered = pc.utf8_lower(_well_formed(texts))
+    lowered = pc.utf8_lower(well_formed(texts))
     units = split_bytes(lowered)
     if np.any((units.data == 0xC2) | (units.data > 0xCC)):
         units = split_bytes(pc.replace_substring_regex(lowered, _STANDS_APART, r" \1 "))
@@ -112,7 +112,8 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in encoded]
 
 
-def _well_formed(texts: pa.Array) -> pa.Array:
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD in place of bytes that are not UTF-8."""
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:

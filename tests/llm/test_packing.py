@@ -2,8 +2,9 @@ import math
 import os
 import struct
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.frames import frame, in_order, tuples, values
 
 AWKWARD_PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "a", "Zö", "'s", "12", "<", "!?"]
-AWKWARD_PARTS += ["😀", "字", "\x00", "\u00ad", "<|endoftext|>"]
+AWKWARD_PARTS += ["😀", "字", "\x00", "\u00ad", "\u2028", "\u3000", "<|endoftext|>"]
 PIECE_COUNTS = st.dictionaries(st.integers(1, 40), st.integers(1, 9))
 
 
@@ -32,14 +33,25 @@ def ids_of():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(vocabulary, texts):
+    ids = vocabulary.encoder.encode(texts)
+    return [ids.data[start:stop].tolist() for start, stop in pairwise(ids.offsets)]
+
+
 def packed_ids(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(parts=st.lists(st.sampled_from(AWKWARD_PARTS)))
-def test_ids_are_those_of_the_tokenizers_library(vocabulary, ids_of, parts):
-    assert vocabulary.encoder.encode("".join(parts)) == packed_ids(ids_of("".join(parts)))
+@given(texts=st.lists(st.none() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
+def test_ids_are_those_of_the_tokenizers_library(vocabulary, ids_of, texts):
+    assert encoded(vocabulary, pa.array(texts, pa.string())) == list(map(ids_of, texts))
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(vocabulary, ids_of):
+    # The first text is corrupted on purpose.
+    texts = pa.array([b"bro\xffken \xe2", b"whole"]).view(pa.string())
+    assert encoded(vocabulary, texts) == [ids_of("bro\ufffdken \ufffd"), ids_of("whole")]
 
 
 def test_a_million_spaces_in_a_row_are_tokenised(vocabulary, ids_of):
