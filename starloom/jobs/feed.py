@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
+from pyspark.sql import DataFrame
+
 from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import run_each
 from starloom.plans.layers import Layers
 from starloom.storage.keyed import Changes
+from starloom.storage.table import Version
 
 
 class BronzeFeed:
@@ -43,7 +46,13 @@ class BronzeFeed:
         """What changed in each bronze table since the consumer last saw it."""
         return run_each(self._spark, self._changes_of, self._tables)
 
+    def unchanged(self, source_table: str) -> DataFrame:
+        """The rows of a bronze table that are still as the consumer last saw them."""
+        return self._tables[source_table].unchanged(*self._period(source_table))
+
     def _changes_of(self, source_table: str) -> Changes:
-        bronze = self._tables[source_table]
-        since = bronze.table.version(self._consumed[source_table])
-        return bronze.changes(since, self.versions[source_table])
+        return self._tables[source_table].changes(*self._period(source_table))
+
+    def _period(self, source_table: str) -> tuple[Version, Version]:
+        since = self._tables[source_table].table.version(self._consumed[source_table])
+        return since, self.versions[source_table]

@@ -107,10 +107,10 @@ def _reached_products(merge: _Merge) -> _Revision:
 
 def _reached_lines(merge: _Merge) -> _Revision:
     bronze, changes = merge.feed.layers, merge.feed.changes[ORDER_ITEMS]
-    reached = changes.after
+    items, keys = changes.live, changes.keys
     if merge.feed.changed_tables != {ORDER_ITEMS}:
-        reached = reached.unionByName(_items_of_changed_parents(merge.feed)).distinct()
-    items = Selection.pinned(reached)
+        others = Selection.pinned(_items_of_changed_parents(merge.feed))
+        items, keys = items.union(others), keys.union(others.rows.select("order_item_id"))
     orders = Selection.pinned(items.pick(bronze[ORDERS], "order_id"))
     narrowed = {
         ORDER_ITEMS: items.rows,
@@ -120,11 +120,12 @@ def _reached_lines(merge: _Merge) -> _Revision:
         PRODUCTS: items.pick(bronze[PRODUCTS], "product_id"),
         CATEGORIES: bronze[CATEGORIES].limit(0),
     }
-    vanished = items.spare(changes.keys, "order_item_id")
-    return items.rows.select("order_item_id").union(vanished), merge.derive(narrowed)
+    return keys, merge.derive(narrowed)
 
 
 def _items_of_changed_parents(feed: BronzeFeed) -> DataFrame:
+    """Each item that did not change itself but whose line may have, once."""
+
     def came_or_went(source_table: str) -> Selection:
         """A surrogate key depends only on whether its row exists, so edits reach no line."""
         changes = feed.changes[source_table]
@@ -134,17 +135,18 @@ def _items_of_changed_parents(feed: BronzeFeed) -> DataFrame:
         sightings = changes.values(key).groupBy(key).count()
         return Selection.pinned(sightings.where("count = 1").select(key))
 
-    items = feed.layers[ORDER_ITEMS]
+    items = feed.unchanged(ORDER_ITEMS)
     customers, products = run_each(items.sparkSession, came_or_went, [CUSTOMERS, PRODUCTS]).values()
-    orders = union_all(
+    order_ids = union_all(
         [
             feed.changes[ORDERS].keys,
             feed.changes[PAYMENTS].values("order_id"),
             customers.pick(feed.layers[ORDERS], "customer_id").select("order_id"),
         ]
     )
-    of_orders = Selection.pinned(orders.distinct()).pick(items, "order_id")
-    return of_orders.unionByName(products.pick(items, "product_id"))
+    orders = Selection.pinned(order_ids.distinct())
+    of_products = orders.spare(products.pick(items, "product_id"), "order_id")
+    return orders.pick(items, "order_id").unionByName(of_products)
 
 
 def _real_changes(revise: Callable[[_Merge], _Revision], merge: _Merge) -> _Revision:

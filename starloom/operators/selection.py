@@ -13,7 +13,7 @@ from starloom.storage.scratch import pin
 
 @dataclass(frozen=True)
 class Selection:
-    """Rows with a known ``count``, and the least and greatest values of some of their columns.
+    """At most ``count`` rows, with lower and upper bounds of some of their columns.
 
     The count says whether their keys can be broadcast, which spares the large table a shuffle. The
     bounds go into its scan, where Parquet statistics skip the files outside them.
@@ -35,6 +35,16 @@ class Selection:
         bounds = {name: (found[f"low {name}"], found[f"high {name}"]) for name in numbers}
         return cls(stored, found["count"], bounds)
 
+    def union(self, other: "Selection") -> "Selection":
+        """The rows of both, which need not be measured again."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        bounds = {}
+        for name in self.bounds.keys() & other.bounds.keys():
+            ends = {*self.bounds[name], *other.bounds[name]} - {None}
+            bounds[name] = min(ends, default=None), max(ends, default=None)
+        return Selection(self.rows.unionByName(other.rows), self.count + other.count, bounds)
+
     def pick(self, table: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``table`` that equal one of these rows in the ``keys``."""
         if not self.count:

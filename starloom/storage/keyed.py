@@ -1,6 +1,6 @@
 """A table with one row per key, in which the newest version of a row always wins."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,7 +46,11 @@ class Changes:
 
     keys: DataFrame
     before: DataFrame
-    after: DataFrame
+    live: Selection
+
+    @property
+    def after(self) -> DataFrame:
+        return self.live.rows
 
     def values(self, column: str) -> DataFrame:
         """The column's value in each changed row, once from before and once from after."""
@@ -129,7 +133,12 @@ class KeyedTable:
         stamped = self.table.read(until, new - old).where(F.col(CHANGED_IN) > since.number)
         changed = Selection.pinned(stamped) if new - old else Selection(stamped, 0)
         before = changed.pick(_live(self.table.read(since, old - new)), self.key)
-        return Changes(changed.rows.select(self.key), before, _live(changed.rows))
+        live = replace(changed, rows=_live(changed.rows))
+        return Changes(changed.rows.select(self.key), before, live)
+
+    def unchanged(self, since: Version, until: Version) -> DataFrame:
+        """The live rows that ``changes`` leaves out."""
+        return _live(self.table.read(until).where(F.col(CHANGED_IN) <= since.number))
 
     def _measure(self, base: Version, rows: DataFrame) -> tuple[Portion, Delivery]:
         """One pass over the rows finds both their extent and the partitions that they touch."""
