@@ -56,6 +56,9 @@ class SparseRows(NamedTuple):
         return SparseRows(offsets, places[known].astype(np.int32), self.values[known])
 
 
+LabelledParts = list[tuple[SparseRows, list[int]]]
+
+
 class LinearModel(NamedTuple):
     """A row of ``weights``, one for each output, for each of the sorted ``features``."""
 
@@ -90,6 +93,10 @@ class Ftrl:
 
     A feature is learnt in the shards where ``min_examples`` examples have it. ``shard_bytes``
     bounds a task's text, and ``max_weights`` the model, which keeps the heaviest.
+
+    With ``ratio_smoothing``, which is for two classes, each feature is scaled during training by
+    its log-count ratio (Wang and Manning, 2012). A rare feature of one class then outruns the
+    penalty, and a common one of both does not. The scales are folded into the weights.
     """
 
     alpha: float
@@ -98,6 +105,7 @@ class Ftrl:
     l2: float
     epochs: int
     min_examples: int = 1
+    ratio_smoothing: float | None = None
     shard_bytes: int = 16 << 20
     max_weights: int = 1 << 18
 
@@ -138,10 +146,13 @@ class Ftrl:
         weights[rows, table["output"].to_numpy()] = table["weight"].to_numpy()
         return LinearModel(features.astype(np.uint32), weights)
 
-    def fit_shard(self, parts: list[tuple[SparseRows, list[int]]], outputs: int) -> LinearModel:
+    def fit_shard(self, parts: LabelledParts, outputs: int) -> LinearModel:
         """Pass over labelled rows one at a time, ``epochs`` times."""
         vocabulary = self._frequent_features([rows.features for rows, _ in parts])
         parts = [(rows.numbered_by(vocabulary), labels) for rows, labels in parts]
+        scales = self._scales(parts, len(vocabulary))
+        for rows, _ in parts:
+            np.multiply(rows.values, scales[rows.features], out=rows.values)
         targets = np.eye(outputs) if outputs > 1 else np.array([[0.0], [1.0]])
         pull, squares = np.zeros((2, len(vocabulary), outputs), np.float32)
         for rows, labels in parts * self.epochs:
@@ -155,7 +166,19 @@ class Ftrl:
                 slowdown = (np.sqrt(new_squares) - np.sqrt(old_squares)) / self.alpha
                 pull[active] = old_pull + gradient - slowdown * weights
                 squares[active] = new_squares
-        return LinearModel(vocabulary, self._weights(pull, squares))
+        return LinearModel(vocabulary, self._weights(pull, squares) * scales[:, None])
+
+    def _scales(self, parts: LabelledParts, feature_count: int) -> np.ndarray:
+        """A feature that every example has is an intercept, and keeps the scale 1."""
+        if self.ratio_smoothing is None:
+            return np.ones(feature_count, np.float32)
+        counts = np.zeros((2, feature_count))
+        for rows, labels in parts:
+            np.add.at(counts, (np.repeat(labels, np.diff(rows.offsets)), rows.features), 1)
+        class_shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+        negative, positive = np.log(counts / class_shares + self.ratio_smoothing)
+        everywhere = counts.sum(axis=0) == sum(len(labels) for _, labels in parts)
+        return np.where(everywhere, 1, np.abs(positive - negative)).astype(np.float32)
 
     def _frequent_features(self, features: list[np.ndarray]) -> np.ndarray:
         ordered = np.concatenate(features)

@@ -18,7 +18,7 @@ from starloom.llm.units import split_terms
 from starloom.operators.lookup import fits_broadcast
 from starloom.storage.scratch import scratch_scope
 
-TRAINING = Ftrl(alpha=3.0, beta=1.0, l1=3.0, l2=0.01, epochs=4, min_examples=2)
+TRAINING = Ftrl(alpha=3.0, beta=1.0, l1=2.0, l2=0.01, epochs=4, min_examples=2, ratio_smoothing=2)
 # How far the second word of a pair may follow the first: 1 makes bigrams, and more skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs have the upper half of the hash space. A word takes part in six, so they count for less;

@@ -103,6 +103,24 @@ def test_toxic_words_and_word_pairs_are_learnt_with_few_weights(shard_bytes):
     assert len(model.features) < 200
 
 
+def test_rare_insults_learnt_from_long_texts_are_found_in_short_ones():
+    insults = [f"grumble{number}worm" for number in range(20)]
+    added = [insults[number // 10 % 20] * (number % 10 == 0) for number in range(1600)]
+    rows = [(number, f"{prose(number, 150)} {word}") for number, word in enumerate(added)]
+    labels = frame(LABELS, [(number, int(bool(word))) for number, word in enumerate(added)])
+    model = train_toxicity_model(documents(rows), labels)
+    unseen = [f"{prose(-number, 4)} {word}" for number, word in enumerate(insults + [""] * 20)]
+    scores = tuples(score_toxicity(documents(list(enumerate(unseen))), model))
+    assert [score >= 0.5 for _, score in scores] == [True] * 20 + [False] * 20
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_class_give_every_text_that_class(label):
+    docs = documents([(number, prose(number, 5)) for number in range(60)])
+    model = train_toxicity_model(docs, frame(LABELS, [(number, label) for number in range(40)]))
+    assert {round(score) for score in values(score_toxicity(docs, model), "score")} == {label}
+
+
 def test_without_examples_toxicity_is_even_odds():
     model = train_toxicity_model(documents([]), frame(LABELS, []))
     assert tuples(score_toxicity(documents([(1, "words")]), model)) == [(1, 0.5)]
