@@ -5,6 +5,7 @@ word. Its parts are then also recognised where they stand alone in the same text
 """
 
 from collections.abc import Iterator
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,28 +15,56 @@ import regex
 from starloom.llm.pii.names import GENDER_OF_NAME, GENDER_OF_TITLE
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
-_SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|api[_-]?key)[\x22']? ?[:=] ?[\x22']?"
+_HEXTET = r"[0-9A-Fa-f]{1,4}"
+# How global, unique local and link-local IPv6 addresses begin.
+_IPV6_START = r"(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):"
+_SECRET_LABEL = (
+    r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)[\x22']? *[:=] *"
+)
+# Without quotes, signs belong to a secret only between its other characters.
+_BARE_SECRET = r"(?=(?:[.!#$%*?@^~]*+[\w+/=-]){8})[\w+/=-]++(?:[.!#$%*?@^~]++[\w+/=-]++)*+"
 # How the access keys of widely used services begin.
 KEY_PREFIX = r"AKIA|gh[pousr]_|sk-|xox[bp]-"
 _NUMBER_START, _NUMBER_END = r"(?<!\w|[0-9][.,-])", r"(?!\w|[.,-][0-9])"
+_NAME_PART = r"(?:O'|Ma?c)?\p{Lu}[\p{Ll}\p{M}]++\b"
+
+# Kinds of street in English, French, Spanish and German, and the particles in their names.
+_ENGLISH_STREET = "Street|Road|Avenue|Lane|Drive|Boulevard"
+_FRENCH_STREET = "[Rr]ue|[Aa]venue|[Bb]oulevard"
+_SPANISH_STREET = "Calle|Avenida|Paseo|Plaza"
+_GERMAN_STREET = "straße|strasse|gasse|allee"
+_PARTICLE = "de|del|des|du|la|los"
+STREET_WORD = (
+    rf"(?i:\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLE})"
+    rf"|{_GERMAN_STREET})\b"
+)
+_STREET_NAME = rf"(?:(?: (?:{_PARTICLE})){{0,2}} {_NAME_PART}){{1,3}}"
+_HOUSE = "[1-9][0-9]{0,4}"
 
 # Of two kinds that start at the same place, the one listed first wins.
 _FORMS = {
     "email": r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+\p{L}{2,}",
-    "secret": rf"{_SECRET_LABEL}\K[\w+/=-]{{8,}}|\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b",
+    "secret": rf"{_SECRET_LABEL}(?:[\x22']\K[^\s\x22']{{8,}}+(?=[\x22'])|[\x22']?\K{_BARE_SECRET})"
+    rf"|\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}|\bBearer \K(?=\S{{16}}){_BARE_SECRET}"
+    r"|://[^\s/?#:@]*+:\K[^\s/?#@\x22',]++(?=@)",
+    "iban": r"\b[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b",
+    "ipv6": rf"\b(?={_IPV6_START}[0:]*+[1-9A-Fa-f])(?<!\b{_HEXTET}::?)"
+    rf"(?:{_HEXTET}(?::{_HEXTET}){{7}}|(?!(?:{_HEXTET}::?){{7}}{_HEXTET})(?:{_HEXTET}:)++"
+    rf"(?:(?::{_HEXTET})++|:))(?!\w|:[\w:]|\.[0-9])",
     "ip": rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])",
     "card": rf"{_NUMBER_START}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}"
     rf"|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}}){_NUMBER_END}",
     "ssn": rf"{_NUMBER_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_END}",
-    "phone": rf"{_NUMBER_START}(?:(?:\+1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[.-]"
-    rf"[0-9]{{4}}|\+[0-9](?:[ ().-]{{0,2}}[0-9]){{7,14}}){_NUMBER_END}",
+    "phone": rf"{_NUMBER_START}(?:(?:\+1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}"
+    rf"[ .-][0-9]{{4}}|\+[0-9](?:[ ().-]{{0,2}}[0-9]){{7,14}}){_NUMBER_END}",
+    "street": rf"{_NUMBER_START}(?:{_HOUSE}(?:{_STREET_NAME} (?:{_ENGLISH_STREET})\b"
+    rf"|,? (?:{_FRENCH_STREET}){_STREET_NAME})|(?:(?:{_SPANISH_STREET}){_STREET_NAME},?"
+    rf"|{_NAME_PART}(?<={_GERMAN_STREET})) {_HOUSE}{_NUMBER_END}(?! [0-9]{{3,4}}\b|:\w))",
 }
 _FORMATTED = regex.compile("|".join(f"(?P<{kind}>{form})" for kind, form in _FORMS.items()))
 
 _TITLES = "|".join(GENDER_OF_TITLE)
 _LISTED = "|".join(name.capitalize() for name in GENDER_OF_NAME)
-_NAME_PART = r"(?:O'|Ma?c)?\p{Lu}[\p{Ll}\p{M}]++\b"
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_TITLES})\.? (?:(?:{_TITLES})\.? )*+(?:(?P<given>{_NAME_PART}) )?"
     rf"|(?P<given>{_LISTED}) )(?:\p{{Lu}}\. |(?P<given>{_LISTED}) ){{0,2}}"
@@ -43,7 +72,10 @@ _PERSON = regex.compile(
 )
 _CAPITALISED = regex.compile(rf"\b(?:{_NAME_PART}|\p{{Lu}}++\b)")
 # Every mention holds one of these. The search runs in linear time and spares most texts the rest.
-_HINT = rf"[0-9@]|{_SECRET_LABEL}|{KEY_PREFIX}|(?:{_TITLES})\.? \p{{Lu}}|(?:{_LISTED}) \p{{Lu}}"
+_HINT = (
+    rf"[0-9@]|{_SECRET_LABEL}|{KEY_PREFIX}|Bearer |{_IPV6_START}"
+    rf"|(?:{_TITLES})\.? \p{{Lu}}|(?:{_LISTED}) \p{{Lu}}"
+)
 
 NUMBER_KINDS = ("iban", "card", "ssn", "phone")
 
@@ -81,8 +113,10 @@ def find_mentions(text: str) -> list[Mention]:
 
 def _canonical(kind: str, written: str) -> str:
     """Numbers lose their separators, and North American phone numbers their country code."""
-    if kind == "email":
+    if kind in ("email", "street"):
         return written.lower()
+    if kind == "ipv6":
+        return IPv6Address(written).exploded
     if kind not in NUMBER_KINDS:
         return written
     return regex.sub(r"^\+1|[^\w+]", "", written)

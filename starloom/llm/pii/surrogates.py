@@ -9,6 +9,7 @@ import hmac
 import struct
 from collections.abc import Sequence
 from functools import cache
+from ipaddress import IPv6Address
 from itertools import count, zip_longest
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import TypeVar
@@ -16,11 +17,14 @@ from unicodedata import category
 
 import regex
 
-from starloom.llm.pii.detection import KEY_PREFIX, NUMBER_KINDS
+from starloom.llm.pii.detection import KEY_PREFIX, NUMBER_KINDS, STREET_WORD
 from starloom.llm.pii.names import GENDER_OF_NAME, GIVEN_NAMES, SCRIPTS, UNKNOWN, script_of
 
 Item = TypeVar("Item")
 _ATTEMPTS_PER_WIDENING = 3
+# The signs of passwords: those that may stand in a URL, and those that may not.
+_PASSWORD_SIGNS = "!$*~", "#?@^"
+_STREET_PART = regex.compile(rf"(?P<kept>{STREET_WORD})|(?P<house>[0-9]+)|.")
 
 
 class _Dice:
@@ -56,6 +60,11 @@ def draw_surrogate(key: bytes, kind: str, value: str, gender: str | None, attemp
             return _secret(dice, value + "0" * widening)
         case "ip":
             return ".".join(str(dice.pick(_octets(old, widening))) for old in value.split("."))
+        case "ipv6":
+            scope, *rest = value.split(":")
+            return ":".join([scope, *(f"{dice.pick(_hextets(old, widening)):04x}" for old in rest)])
+        case "street":
+            return _street(dice, value, widening)
         case "card":
             return _card(dice, value)
         case "iban":
@@ -75,6 +84,14 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
         return "".join(reversed(backwards))
     if kind in ("secret", "ip"):
         return surrogate
+    if kind == "ipv6":
+        unpadded = ":".join(f"{int(hextet, 16):x}" for hextet in surrogate.split(":"))
+        shortened = IPv6Address(surrogate).compressed if "::" in mention else unpadded
+        address = surrogate if len(mention) == len(surrogate) else shortened
+        return address.upper() if mention.isupper() else address
+    if kind == "street":
+        words = zip(mention.split(" "), surrogate.split(" "))
+        return " ".join(new.capitalize() if old[0].isupper() else new for old, new in words)
     if mention.isupper():
         return surrogate.upper()
     if kind == "email":
@@ -137,7 +154,7 @@ def _secret(dice: _Dice, value: str, hexadecimal: bool = True) -> str:
     prefix = regex.match(f"{KEY_PREFIX}|", value)[0]
     rest = value.removeprefix(prefix)
     letters = 6 if hexadecimal and set(rest) <= set(hexdigits) else 26
-    classes = digits, ascii_lowercase[:letters], ascii_uppercase[:letters]
+    classes = digits, ascii_lowercase[:letters], ascii_uppercase[:letters], *_PASSWORD_SIGNS
     options = (next((signs for signs in classes if old in signs), _alike(old)) for old in rest)
     return prefix + "".join(map(dice.pick, options))
 
@@ -147,6 +164,23 @@ def _octets(old: str, widening: int) -> range:
     return range(256) if widening else range(10 ** (len(old) - 1), min(10 ** len(old), 255))
 
 
+def _hextets(old: str, widening: int) -> range:
+    """As for octets. Zero stays zero at first, so that an address can be shortened as before."""
+    limit = 16 ** len(old.lstrip("0"))
+    return range(1 << 16) if widening else range(limit // 16, limit)
+
+
+def _street(dice: _Dice, value: str, widening: int) -> str:
+    """Another name and house number on the same kind of street."""
+
+    def redraw(part: regex.Match) -> str:
+        if part["house"]:
+            return dice.pick(digits[1:]) + _respelt(dice, part["house"][1:] + "0" * widening)
+        return part["kept"] or _respelt(dice, part[0])
+
+    return _STREET_PART.sub(redraw, value)
+
+
 def _card(dice: _Dice, value: str) -> str:
     """The same network digit, and a check digit that is valid exactly if the original's is."""
     body = value[0] + _respelt(dice, value[1:-1])

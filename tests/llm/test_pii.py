@@ -1,9 +1,12 @@
 """All people, addresses, numbers and credentials here are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starloom.llm.pii.detection import find_mentions, may_have_mentions
 from starloom.llm.pii.names import FEMALE, GENDER_OF_NAME, GIVEN_NAMES, MALE
@@ -27,10 +30,21 @@ def surrogate(text, key=KEY, attempt=0):
         ("mail", "иван@example.org", "email", r"[а-я]{4}@[a-z]{7}\.org"),
         ("call", "+1 (017) 555-7713", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
         ("call", "+44 20 7946 0958", "phone", r"\+44 \d\d \d{4} \d{4}"),
+        ("call", "202 555 0143", "phone", r"\d{3} \d{3} \d{4}"),
+        ("from", "2001:db8::8a2e:370", "ipv6", r"2001:[\da-f]{3}::[\da-f]{4}:[\da-f]{3}"),
+        ("from", "FDAB:0:0:0:0:0:ABC:DE", "ipv6", r"FDAB(:0){5}:[\dA-F]{3}:[\dA-F]{2}"),
+        ("at", "221 Old Vey Street", "street", r"[1-9]\d\d( [A-Z][a-z]{2}){2} Street"),
+        ("au", "12, rue de la Quenne", "street", r"[1-9]\d, rue de la [A-Z][a-z]{5}"),
+        ("en", "Calle del Oro, 7", "street", r"Calle del [A-Z][a-z]{2}, [1-9]"),
+        ("in der", "Ebbingstraße 45", "street", r"[A-Z][a-z]{5}straße [1-9]\d"),
         ("from", "192.0.2.14", "ip", r"\d{3}\.\d\.\d\.\d\d"),
         ("pay", "4111 1111 1111 1111", "card", r"4\d{3}( \d{4}){3}"),
         ("id", "078-05-1120", "ssn", r"\d{3}-\d\d-\d{4}"),
         ("to", "DE89 3704 0044 0532 0130 00", "iban", r"DE\d\d( \d{4}){4} \d\d"),
+        ("to", "FR1420041010050500013M02606", "iban", r"FR\d{19}[A-Z]\d{5}"),
+        ("Bearer", "madeup.forthe.testonly", "secret", r"[a-z]{6}\.[a-z]{6}\.[a-z]{8}"),
+        ("SECRET_ACCESS_KEY  =", "made/up+4you", "secret", r"[a-z]{4}/[a-z]{2}\+\d[a-z]{3}"),
+        ("password:", "not!real#99", "secret", r"[a-z]{3}\W[a-z]{4}\W\d\d"),
         ("token =", "00ff00ff00ff00ff", "secret", r"(\d\d[a-f]{2}){4}"),
         ("key", "ghp_madeUpForTheTestOnly", "secret", r"ghp_[a-z]{4}[A-Z][a-zA-Z]{15}"),
         ("says Mr.", "Marrowby", "family_name", r"[A-Z][a-z]+"),
@@ -48,6 +62,40 @@ def test_a_surrogate_has_the_kind_script_and_format_of_its_mention(context, writ
     assert len({written, surrogate(text), *others}) == 4
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        ('{"password": "(madeUp123)&more!"}', "(madeUp123)&more!"),
+        ("token = 'eyJtYWRlIjox.eyJ1cCI6Mn0.c2ln'", "eyJtYWRlIjox.eyJ1cCI6Mn0.c2ln"),
+        ("postgres://shop:madeUp@db.example.com/orders", "madeUp"),
+        ("https://example.com/?token=madeUp123&page=2", "madeUp123"),
+    ],
+)
+def test_a_secret_is_found_from_its_first_character_to_its_last(text, secret):
+    assert [(each.kind, each.value) for each in find_mentions(text)] == [("secret", secret)]
+
+
+def test_the_spellings_of_one_ipv6_address_get_one_surrogate():
+    spellings = "2001:db8::1f", "2001:DB8:0:0:0:0:0:1F", IPv6Address("2001:db8::1f").exploded
+    assert len({IPv6Address(surrogate(written)) for written in spellings}) == 1
+    assert [len(surrogate(written)) for written in spellings] == list(map(len, spellings))
+
+
+SCRAPS = (
+    "2001", "fdab", ":", "::", ":0", ":1f", "0", "7", " ", ".", "@", "'", "!", "é", "İz", "://",
+    "token=", "Bearer ", "madeupword", "12 ", "Pell", " Road", "rue ", "Calle ", "gasse 3",
+)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=14).map("".join))
+def test_whatever_is_found_is_hinted_at_and_can_be_replaced(text):
+    for start, stop, kind, value, gender in find_mentions(text):
+        assert may_have_mentions(pa.array([text])).to_pylist() == [True]
+        drawn = draw_surrogate(KEY, kind, value, gender, attempt=9)
+        assert written_like(text[start:stop], kind, drawn) != text[start:stop]
+
+
 def test_check_digits_stay_valid():
     assert luhn_sum(surrogate("4111111111111111")) == 0
     account = surrogate("GB82WEST12345698765432")
@@ -63,7 +111,16 @@ def test_given_names_keep_script_and_gender_and_stay_distinct():
 
 @pytest.mark.parametrize(
     "text",
-    ["version 1.2.3.4.5", "on 2026-01-02 at 10:30", "pi is 3.1415926535897932", "Mary had a lamb"],
+    [
+        "version 1.2.3.4.5",
+        "on 2026-01-02 at 10:30",
+        "taken 2026:01:02 10:30:00",
+        "pi is 3.1415926535897932",
+        "Mary had a lamb",
+        "Face::add and 2001::0",
+        "Bearer of 100 000 000 letters",
+        "https://example.com:8080/a",
+    ],
 )
 def test_harmless_text_has_no_mentions(text):
     assert find_mentions(text) == []
@@ -71,6 +128,7 @@ def test_harmless_text_has_no_mentions(text):
 
 def test_a_long_word_is_searched_in_linear_time():
     assert find_mentions(f"{'a.' * 200_000}@ {'7' * 200_000}") == []
+    assert find_mentions(f"{'2001:' * 50_000} {'://a:' * 50_000} {'1 Vey ' * 50_000}") == []
 
 
 def test_mentions_of_one_entity_agree_across_the_corpus_and_clean_texts_stay():
