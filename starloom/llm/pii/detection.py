@@ -62,6 +62,8 @@ _FORMS = {
     rf"|{_NAME_PART}(?<={_GERMAN_STREET})) {_HOUSE}{_NUMBER_END}(?! [0-9]{{3,4}}\b|:\w))",
 }
 _FORMATTED = regex.compile("|".join(f"(?P<{kind}>{form})" for kind, form in _FORMS.items()))
+# No form spans lines, and each holds one of these, so other lines need not be searched.
+_FORM_SIGN = regex.compile(f"[0-9@:=]|{KEY_PREFIX}|Bearer ")
 
 _TITLES = "|".join(GENDER_OF_TITLE)
 _LISTED = "|".join(name.capitalize() for name in GENDER_OF_NAME)
@@ -102,7 +104,7 @@ def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Of two that overlap, the first or else the longer one stays."""
     found = [
         Mention(*match.span(), match.lastgroup, _canonical(match.lastgroup, match[0]))
-        for match in _FORMATTED.finditer(text)
+        for match in _formatted(text)
     ]
     mentions: list[Mention] = []
     for mention in sorted([*found, *_names(text)], key=lambda each: (each.start, -each.stop)):
@@ -111,6 +113,14 @@ def find_mentions(text: str) -> list[Mention]:
     return mentions
 
 
+def _formatted(text: str) -> Iterator[regex.Match]:
+    start = 0
+    for line in text.split("\n"):
+        if _FORM_SIGN.search(line):
+            yield from _FORMATTED.finditer(text, start, start + len(line))
+        start += len(line) + 1
+
+
 def _canonical(kind: str, written: str) -> str:
     """Numbers lose their separators, and North American phone numbers their country code."""
     if kind in ("email", "street"):
