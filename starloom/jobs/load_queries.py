@@ -21,7 +21,7 @@ from starloom.jobs.refresh import refresh_gold, refresh_silver
 from starloom.jobs.run import run_warehouse, set_up, take_over
 from starloom.jobs.tiers import load_all_tiers
 from starloom.jobs.warehouse import STAR_TABLES, Warehouse
-from starloom.operators.diff import count_unshared, label_changes
+from starloom.operators.diff import count_unshared, label_changes, row_hash
 from starloom.plans.gold import build_dim_date
 from starloom.plans.layers import KEYS, SILVER
 from starloom.sources.base import Source
@@ -177,15 +177,21 @@ def warehouse_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_outcome(name: str, table: Table, rebuilt: DataFrame) -> DataFrame:
     """How a table differs from its first version, and from its rebuild."""
-    before, after = table.read(table.version(1)), table.read()
-    remains = F.col("fate") != "deleted"
-    amounts = [F.when(remains, F.col(each)) for each in {"line_total", "amount"} & {*after.columns}]
-    total = money_sum(*amounts) if amounts else F.lit(None).cast(REPORT_MONEY)
+    first, last, key = table.version(1), table.current(), KEYS.get(name, "date_sk")
+    # Files never change, so the folders that both versions have hold no changed row.
+    old, new = set(first.folders), set(last.folders)
+    before, after = (
+        rows.select(key, row_hash(rows).alias("content"))
+        for rows in (table.read(first, old - new), table.read(last, new - old))
+    )
     fates = ("inserted", "updated", "deleted")
-    counted = label_changes(before, after, [KEYS.get(name, "date_sk")], "fate").agg(
+    counted = label_changes(before, after, [key], "fate").agg(
         F.lit(name).alias("table_name"),
         *(F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in fates),
-        F.count_if(remains).alias("row_count"),
-        total.alias("amount_total"),
     )
-    return counted.withColumn("rows_differing", count_unshared(after, rebuilt).scalar())
+    merged = table.read(last)
+    amounts = {"line_total", "amount"} & {*merged.columns}
+    total = money_sum(*amounts) if amounts else F.lit(None).cast(REPORT_MONEY)
+    totals = merged.agg(F.count("*").alias("row_count"), total.alias("amount_total"))
+    differing = count_unshared(merged, rebuilt).scalar()
+    return counted.crossJoin(totals).withColumn("rows_differing", differing)

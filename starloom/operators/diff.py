@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+_LOTS = 1024
 
 
 def pair_states(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,8 +43,28 @@ def label_changes(
     return labelled.select(*keys, "shown.*", label).select(*after.columns, label)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns, in which it matters where the nulls stand."""
+    values = (
+        F.col(name) if isinstance(field.dataType, AtomicType) else F.col(name).cast("string")
+        for name, field in zip(rows.columns, rows.schema, strict=True)
+    )
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+
 def count_unshared(one: DataFrame, other: DataFrame) -> DataFrame:
-    """One value: the number of rows, repeats counted, that only one of two frames has."""
+    """One value: the number of rows, repeats counted, that only one of two frames has.
+
+    Rows are dealt into a fixed number of lots, whose sizes and checksums are compared at once.
+    Only the rows of lots that disagree are shuffled, to be compared column by column.
+    """
     sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
-    surpluses = sides.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("_surplus"))
+    lot = F.pmod(F.hash(*one.columns), _LOTS)
+    balances = sides.groupBy(lot.alias("lot")).agg(
+        F.sum("_side").alias("size"),
+        F.sum(row_hash(one).cast("decimal(19,0)") * F.col("_side")).alias("checksum"),
+    )
+    uneven = [each.lot for each in balances.where("size != 0 OR checksum != 0").collect()]
+    suspects = sides.where(lot.isin(uneven))
+    surpluses = suspects.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("_surplus"))
     return surpluses.agg(F.zeroifnull(F.sum("_surplus")))

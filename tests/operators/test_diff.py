@@ -1,5 +1,8 @@
-from starloom.operators.diff import label_changes
+import pytest
+
+from starloom.operators.diff import count_unshared, label_changes, row_hash
 from tests.support.frames import frame, tuples
+from tests.support.plans import shuffled_columns
 
 
 def test_every_row_of_either_state_is_labelled_and_null_equals_null():
@@ -12,3 +15,31 @@ def test_every_row_of_either_state_is_labelled_and_null_equals_null():
         (4, "b", "updated"),
         (5, None, "inserted"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "unshared"),
+    [
+        ([("a", None)], [(None, "a")], 2),
+        ([("ab", "c")], [("a", "bc")], 2),
+        ([("a", "b")] * 3, [("a", "b")], 2),
+        ([], [(None, None)], 1),
+    ],
+)
+def test_unshared_rows_are_counted_among_many_shared_ones(one, other, unshared):
+    shared = [(str(number), None) for number in range(5000)]
+    frames = (frame("name string, city string", shared + own) for own in (one, other))
+    assert tuples(count_unshared(*frames)) == [(unshared,)]
+
+
+def test_equal_frames_are_compared_without_shuffling_their_rows():
+    rows = [(1, "a"), (1, "a"), (2, None)]
+    count = count_unshared(*(frame("key int, value string", each) for each in (rows, rows[::-1])))
+    assert not any("value" in columns for columns in shuffled_columns(count))
+    assert tuples(count) == [(0,)]
+
+
+def test_a_row_hash_tells_where_a_null_stands():
+    rows = [(1, None, []), (None, 1, []), (1, 1, [None, 1]), (1, 1, [1, None])]
+    table = frame("one int, other int, list array<int>", rows)
+    assert len(set(tuples(table.select(row_hash(table))))) == len(rows)
