@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from starloom.operators.key_set import KeySet, is_whole_number
 from starloom.operators.lookup import fits_broadcast, lookup
 from starloom.storage.scratch import pin
 
@@ -15,13 +16,15 @@ from starloom.storage.scratch import pin
 class Selection:
     """At most ``count`` rows, with lower and upper bounds of some of their columns.
 
-    The count says whether their keys can be broadcast, which spares the large table a shuffle. The
-    bounds go into its scan, where Parquet statistics skip the files outside them.
+    The count says whether their keys can be broadcast, which spares the large table a shuffle. More
+    keys than that are tried as a ``KeySet``. The bounds go into the table's scan, where Parquet
+    statistics skip the files outside them.
     """
 
     rows: DataFrame
     count: int
     bounds: Mapping[str, tuple[int | None, int | None]] = field(default_factory=dict)
+    _key_sets: dict[str, KeySet | None] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def pinned(cls, rows: DataFrame) -> "Selection":
@@ -59,12 +62,21 @@ class Selection:
 
     def is_broadcast(self, *keys: str) -> bool:
         """Whether picking by these keys leaves a table's rows in their tasks."""
-        return fits_broadcast(self.rows.select(*keys), self.count)
+        return fits_broadcast(self.rows.select(*keys), self.count) or bool(self._packed(*keys))
+
+    def _packed(self, key: str, *other_keys: str) -> KeySet | None:
+        if other_keys:
+            return None
+        if key not in self._key_sets:
+            self._key_sets[key] = KeySet.if_small(self.rows, key)
+        return self._key_sets[key]
 
     def _join(self, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         wanted = self.rows.select(*keys)
-        if self.is_broadcast(*keys):
+        if fits_broadcast(wanted, self.count):
             return table.join(F.broadcast(wanted), keys, how).select(*table.columns)
+        if (packed := self._packed(*keys)) and is_whole_number(table, *keys):
+            return packed.join(table, how)
         if len(keys) == 1:
             return lookup(table, wanted.distinct(), *keys, how)
         return table.join(wanted, keys, how).select(*table.columns)

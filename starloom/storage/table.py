@@ -178,7 +178,8 @@ class Table:
             outdated = Selection.pinned(found.select(*keys.columns, _PARTITION))
             portion = self._holding(base, outdated.rows)
         spared = outdated.spare(portion.rows, *keys.columns)
-        if portion.layout != base.layout or not outdated.is_broadcast(*keys.columns):
+        # A widened range is made of whole old ones, so rows that stay in their tasks are arranged.
+        if not outdated.is_broadcast(*keys.columns):
             spared = portion.layout.arrange(spared)
         return self.swap(portion, spared.unionByName(finish(portion.layout.arrange(rows))), marks)
 

@@ -1,7 +1,9 @@
 import pytest
 
 from starloom.operators.selection import Selection
+from starloom.settings import BROADCAST_KEYS
 from tests.support.frames import frame, values
+from tests.support.sessions import settings
 
 
 def keys(numbers):
@@ -14,3 +16,13 @@ def test_a_union_picks_what_either_side_would(one, other):
     wanted = {*one, *other} - {None}
     assert values(both.pick(table, "key"), "key") == sorted(wanted)
     assert values(both.spare(table, "key"), "key") == sorted(set(range(10)) - wanted)
+
+
+@pytest.mark.parametrize(("step", "is_broadcast"), [(1, True), (1000, False)])
+def test_many_keys_are_broadcast_if_they_lie_close_together(spark, step, is_broadcast):
+    numbers = [-(2**63), *range(-100 * step, 101 * step, step), 2**63 - 1]
+    selection, table = Selection.pinned(keys([None, *numbers[::2] * 2])), keys([None, *numbers])
+    with settings(spark, {BROADCAST_KEYS: "10"}):
+        assert selection.is_broadcast("key") == is_broadcast
+        assert values(selection.pick(table, "key"), "key") == numbers[::2]
+        assert values(selection.spare(table, "key"), "key") == [None, *numbers[1::2]]

@@ -1,10 +1,14 @@
 """Look into physical plans before they run."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from starloom.storage.table import Table
+
 
 def steps(rows: DataFrame, name: str) -> Iterator[tuple[JavaObject, list[str]]]:
     """Each step whose name starts so, with the names of the steps that follow it."""
@@ -33,3 +37,16 @@ def shuffled_whole(rows: DataFrame) -> list[str]:
 def shuffled_columns(rows: DataFrame) -> list[list[str]]:
     """The names of the columns that go through each shuffle."""
     return [list(exchange.schema().names()) for exchange, _ in steps(rows, "Exchange")]
+
+
+@contextmanager
+def noting_writes(inspect: Callable[[DataFrame], list] = shuffled_columns) -> Iterator[list]:
+    """Gather what ``inspect`` finds in each frame that is written to a table inside the block."""
+    found, write = [], Table._write
+
+    def noted(table, rows, layout):
+        found.extend(inspect(rows))
+        return write(table, rows, layout)
+
+    with patch.object(Table, "_write", noted):
+        yield found
