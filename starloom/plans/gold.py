@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import date_key, surrogate_key
 from starloom.functions.numbers import ORDER_MONEY, money_sum, or_zero
 from starloom.operators.lookup import lookup
+from starloom.plans.silver import line_total
 
 _SATURDAY = 5
 
@@ -118,7 +119,7 @@ def join_fact_lines(
 
 
 def with_surrogate_keys(lines: DataFrame) -> DataFrame:
-    """Give joined lines the fact's columns."""
+    """Give joined lines the fact's columns, working out here those that no shuffle need carry."""
     return lines.select(
         "order_id",
         "order_item_id",
@@ -128,7 +129,7 @@ def with_surrogate_keys(lines: DataFrame) -> DataFrame:
         "status",
         "qty",
         "price",
-        "line_total",
+        line_total().alias("line_total"),
         "total_paid",
     )
 

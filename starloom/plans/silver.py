@@ -31,6 +31,11 @@ def category_label() -> Column:
     return F.ifnull(F.trim("category_name"), F.lit(UNCATEGORIZED))
 
 
+def line_total() -> Column:
+    """What a line is worth, from its ``qty`` and ``price``."""
+    return F.round(F.col("qty") * F.col("price"), 2)
+
+
 def standardise_customers(customers: DataFrame, blank_as_null: bool = False) -> DataFrame:
     """Title-case names and cities, and flag a missing city rather than dropping the customer.
 
@@ -65,7 +70,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 def clean_order_items(items: DataFrame) -> DataFrame:
     """Keep lines with a positive quantity and price, and add their ``line_total``."""
     valid = items.where(is_valid(VALIDITY_RULES[ORDER_ITEMS]))
-    return valid.withColumn("line_total", F.round(F.col("qty") * F.col("price"), 2))
+    return valid.withColumn("line_total", line_total())
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:

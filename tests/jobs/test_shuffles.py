@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.jobs.merge import merge_table
+from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import run_each
 from starloom.settings import BROADCAST_KEYS, MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
@@ -57,3 +58,9 @@ def test_a_large_batch_shuffles_no_stored_line_though_the_ranges_widen(warehouse
     assert not columns_shuffled_by_a_fact_merge(warehouse) & {"customer_sk", "product_sk"}
     fact = warehouse.table("fact_orders")
     assert fact.current().layout.range_bits > fact.version(1).layout.range_bits
+
+
+def test_a_large_merge_by_day_shuffles_no_derived_column(spark, tmp_path):
+    shuffled = columns_shuffled_by_a_fact_merge(Warehouse(spark, tmp_path, partition_fact=True))
+    assert "price" in shuffled
+    assert not shuffled & {"customer_sk", "product_sk", "line_total"}
