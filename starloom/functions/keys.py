@@ -9,6 +9,11 @@ def surrogate_key(natural_key: str) -> Column:
     return F.sha2(F.col(natural_key).cast("string"), 256)
 
 
+def short_key(surrogate: str) -> Column:
+    """A 16-byte digest that stands in for a surrogate key in shuffles; null for a null key."""
+    return F.unhex(F.md5(surrogate))
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the integer yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

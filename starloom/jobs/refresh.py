@@ -11,8 +11,11 @@ from starloom.jobs.warehouse import STAR_TABLES, Warehouse
 from starloom.parallel import run_each
 from starloom.plans.gold import build_dim_date, flatten_star
 from starloom.plans.layers import GOLD, SILVER, Layers, finish_of, sources_of
+from starloom.settings import broadcast_keys
 
 SALES_WIDE = "sales_wide"
+# With its texts, a dimension row takes about as much memory as this many bare keys.
+_KEYS_PER_DIMENSION_ROW = 20
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +61,11 @@ def refresh_dim_date(warehouse: Warehouse) -> int:
 def refresh_sales_wide(warehouse: Warehouse) -> int:
     """Replace the flat table of order lines from the stored star, and return its row count."""
     star = {name: warehouse.table(name).read() for name in STAR_TABLES}
+    # Spark would judge a dimension by its files, which are several times smaller than its rows.
+    few_rows = broadcast_keys(warehouse.spark) // _KEYS_PER_DIMENSION_ROW
+    for name in ("dim_customer", "dim_product"):
+        if warehouse.table(name).current().row_count > few_rows:
+            star[name] = star[name].hint("merge")
     return _replace(warehouse, SALES_WIDE, flatten_star(**star))
 
 

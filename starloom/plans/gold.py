@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import date_key, surrogate_key
+from starloom.functions.keys import date_key, short_key, surrogate_key
 from starloom.functions.numbers import ORDER_MONEY, money_sum, or_zero
 from starloom.operators.lookup import lookup
 from starloom.plans.silver import line_total
@@ -140,8 +140,13 @@ def flatten_star(
     """Each fact line with the attributes of its three dimension rows, null where it has none."""
     customer = ("customer_id", "name", "city")
     product = ("product_id", "product_name", "category_name")
-    lines = lookup(fact_orders, dim_product.select("product_sk", *product), "product_sk")
-    lines = lookup(lines, dim_customer.select("customer_sk", *customer), "customer_sk")
+    keys = {f"{entity}_key": short_key(f"{entity}_sk") for entity in ("customer", "product")}
+    lines = fact_orders.withColumns(keys)
+    for key, dimension, attributes in (
+        ("customer_key", dim_customer, customer),
+        ("product_key", dim_product, product),
+    ):
+        lines = lookup(lines, dimension.select(keys[key].alias(key), *attributes), key)
     # The date dimension has one row per calendar day, however many lines there are.
     lines = lines.join(F.broadcast(dim_date), F.col("order_date_sk") == F.col("date_sk"), "left")
     line = ("order_item_id", "order_id", "order_date_sk", "status", "qty", "line_total")

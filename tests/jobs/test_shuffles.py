@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 
 from starloom.jobs.merge import merge_table
+from starloom.jobs.refresh import SALES_WIDE, refresh_gold, refresh_sales_wide, refresh_silver
 from starloom.jobs.warehouse import Warehouse
 from starloom.parallel import run_each
 from starloom.settings import BROADCAST_KEYS, MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tests.support.frames import assert_same_rows, day, frame
+from tests.support.frames import assert_same_rows, day, frame, tuples
 from tests.support.plans import noting_writes
 from tests.support.sessions import settings
 
@@ -64,3 +65,19 @@ def test_a_large_merge_by_day_shuffles_no_derived_column(spark, tmp_path):
     shuffled = columns_shuffled_by_a_fact_merge(Warehouse(spark, tmp_path, partition_fact=True))
     assert "price" in shuffled
     assert not shuffled & {"customer_sk", "product_sk", "line_total"}
+
+
+def test_the_wide_table_is_joined_without_shuffling_surrogate_keys(warehouse):
+    upsert(warehouse, SHOP)
+    refresh_silver(warehouse)
+    refresh_gold(warehouse)
+    with noting_writes() as shuffles:
+        refresh_sales_wide(warehouse)
+    assert shuffles
+    assert not set().union(*shuffles) & {"customer_sk", "product_sk"}
+    wide = warehouse.table(SALES_WIDE).read()
+    assert tuples(wide, "order_item_id", "name", "product_name") == [
+        (n, f"Ana {n % 50}" if n % 50 < 40 else None, f"Lamp {n % 7}" if n % 7 < 6 else None)
+        for n in range(100)
+        if n % 50 != 49
+    ]
