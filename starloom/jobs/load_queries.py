@@ -22,8 +22,9 @@ from starloom.jobs.run import run_warehouse, set_up, take_over
 from starloom.jobs.tiers import load_all_tiers
 from starloom.jobs.warehouse import STAR_TABLES, Warehouse
 from starloom.operators.diff import count_unshared, label_changes, row_hash
+from starloom.parallel import run_each
 from starloom.plans.gold import build_dim_date
-from starloom.plans.layers import KEYS, SILVER
+from starloom.plans.layers import KEYS, SILVER, finish_of
 from starloom.sources.base import Source
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import ORDER_ITEMS, ORDERS
@@ -168,11 +169,14 @@ def warehouse_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_gold(warehouse)
     run_warehouse(warehouse, source, merge=True)
 
-    rebuilt, days = warehouse.layers(stored=()), build_dim_date(spark, warehouse.calendar)
-    return union_all(
-        _merge_outcome(name, warehouse.table(name), days if name == "dim_date" else rebuilt[name])
-        for name in (*SILVER, *STAR_TABLES)
-    )
+    def outcome(name: str) -> DataFrame:
+        if name == "dim_date":
+            rebuilt = build_dim_date(spark, warehouse.calendar)
+        else:
+            rebuilt = warehouse.layers(stored=()).unfinished(name).transform(finish_of(name))
+        return _merge_outcome(name, warehouse.table(name), rebuilt)
+
+    return union_all(run_each(spark, outcome, (*SILVER, *STAR_TABLES)).values())
 
 
 def _merge_outcome(name: str, table: Table, rebuilt: DataFrame) -> DataFrame:

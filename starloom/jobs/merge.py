@@ -24,7 +24,7 @@ from starloom.jobs.warehouse import Warehouse
 from starloom.operators.diff import pair_states
 from starloom.operators.selection import Selection
 from starloom.parallel import run_each
-from starloom.plans.layers import GOLD, KEYS, SILVER, finish_of, sources_of
+from starloom.plans.layers import GOLD, KEYS, SILVER, comes_in_order, finish_of, sources_of
 from starloom.plans.stock import flag_stockouts
 from starloom.sources.schemas import (
     CATEGORIES,
@@ -67,15 +67,15 @@ def merge_table(warehouse: Warehouse, name: str) -> Version:
     The result equals a rebuild, also if several jobs merge the table at once. Without new bronze
     versions nothing is read or written.
     """
-    target, finish = warehouse.table(name), finish_of(name)
+    target, finish, in_order = warehouse.table(name), finish_of(name), comes_in_order(name)
     version = target.current_or_blank(StructType())
     feed = BronzeFeed(warehouse, sources_of(name), version.marks)
     if feed.is_first:
-        rows = feed.layers.unfinished(name)
-        version = target.overwrite(rows, feed.marks, version, feed.versions.values(), finish)
+        rows, inputs = feed.layers.unfinished(name), feed.versions.values()
+        version = target.overwrite(rows, feed.marks, version, inputs, finish, in_order)
     elif feed.changed_tables:
         keys, rows = _REVISERS[name](_Merge(name, feed, partial(target.read, version)))
-        version = target.replace(keys, rows, feed.marks, version, finish)
+        version = target.replace(keys, rows, feed.marks, version, finish, in_order)
     keep_current(warehouse, target)
     return version
 

@@ -10,7 +10,7 @@ from starloom.jobs.publish import keep_current
 from starloom.jobs.warehouse import STAR_TABLES, Warehouse
 from starloom.parallel import run_each
 from starloom.plans.gold import build_dim_date, flatten_star
-from starloom.plans.layers import GOLD, SILVER, Layers, finish_of, sources_of
+from starloom.plans.layers import GOLD, SILVER, Layers, comes_in_order, finish_of, sources_of
 from starloom.settings import broadcast_keys
 
 SALES_WIDE = "sales_wide"
@@ -44,8 +44,16 @@ def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
         if name == "dim_date":
             return refresh_dim_date(warehouse)
         inputs = [versions[each] for each in GOLD[name].inputs if each in versions]
-        rows, finish = layers.unfinished(name), finish_of(name)
-        return _replace(warehouse, name, rows, marks=marks, inputs=inputs, finish=finish)
+        return _replace(
+            warehouse,
+            name,
+            layers.unfinished(name),
+            marks=marks,
+            inputs=inputs,
+            finish=finish_of(name),
+            in_order=comes_in_order(name),
+            keys=layers.possible_keys(name),
+        )
 
     row_counts = run_each(warehouse.spark, rebuild, STAR_TABLES)
     logger.info("gold refreshed: %s", row_counts)

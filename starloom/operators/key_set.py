@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from starloom.operators.lookup import flag_known
 from starloom.settings import broadcast_keys
 
 
@@ -33,6 +34,15 @@ class KeySet:
         return table.join(F.broadcast(self.runs), (_run(self.key) == F.col("_run")) & has_bit, how)
 
 
+def with_known_key(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``: the row's key if ``table`` has it, or else null."""
+    if is_whole_number(rows, key) and (known := KeySet.if_small(table, key)):
+        flagged = known.join(rows, "left").select(*rows.columns, F.isnotnull("_run").alias(name))
+    else:
+        flagged = flag_known(rows, table, key, name)
+    return flagged.withColumn(name, F.when(F.col(name), F.col(key)))
+
+
 def is_whole_number(rows: DataFrame, key: str) -> bool:
     return isinstance(rows.schema[key].dataType, IntegralType)
 

@@ -3,15 +3,20 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import date_key, short_key, surrogate_key
 from starloom.functions.numbers import ORDER_MONEY, money_sum, or_zero
+from starloom.operators.key_set import with_known_key
 from starloom.operators.lookup import lookup
 from starloom.plans.silver import line_total
+from starloom.storage.layout import Layout
 
 _SATURDAY = 5
+# A task sorts the finished lines that it writes, which take about 250 bytes each.
+_FEWEST_LINES_PER_TASK = 20_000
+_MOST_LINES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -118,6 +123,48 @@ def join_fact_lines(
     return lookup(lookup(items, headers, "order_id", "inner"), products, "product_id")
 
 
+def join_fact_lines_in_order(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+) -> DataFrame:
+    """The lines of :func:`join_fact_lines`, with a run of the fact's key ranges in each task.
+
+    Items are shuffled once, straight to where they are written, and each order is sent to the
+    ranges that hold its items. The inputs are measured first, so they should be cheap to read.
+    """
+    spark, line_count = items.sparkSession, items.count()
+    busy = min(spark.sparkContext.defaultParallelism, line_count // _FEWEST_LINES_PER_TASK)
+    tasks = max(busy, line_count // _MOST_LINES_PER_TASK + 1)
+    layout = Layout.by_key(spark, "order_item_id")
+    place, placed = layout.folder_column, layout.with_folder_column(items)
+
+    orders = with_known_key(orders, dim_customer, "customer_id", "known_customer")
+    order_date_sk = date_key("order_date").alias("order_date_sk")
+    header = F.struct("known_customer", order_date_sk, "status", "total_paid").alias("header")
+    wanted = placed.select(place, "order_id").distinct()
+    # Spark underestimates distinct rows of compressed files and would broadcast millions of them.
+    headers = with_total_paid(orders, payments).join(wanted.hint("merge"), "order_id")
+    lines = with_known_key(placed, dim_product, "product_id", "known_product")
+
+    same_order = (
+        Window.partitionBy(place, "order_id")
+        .orderBy("order_item_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    line = ("order_id", "order_item_id", "known_product", "qty", "price")
+    return (
+        lines.select(place, *line)
+        .unionByName(headers.select(place, "order_id", header), allowMissingColumns=True)
+        .repartitionByRange(tasks, place)
+        .withColumn("own_header", F.first("header", ignorenulls=True).over(same_order))
+        .where(F.isnull("header") & F.isnotnull("own_header"))
+        .select(*line, "own_header.*")
+    )
+
+
 def with_surrogate_keys(lines: DataFrame) -> DataFrame:
     """Give joined lines the fact's columns, working out here those that no shuffle need carry."""
     return lines.select(

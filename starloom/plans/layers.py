@@ -23,11 +23,16 @@ from starloom.sources.schemas import (
 
 @dataclass(frozen=True)
 class Derivation:
-    """``build`` combines the ``inputs``; ``finish`` widens single rows, after the last shuffle."""
+    """``build`` combines the ``inputs``; ``finish`` widens single rows, after the last shuffle.
+
+    ``build_in_order`` gives the rows of ``build`` so that a table in key ranges can take them as
+    they come. Unlike ``build``, it may run jobs.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    build_in_order: Callable[..., DataFrame] | None = None
 
 
 SILVER = {
@@ -44,6 +49,7 @@ GOLD = {
         gold.join_fact_lines,
         ("silver_orders", "silver_order_items", "silver_payments", "dim_customer", "dim_product"),
         gold.with_surrogate_keys,
+        gold.join_fact_lines_in_order,
     ),
 }
 SUMMARIES = {
@@ -89,6 +95,11 @@ def finish_of(name: str) -> Callable[[DataFrame], DataFrame]:
     return _DERIVED[name].finish
 
 
+def comes_in_order(name: str) -> bool:
+    """Whether a derived table's unfinished rows are already distributed by key range."""
+    return _DERIVED[name].build_in_order is not None
+
+
 class Layers:
     """Lazy access to every table by name. A source table's name stands for its bronze rows.
 
@@ -115,11 +126,19 @@ class Layers:
         return Layers(lambda table: replacements[table] if table in replacements else self[table])
 
     def unfinished(self, name: str) -> DataFrame:
-        """A derived table's rows before ``finish_of`` it, for a writer that shuffles them."""
+        """A derived table's rows before ``finish_of`` it, for a writer that arranges them."""
         derivation = _DERIVED[name]
-        return derivation.build(*(self[parent] for parent in derivation.inputs))
+        return (derivation.build_in_order or derivation.build)(*self._inputs(name))
+
+    def possible_keys(self, name: str) -> DataFrame:
+        """The keys that a derived table can have, found without joining its inputs."""
+        key = KEYS[name]
+        return next(rows for rows in self._inputs(name) if key in rows.columns).select(key)
+
+    def _inputs(self, name: str) -> list[DataFrame]:
+        return [self[parent] for parent in _DERIVED[name].inputs]
 
     def _resolve(self, name: str) -> DataFrame:
         if name in self._stored or name not in _DERIVED:
             return self._read(name)
-        return self.unfinished(name).transform(finish_of(name))
+        return _DERIVED[name].build(*self._inputs(name)).transform(finish_of(name))

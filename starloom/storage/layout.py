@@ -41,9 +41,12 @@ class Layout:
             return rows
         return rows.withColumn(_KEY_RANGE, F.zeroifnull(self._range_of(rows)))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing; Spark splits an oversized partition over several tasks."""
-        if not self.folder_column:
+    def arrange(self, rows: DataFrame, in_order: bool = False) -> DataFrame:
+        """Distribute rows for writing; Spark splits an oversized partition over several tasks.
+
+        ``in_order`` says that each task already holds a run of key ranges.
+        """
+        if not self.folder_column or (in_order and self.cluster_by):
             return rows
         return self.with_folder_column(rows).hint("rebalance", self.folder_column).drop(_KEY_RANGE)
 

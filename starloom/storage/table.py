@@ -130,20 +130,24 @@ class Table:
         base: Version | None = None,
         inputs: Collection[Version] = (),
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        in_order: bool = False,
+        keys: DataFrame | None = None,
     ) -> Version:
         """Replace all rows and marks. ``rows`` may be derived from the table itself.
 
         If one of the ``inputs`` that the rows stem from has the same key, its ranges are taken
-        over, and if it is the only one, the rows are not shuffled. A table that is partitioned by
-        a column stays so. ``finish`` is applied to the rows once they have been arranged.
+        over, and if it is the only one, the rows are not shuffled. Nor are rows that come
+        ``in_order`` of their ranges. Without such an input the ranges are fitted to ``keys``, or
+        else to the rows. A table that is partitioned by a column stays so. ``finish`` is applied
+        to the rows once they have been arranged.
         """
         base = base or self.current_or_blank(rows.schema)
         layout = base.layout if base.layout.partition_by else self._layout or base.layout
         alike = [each.layout for each in inputs if each.layout.cluster_by == layout.cluster_by]
         if layout.cluster_by:
-            layout = alike[0] if alike else layout.fitted(rows)[0]
+            layout = alike[0] if alike else layout.fitted(rows if keys is None else keys)[0]
         is_arranged = [each.layout for each in inputs] == [layout]
-        rows = finish(rows if is_arranged else layout.arrange(rows))
+        rows = finish(rows if is_arranged else layout.arrange(rows, in_order))
         folders, row_count = self._write(rows, layout)
         schema_json = rows.schema.toNullable().json()
         return self._publish(
@@ -163,10 +167,11 @@ class Table:
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        in_order: bool = False,
     ) -> Version:
         """Put ``rows`` in place of those that equal a row of ``keys`` in its columns.
 
-        The keys of ``rows`` must be among ``keys``. ``finish`` is as for ``overwrite``.
+        The keys of ``rows`` must be among ``keys``. The options are as for ``overwrite``.
         """
         base = base or self.current_or_blank(finish(rows).schema)
         if base.layout.cluster_by in keys.columns:
@@ -181,7 +186,8 @@ class Table:
         # A widened range is made of whole old ones, so rows that stay in their tasks are arranged.
         if not outdated.is_broadcast(*keys.columns):
             spared = portion.layout.arrange(spared)
-        return self.swap(portion, spared.unionByName(finish(portion.layout.arrange(rows))), marks)
+        added = finish(portion.layout.arrange(rows, in_order))
+        return self.swap(portion, spared.unionByName(added), marks)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Replace the rows that meet ``condition`` with those of ``rows`` that meet it."""

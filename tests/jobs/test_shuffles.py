@@ -81,3 +81,15 @@ def test_the_wide_table_is_joined_without_shuffling_surrogate_keys(warehouse):
         for n in range(100)
         if n % 50 != 49
     ]
+
+
+@pytest.mark.parametrize("step", [1, 10**15])
+def test_a_refresh_shuffles_the_lines_once_however_their_ids_lie(warehouse, step):
+    spread = [((n - 50) * step, *rest) for n, *rest in SHOP[ORDER_ITEMS]]
+    upsert(warehouse, SHOP | {ORDER_ITEMS: spread})
+    refresh_silver(warehouse)
+    with noting_writes() as shuffles:
+        refresh_gold(warehouse)
+    assert sum("price" in columns for columns in shuffles) == 1
+    joined = warehouse.layers(stored=())["fact_orders"]
+    assert_same_rows(warehouse.table("fact_orders").read(), joined)

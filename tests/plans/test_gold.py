@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.gold import Calendar, build_dim_date, build_fact_orders, fact_by_order
 from starloom.plans.layers import GOLD, Layers
@@ -96,3 +97,12 @@ def test_a_reversed_calendar_is_refused():
 def test_the_fact_can_be_built_from_frames_alone(layers):
     inputs = (layers[name] for name in GOLD["fact_orders"].inputs)
     assert_same_rows(build_fact_orders(*inputs), layers["fact_orders"])
+
+
+def test_the_lines_of_one_huge_order_are_written_by_several_tasks(spark, layers):
+    line = layers[ORDER_ITEMS].where("order_item_id = 1").drop("order_item_id")
+    items = spark.range(600_000).toDF("order_item_id").crossJoin(line)
+    lines = layers.with_bronze({ORDER_ITEMS: items}).unfinished("fact_orders")
+    sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 500_000
