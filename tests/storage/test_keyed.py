@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.settings import MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, ORDER_ITEMS
 from starloom.storage.keyed import KeyedTable
 from tests.support.frames import day, frame, tuples, values
+from tests.support.plans import noting_writes
 from tests.support.sessions import settings
 from tests.support.shops import deal, messy_shop, newest
 
@@ -103,3 +105,22 @@ def test_vanished_keys_are_marked_until_they_come_back(keyed, any_size):
     assert values(keyed.read(), "category_id") == [1, 3]
     assert sync(1, 2, 3) == 1
     assert values(keyed.read(), "category_id") == [1, 2, 3]
+
+
+def test_a_first_load_and_a_repair_each_take_one_shuffle(keyed, any_size):
+    with noting_writes() as shuffles:
+        upsert(keyed, *((key, "zebra", day(1)) for key in range(100)))
+        keyed.upsert(frame(CATEGORIES, [(key, "ant", day(1)) for key in range(5)]), overrule=True)
+    assert len(shuffles) == 2
+    assert values(keyed.read(), "category_name") == ["ant"] * 5 + ["zebra"] * 95
+
+
+def test_a_key_with_very_many_versions_is_reduced_before_it_is_shuffled(spark, keyed):
+    versions = spark.range(400_000).select(
+        F.least("id", F.lit(2)).alias("category_id"), F.timestamp_seconds("id").alias("updated_at")
+    )
+    with noting_writes() as shuffles:
+        keyed.upsert(versions)
+    assert shuffles[-1][:2] == ["category_id", "max"]
+    seconds = keyed.read().select("category_id", F.unix_seconds("updated_at"))
+    assert tuples(seconds) == [(0, 0), (1, 1), (2, 399_999)]
