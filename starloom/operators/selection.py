@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from starloom.operators.key_set import KeySet, is_whole_number
 from starloom.operators.lookup import fits_broadcast, lookup
+from starloom.settings import broadcast_keys
 from starloom.storage.scratch import pin
 
 
@@ -77,6 +78,9 @@ class Selection:
             return table.join(F.broadcast(wanted), keys, how).select(*table.columns)
         if (packed := self._packed(*keys)) and is_whole_number(table, *keys):
             return packed.join(table, how)
+        if self.count > broadcast_keys(table.sparkSession):
+            # Keys compress so well that Spark, going by their files, might broadcast them anyway.
+            wanted = wanted.hint("merge")
         if len(keys) == 1:
             return lookup(table, wanted.distinct(), *keys, how)
         return table.join(wanted, keys, how).select(*table.columns)

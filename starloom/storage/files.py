@@ -3,11 +3,23 @@
 import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, TimestampType
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new folder. The library never looks for a success marker, so none is written."""
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, compact: bool = False
+) -> None:
+    """Write a new folder. The library never looks for a success marker, so none is written.
+
+    ``compact`` files use zstd, which halves hex keys where the default codec leaves them as they
+    are. Ids and times hardly repeat, and compress better without a dictionary.
+    """
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    if compact:
+        writer = writer.option("compression", "zstd")
+        for field in rows.schema:
+            if isinstance(field.dataType, LongType | TimestampType):
+                writer = writer.option(f"parquet.enable.dictionary#{field.name}", "false")
     writer.parquet(path, partitionBy=partition_by)
 
 

@@ -255,7 +255,7 @@ class Table:
         # Observed in the writing stage, where Spark counts a retried task only once.
         written = Observation()
         counted = layout.with_folder_column(rows).observe(written, F.count("*").alias("rows"))
-        write_parquet(counted, target.path, column)
+        write_parquet(counted, target.path, column, compact=True)
         if column:
             folders = [f"{folder}/{name}" for name in target.child_names() if "=" in name]
         else:

@@ -6,10 +6,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import surrogate_key
 from starloom.storage.layout import MAX_RANGES, Layout
 from starloom.storage.pointer import MAX_ATTEMPTS, ConcurrentWriteError, retry_when_overtaken
 from starloom.storage.table import MissingTableError, Table
-from tests.support.frames import frame, tuples
+from tests.support.frames import assert_same_rows, frame, tuples
 
 
 def rows(*pairs):
@@ -125,3 +126,11 @@ def test_scattered_keys_and_an_outlier_leave_few_but_several_ranges(spark):
     for keys in (scattered, outlier):
         layout, _ = Layout.by_key(spark, "id").fitted(keys)
         assert 2 < keys.select(F.shiftright("id", layout.range_bits)).distinct().count() <= 8
+
+
+def test_a_surrogate_key_is_stored_in_little_more_than_its_32_bytes(spark, tmp_path):
+    keys = spark.range(20_000, numPartitions=1).withColumn("key", surrogate_key("id"))
+    table = Table(spark, tmp_path)
+    table.overwrite(keys)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 20_000
+    assert_same_rows(table.read(), keys)
