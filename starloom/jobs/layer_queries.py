@@ -21,12 +21,23 @@ from starloom.jobs.refresh import SALES_WIDE, refresh_gold, refresh_sales_wide,
 from starloom.jobs.warehouse import Warehouse, open_layers
 from starloom.operators.diff import differs, label_changes, pair_states
 from starloom.operators.lookup import flag_known
+from starloom.operators.selection import Selection
 from starloom.parallel import run_each
 from starloom.plans.gold import Calendar, fact_by_order, lacks_dimension_key
-from starloom.plans.layers import SILVER, Layers, sources_of
+from starloom.plans.layers import SILVER, Layers, comes_in_order, finish_of, sources_of
 from starloom.plans.silver import UNKNOWN_STATUS
 from starloom.sources.folder import FolderSource
-from starloom.sources.schemas import CATEGORIES, CHANGED_AT, CUSTOMERS, PAYMENTS, PRODUCTS, SCHEMAS
+from starloom.sources.schemas import (
+    CATEGORIES,
+    CHANGED_AT,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SCHEMAS,
+)
+from starloom.storage.scratch import pin
 from starloom.storage.table import Table
 
 DEFAULT_CUTOFF = datetime(2026, 12, 1, tzinfo=UTC)
@@ -169,15 +180,24 @@ def late_dimension_repair(
     """
     source = FolderSource(spark, data_dir)
     then = Layers.of_versions(lambda table: source.read(table).where(_before(cutoff)))
+    # Both the build and the repair read these, so their current rows are worked out once.
+    kept = run_each(spark, lambda table: pin(then[table].drop(CHANGED_AT)), [ORDERS, ORDER_ITEMS])
     now = Layers.of_versions(source.read)
     fact = Warehouse.temporary(spark).table("fact_orders")
     # Payments have no bearing on surrogate keys, so they are not read.
-    unpaid = then.with_bronze({PAYMENTS: empty_frame(spark, SCHEMAS[PAYMENTS])})
-    built = fact.overwrite(unpaid["fact_orders"].drop("total_paid"))
-    fill_missing_keys(fact, then.with_bronze({CUSTOMERS: now[CUSTOMERS], PRODUCTS: now[PRODUCTS]}))
+    unpaid = then.with_bronze({**kept, PAYMENTS: empty_frame(spark, SCHEMAS[PAYMENTS])})
+    built = fact.overwrite(
+        unpaid.unfinished("fact_orders"),
+        finish=lambda lines: lines.transform(finish_of("fact_orders")).drop("total_paid"),
+        in_order=comes_in_order("fact_orders"),
+        keys=unpaid.possible_keys("fact_orders"),
+    )
+    arrived = {table: now[table] for table in (CUSTOMERS, PRODUCTS)}
+    fill_missing_keys(fact, unpaid.with_bronze(arrived))
 
-    incomplete = fact.read(built).where(lacks_dimension_key())
-    lines = pair_states(incomplete, fact.read(), ["order_item_id"]).where(F.isnotnull("old"))
+    incomplete = Selection.pinned(fact.read(built).where(lacks_dimension_key()))
+    repaired = incomplete.pick(fact.read(), "order_item_id")
+    lines = pair_states(incomplete.rows, repaired, ["order_item_id"])
     keys_filled = differs("customer_sk").cast("int") + differs("product_sk").cast("int")
     return lines.select(
         "order_item_id",

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.jobs.layer_queries import late_dimension_repair
 from starloom.jobs.merge import merge_table
 from starloom.jobs.refresh import SALES_WIDE, refresh_gold, refresh_sales_wide, refresh_silver
 from starloom.jobs.warehouse import Warehouse
@@ -11,8 +12,9 @@ from starloom.parallel import run_each
 from starloom.settings import BROADCAST_KEYS, MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tests.support.frames import assert_same_rows, day, frame, tuples
-from tests.support.plans import noting_writes
+from tests.support.plans import noting_writes, shuffled_whole
 from tests.support.sessions import settings
+from tests.support.shops import write_shop
 
 
 def items(numbers, qty):
@@ -93,3 +95,14 @@ def test_a_refresh_shuffles_the_lines_once_however_their_ids_lie(warehouse, step
     assert sum("price" in columns for columns in shuffles) == 1
     joined = warehouse.layers(stored=())["fact_orders"]
     assert_same_rows(warehouse.table("fact_orders").read(), joined)
+
+
+def test_repaired_lines_are_listed_without_shuffling_the_fact(spark, tmp_path):
+    late = {PRODUCTS: [*SHOP[PRODUCTS], (6, "Lamp 6", None, day(9))]}
+    lines = late_dimension_repair(spark, write_shop(tmp_path, SHOP | late), cutoff=day(5))
+    assert not any("fact_orders" in scan for scan in shuffled_whole(lines))
+    assert tuples(lines, "order_item_id", "keys_filled", "is_complete") == [
+        (n, int(n % 7 == 6), n % 50 < 40)
+        for n in range(100)
+        if n % 50 != 49 and (n % 7 == 6 or n % 50 >= 40)
+    ]
