@@ -177,6 +177,10 @@ class Table:
         if base.layout.cluster_by in keys.columns:
             portion, summaries = self.covering(base, keys)
             outdated = Selection(keys, sum(summary.rows for summary in summaries))
+            if not outdated.is_broadcast(*keys.columns):
+                # Shuffling just the keys finds the stored ones, which are often few enough.
+                stored_keys = portion.rows.select(*keys.columns)
+                outdated = Selection.pinned(outdated.pick(stored_keys, *keys.columns))
         else:
             # Most keys are usually new, so those that are found are few enough to broadcast.
             found = Selection.pinned(keys).pick(self._with_partitions(base), *keys.columns)

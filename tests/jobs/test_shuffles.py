@@ -106,3 +106,15 @@ def test_repaired_lines_are_listed_without_shuffling_the_fact(spark, tmp_path):
         for n in range(100)
         if n % 50 != 49 and (n % 7 == 6 or n % 50 >= 40)
     ]
+
+
+def test_a_large_batch_of_scattered_keys_shuffles_no_stored_silver_row(warehouse):
+    name = "silver_order_items"
+    upsert(warehouse, {ORDER_ITEMS: SHOP[ORDER_ITEMS]})
+    merge_table(warehouse, name)
+    voided = (7, 7, 0, 0, Decimal(10), day(2))
+    upsert(warehouse, {ORDER_ITEMS: [voided, *items(range(0, 10_000, 50), qty=2)]})
+    with noting_writes(shuffled_whole) as scans:
+        merge_table(warehouse, name)
+    assert not any(name in scan for scan in scans)
+    assert_same_rows(warehouse.table(name).read(), warehouse.layers(stored=())[name])
