@@ -34,7 +34,8 @@ class Selection:
         lows = [F.min(name).alias(f"low {name}") for name in numbers]
         highs = [F.max(name).alias(f"high {name}") for name in numbers]
         measured = Observation()
-        stored = pin(rows.observe(measured, F.count("*").alias("count"), *lows, *highs))
+        watched = rows.observe(measured, F.count("*").alias("count"), *lows, *highs)
+        stored = pin(watched, compact=True)
         found = measured.get
         bounds = {name: (found[f"low {name}"], found[f"high {name}"]) for name in numbers}
         return cls(stored, found["count"], bounds)

@@ -132,7 +132,7 @@ class Source(ABC):
         those steps, the watermark would pass rows that were never stored.
         """
         self.verify(increment.table)
-        return pin(self.scan(increment))
+        return pin(self.scan(increment), compact=True)
 
     def keys(self, table: str, key: str) -> DataFrame:
         """The key column of every row that the table holds now."""

@@ -71,7 +71,7 @@ class FolderSource(Source):
         watched = rows.where(wanted | _is_gap(schema[increment.changed_at])).observe(
             gaps, F.count_if(_has_gap(schema)).alias("rows")
         )
-        pulled = pin(with_utc_instants(_without_defaults(watched.where(wanted))))
+        pulled = pin(with_utc_instants(_without_defaults(watched.where(wanted))), compact=True)
         if gaps.get["rows"]:
             self._verify_no_gaps(table, rows)
         return pulled

@@ -29,9 +29,9 @@ class ScratchFolder:
         if scope is not None:
             scope.append(self)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Write ``rows`` into the folder and return a scan of them."""
-        write_parquet(rows, f"{self.path}/rows")
+        write_parquet(rows, f"{self.path}/rows", compact=compact)
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/rows")
 
     def release(self) -> None:
@@ -57,9 +57,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return ScratchFolder(spark, label).path
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, cutting its lineage."""
-    return ScratchFolder(rows.sparkSession, "pinned").hold(rows)
+def pin(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, cutting its lineage.
+
+    A ``compact`` copy is compressed like a table.
+    """
+    return ScratchFolder(rows.sparkSession, "pinned").hold(rows, compact)
 
 
 def pin_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
