@@ -1,4 +1,4 @@
-"""What the jobs shuffle when a change is too large to broadcast key by key. The shop is made up."""
+"""What jobs shuffle when a change is too large to broadcast key by key. The shop is made up."""
 
 from decimal import Decimal
 
@@ -14,7 +14,7 @@ from starloom.sources.schemas import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS,
 from tests.support.frames import assert_same_rows, day, frame, tuples
 from tests.support.plans import noting_writes, shuffled_whole
 from tests.support.sessions import settings
-from tests.support.shops import write_shop
+from tests.support.shops import newest, write_shop
 
 
 def items(numbers, qty):
@@ -118,3 +118,13 @@ def test_a_large_batch_of_scattered_keys_shuffles_no_stored_silver_row(warehouse
         merge_table(warehouse, name)
     assert not any(name in scan for scan in scans)
     assert_same_rows(warehouse.table(name).read(), warehouse.layers(stored=())[name])
+
+
+def test_a_large_increment_and_the_rows_that_it_meets_share_one_shuffle(warehouse):
+    bronze, later = warehouse.bronze(ORDER_ITEMS), items(range(0, 10_000, 50), qty=2)
+    bronze.upsert(frame(ORDER_ITEMS, SHOP[ORDER_ITEMS]))
+    with noting_writes() as shuffles:
+        outcome = bronze.upsert(frame(ORDER_ITEMS, later))
+    assert len(shuffles) == 1
+    assert (outcome.keys_inserted, outcome.keys_updated) == (198, 2)
+    assert tuples(bronze.read()) == newest(SHOP[ORDER_ITEMS] + later)
