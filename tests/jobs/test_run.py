@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from starloom.plans.layers import GOLD, SILVER, Layers
 from starloom.sources.base import SchemaMismatchError
 from starloom.sources.folder import FolderSource
 from starloom.sources.schemas import CATEGORIES, ORDERS, PAYMENTS, SCHEMAS, SHIPMENTS
+from starloom.storage.files import write_parquet
 from starloom.storage.table import MissingTableError
 from tests.support.frames import assert_same_rows, day, frame, tuples
+from tests.support.shops import deliver
 
 
 class SourceWithoutPayments(FolderSource):
@@ -82,3 +86,14 @@ def test_sweeping_again_does_not_double_a_quarantine(spark, warehouse, messy_dir
     first = sweep()
     assert all(first)
     assert sweep() == first
+
+
+def test_a_folder_is_taken_over_without_a_copy_of_its_history(spark, warehouse, source, landing):
+    rows = [(1, "Hom", day(1)), (1, "Home", day(2)), (1, "House", day(3)), (None, "Toys", day(1))]
+    deliver(landing, CATEGORIES, rows)
+    control = standard_control(spark, [CATEGORIES]).withColumn("last_loaded_ts", instant(day(2)))
+    with patch("starloom.storage.scratch.write_parquet", wraps=write_parquet) as copy:
+        take_over(warehouse, source, control)
+    assert not copy.called
+    bronze = warehouse.bronze(CATEGORIES).read()
+    assert (tuples(bronze), bronze.schema) == ([rows[1]], SCHEMAS[CATEGORIES])

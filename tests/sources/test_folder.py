@@ -69,3 +69,20 @@ def test_a_table_may_be_called_differently_in_the_source(spark, landing):
 def test_an_undeclared_table_is_refused(source):
     with pytest.raises(SchemaMismatchError, match="src_coupons"):
         source.read("src_coupons")
+
+
+def test_a_snapshot_does_not_grow_with_the_source(source, landing):
+    rows = [(None, None, day(1)), (-9223372036854775803, "\x01gap", day(1))]
+    deliver(landing, CATEGORIES, [*rows, (1, "Home", day(0)), (1, "House", None)])
+    snapshot = source.snapshot(between(day(0)))
+    deliver(landing, CATEGORIES, [(2, "Garden", day(2))])
+    assert (tuples(snapshot), snapshot.schema) == (rows, source.declared_schema(CATEGORIES))
+
+
+@pytest.mark.parametrize("column", ["category_id", "category_name", "updated_at"])
+def test_a_snapshot_is_refused_if_one_file_lacks_a_column(source, landing, column):
+    deliver(landing, CATEGORIES, [(1, "Home", day(1))])
+    narrow = frame(CATEGORIES, [(2, "Garden", day(2))]).drop(column)
+    narrow.write.parquet(source.path(CATEGORIES), mode="append")
+    with pytest.raises(SchemaMismatchError, match=column):
+        source.snapshot(between())

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from starloom.settings import MIN_RANGE_BITS
 from starloom.sources.schemas import CATEGORIES, ORDER_ITEMS
 from starloom.storage.keyed import KeyedTable
+from starloom.storage.layout import Layout
 from tests.support.frames import day, frame, tuples, values
-from tests.support.plans import noting_writes
+from tests.support.plans import noting_writes, steps
 from tests.support.sessions import settings
 from tests.support.shops import deal, messy_shop, newest
 
@@ -124,3 +125,34 @@ def test_a_key_with_very_many_versions_is_reduced_before_it_is_shuffled(spark, k
     assert shuffles[-1][:2] == ["category_id", "max"]
     seconds = keyed.read().select("category_id", F.unix_seconds("updated_at"))
     assert tuples(seconds) == [(0, 0), (1, 1), (2, 399_999)]
+
+
+def test_even_ranges_are_decided_without_an_aggregate_for_each_key(keyed, any_size):
+    stored = [(key, "m", day(2)) for key in range(-20, 20, 2)]
+    rivals = [("a", day(1)), (None, day(2)), ("m", day(2)), ("z", day(2)), ("a", day(3))]
+    later = [(key, *rival) for key in range(-20, 20) for rival in rivals[: key % 7]]
+    upsert(keyed, *stored)
+    with noting_writes(lambda rows: list(steps(rows, "SortAggregate"))) as aggregates:
+        outcome = upsert(keyed, *later)
+    assert not aggregates
+    assert tuples(keyed.read()) == newest(stored + later)
+    known, given = ({key for key, *_ in rows} for rows in (stored, later))
+    assert (outcome.keys_inserted, outcome.keys_updated) == (len(given - known), len(given & known))
+
+
+def test_rows_that_were_measured_are_not_read_again_to_see_that_they_are_even(spark):
+    rows = spark.range(1_000_000)
+    layout, summaries = Layout.by_key(spark, "id").fitted(rows)
+    assert max(summary.range for summary in summaries) == 999_999 >> layout.range_bits
+    unreadable = rows.where(F.isnull(F.assert_true(F.col("id") < 0)))
+    assert layout.is_even(unreadable, 1_000_000, summaries)
+
+
+def test_gathered_rows_get_tasks_in_proportion(spark):
+    layout, rows = Layout.by_key(spark, "id"), spark.range(10)
+
+    def tasks(row_count):
+        ((exchange, _),) = steps(layout.gather(rows, row_count), "Exchange")
+        return exchange.numPartitions()
+
+    assert tasks(600_000_000) == 6 * tasks(100_000_000)
